@@ -185,5 +185,6 @@ def global_percent_rank(
     total = df.select(F.count(F.lit(1)).alias("n")).scalar()
     before = weight_before(counts, order, "_n", out="_before", partitions=partitions)
     pct = F.when(total <= 1, F.lit(0.0)).otherwise(F.col("_before") / (total - 1))
-    ranks = before.select(*key, pct.cast("double").alias(out))
-    return df.join(ranks, [df[k].eqNullSafe(ranks[k]) for k in key]).select(df["*"], ranks[out])
+    ranks = before.select(*[F.col(k).alias(f"_{k}_r") for k in key], pct.cast("double").alias(out))
+    joined = df.join(ranks, [F.col(k).eqNullSafe(F.col(f"_{k}_r")) for k in key])
+    return joined.drop(*[f"_{k}_r" for k in key])

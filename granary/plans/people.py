@@ -102,21 +102,20 @@ def exam_score_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     by_subject = Window.partitionBy("subject").orderBy(desc)
     earlier = by_subject.rowsBetween(Window.unboundedPreceding, -1)
     ranks = counts.select(
-        "subject",
-        "score",
+        F.col("subject").alias("_subject"),
+        F.col("score").alias("_score"),
         (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) + 1).cast("int").alias("rnk"),
         F.dense_rank().over(by_subject).cast("int").alias("dense"),
     )
     within_tie = Window.partitionBy("subject", "score").orderBy(F.col("student").asc())
     numbered = exams.withColumn("_i", F.row_number().over(within_tie))
     joined = numbered.join(
-        ranks,
-        numbered["subject"].eqNullSafe(ranks["subject"]) & numbered["score"].eqNullSafe(ranks["score"]),
+        ranks, F.col("subject").eqNullSafe(F.col("_subject")) & F.col("score").eqNullSafe(F.col("_score"))
     )
     return joined.select(
-        numbered["student"],
-        numbered["subject"],
-        numbered["score"],
+        "student",
+        "subject",
+        "score",
         "rnk",
         "dense",
         (F.col("rnk") + F.col("_i") - 1).cast("int").alias("row_num"),
