@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from granary.functions.dates import parse_loose_date, unpadded_parts
 from granary.operators.ranking import global_row_number, top_k
+from granary.functions.user import drop_sql_function, register_sql_function
+from granary.session import unique_name
 from granary.sources.tables import EMPLOYEE_COLUMNS, read_table
 
 
@@ -161,6 +163,23 @@ def employee_hiredate_parts(spark: SparkSession, data_dir: str, as_of: str = "20
     )
 
 
+def udf_scalar_registered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register a lower-casing SQL function, call it from SQL over employees, then drop it.
+
+    The function is inlined into the plan when the query is analysed, so the
+    returned DataFrame keeps working after the drop, while new calls fail.
+    """
+    fn = unique_name("name_lower")
+    view = unique_name("employees")
+    load_employees(spark, data_dir).createOrReplaceTempView(view)
+    register_sql_function(spark, fn, "s STRING", "STRING", "lower(s)")
+    try:
+        result = spark.sql(f"SELECT empno, ename, {fn}(ename) AS ename_lower FROM {view}")
+    finally:
+        drop_sql_function(spark, fn)
+    return result
+
+
 # --------------------------------------------------------------------------- reference SQL (DuckDB)
 
 _EMP = "empno, ename, job, mgr, hiredate, sal, comm, deptno"
@@ -208,3 +227,4 @@ SELECT empno, hire,
        CAST(hire + INTERVAL 30 DAY AS DATE) AS plus_30, CAST(hire - INTERVAL 30 DAY AS DATE) AS minus_30,
        CAST(DATE '2020-12-17' - hire AS INTEGER) AS tenure_days
 FROM p"""
+UDF_SCALAR_REGISTERED_SQL = "SELECT empno, ename, lower(ename) AS ename_lower FROM employees"

@@ -18,6 +18,7 @@ import posixpath
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from granary.functions.text import lower_text, string_length
 from granary.operators import cleaning
 from granary.operators.ranking import rank_within, top_k
 from granary.session import data_file_bytes, scratch_database, session_conf, work_dir
@@ -447,3 +448,29 @@ SELECT crawl_day, CAST(count(*) AS BIGINT) AS lines,
 FROM raw GROUP BY crawl_day"""
 
 UPLOADER_INGEST_SQL = "SELECT uploader, n_videos, n_friends FROM uploader_stats"
+
+
+# --------------------------------------------------------------------------- column functions over the raw tables
+
+
+def uploader_lower(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploader names beside their lower-case form."""
+    ups = load_uploaders(spark, data_dir)
+    return ups.select("uploader", lower_text(F.col("uploader")).alias("uploader_lower"))
+
+
+def crawl_line_length(spark: SparkSession, data_dir: str, utf16: bool = False) -> DataFrame:
+    """Code-point length of every crawl line and crawl day (0 for NULL)."""
+    raw = raw_crawl(spark, data_dir)
+    return raw.select(
+        "crawl_day",
+        string_length(raw, "line", utf16=utf16).alias("line_length"),
+        string_length(raw, "crawl_day", utf16=utf16).alias("day_length"),
+    )
+
+
+UPLOADER_LOWER_SQL = "SELECT uploader, lower(uploader) AS uploader_lower FROM uploader_stats"
+CRAWL_LINE_LENGTH_SQL = """
+SELECT crawl_day, CAST(coalesce(length(line), 0) AS INTEGER) AS line_length,
+       CAST(coalesce(length(crawl_day), 0) AS INTEGER) AS day_length
+FROM video_crawl"""
