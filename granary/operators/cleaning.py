@@ -38,26 +38,27 @@ VIDEO_COLUMNS = [name for name, _ in VIDEO_SCHEMA]
 
 def raw_fields(line: Column) -> Column:
     """The tab-separated fields of a line after trailing tabs are dropped."""
-    return F.split(F.regexp_replace(line, "\t+$", ""), "\t", -1)
+    return F.split(F.rtrim(line, F.lit("\t")), "\t", -1)
 
 
 def is_complete(fields: Column) -> Column:
     return F.size(fields) >= F.lit(MIN_FIELDS)
 
 
-def with_fields(df: DataFrame, line_col: str = "line") -> DataFrame:
-    return df.withColumn("_fields", raw_fields(F.col(line_col)))
-
-
 def _field(fields: Column, i: int) -> Column:
     return F.get(fields, F.lit(i))
 
 
+def _no_spaces(text: Column) -> Column:
+    """Remove every U+0020 space (other white space is kept)."""
+    return F.replace(text, F.lit(" "), F.lit(""))
+
+
 def clean_line(fields: Column) -> Column:
     """The cleaned text of a complete line, from its raw fields."""
     head = F.concat_ws(
         "\t",
-        *[F.regexp_replace(_field(fields, i), " ", "") if i == 3 else _field(fields, i) for i in range(MIN_FIELDS)],
+        *[_no_spaces(_field(fields, i)) if i == 3 else _field(fields, i) for i in range(MIN_FIELDS)],
     )
     n = F.size(fields)
     tail = F.array_join(F.slice(fields, MIN_FIELDS + 1, n - MIN_FIELDS), "&")
@@ -100,7 +101,7 @@ def typed_from_fields(fields: Column) -> list[Column]:
     when the line has no tenth field.
     """
     n = F.size(fields)
-    cats = F.split(F.regexp_replace(_field(fields, 3), " ", ""), "&", -1)
+    cats = F.split(_no_spaces(_field(fields, 3)), "&", -1)
     related = F.when(n > MIN_FIELDS, F.slice(fields, MIN_FIELDS + 1, n - MIN_FIELDS))
     return [
         _field(fields, 0).alias("video_id"),

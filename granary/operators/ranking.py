@@ -172,19 +172,28 @@ def first_tile(df: DataFrame, order: Sequence[Column], tiles: int, partitions: i
 
 
 def global_percent_rank(
-    df: DataFrame, key: Sequence[str], order: Sequence[Column], out: str = "pct", partitions: int | None = None
+    df: DataFrame,
+    key: Sequence[str],
+    order: Sequence[Column],
+    out: str = "pct",
+    partitions: int | None = None,
+    broadcast_rows: int = 1_000_000,
 ) -> DataFrame:
     """``percent_rank()`` over the whole table ordered by the ``key`` columns.
 
     rank - 1 is the number of rows with an earlier key; ties share it. Counts
     are taken per distinct key first, prefix-summed in parallel, and joined
-    back on the key (a broadcast when the key table is small, else a shuffle
-    join that adaptive execution splits when a key is hot).
+    back on the key. The key table is materialised by the checkpoint, so its
+    size is counted cheaply: up to ``broadcast_rows`` keys it is broadcast,
+    beyond that it is joined by shuffle, which adaptive execution splits when
+    a key is hot.
     """
     counts = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
     total = df.select(F.count(F.lit(1)).alias("n")).scalar()
     before = weight_before(counts, order, "_n", out="_before", partitions=partitions)
     pct = F.when(total <= 1, F.lit(0.0)).otherwise(F.col("_before") / (total - 1))
     ranks = before.select(*[F.col(k).alias(f"_{k}_r") for k in key], pct.cast("double").alias(out))
+    if ranks.count() <= broadcast_rows:
+        ranks = F.broadcast(ranks)
     joined = df.join(ranks, [F.col(k).eqNullSafe(F.col(f"_{k}_r")) for k in key])
     return joined.drop(*[f"_{k}_r" for k in key])

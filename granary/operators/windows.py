@@ -15,10 +15,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_group_sums(df: DataFrame, value: str, groups: dict[str, Sequence[Column | str]]) -> DataFrame:
+def with_group_sums(
+    df: DataFrame, value: str, groups: dict[str, Sequence[Column | str]], bounded: Sequence[str] = ()
+) -> DataFrame:
     """Add, for each ``name -> key columns``, the sum of ``value`` over rows sharing that key.
 
-    The sum of only NULL values is NULL, as in SQL.
+    The sum of only NULL values is NULL, as in SQL. Groups named in
+    ``bounded`` have a key domain with a known small size (a month of the
+    year, say); their totals are broadcast, so the rows are not shuffled for
+    them. Other totals are joined by shuffle, which adaptive execution splits
+    when one key is hot.
     """
     out = df
     for i, (name, keys) in enumerate(groups.items()):
@@ -27,6 +33,8 @@ def with_group_sums(df: DataFrame, value: str, groups: dict[str, Sequence[Column
         tagged = out.select("*", *[c.alias(n) for c, n in zip(key_cols, names)])
         sums = tagged.groupBy(*names).agg(F.sum(value).alias(name))
         sums = sums.select(*[F.col(n).alias(f"{n}_r") for n in names], name)
+        if name in bounded:
+            sums = F.broadcast(sums)
         cond = [F.col(n).eqNullSafe(F.col(f"{n}_r")) for n in names]
         out = tagged.join(sums, cond).drop(*names, *[f"{n}_r" for n in names])
     return out

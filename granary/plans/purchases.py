@@ -48,6 +48,9 @@ def purchase_totals(spark: SparkSession, data_dir: str) -> DataFrame:
             "total_month": [F.month("day")],
             "total_year_month": [F.trunc("day", "month")],
         },
+        # At most 12 months of the year, and at most 12 x 10,000 year-months in
+        # Spark's date range: both are broadcast-sized whatever the data volume.
+        bounded=("total_month", "total_year_month"),
     )
     return p.select("buyer", "day", "cost", "total_all", "total_buyer", "total_month", "total_year_month")
 
