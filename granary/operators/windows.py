@@ -45,48 +45,131 @@ def with_grand_total(df: DataFrame, value: str, name: str) -> DataFrame:
     return df.withColumn(name, df.select(F.sum(value)).scalar())
 
 
-def running_frames(df: DataFrame, key: Sequence[str], order: Sequence[Column], day: str, value: str) -> DataFrame:
-    """Running and moving sums of ``value`` per ``key`` in ``order``.
-
-    Adds ``run_range`` (all rows whose ``day`` is on or before this row's,
-    peers included), ``run_rows`` (first row to this row), ``prev_cur``
-    (previous and this row), ``centered`` (previous, this, next) and
-    ``remaining`` (this row to the last).
-
-    ``remaining`` is derived from the forward running sums and the group total
-    rather than a frame ending at UNBOUNDED FOLLOWING, which Spark re-evaluates
-    for every row. The range frame orders by ``day`` alone, a prefix of
-    ``order``, so both windows share one shuffle and one sort.
+def _day_split(df: DataFrame, key: Sequence[str], day: str, value: str) -> DataFrame:
+    """Rows of each (key, day) group numbered by ``value`` (NULL first), with group and carry columns.
+
+    The series of one key is ordered by (day, value). It is cut into one group
+    per (key, day): within a group a window runs over that day's rows only;
+    across groups, a table with one row per (key, day) carries what a row needs
+    from other days (totals of earlier days, the neighbouring rows' values and
+    dates). That table has at most one row per calendar day per key, so even a
+    key holding a large share of all rows is spread over as many tasks as it
+    has days.
+
+    Added columns: ``_i`` and ``_n`` (position and size within the day),
+    ``_lsum`` / ``_lcnt`` (sum and non-NULL count of values up to this row
+    within the day), ``_lprev`` / ``_lnext`` (the value one row back / ahead
+    within the day), and from the per-day table ``_dsum``, ``_dcnt``,
+    ``_bsum``, ``_bcnt`` (this day's and earlier days' sums and counts),
+    ``_tsum``, ``_tcnt`` (the key's totals), ``_pval``, ``_nval`` (the previous
+    day's last value, the next day's first value), ``_pday``, ``_nday``.
     """
-    w = Window.partitionBy(*key).orderBy(*order)
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*key)
-    by_day = Window.partitionBy(*key).orderBy(day).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     v = F.col(value)
     nn = F.when(v.isNotNull(), 1).otherwise(0)
-    out = df.select(
+    in_day = Window.partitionBy(*key, day).orderBy(v.asc_nulls_first())
+    upto = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = df.select(
         "*",
-        F.sum(v).over(by_day).alias("run_range"),
-        F.sum(v).over(upto).alias("run_rows"),
-        F.sum(v).over(w.rowsBetween(-1, 0)).alias("prev_cur"),
-        F.sum(v).over(w.rowsBetween(-1, 1)).alias("centered"),
-        F.sum(nn).over(upto).alias("_cnt_upto"),
-        F.sum(nn).over(whole).alias("_cnt_all"),
-        F.sum(v).over(whole).alias("_sum_all"),
+        F.row_number().over(in_day).alias("_i"),
+        F.coalesce(F.sum(v).over(upto), F.lit(0)).alias("_lsum"),
+        F.sum(nn).over(upto).alias("_lcnt"),
+        F.lag(v, 1).over(in_day).alias("_lprev"),
+        F.lead(v, 1).over(in_day).alias("_lnext"),
+    )
+    days = df.groupBy(*key, day).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.coalesce(F.sum(v), F.lit(0)).alias("_dsum"),
+        F.count(v).alias("_dcnt"),
+        F.when(F.count(F.lit(1)) > F.count(v), F.lit(None)).otherwise(F.min(v)).alias("_first"),
+        F.max(v).alias("_last"),
+    )
+    by_day = Window.partitionBy(*key).orderBy(day)
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*key)
+    carries = days.select(
+        *[F.col(k).alias(f"_k_{k}") for k in key],
+        F.col(day).alias("_k_day"),
+        "_n",
+        "_dsum",
+        "_dcnt",
+        F.coalesce(F.sum("_dsum").over(earlier), F.lit(0)).alias("_bsum"),
+        F.coalesce(F.sum("_dcnt").over(earlier), F.lit(0)).alias("_bcnt"),
+        F.sum("_dsum").over(whole).alias("_tsum"),
+        F.sum("_dcnt").over(whole).alias("_tcnt"),
+        F.lag("_last", 1).over(by_day).alias("_pval"),
+        F.lead("_first", 1).over(by_day).alias("_nval"),
+        F.lag(day, 1).over(by_day).alias("_pday"),
+        F.lead(day, 1).over(by_day).alias("_nday"),
     )
-    before_sum = F.coalesce(F.col("run_rows"), F.lit(0)) - F.coalesce(v, F.lit(0))
-    before_cnt = F.col("_cnt_upto") - nn
-    remaining = F.when(F.col("_cnt_all") - before_cnt > 0, F.col("_sum_all") - before_sum)
-    return out.withColumn("remaining", remaining.cast("bigint")).drop("_cnt_upto", "_cnt_all", "_sum_all")
+    cond = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in key] + [F.col(day) == F.col("_k_day")]
+    return rows.join(carries, cond).drop(*[f"_k_{k}" for k in key], "_k_day")
+
+
+def _sum_present(*parts: tuple[Column, Column]) -> Column:
+    """SQL sum over the frame members ``(present, value)``: NULL if no present value is non-NULL."""
+    total = None
+    any_value = None
+    for present, val in parts:
+        term = F.when(present, F.coalesce(val, F.lit(0))).otherwise(F.lit(0))
+        has = present & val.isNotNull()
+        total = term if total is None else total + term
+        any_value = has if any_value is None else any_value | has
+    return F.when(any_value, total)
+
+
+def running_frames(df: DataFrame, key: Sequence[str], day: str, value: str) -> DataFrame:
+    """Running and moving sums of ``value`` per ``key``, rows ordered by (``day``, ``value`` NULL first).
+
+    Adds ``run_range`` (all rows whose day is on or before this row's, peers
+    included), ``run_rows`` (first row to this row), ``prev_cur`` (previous
+    and this row), ``centered`` (previous, this, next) and ``remaining`` (this
+    row to the last). Sums follow SQL: NULL values add nothing, and a frame of
+    only NULL values sums to NULL. Rows equal in (key, day, value) are
+    interchangeable, so their relative order does not matter.
+
+    Computed over (key, day) groups plus a per-day carry table (see
+    :func:`_day_split`), never over one window partition per key.
+    """
+    v = F.col(value)
+    nn = F.when(v.isNotNull(), 1).otherwise(0)
+    split = _day_split(df, key, day, value)
+    first_in_day = F.col("_i") == 1
+    last_in_day = F.col("_i") == F.col("_n")
+    has_prev = ~first_in_day | F.col("_pday").isNotNull()
+    has_next = ~last_in_day | F.col("_nday").isNotNull()
+    prev_val = F.when(first_in_day, F.col("_pval")).otherwise(F.col("_lprev"))
+    next_val = F.when(last_in_day, F.col("_nval")).otherwise(F.col("_lnext"))
+    upto_cnt = F.col("_bcnt") + F.col("_lcnt")
+    upto_sum = F.col("_bsum") + F.col("_lsum")
+    always = F.lit(True)
+    out = split.select(
+        *df.columns,
+        F.when(F.col("_bcnt") + F.col("_dcnt") > 0, F.col("_bsum") + F.col("_dsum")).alias("run_range"),
+        F.when(upto_cnt > 0, upto_sum).alias("run_rows"),
+        _sum_present((has_prev, prev_val), (always, v)).alias("prev_cur"),
+        _sum_present((has_prev, prev_val), (always, v), (has_next, next_val)).alias("centered"),
+        F.when(
+            F.col("_tcnt") - (upto_cnt - nn) > 0, F.col("_tsum") - (upto_sum - F.coalesce(v, F.lit(0)))
+        ).alias("remaining"),
+    )
+    return out.select(*df.columns, *[F.col(c).cast("bigint") for c in ("run_range", "run_rows", "prev_cur", "centered", "remaining")])
 
 
-def neighbours(
-    df: DataFrame, key: Sequence[str], order: Sequence[Column], value: str, prev_default: object = None
-) -> DataFrame:
-    """``prev_<value>`` and ``next_<value>``: the value one row back and ahead in ``order``."""
-    w = Window.partitionBy(*key).orderBy(*order)
-    lag = F.lag(value, 1).over(w) if prev_default is None else F.lag(value, 1, prev_default).over(w)
-    return df.select("*", lag.alias(f"prev_{value}"), F.lead(value, 1).over(w).alias(f"next_{value}"))
+def neighbours(df: DataFrame, key: Sequence[str], day: str, value: str, first_default: object = None) -> DataFrame:
+    """``prev_day`` and ``next_day``: the ``day`` one row back and ahead per ``key``.
+
+    Rows are ordered by (``day``, ``value`` NULL first). The first row of a key
+    gets ``first_default``; the last gets NULL. Computed like
+    :func:`running_frames`, over (key, day) groups and a per-day carry table.
+    """
+    split = _day_split(df, key, day, value)
+    first_in_day = F.col("_i") == 1
+    last_in_day = F.col("_i") == F.col("_n")
+    d = F.col(day)
+    default = F.lit(first_default).cast("date") if first_default is not None else F.lit(None).cast("date")
+    prev_day = F.when(~first_in_day, d).otherwise(F.coalesce(F.col("_pday"), default))
+    next_day = F.when(~last_in_day, d).otherwise(F.col("_nday"))
+    return split.select(*df.columns, prev_day.alias(f"prev_{day}"), next_day.alias(f"next_{day}"))
 
 
 def consecutive_runs(df: DataFrame, key: Sequence[str], day: str, min_days: int = 2) -> DataFrame:

@@ -24,10 +24,6 @@ def load_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.where(F.col("day").isNotNull())
 
 
-def _order():
-    return [F.col("day").asc(), F.col("cost").asc_nulls_first()]
-
-
 def purchase_month_buyers(spark: SparkSession, data_dir: str, month: str = "2017-04") -> DataFrame:
     """Distinct buyers with a purchase in ``month`` (``yyyy-MM``), each with their number."""
     start = F.to_date(F.lit(f"{month}-01"))
@@ -57,13 +53,13 @@ def purchase_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_running_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per buyer, running and moving sums of cost with range and row frames."""
-    out = running_frames(load_purchases(spark, data_dir), ["buyer"], _order(), "day", "cost")
+    out = running_frames(load_purchases(spark, data_dir), ["buyer"], "day", "cost")
     return out.select("buyer", "day", "cost", "run_range", "run_rows", "prev_cur", "centered", "remaining")
 
 
 def purchase_prev_next(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase with the buyer's previous (default 1970-01-01) and next purchase day."""
-    out = neighbours(load_purchases(spark, data_dir), ["buyer"], _order(), "day", dt.date(1970, 1, 1))
+    out = neighbours(load_purchases(spark, data_dir), ["buyer"], "day", "cost", dt.date(1970, 1, 1))
     return out.select("buyer", "day", "cost", "prev_day", "next_day")
 
 

@@ -55,7 +55,7 @@ def test_range_and_row_frames_differ_on_ties(spark):
         [("b", dt.date(2017, 1, 1), 10), ("b", dt.date(2017, 1, 1), 20), ("b", dt.date(2017, 1, 2), 5)],
         "buyer string, day date, cost bigint",
     )
-    out = running_frames(df, ["buyer"], [F.col("day"), F.col("cost")], "day", "cost").orderBy("day", "cost").collect()
+    out = running_frames(df, ["buyer"], "day", "cost").orderBy("day", "cost").collect()
     assert [r.run_range for r in out] == [30, 30, 35]
     assert [r.run_rows for r in out] == [10, 30, 35]
     assert [r.remaining for r in out] == [35, 25, 5]
@@ -90,3 +90,29 @@ def test_global_row_number_is_a_permutation(spark):
     assert sorted(r.pos for r in pos.collect()) == list(range(1, 1001))
     first = pos.where(F.col("pos") == 1).first()
     assert (first.k, first.id) == (0, 0)
+
+
+def test_frames_and_neighbours_with_nulls_across_days(spark, tmp_path):
+    # Made-up purchases: NULL costs at day edges, an all-NULL day, a one-row buyer, repeats.
+    rows = [
+        ("a", "2017-01-01", None), ("a", "2017-01-01", 5), ("a", "2017-01-01", 5),
+        ("a", "2017-01-02", None), ("a", "2017-01-02", None),
+        ("a", "2017-1-3", 7), ("a", "2017-01-03", None),
+        ("a", "2017-01-05", 1),
+        ("b", "2017-02-01", None),
+        ("c", "2017-03-01", 3), ("c", "2017-03-02", None),
+    ]
+    folder = tmp_path / "data"
+    spark.createDataFrame(rows, "buyer string, orderdate string, cost bigint").write.parquet(str(folder / "purchases.parquet"))
+    for query, sql in (
+        (PU.purchase_running_frames, PU.PURCHASE_RUNNING_FRAMES_SQL),
+        (PU.purchase_prev_next, PU.PURCHASE_PREV_NEXT_SQL),
+        (PU.purchase_totals, PU.PURCHASE_TOTALS_SQL),
+        (PU.purchase_streaks, PU.PURCHASE_STREAKS_SQL),
+    ):
+        assert_matches_sql(query(spark, str(folder)), str(folder), sql)
+
+
+def test_hot_buyer_is_spread_over_days(spark, small_dir):
+    plan = PU.purchase_running_frames(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(buyer" in plan and "day" in plan.split("hashpartitioning(buyer")[1].split(")")[0]
