@@ -136,6 +136,20 @@ def replicate_rows(df: DataFrame, count_col: str, chunk: int = 4096) -> DataFram
     return chunks.withColumn("_one", F.explode(F.array_repeat(F.lit(1), size))).drop("_chunk", "_one", count_col)
 
 
+def explode_positions(df: DataFrame, start: str, count: str, out: str, chunk: int = 4096) -> DataFrame:
+    """Emit each row ``count`` times with ``out`` = start, start + 1, ..., start + count - 1.
+
+    Like :func:`replicate_rows`, two explodes keep each generated array at most
+    ``chunk`` long.
+    """
+    c = F.col(count)
+    n_chunks = F.when(c > 0, F.floor((c - 1) / chunk).cast("int") + 1).otherwise(0)
+    chunks = df.where(n_chunks > 0).withColumn("_chunk", F.explode(F.sequence(F.lit(0), n_chunks - 1)))
+    lo = F.col(start) + F.col("_chunk").cast("bigint") * chunk
+    hi = F.least(lo + chunk, F.col(start) + c) - 1
+    return chunks.withColumn(out, F.explode(F.sequence(lo, hi))).drop("_chunk")
+
+
 def first_tile_size(total: Column, tiles: int) -> Column:
     """Rows in tile 1 when ``total`` rows are cut into ``tiles`` near-equal tiles.
 

@@ -15,7 +15,7 @@ from granary.operators.reshape import (
     fold_to_map,
     regroup_in_order,
 )
-from granary.operators.ranking import rank_within
+from granary.operators.ranking import explode_positions, rank_within, weight_before
 from granary.session import unique_name
 from granary.sources.tables import read_table
 
@@ -87,14 +87,21 @@ def exam_score_map_explode(spark: SparkSession, data_dir: str) -> DataFrame:
     return explode_map(maps, ["student"], "scores").select("student", "key", F.col("value").cast("int"))
 
 
+def _same(a: str, b: str):
+    """NULL-safe equality of two columns, so NULL subjects and scores join their groups."""
+    return F.col(a).eqNullSafe(F.col(b))
+
+
 def exam_score_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per subject: rank with gaps, dense rank and row number by score (descending).
 
-    Ranks come from a table of counts per (subject, score), whose size is
-    bounded by the score range, so a subject with many rows is never sorted
-    in one task for its rank. Only the row number, which must order students
-    inside one (subject, score) tie, uses a window over rows, partitioned by
-    both columns.
+    No window runs over the raw rows. Identical rows are first counted per
+    distinct (subject, score, student); ranks come from counts per (subject,
+    score), a table bounded by the score range; the row number is the rank
+    plus the number of rows of the same (subject, score) with a smaller
+    student, taken from a distributed prefix sum over the counted rows. Each
+    counted row is then expanded back into its copies with consecutive row
+    numbers, so no subject or score, however common, lands in one task.
     """
     exams = load_exams(spark, data_dir)
     desc = F.col("score").desc_nulls_last()
@@ -107,19 +114,18 @@ def exam_score_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) + 1).cast("int").alias("rnk"),
         F.dense_rank().over(by_subject).cast("int").alias("dense"),
     )
-    within_tie = Window.partitionBy("subject", "score").orderBy(F.col("student").asc())
-    numbered = exams.withColumn("_i", F.row_number().over(within_tie))
-    joined = numbered.join(
-        ranks, F.col("subject").eqNullSafe(F.col("_subject")) & F.col("score").eqNullSafe(F.col("_score"))
-    )
-    return joined.select(
-        "student",
-        "subject",
-        "score",
-        "rnk",
-        "dense",
-        (F.col("rnk") + F.col("_i") - 1).cast("int").alias("row_num"),
+    copies = exams.groupBy("subject", "score", "student").agg(F.count(F.lit(1)).alias("_c"))
+    order = [F.col("subject").asc_nulls_first(), desc, F.col("student").asc_nulls_first()]
+    before = weight_before(copies, order, "_c", out="_before")
+    starts = before.groupBy(
+        F.col("subject").alias("_gsubject"), F.col("score").alias("_gscore")
+    ).agg(F.min("_before").alias("_start"))
+    joined = before.join(ranks, _same("subject", "_subject") & _same("score", "_score")).join(
+        starts, _same("subject", "_gsubject") & _same("score", "_gscore")
     )
+    first = joined.withColumn("_first", F.col("rnk") + F.col("_before") - F.col("_start"))
+    expanded = explode_positions(first, "_first", "_c", "row_num")
+    return expanded.select("student", "subject", "score", "rnk", "dense", F.col("row_num").cast("int"))
 
 
 def exam_top_per_subject(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:

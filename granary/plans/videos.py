@@ -474,3 +474,78 @@ CRAWL_LINE_LENGTH_SQL = """
 SELECT crawl_day, CAST(coalesce(length(line), 0) AS INTEGER) AS line_length,
        CAST(coalesce(length(crawl_day), 0) AS INTEGER) AS day_length
 FROM video_crawl"""
+
+
+# --------------------------------------------------------------------------- further video jobs
+
+
+def video_latest_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per video id: its most recent complete crawl line, typed.
+
+    Videos are re-crawled on later days with more views. The latest crawl day
+    wins; on the same day the most views, then the greater line text. The pick
+    is a ``max`` over a struct, which Spark combines map-side, so a video
+    crawled very often is reduced before the shuffle.
+    """
+    raw = raw_crawl(spark, data_dir)
+    typed = cleaning.parse_videos(raw, keep=["crawl_day", "line"])
+    best = typed.groupBy("video_id").agg(
+        F.max(F.struct("crawl_day", F.col("views").alias("_v"), "line")).alias("_best")
+    )
+    latest = cleaning.parse_videos(
+        best.select(F.col("_best.crawl_day").alias("crawl_day"), F.col("_best.line").alias("line")), keep=["crawl_day"]
+    )
+    return latest.select("video_id", "crawl_day", "uploader", "views", "ratings", "categories")
+
+
+def video_related_distinct_rank(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
+    """Category counts over the *distinct* video ids related to the ``k`` most viewed."""
+    return report_related_category_rank(load_videos(spark, data_dir), k, distinct_related=True)
+
+
+def uploader_crawl_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per uploader name of the statistics table: reported uploads beside distinct crawled videos.
+
+    Reported counts are taken per distinct (uploader, n_videos) row, so
+    conflicting rows for one name both appear. Crawled counts come from a
+    map-side distinct of (uploader, video id) pairs.
+    """
+    reported = load_uploaders(spark, data_dir).select("uploader", "n_videos").distinct()
+    crawled = (
+        load_videos(spark, data_dir)
+        .select("uploader", "video_id")
+        .distinct()
+        .groupBy("uploader")
+        .agg(F.count(F.lit(1)).alias("crawled_videos"))
+    )
+    joined = reported.join(crawled, "uploader", "left")
+    n = F.coalesce(F.col("crawled_videos"), F.lit(0)).cast("bigint")
+    return joined.select("uploader", "n_videos", n.alias("crawled_videos"), (F.col("n_videos") - n).alias("difference"))
+
+
+VIDEO_LATEST_CRAWL_SQL = r"""
+WITH raw AS (
+  SELECT crawl_day, line, string_split(regexp_replace(line, '\t+$', ''), chr(9)) AS f FROM video_crawl
+), v AS (
+  SELECT crawl_day, line, f[1] AS video_id, f[2] AS uploader, TRY_CAST(f[6] AS BIGINT) AS views,
+         TRY_CAST(f[8] AS BIGINT) AS ratings, string_split(replace(f[4], ' ', ''), '&') AS categories
+  FROM raw WHERE len(f) >= 9
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY crawl_day DESC, views DESC NULLS LAST, line DESC) AS r
+  FROM v
+)
+SELECT video_id, crawl_day, uploader, views, ratings, categories FROM ranked WHERE r = 1"""
+
+VIDEO_RELATED_DISTINCT_RANK_SQL = VIDEOS_SQL + """
+, top AS (SELECT * FROM videos ORDER BY views DESC NULLS LAST, video_id LIMIT 50)
+, rel AS (SELECT DISTINCT unnest(related_ids) AS rid FROM top)
+SELECT category, CAST(count(*) AS BIGINT) AS n
+FROM (SELECT unnest(v.categories) AS category FROM rel JOIN videos v ON v.video_id = rel.rid)
+GROUP BY category"""
+
+UPLOADER_CRAWL_CONSISTENCY_SQL = VIDEOS_SQL + """
+, reported AS (SELECT DISTINCT uploader, n_videos FROM uploader_stats)
+, crawled AS (SELECT uploader, count(DISTINCT video_id) AS c FROM videos GROUP BY uploader)
+SELECT r.uploader, r.n_videos, CAST(coalesce(c.c, 0) AS BIGINT) AS crawled_videos,
+       r.n_videos - CAST(coalesce(c.c, 0) AS BIGINT) AS difference
+FROM reported r LEFT JOIN crawled c ON r.uploader = c.uploader"""
