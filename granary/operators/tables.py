@@ -281,13 +281,28 @@ def check_partition_fanout(
 # --------------------------------------------------------------------------- buckets and samples
 
 
-def write_bucketed(df: DataFrame, table: str, n: int, key: str, sort_by: Sequence[str] = (), fmt: str = "parquet") -> None:
-    """Store ``df`` in ``n`` buckets by ``key``, sorted by ``sort_by`` within each bucket.
-
-    Repartitioning by the same hash first makes each task write exactly one
-    bucket file instead of one per bucket it happens to hold.
+def write_bucketed(
+    df: DataFrame,
+    table: str,
+    n: int,
+    key: str,
+    sort_by: Sequence[str] = (),
+    fmt: str = "parquet",
+    files_per_bucket: int | None = None,
+) -> None:
+    """Store ``df`` in ``n`` buckets by ``key``, sorted by ``sort_by`` within each file.
+
+    Rows are first hash-partitioned on ``key`` into ``n * files_per_bucket``
+    partitions. Spark's bucket id is the same hash modulo ``n``, and a
+    partition index modulo ``n`` is that bucket id, so every task writes
+    exactly one bucket file while the write still runs on many tasks however
+    few buckets there are. ``files_per_bucket`` defaults to the session's
+    shuffle partitions divided by ``n`` (at least 1).
     """
-    writer = df.repartition(n, F.col(key)).write.format(fmt).bucketBy(n, key)
+    if files_per_bucket is None:
+        shuffle = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        files_per_bucket = max(1, shuffle // n)
+    writer = df.repartition(n * files_per_bucket, F.col(key)).write.format(fmt).bucketBy(n, key)
     if sort_by:
         writer = writer.sortBy(*sort_by)
     writer.saveAsTable(table)

@@ -54,8 +54,12 @@ def search_join_shuffle(
     return joined.select(*SEARCH_COLUMNS)
 
 
-def search_join_overwrite(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
-    """Store the small-to-large join in a table, replacing its contents on every run."""
+def search_join_overwrite(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
+    """Store the small-to-large join in a table, replacing its contents on every run.
+
+    ``runs`` repeats the load; the table holds one copy of the join however
+    many times it runs.
+    """
     db, _ = scratch_database(spark, "search_join")
     table = f"{db}.jointable"
     spark.sql(

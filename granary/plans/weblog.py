@@ -116,12 +116,17 @@ def _file_inversions(lines: DataFrame, order_col: str) -> DataFrame:
     return lines.select("file", order_col).mapInPandas(per_file, "file string, n_inversions bigint")
 
 
-def export_sorted_compressed(df: DataFrame, folder: str, key: str, order: str, n_files: int, codec: str = "snappy") -> DataFrame:
+def export_sorted_compressed(
+    df: DataFrame, folder: str, key: str, order: str, n_files: int | None = None, codec: str = "snappy"
+) -> DataFrame:
     """Write ``df`` as ``codec`` text, rows of equal ``key`` in one file, each file sorted by ``order``.
 
-    Returns the rows read back with their file name and the file's inversion
-    count (0 when the file is sorted).
+    ``n_files`` defaults to the session's shuffle partitions. Returns the rows
+    read back with their file name and the file's inversion count (0 when the
+    file is sorted).
     """
+    if n_files is None:
+        n_files = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     laid = df.repartition(n_files, F.col(key)).sortWithinPartitions(F.col(order).asc_nulls_first())
     write_delimited(laid, folder, sep="\t", compression=codec)
     spark = df.sparkSession
@@ -131,7 +136,7 @@ def export_sorted_compressed(df: DataFrame, folder: str, key: str, order: str, n
     return rows.join(F.broadcast(inversions), "file").select(*df.columns, "file", "n_inversions")
 
 
-def weblog_export_compressed(spark: SparkSession, data_dir: str, n_files: int = 4) -> DataFrame:
+def weblog_export_compressed(spark: SparkSession, data_dir: str, n_files: int | None = None) -> DataFrame:
     """The log as Snappy text, one session per file, each file sorted by time."""
     folder = posixpath.join(work_dir(spark, "weblog_snappy"), "export")
     return export_sorted_compressed(load_web_log(spark, data_dir), folder, "session_id", "track_time", n_files)

@@ -131,3 +131,22 @@ def test_snapshot_import_refuses_existing_name(spark, odd_dir):
     import_table(spark, folder + "/snap", f"{db}.copy")
     with pytest.raises(ValueError):
         import_table(spark, folder + "/snap", f"{db}.copy")
+
+
+def test_join_overwrite_twice_keeps_one_copy(spark, odd_dir):
+    once = S.search_join_broadcast(spark, odd_dir).count()
+    assert S.search_join_overwrite(spark, odd_dir, runs=2).count() == once
+
+
+def test_bucketed_write_places_each_id_in_one_bucket(spark, odd_dir):
+    from granary.operators.tables import write_bucketed
+    from granary.session import scratch_database
+
+    db, _ = scratch_database(spark, "bucket_files")
+    write_bucketed(S.load_log(spark, odd_dir), f"{db}.b", 4, "id", ["time2"], files_per_bucket=3)
+    files = spark.table(f"{db}.b").select("id", F.col("_metadata.file_name").alias("f"))
+    bucket = F.regexp_extract("f", r"_(\d{5})(\.c\d+)?\.", 1)
+    assert files.select(bucket.alias("b")).distinct().count() == 4
+    per_id = files.select("id", bucket.alias("bucket")).distinct().groupBy("id").count()
+    assert per_id.where(F.col("count") > 1).count() == 0
+    assert files.select("f").distinct().count() <= 12
