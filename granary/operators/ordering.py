@@ -59,7 +59,7 @@ def count_inversions(values: np.ndarray) -> int:
             left_start = right_pairs * 2 * width
             left_len = np.minimum(width, n - left_start)
             not_greater = np.searchsorted(left_keys, right_keys, side="right") - (left_start // (2 * width)) * width
-            total += int((left_len - (not_greater - 0)).sum())
+            total += int((left_len - not_greater).sum())
         a = np.sort(keys) - pair * m
         width *= 2
     return total
