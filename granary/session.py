@@ -22,16 +22,19 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    When the session has none (a bare local session), the warehouse folder is
-    used instead and registered as the checkpoint folder, so that
-    ``DataFrame.checkpoint`` works too.
+    If the setting is absent, the checkpoint folder already given to the
+    context is used; failing that, a folder below the warehouse is registered
+    as the checkpoint folder, so that ``DataFrame.checkpoint`` works too.
     """
+    sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_CONF, None)
+    if not root:
+        current = sc.getCheckpointDir()
+        root = posixpath.dirname(current.rstrip("/")) if current else None
     if not root:
         root = posixpath.join(_strip_file_scheme(spark.conf.get("spark.sql.warehouse.dir")), "_granary")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return _strip_file_scheme(root)
 
 
