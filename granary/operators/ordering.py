@@ -6,9 +6,10 @@ keys to one partition and sorts each partition by another column, and
 one shuffle plus a per-partition sort.
 
 The layout reports count, per partition, its rows and its inversions (pairs
-out of order), computed exactly in each task with a vectorised merge count,
-in the same pass that counts rows per key; the JVM then combines the few
-per-partition rows of each key.
+out of order), computed exactly in each task while its Arrow batches stream
+past (memory grows with distinct sort values, not rows), in the same pass
+that counts rows per key; the JVM then combines the few per-partition rows of
+each key.
 """
 
 from __future__ import annotations
@@ -71,21 +72,71 @@ def null_first_ranks(s: pd.Series) -> np.ndarray:
     return ranks.fillna(0).to_numpy(dtype=np.int64)
 
 
+class InversionCounter:
+    """Exact count of out-of-order pairs (ascending, NULL first) over a stream of batches.
+
+    Earlier values are kept as sorted runs of distinct values with counts and
+    merged log-structured style, so memory grows with the number of distinct
+    values seen, not with the number of rows.
+    """
+
+    def __init__(self) -> None:
+        self.total = 0
+        self.rows = 0
+        self._nonnull = 0
+        self._runs: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def _greater(self, xs: np.ndarray) -> int:
+        """How many earlier non-NULL values are greater than each x, summed."""
+        count = 0
+        for vals, cum in self._runs:
+            if len(vals) == 0 or vals[-1] <= xs.min():
+                continue
+            idx = np.searchsorted(vals, xs, side="right")
+            below = np.where(idx > 0, cum[np.maximum(idx - 1, 0)], 0)
+            count += int((cum[-1] - below).sum())
+        return count
+
+    def _store(self, xs: np.ndarray) -> None:
+        vals, counts = np.unique(xs, return_counts=True)
+        self._runs.append((vals, np.cumsum(counts)))
+        while len(self._runs) > 1 and len(self._runs[-1][0]) * 2 >= len(self._runs[-2][0]):
+            (v2, c2), (v1, c1) = self._runs.pop(), self._runs.pop()
+            vals = np.concatenate([v1, v2])
+            counts = np.concatenate([np.diff(c1, prepend=0), np.diff(c2, prepend=0)])
+            order = np.argsort(vals, kind="stable")
+            vals, counts = vals[order], counts[order]
+            uniq, start = np.unique(vals, return_index=True)
+            self._runs.append((uniq, np.cumsum(np.add.reduceat(counts, start))))
+
+    def add(self, batch: pd.Series) -> None:
+        if len(batch) == 0:
+            return
+        self.total += count_inversions(null_first_ranks(batch))
+        present = batch.dropna()
+        xs = present.to_numpy()
+        self.total += (len(batch) - len(present)) * self._nonnull
+        if len(xs):
+            if self._nonnull:
+                self.total += self._greater(xs)
+            self._store(xs)
+        self._nonnull += len(xs)
+        self.rows += len(batch)
+
+
 def partition_report(df: DataFrame, order_col: str, label: str = "part") -> DataFrame:
     """One row per non-empty partition: label, n_rows, n_inversions by ``order_col`` (NULL first)."""
 
     def report(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
 
-        frames = [b[order_col] for b in batches]
-        if not frames:
+        counter = InversionCounter()
+        for b in batches:
+            counter.add(b[order_col])
+        if counter.rows == 0:
             return
-        col = pd.concat(frames, ignore_index=True)
-        if len(col) == 0:
-            return
-        inv = count_inversions(null_first_ranks(col))
         pid = TaskContext.get().partitionId()
-        yield pd.DataFrame({label: [pid], "n_rows": [len(col)], "n_inversions": [inv]})
+        yield pd.DataFrame({label: [pid], "n_rows": [counter.rows], "n_inversions": [counter.total]})
 
     return df.select(order_col).mapInPandas(report, f"{label} int, n_rows bigint, n_inversions bigint")
 
@@ -101,17 +152,18 @@ def key_layout_report(df: DataFrame, key: str, order_col: str) -> DataFrame:
     def report(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
 
-        frames = list(batches)
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        if len(pdf) == 0:
+        counter = InversionCounter()
+        per_key: dict = {}
+        for b in batches:
+            counter.add(b[order_col])
+            for k, n in b.groupby(key, dropna=False, sort=False).size().items():
+                k = None if pd.isna(k) else k
+                per_key[k] = per_key.get(k, 0) + int(n)
+        if counter.rows == 0:
             return
-        inv = count_inversions(null_first_ranks(pdf[order_col]))
-        counts = pdf.groupby(key, dropna=False, sort=False).size().reset_index(name="n_rows")
-        counts[key] = counts[key].astype(object).where(counts[key].notna(), None)
+        counts = pd.DataFrame({key: pd.Series(list(per_key), dtype=object), "n_rows": list(per_key.values())})
         counts["_part"] = TaskContext.get().partitionId()
-        counts["_ok"] = inv == 0
+        counts["_ok"] = counter.total == 0
         yield counts[[key, "_part", "n_rows", "_ok"]]
 
     cols = [key] if key == order_col else [key, order_col]

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from granary.functions.dates import iso_day_prefix
-from granary.operators.ordering import null_first_ranks, count_inversions
+from granary.operators.ordering import InversionCounter
 from granary.operators.tables import check_partition_fanout, create_table, insert_dynamic_partitions
 from granary.session import data_file_bytes, scratch_database, work_dir
 from granary.sources.delimited import declare_delimited_table, parse_lines, read_delimited, write_delimited
@@ -106,12 +106,12 @@ def _file_inversions(lines: DataFrame, order_col: str) -> DataFrame:
     """Per file: the number of row pairs out of order by ``order_col`` (NULL first)."""
 
     def per_file(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = list(batches)
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        out = [(f, count_inversions(null_first_ranks(g[order_col]))) for f, g in pdf.groupby("file", sort=False)]
-        yield pd.DataFrame(out, columns=["file", "n_inversions"])
+        counters: dict[str, InversionCounter] = {}
+        for b in batches:
+            for f, g in b.groupby("file", sort=False):
+                counters.setdefault(f, InversionCounter()).add(g[order_col])
+        if counters:
+            yield pd.DataFrame([(f, c.total) for f, c in counters.items()], columns=["file", "n_inversions"])
 
     return lines.select("file", order_col).mapInPandas(per_file, "file string, n_inversions bigint")
 

@@ -27,6 +27,29 @@ def test_count_inversions_matches_brute_force():
             assert ordering.count_inversions(np.array(a)) == brute
 
 
+def test_streaming_counter_matches_brute_force():
+    import pandas as pd
+
+    rng = random.Random(11)
+    for trial in range(40):
+        n = rng.randint(0, 60)
+        values = [None if rng.random() < 0.15 else rng.randint(0, 9) for _ in range(n)]
+        if trial % 3 == 0:
+            values = [f"k{v}" if v is not None else None for v in values]
+        counter = ordering.InversionCounter()
+        i = 0
+        while i < n:
+            step = rng.randint(1, 7)
+            counter.add(pd.Series(values[i : i + step], dtype=object))
+            i += step
+
+        def key(v):
+            return (0, 0) if v is None else (1, v)
+
+        brute = sum(1 for a, b in itertools.combinations(range(n), 2) if key(values[a]) > key(values[b]))
+        assert counter.total == brute and counter.rows == n
+
+
 def test_bucket_sample_slices_partition_the_table(spark):
     df = spark.createDataFrame([(i,) for i in range(8)] + [(None,), (-3,)], "id bigint")
     keys = spark.createDataFrame([(i,) for i in range(8)], "id bigint")
