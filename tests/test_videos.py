@@ -105,3 +105,34 @@ def test_daily_load_rerun_replaces_only_its_days(spark, small_dir):
     V.load_crawl_days(raw, table, days[3:5])
     assert spark.table(table).count() == once
     assert spark.table(table).where(F.col("crawl_day") == days[0]).count() > 0
+
+
+def test_report_run_writes_every_report(spark, odd_dir):
+    summary = {r.report: r for r in V.video_report_run(spark, odd_dir).collect()}
+    direct = {
+        "top_viewed": V.video_top_viewed,
+        "top_categories": V.video_top_categories,
+        "top_viewed_categories": V.video_top_viewed_categories,
+        "related_category_rank": V.video_related_category_rank,
+        "category_top_viewed": V.video_category_top_viewed,
+        "category_top_rated": V.video_category_top_rated,
+        "top_uploaders": V.video_top_uploaders,
+        "top_uploader_videos": V.video_top_uploader_videos,
+        "top_per_category": V.video_top_per_category,
+    }
+    assert set(summary) == set(direct)
+    for name, query in direct.items():
+        written = sorted(map(tuple, spark.read.parquet(summary[name].path).collect()), key=str)
+        expected = sorted(map(tuple, query(spark, odd_dir).collect()), key=str)
+        assert written == expected, name
+        assert summary[name].n_rows == len(expected) and summary[name].bytes > 0
+    counts = V.video_clean_counts(spark, odd_dir).first()
+    row = next(iter(summary.values()))
+    assert (row.kept_lines, row.rejected_lines) == (counts.kept, counts.rejected)
+
+
+def test_ingest_writes_snappy_orc(spark, small_dir):
+    files = V.video_ingest(spark, small_dir).select(F.col("_metadata.file_name").alias("f")).distinct().collect()
+    assert files and all(r.f.endswith(".snappy.orc") for r in files)
+    files = V.uploader_ingest(spark, small_dir).select(F.col("_metadata.file_name").alias("f")).distinct().collect()
+    assert files and all(r.f.endswith(".snappy.orc") for r in files)
