@@ -123,6 +123,21 @@ def search_limit_rows(spark: SparkSession, data_dir: str, n: int = 10) -> DataFr
     return load_log(spark, data_dir).limit(n)
 
 
+def search_keyword_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per keyword (NULL included): distinct sessions, clicks, and visitors with an id.
+
+    Distinct counts are planned as an aggregation over (keyword, session)
+    pairs first, combined map-side, so the hot keyword is spread over as many
+    tasks as it has sessions before its final count.
+    """
+    log = load_log(spark, data_dir)
+    return log.groupBy("keyword").agg(
+        F.countDistinct("uid").alias("sessions"),
+        F.count(F.lit(1)).alias("clicks"),
+        F.countDistinct("id").alias("visitors"),
+    )
+
+
 # --------------------------------------------------------------------------- reference SQL (DuckDB)
 
 _LOG = "b.id, b.time2, b.uid, b.keyword, b.url_rank, b.click_num, b.click_url"
@@ -144,3 +159,7 @@ SEARCH_BUCKETED_WRITE_SQL = "SELECT id, time2, uid, keyword, url_rank, click_num
 SEARCH_BUCKET_SAMPLE_SQL = """
 SELECT id, time2, uid, keyword, url_rank, click_num, click_url FROM search_log
 WHERE (id IS NULL) OR (((id % 4) + 4) % 4 = 0)"""
+SEARCH_KEYWORD_SESSIONS_SQL = """
+SELECT keyword, CAST(count(DISTINCT uid) AS BIGINT) AS sessions, CAST(count(*) AS BIGINT) AS clicks,
+       CAST(count(DISTINCT id) AS BIGINT) AS visitors
+FROM search_log GROUP BY keyword"""

@@ -200,6 +200,26 @@ def weblog_partition_guard(
     return spark.createDataFrame([(n_parts, n_parts <= max_partitions)], "n_partitions bigint, allowed boolean")
 
 
+def weblog_session_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per session: first and last parseable visit time, pages viewed and distinct urls.
+
+    Times that do not parse as ``yyyy-MM-dd HH:mm:ss`` are ignored for first
+    and last (NULL when none parses) but their rows still count as pages.
+    Times are wall-clock values as written (no time zone).
+    Sessions are skewed; all four measures combine map-side.
+    """
+    log = load_web_log(spark, data_dir)
+    ts = F.try_to_timestamp(F.col("track_time"), F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
+    ok = F.col("track_time").rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$")
+    visits = log.select("session_id", "url", F.when(ok, ts).alias("_t"))
+    return visits.groupBy("session_id").agg(
+        F.min("_t").alias("first_visit"),
+        F.max("_t").alias("last_visit"),
+        F.count(F.lit(1)).alias("pages"),
+        F.countDistinct("url").alias("distinct_urls"),
+    )
+
+
 def load_text_file(spark: SparkSession, table: str, path: str, sep: str = "\t", overwrite: bool = False) -> None:
     """Add (or, with ``overwrite``, replace with) the rows of delimited files at ``path``.
 
@@ -235,3 +255,12 @@ WEBLOG_PARTITION_GUARD_SQL = f"""
 SELECT CAST(count(DISTINCT coalesce(day, '<null>')) AS BIGINT) AS n_partitions,
        count(DISTINCT coalesce(day, '<null>')) <= 1000 AS allowed
 FROM ({WEBLOG_DAILY_PARTITIONS_SQL})"""
+WEBLOG_SESSION_VISITS_SQL = r"""
+WITH v AS (
+  SELECT session_id, url,
+         CASE WHEN regexp_matches(track_time, '^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$')
+              THEN try_strptime(track_time, '%Y-%m-%d %H:%M:%S') END AS t
+  FROM web_log)
+SELECT session_id, min(t) AS first_visit, max(t) AS last_visit, CAST(count(*) AS BIGINT) AS pages,
+       CAST(count(DISTINCT url) AS BIGINT) AS distinct_urls
+FROM v GROUP BY session_id"""
