@@ -107,3 +107,26 @@ def data_file_bytes(spark: SparkSession, path: str) -> int:
         .selectExpr("coalesce(sum(length), 0) AS n")
     )
     return int(sizes.first()["n"])
+
+
+def suggested_settings(input_bytes: int, total_cores: int, partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Session settings sized for an input of ``input_bytes`` on ``total_cores`` cores.
+
+    Shuffles start wide enough that each partition holds about
+    ``partition_bytes`` of input (never fewer than two waves of tasks) and
+    adaptive execution coalesces small ones and splits skewed ones at run time.
+    Scans read ``partition_bytes`` per task. Apply them when building the
+    session; the library itself never changes a caller's session except for
+    the duration of a single write (dynamic partition overwrite).
+    """
+    shuffle = max(2 * total_cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(2 * partition_bytes),
+    }

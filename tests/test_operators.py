@@ -189,3 +189,13 @@ def test_layout_reports(spark):
     assert all(r.n_inversions == 0 for r in runs)
     unsorted = ordering.partition_report(df.repartition(2), "t").collect()
     assert any(r.n_inversions > 0 for r in unsorted)
+
+
+def test_suggested_settings_scale_with_input():
+    from granary.session import suggested_settings
+
+    small = suggested_settings(10 * 1024**2, 8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    big = suggested_settings(100 * 1024**4, 8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 409600
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
