@@ -167,6 +167,15 @@ def ntile_of_position(pos0: Column, total: Column, tiles: int) -> Column:
     return F.when(pos0 < big, F.floor(pos0 / (q + 1)) + 1).otherwise(r + F.floor((pos0 - big) / q) + 1).cast("int")
 
 
+def _total_of(before: DataFrame) -> Column:
+    """Total weight of a prefix-summed table: the end of its last prefix.
+
+    Read from the checkpointed key table as a scalar subquery, so the raw
+    rows are not scanned again.
+    """
+    return before.select(F.coalesce(F.max(F.col("_before") + F.col("_n")), F.lit(0))).scalar()
+
+
 def first_tile(df: DataFrame, order: Sequence[Column], tiles: int, partitions: int | None = None) -> DataFrame:
     """The rows of tile 1 of ``ntile(tiles)`` over the whole table in ``order``.
 
@@ -177,9 +186,8 @@ def first_tile(df: DataFrame, order: Sequence[Column], tiles: int, partitions: i
     """
     cols = df.columns
     counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    total = df.select(F.count(F.lit(1)).alias("n")).scalar()
-    limit = first_tile_size(total, tiles)
     before = weight_before(counted, order, "_n", out="_before", partitions=partitions)
+    limit = first_tile_size(_total_of(before), tiles)
     take = F.greatest(F.lit(0), F.least(F.col("_n"), limit - F.col("_before")))
     kept = before.where(F.col("_before") < limit).withColumn("_take", take)
     return replicate_rows(kept.select(*cols, "_take"), "_take")
@@ -203,8 +211,8 @@ def global_percent_rank(
     a key is hot.
     """
     counts = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
-    total = df.select(F.count(F.lit(1)).alias("n")).scalar()
     before = weight_before(counts, order, "_n", out="_before", partitions=partitions)
+    total = _total_of(before)
     pct = F.when(total <= 1, F.lit(0.0)).otherwise(F.col("_before") / (total - 1))
     ranks = before.select(*[F.col(k).alias(f"_{k}_r") for k in key], pct.cast("double").alias(out))
     if ranks.count() <= broadcast_rows:
