@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from granary.functions.dates import parse_loose_date
 from granary.operators.ranking import first_tile, global_percent_rank
-from granary.operators.windows import consecutive_runs, neighbours, running_frames, with_grand_total, with_group_sums
+from granary.operators.windows import consecutive_runs, neighbours, running_frames, with_group_sums
+from granary.session import shared_root
 from granary.sources.tables import read_table
 
 
@@ -33,22 +34,25 @@ def purchase_month_buyers(spark: SparkSession, data_dir: str, month: str = "2017
 
 
 def purchase_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each purchase with the grand, buyer, month-of-year and year-month totals of cost."""
-    p = load_purchases(spark, data_dir)
-    p = with_grand_total(p, "cost", "total_all")
-    p = with_group_sums(
-        p,
-        "cost",
-        {
-            "total_buyer": ["buyer"],
-            "total_month": [F.month("day")],
-            "total_year_month": [F.trunc("day", "month")],
-        },
-        # At most 12 months of the year, and at most 12 x 10,000 year-months in
-        # Spark's date range: both are broadcast-sized whatever the data volume.
-        bounded=("total_month", "total_year_month"),
+    """Each purchase with the grand, buyer, month-of-year and year-month totals of cost.
+
+    The year-month totals are one aggregation over the purchases, checkpointed
+    once (at most 12 x 10,000 year-months in Spark's date range); the
+    month-of-year and grand totals are derived from that small table, and both
+    are broadcast. Buyer totals are aggregated map-side and joined back by
+    shuffle, where adaptive execution splits a hot buyer. The purchases are
+    scanned three times in all: for the rows, the year-months and the buyers.
+    """
+    shared_root(spark)
+    p = load_purchases(spark, data_dir).withColumn("_ym", F.trunc("day", "month"))
+    year_months = p.groupBy("_ym").agg(F.sum("cost").alias("total_year_month")).checkpoint(eager=True)
+    months = year_months.groupBy(F.month("_ym").alias("_m")).agg(F.sum("total_year_month").alias("total_month"))
+    total_all = year_months.select(F.sum("total_year_month")).scalar()
+    rows = with_group_sums(p, "cost", {"total_buyer": ["buyer"]})
+    rows = rows.join(F.broadcast(year_months), "_ym").join(F.broadcast(months), F.month("_ym") == F.col("_m"))
+    return rows.select(
+        "buyer", "day", "cost", total_all.alias("total_all"), "total_buyer", "total_month", "total_year_month"
     )
-    return p.select("buyer", "day", "cost", "total_all", "total_buyer", "total_month", "total_year_month")
 
 
 def purchase_running_frames(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,3 +48,4 @@ def test_pruned_scan_reads_one_partition(spark, small_dir):
 def test_bounded_totals_are_broadcast(spark, small_dir):
     plan = _plan(purchases.purchase_totals(spark, small_dir))
     assert plan.count("BroadcastHashJoin") >= 2
+    assert plan.count("FileScan parquet") <= 3
