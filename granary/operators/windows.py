@@ -45,6 +45,24 @@ def with_grand_total(df: DataFrame, value: str, name: str) -> DataFrame:
     return df.withColumn(name, df.select(F.sum(value)).scalar())
 
 
+def _null_safe_parts(df: DataFrame, key: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Replace each key by (value with NULL defaulted, is-NULL flag) columns.
+
+    Equality on the pair is NULL-safe equality on the key, but it is a plain
+    equi-join, so a shuffle on the pair can serve windows, aggregates and the
+    join alike.
+    """
+    names = []
+    for i, k in enumerate(key):
+        dtype = df.schema[k].dataType.simpleString()
+        default = {"string": F.lit(""), "date": F.to_date(F.lit("1970-01-01")), "boolean": F.lit(False)}.get(
+            dtype, F.lit(0).cast(dtype)
+        )
+        df = df.withColumn(f"_kv{i}", F.coalesce(F.col(k), default)).withColumn(f"_kn{i}", F.col(k).isNull())
+        names += [f"_kv{i}", f"_kn{i}"]
+    return df, names
+
+
 def _day_split(df: DataFrame, key: Sequence[str], day: str, value: str) -> DataFrame:
     """Rows of each (key, day) group numbered by ``value`` (NULL first), with group and carry columns.
 
@@ -54,7 +72,8 @@ def _day_split(df: DataFrame, key: Sequence[str], day: str, value: str) -> DataF
     from other days (totals of earlier days, the neighbouring rows' values and
     dates). That table has at most one row per calendar day per key, so even a
     key holding a large share of all rows is spread over as many tasks as it
-    has days.
+    has days. The rows are shuffled once, by (key, day); the in-day window,
+    the per-day aggregate and the join back all use that partitioning.
 
     Added columns: ``_i`` and ``_n`` (position and size within the day),
     ``_lsum`` / ``_lcnt`` (sum and non-NULL count of values up to this row
@@ -66,9 +85,14 @@ def _day_split(df: DataFrame, key: Sequence[str], day: str, value: str) -> DataF
     """
     v = F.col(value)
     nn = F.when(v.isNotNull(), 1).otherwise(0)
-    in_day = Window.partitionBy(*key, day).orderBy(v.asc_nulls_first())
+    keyed, parts = _null_safe_parts(df, key)
+    group = [*parts, day]
+    # The key columns are rebuilt from their NULL-safe parts after the join,
+    # so both branches read the same columns and share one shuffle.
+    keyed = keyed.drop(*key).repartition(*[F.col(c) for c in group])
+    in_day = Window.partitionBy(*group).orderBy(v.asc_nulls_first())
     upto = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = df.select(
+    rows = keyed.select(
         "*",
         F.row_number().over(in_day).alias("_i"),
         F.coalesce(F.sum(v).over(upto), F.lit(0)).alias("_lsum"),
@@ -76,19 +100,18 @@ def _day_split(df: DataFrame, key: Sequence[str], day: str, value: str) -> DataF
         F.lag(v, 1).over(in_day).alias("_lprev"),
         F.lead(v, 1).over(in_day).alias("_lnext"),
     )
-    days = df.groupBy(*key, day).agg(
+    days = keyed.groupBy(*group).agg(
         F.count(F.lit(1)).alias("_n"),
         F.coalesce(F.sum(v), F.lit(0)).alias("_dsum"),
         F.count(v).alias("_dcnt"),
         F.when(F.count(F.lit(1)) > F.count(v), F.lit(None)).otherwise(F.min(v)).alias("_first"),
         F.max(v).alias("_last"),
     )
-    by_day = Window.partitionBy(*key).orderBy(day)
+    by_day = Window.partitionBy(*parts).orderBy(day)
     earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*key)
+    whole = Window.partitionBy(*parts)
     carries = days.select(
-        *[F.col(k).alias(f"_k_{k}") for k in key],
-        F.col(day).alias("_k_day"),
+        *[F.col(c).alias(f"_c{c}") for c in group],
         "_n",
         "_dsum",
         "_dcnt",
@@ -101,8 +124,11 @@ def _day_split(df: DataFrame, key: Sequence[str], day: str, value: str) -> DataF
         F.lag(day, 1).over(by_day).alias("_pday"),
         F.lead(day, 1).over(by_day).alias("_nday"),
     )
-    cond = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in key] + [F.col(day) == F.col("_k_day")]
-    return rows.join(carries, cond).drop(*[f"_k_{k}" for k in key], "_k_day")
+    cond = [F.col(c) == F.col(f"_c{c}") for c in group]
+    joined = rows.join(carries, cond)
+    for i, k in enumerate(key):
+        joined = joined.withColumn(k, F.when(~F.col(f"_kn{i}"), F.col(f"_kv{i}")))
+    return joined.drop(*parts, *[f"_c{c}" for c in group])
 
 
 def _sum_present(*parts: tuple[Column, Column]) -> Column:

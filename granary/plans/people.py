@@ -95,34 +95,31 @@ def _same(a: str, b: str):
 def exam_score_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per subject: rank with gaps, dense rank and row number by score (descending).
 
-    No window runs over the raw rows. Identical rows are first counted per
-    distinct (subject, score, student); ranks come from counts per (subject,
-    score), a table bounded by the score range; the row number is the rank
-    plus the number of rows of the same (subject, score) with a smaller
-    student, taken from a distributed prefix sum over the counted rows. Each
+    No window runs over the raw rows, which are scanned once. Identical rows
+    are first counted per distinct (subject, score, student) and prefix-summed
+    in parallel in (subject, score descending, student) order. Per (subject,
+    score), a table bounded by the score range, that gives the row count and
+    where the group starts; ranks come from it. The row number is the rank
+    plus the rows of the same (subject, score) before this student. Each
     counted row is then expanded back into its copies with consecutive row
     numbers, so no subject or score, however common, lands in one task.
     """
     exams = load_exams(spark, data_dir)
     desc = F.col("score").desc_nulls_last()
-    counts = exams.groupBy("subject", "score").agg(F.count(F.lit(1)).alias("_n"))
+    copies = exams.groupBy("subject", "score", "student").agg(F.count(F.lit(1)).alias("_c"))
+    order = [F.col("subject").asc_nulls_first(), desc, F.col("student").asc_nulls_first()]
+    before = weight_before(copies, order, "_c", out="_before")
+    counts = before.groupBy("subject", "score").agg(F.sum("_c").alias("_n"), F.min("_before").alias("_start"))
     by_subject = Window.partitionBy("subject").orderBy(desc)
     earlier = by_subject.rowsBetween(Window.unboundedPreceding, -1)
     ranks = counts.select(
         F.col("subject").alias("_subject"),
         F.col("score").alias("_score"),
+        "_start",
         (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) + 1).cast("int").alias("rnk"),
         F.dense_rank().over(by_subject).cast("int").alias("dense"),
     )
-    copies = exams.groupBy("subject", "score", "student").agg(F.count(F.lit(1)).alias("_c"))
-    order = [F.col("subject").asc_nulls_first(), desc, F.col("student").asc_nulls_first()]
-    before = weight_before(copies, order, "_c", out="_before")
-    starts = before.groupBy(
-        F.col("subject").alias("_gsubject"), F.col("score").alias("_gscore")
-    ).agg(F.min("_before").alias("_start"))
-    joined = before.join(ranks, _same("subject", "_subject") & _same("score", "_score")).join(
-        starts, _same("subject", "_gsubject") & _same("score", "_gscore")
-    )
+    joined = before.join(ranks, _same("subject", "_subject") & _same("score", "_score"))
     first = joined.withColumn("_first", F.col("rnk") + F.col("_before") - F.col("_start"))
     expanded = explode_positions(first, "_first", "_c", "row_num")
     return expanded.select("student", "subject", "score", "rnk", "dense", F.col("row_num").cast("int"))

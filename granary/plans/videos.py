@@ -127,21 +127,17 @@ def report_top_uploader_videos(
     """Videos ranked ``k_videos`` or better for each of the top uploaders.
 
     The top uploaders are at most ``k_uploaders`` names, broadcast to filter
-    the video table without shuffling it. An uploader without videos yields one
-    row with NULL video and rank 1. ``ascending`` ranks the least viewed first.
+    the video table without shuffling it; the per-uploader rank is cut to
+    ``k_videos`` before the shuffle. A left join from the top uploaders keeps
+    an uploader without videos as one row with NULL video and rank 1.
+    ``ascending`` ranks the least viewed first.
     """
     top = report_top_uploaders(uploaders, k_uploaders).select("uploader").distinct()
     mine = videos.select("uploader", "video_id", "views").join(F.broadcast(top), "uploader")
     views = F.col("views").asc_nulls_last() if ascending else F.col("views").desc_nulls_last()
     ranked = rank_within(mine, ["uploader"], [views], k=k_videos, rank_col="rank")
-    present = ranked.select("uploader").distinct()
-    empty = top.join(present, "uploader", "left_anti").select(
-        "uploader",
-        F.lit(None).cast("string").alias("video_id"),
-        F.lit(None).cast("bigint").alias("views"),
-        F.lit(1).alias("rank"),
-    )
-    return ranked.select("uploader", "video_id", "views", F.col("rank").cast("int")).unionByName(empty)
+    kept = top.join(ranked, "uploader", "left")
+    return kept.select("uploader", "video_id", "views", F.coalesce(F.col("rank"), F.lit(1)).cast("int").alias("rank"))
 
 
 def report_top_per_category(videos: DataFrame, k: int = 10) -> DataFrame:

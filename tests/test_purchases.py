@@ -114,5 +114,12 @@ def test_frames_and_neighbours_with_nulls_across_days(spark, tmp_path):
 
 
 def test_hot_buyer_is_spread_over_days(spark, small_dir):
-    plan = PU.purchase_running_frames(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
-    assert "hashpartitioning(buyer" in plan and "day" in plan.split("hashpartitioning(buyer")[1].split(")")[0]
+    from granary.session import session_conf
+
+    with session_conf(spark, spark_sql_autoBroadcastJoinThreshold="-1"):
+        df = PU.purchase_running_frames(spark, small_dir)
+        df.collect()
+        final = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    first = final.split("hashpartitioning(")[1].split(")")[0]
+    assert "_kv0" in first and "day" in first
+    assert final.count("FileScan parquet") == 1 and "ReusedExchange" in final
