@@ -123,3 +123,13 @@ def test_hot_buyer_is_spread_over_days(spark, small_dir):
     first = final.split("hashpartitioning(")[1].split(")")[0]
     assert "_kv0" in first and "day" in first
     assert final.count("FileScan parquet") == 1 and "ReusedExchange" in final
+
+
+def test_percent_rank_of_one_row_is_zero_and_ties_share(spark):
+    from granary.operators.ranking import global_percent_rank
+
+    one = spark.createDataFrame([(dt.date(2017, 1, 1),)], "day date")
+    assert global_percent_rank(one, ["day"], [F.col("day")]).first().pct == 0.0
+    days = spark.createDataFrame([(dt.date(2017, 1, d),) for d in (1, 2, 2, 3)], "day date")
+    got = sorted(r.pct for r in global_percent_rank(days, ["day"], [F.col("day")]).collect())
+    assert got == [0.0, 1 / 3, 1 / 3, 1.0]
