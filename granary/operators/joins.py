@@ -29,16 +29,23 @@ def checked_broadcast_join(
     on: Sequence[str],
     how: str = "inner",
     max_rows: int = DEFAULT_BROADCAST_ROWS,
+    small_first: bool = False,
 ) -> tuple[DataFrame, bool]:
     """Join ``big`` to ``small``, broadcasting ``small`` only if it has at most ``max_rows`` rows.
 
     Returns ``(joined, broadcast_used)``. Only the small side is counted; the
-    count touches only the columns the join needs.
+    count touches only the columns the join needs. ``small_first`` writes the
+    small table on the left (inner joins only); the broadcast side stays the
+    small one.
     """
     n_small = small.select(*on).count()
-    if n_small <= max_rows:
-        return big.join(F.broadcast(small), list(on), how), True
-    return big.join(small.hint("merge"), list(on), how), False
+    use_broadcast = n_small <= max_rows
+    side = F.broadcast(small) if use_broadcast else small.hint("merge")
+    if small_first:
+        if how != "inner":
+            raise ValueError("only an inner join can be written with the small table first")
+        return side.join(big, list(on), how), use_broadcast
+    return big.join(side, list(on), how), use_broadcast
 
 
 def shuffle_join(

@@ -32,15 +32,19 @@ def load_small(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "search_log_small").select(*SEARCH_COLUMNS)
 
 
-def search_join_broadcast(spark: SparkSession, data_dir: str, max_rows: int = 2_000_000) -> DataFrame:
+def search_join_broadcast(
+    spark: SparkSession, data_dir: str, max_rows: int = 2_000_000, small_first: bool = False
+) -> DataFrame:
     """Log rows joined to the small table on id, the small side broadcast after a size check.
 
     Only the small side's ids are broadcast (repeated ids kept, so matches
     multiply as in the plain join); the log is streamed without a shuffle.
+    Writing the small table first gives the same rows: the broadcast side is
+    chosen by size, not by position.
     """
     big = load_log(spark, data_dir)
     ids = load_small(spark, data_dir).select("id")
-    joined, _ = checked_broadcast_join(big, ids, ["id"], "inner", max_rows=max_rows)
+    joined, _ = checked_broadcast_join(big, ids, ["id"], "inner", max_rows=max_rows, small_first=small_first)
     return joined.select(*SEARCH_COLUMNS)
 
 

@@ -55,6 +55,8 @@ def test_matches_sql_on_odd_rows(spark, odd_dir, query, sql):
 
 def test_join_orders_and_strategies_agree(spark, odd_dir):
     base = sorted(map(tuple, S.search_join_broadcast(spark, odd_dir).collect()), key=str)
+    flipped = S.search_join_broadcast(spark, odd_dir, small_first=True)
+    assert sorted(map(tuple, flipped.collect()), key=str) == base
     for small_first in (False, True):
         for strategy in ("merge", "shuffle_hash"):
             got = S.search_join_shuffle(spark, odd_dir, small_first=small_first, strategy=strategy)
