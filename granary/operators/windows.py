@@ -5,6 +5,12 @@ constant), never ``OVER ()`` windows, which would pull every row into one task.
 Group totals come from an aggregate joined back on the key: the aggregate is
 combined map-side, and the join is broadcast or skew-split by adaptive
 execution, so a hot key does not land in one task either.
+
+Running frames and neighbours along a key's series are not one window per
+key: the series is cut into (key, day) groups, each handled by its own window,
+and a per-(key, day) table carries across day boundaries what the frames need.
+Streaks window only over distinct (key, day) pairs, at most one per calendar
+day.
 """
 
 from __future__ import annotations
@@ -40,11 +46,6 @@ def with_group_sums(
     return out
 
 
-def with_grand_total(df: DataFrame, value: str, name: str) -> DataFrame:
-    """Add the table-wide sum of ``value`` to every row, as a scalar subquery."""
-    return df.withColumn(name, df.select(F.sum(value)).scalar())
-
-
 def _null_safe_parts(df: DataFrame, key: Sequence[str]) -> tuple[DataFrame, list[str]]:
     """Replace each key by (value with NULL defaulted, is-NULL flag) columns.
 

@@ -49,9 +49,13 @@ def run_clean_stream(
     out_dir: str,
     checkpoint_dir: str,
     source_format: str = "parquet",
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = 1000,
 ) -> None:
-    """Process every file now in ``source_dir`` that earlier runs have not, then stop."""
+    """Process every file now in ``source_dir`` that earlier runs have not, then stop.
+
+    At most ``max_files_per_trigger`` files go into one micro-batch, so a
+    large backlog is worked off in bounded batches.
+    """
     reader = spark.readStream.format(source_format).schema(CRAWL_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
