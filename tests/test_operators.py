@@ -199,3 +199,16 @@ def test_suggested_settings_scale_with_input():
     big = suggested_settings(100 * 1024**4, 8000)
     assert int(big["spark.sql.shuffle.partitions"]) == 409600
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+@pytest.mark.parametrize("temporary", [True, False])
+def test_sql_function_register_and_drop(spark, temporary):
+    from granary.functions.user import drop_sql_function, register_sql_function
+
+    db, _ = scratch_database(spark, "fns")
+    name = "low_fn" if temporary else f"{db}.low_fn"
+    register_sql_function(spark, name, "x STRING", "STRING", "lower(x)", temporary=temporary)
+    assert spark.sql(f"SELECT {name}('AbC') AS v").first().v == "abc"
+    drop_sql_function(spark, name, temporary=temporary)
+    with pytest.raises(Exception):
+        spark.sql(f"SELECT {name}('A')").collect()
