@@ -17,6 +17,7 @@ from granary.plans.employees import load_departments, load_employees
 from granary.session import path_exists, scratch_database
 from granary.sources.snapshot import export_table, import_table, read_snapshot
 from granary.sources.tables import EMPLOYEE_COLUMNS
+from granary.plans.registry import query
 
 EMPLOYEE_DDL = [
     ("empno", "BIGINT", "employee number"),
@@ -41,6 +42,7 @@ def _create_employees(spark: SparkSession, table: str, **kw) -> None:
     )
 
 
+@query
 def employee_managed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a commented managed table, fill it, read it, then drop it with its files."""
     db, _ = scratch_database(spark, "emp_managed")
@@ -72,6 +74,7 @@ def external_table_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return declare_external(spark, f"{db}.emp_again", folder)
 
 
+@query
 def employee_convert_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Managed -> external (drop keeps files) -> managed (drop removes files), rows unchanged."""
     db, folder = scratch_database(spark, "emp_ownership")
@@ -105,6 +108,7 @@ def _stored_employees(spark: SparkSession, data_dir: str, label: str) -> str:
     return table
 
 
+@query
 def employee_change_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rename sal to salary and retype it to bigint (truncating toward zero)."""
     table = _stored_employees(spark, data_dir, "emp_change")
@@ -112,6 +116,7 @@ def employee_change_column(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(table).select("empno", "salary")
 
 
+@query
 def employee_add_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append bonus and note columns; existing rows read NULL in them."""
     table = _stored_employees(spark, data_dir, "emp_add")
@@ -119,6 +124,7 @@ def employee_add_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(table)
 
 
+@query
 def employee_replace_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the column list with (id, name, role), bound by position."""
     table = _stored_employees(spark, data_dir, "emp_replace")
@@ -126,6 +132,7 @@ def employee_replace_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(table)
 
 
+@query
 def employee_truncate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill and truncate a managed table: no rows, all eight columns left."""
     table = _stored_employees(spark, data_dir, "emp_truncate")
@@ -134,6 +141,7 @@ def employee_truncate(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(table).agg(F.count(F.lit(1)).alias("n_rows")).withColumn("n_columns", F.lit(n_cols))
 
 
+@query
 def employee_ctas(spark: SparkSession, data_dir: str, min_sal: float = 2000) -> DataFrame:
     """Store the employees earning more than ``min_sal`` (empno, ename, deptno) as a new table."""
     db, _ = scratch_database(spark, "emp_ctas")
@@ -150,6 +158,7 @@ def _pay_table(spark: SparkSession, label: str) -> str:
     return table
 
 
+@query
 def employee_insert_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append (empno, ename, sal) twice to a (id, name, salary) table, by position."""
     table = _pay_table(spark, "emp_append")
@@ -159,6 +168,7 @@ def employee_insert_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(table)
 
 
+@query
 def employee_insert_overwrite(spark: SparkSession, data_dir: str, deptno: int = 30) -> DataFrame:
     """Fill with all employees, then overwrite with those of department ``deptno``."""
     table = _pay_table(spark, "emp_overwrite")
@@ -168,6 +178,7 @@ def employee_insert_overwrite(spark: SparkSession, data_dir: str, deptno: int =
     return spark.table(table)
 
 
+@query
 def employee_partition_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Static loads into (grade, class) partitions, add and drop partitions, and list them with counts."""
     db, _ = scratch_database(spark, "emp_parts")
@@ -196,6 +207,7 @@ def register_partition_folders(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table).groupBy(key).agg(F.count(F.lit(1)).alias("n_rows"))
 
 
+@query
 def employee_dynamic_partition_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert (empno, ename, department location) into a table partitioned by location."""
     db, _ = scratch_database(spark, "emp_dynamic")
@@ -210,6 +222,7 @@ def employee_dynamic_partition_insert(spark: SparkSession, data_dir: str) -> Dat
     return spark.table(table)
 
 
+@query
 def employee_snapshot_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export a deptno-partitioned employee table; return the rows read from the snapshot alone."""
     db, folder = scratch_database(spark, "emp_export")
@@ -221,6 +234,7 @@ def employee_snapshot_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_snapshot(spark, snap).select(*EMPLOYEE_COLUMNS)
 
 
+@query
 def employee_snapshot_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export as above, then restore the snapshot under a new table name."""
     db, folder = scratch_database(spark, "emp_import")

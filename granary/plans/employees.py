@@ -16,6 +16,7 @@ from granary.operators.ranking import global_row_number, top_k
 from granary.functions.user import drop_sql_function, register_sql_function
 from granary.session import unique_name
 from granary.sources.tables import EMPLOYEE_COLUMNS, read_table
+from granary.plans.registry import query
 
 
 def load_employees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +31,7 @@ def load_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "locations").select("loc", "loc_name")
 
 
+@query
 def employee_filter_compare(
     spark: SparkSession, data_dir: str, mode: str = "compare", above: float = 1000, low: float = 500, high: float = 1000
 ) -> DataFrame:
@@ -42,6 +44,7 @@ def employee_filter_compare(
     return emp.where(F.col("sal") > above)
 
 
+@query
 def employee_filter_null_in(spark: SparkSession, data_dir: str) -> DataFrame:
     """comm IS NULL AND (sal IN (1500, 5000) OR deptno = 30), three-valued logic."""
     emp = load_employees(spark, data_dir)
@@ -49,6 +52,7 @@ def employee_filter_null_in(spark: SparkSession, data_dir: str) -> DataFrame:
     return emp.where(cond)
 
 
+@query
 def employee_filter_pattern(
     spark: SparkSession, data_dir: str, mode: str = "like", pattern: str | None = None
 ) -> DataFrame:
@@ -61,6 +65,7 @@ def employee_filter_pattern(
     raise ValueError(f"mode must be 'like' or 'regex', not {mode!r}")
 
 
+@query
 def employee_department_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employees with their department name (inner equi-join on deptno)."""
     emp = load_employees(spark, data_dir)
@@ -68,6 +73,7 @@ def employee_department_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return emp.join(dept, "deptno").select("empno", "ename", "deptno", "dname")
 
 
+@query
 def employee_department_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employees with department and location names: a three-way join on two keys."""
     emp = load_employees(spark, data_dir)
@@ -76,6 +82,7 @@ def employee_department_location(spark: SparkSession, data_dir: str) -> DataFram
     return emp.join(dept, "deptno").join(loc, "loc").select("empno", "ename", "dname", "loc_name")
 
 
+@query
 def employee_department_outer(spark: SparkSession, data_dir: str, how: str = "full") -> DataFrame:
     """Employees and departments with unmatched rows kept (``full`` or ``left``)."""
     if how not in ("full", "left"):
@@ -88,6 +95,7 @@ def employee_department_outer(spark: SparkSession, data_dir: str, how: str = "fu
     )
 
 
+@query
 def employee_salary_by_department(spark: SparkSession, data_dir: str, min_avg: float = 2000) -> DataFrame:
     """Salary statistics per department, keeping groups whose average exceeds ``min_avg``."""
     emp = load_employees(spark, data_dir)
@@ -101,6 +109,7 @@ def employee_salary_by_department(spark: SparkSession, data_dir: str, min_avg: f
     return stats.where(F.col("avg_sal") > min_avg)
 
 
+@query
 def employee_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count and the non-NULL counts of comm and mgr."""
     emp = load_employees(spark, data_dir)
@@ -109,6 +118,7 @@ def employee_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@query
 def employee_sort_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total order by deptno (NULL first), sal descending (NULL last), empno; with positions.
 
@@ -120,6 +130,7 @@ def employee_sort_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     return global_row_number(emp, order, out="pos").select("pos", "empno", "deptno", "sal")
 
 
+@query
 def employee_top_salary(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` best-paid employees (NULL sal last, ties by empno); sal is not returned."""
     emp = load_employees(spark, data_dir).select("empno", "ename", "sal")
@@ -127,6 +138,7 @@ def employee_top_salary(spark: SparkSession, data_dir: str, k: int = 5) -> DataF
     return top.select(F.col("rank").cast("int"), "empno", "ename")
 
 
+@query
 def employee_pay_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commission defaulted to the manager id, a raise of 1, and a pay band by job."""
     emp = load_employees(spark, data_dir)
@@ -143,6 +155,7 @@ def employee_pay_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@query
 def employee_hiredate_parts(spark: SparkSession, data_dir: str, as_of: str = "2020-12-17") -> DataFrame:
     """Parsed hire date with its parts, dates 30 days either side, and tenure in days."""
     emp = load_employees(spark, data_dir).select("empno", "hiredate")
@@ -163,6 +176,7 @@ def employee_hiredate_parts(spark: SparkSession, data_dir: str, as_of: str = "20
     )
 
 
+@query
 def udf_scalar_registered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register a lower-casing SQL function, call it from SQL over employees, then drop it.
 

@@ -18,6 +18,7 @@ from granary.operators.reshape import (
 from granary.operators.ranking import explode_positions, rank_within, weight_before
 from granary.session import unique_name
 from granary.sources.tables import read_table
+from granary.plans.registry import query
 
 
 def load_staff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,11 +36,13 @@ def load_exams(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- staff
 
 
+@query
 def staff_sex_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per department, how many rows are exactly '男' (male) and exactly '女' (female)."""
     return crosstab_counts(load_staff(spark, data_dir), ["dept_id"], "sex", {"male": "男", "female": "女"})
 
 
+@query
 def staff_fold_traits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names grouped by 'constellation,blood_type', joined with '|' in sorted order."""
     staff = load_staff(spark, data_dir).where(F.col("constellation").isNotNull() & F.col("blood_type").isNotNull())
@@ -47,6 +50,7 @@ def staff_fold_traits(spark: SparkSession, data_dir: str) -> DataFrame:
     return fold_sorted(staff.select(traits, "name"), ["traits"], "name", "|", "names")
 
 
+@query
 def staff_distinct_traits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each department's distinct blood types, sorted."""
     return distinct_sorted(load_staff(spark, data_dir), ["dept_id"], "blood_type", "blood_types")
@@ -55,6 +59,7 @@ def staff_distinct_traits(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- movies
 
 
+@query
 def movie_genre_explode(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per movie and comma-separated genre item, items kept as written."""
     movies = load_movies(spark, data_dir)
@@ -62,12 +67,14 @@ def movie_genre_explode(spark: SparkSession, data_dir: str) -> DataFrame:
     return explode_with_position(movies, ["movie"], items, pos="pos", value="genre")
 
 
+@query
 def movie_genre_regroup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explode each genre list and rebuild it in its original order."""
     exploded = movie_genre_explode(spark, data_dir)
     return regroup_in_order(exploded, ["movie"], "pos", "genre", ",", "genres_again")
 
 
+@query
 def movie_user_generator(spark: SparkSession, data_dir: str) -> DataFrame:
     """A user table function applied beside each movie: trimmed, non-empty genres."""
     movies = load_movies(spark, data_dir)
@@ -81,6 +88,7 @@ def movie_user_generator(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- exams
 
 
+@query
 def exam_score_map_explode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold each student's scores into a subject->score map, then explode it back."""
     maps = fold_to_map(load_exams(spark, data_dir), ["student"], "subject", "score", out="scores")
@@ -92,6 +100,7 @@ def _same(a: str, b: str):
     return F.col(a).eqNullSafe(F.col(b))
 
 
+@query
 def exam_score_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per subject: rank with gaps, dense rank and row number by score (descending).
 
@@ -125,12 +134,14 @@ def exam_score_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     return expanded.select("student", "subject", "score", "rnk", "dense", F.col("row_num").cast("int"))
 
 
+@query
 def exam_top_per_subject(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Per subject, rows ranked ``k`` or better by score; ties may give more than ``k``."""
     ranked = rank_within(load_exams(spark, data_dir), ["subject"], [F.col("score").desc_nulls_last()], k=k, rank_col="rnk")
     return ranked.select("subject", "student", "score", F.col("rnk").cast("int"))
 
 
+@query
 def exam_user_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """A user-written mean of scores per subject, run as partial + merge steps."""
     result = apply_user_aggregate(load_exams(spark, data_dir), ["subject"], "score", MEAN)

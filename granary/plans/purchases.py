@@ -17,6 +17,7 @@ from granary.operators.ranking import first_tile, global_percent_rank
 from granary.operators.windows import consecutive_runs, neighbours, running_frames, with_group_sums
 from granary.session import shared_root
 from granary.sources.tables import read_table
+from granary.plans.registry import query
 
 
 def load_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +26,7 @@ def load_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.where(F.col("day").isNotNull())
 
 
+@query
 def purchase_month_buyers(spark: SparkSession, data_dir: str, month: str = "2017-04") -> DataFrame:
     """Distinct buyers with a purchase in ``month`` (``yyyy-MM``), each with their number."""
     start = F.to_date(F.lit(f"{month}-01"))
@@ -33,6 +35,7 @@ def purchase_month_buyers(spark: SparkSession, data_dir: str, month: str = "2017
     return buyers.withColumn("n_buyers", buyers.select(F.count(F.lit(1))).scalar())
 
 
+@query
 def purchase_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase with the grand, buyer, month-of-year and year-month totals of cost.
 
@@ -55,18 +58,21 @@ def purchase_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@query
 def purchase_running_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per buyer, running and moving sums of cost with range and row frames."""
     out = running_frames(load_purchases(spark, data_dir), ["buyer"], "day", "cost")
     return out.select("buyer", "day", "cost", "run_range", "run_rows", "prev_cur", "centered", "remaining")
 
 
+@query
 def purchase_prev_next(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase with the buyer's previous (default 1970-01-01) and next purchase day."""
     out = neighbours(load_purchases(spark, data_dir), ["buyer"], "day", "cost", dt.date(1970, 1, 1))
     return out.select("buyer", "day", "cost", "prev_day", "next_day")
 
 
+@query
 def purchase_first_fifth(spark: SparkSession, data_dir: str, tiles: int = 5) -> DataFrame:
     """The earliest tile of ``tiles`` equal tiles of all purchases by day, buyer, cost."""
     p = load_purchases(spark, data_dir)
@@ -74,12 +80,14 @@ def purchase_first_fifth(spark: SparkSession, data_dir: str, tiles: int = 5) ->
     return first_tile(p, order, tiles).select("buyer", "day", "cost")
 
 
+@query
 def purchase_percent_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase's percent rank by day over all purchases."""
     p = load_purchases(spark, data_dir)
     return global_percent_rank(p, ["day"], [F.col("day").asc()], out="pct")
 
 
+@query
 def purchase_streaks(spark: SparkSession, data_dir: str, min_days: int = 2) -> DataFrame:
     """Runs of at least ``min_days`` consecutive purchase days per buyer."""
     runs = consecutive_runs(load_purchases(spark, data_dir), ["buyer"], "day", min_days)

@@ -22,6 +22,7 @@ from granary.operators.ordering import cluster_by, distribute_sort, key_layout_r
 from granary.operators.tables import bucket_sample, write_bucketed
 from granary.session import scratch_database
 from granary.sources.tables import SEARCH_COLUMNS, read_table
+from granary.plans.registry import query
 
 
 def load_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +33,7 @@ def load_small(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "search_log_small").select(*SEARCH_COLUMNS)
 
 
+@query
 def search_join_broadcast(
     spark: SparkSession, data_dir: str, max_rows: int = 2_000_000, small_first: bool = False
 ) -> DataFrame:
@@ -48,6 +50,7 @@ def search_join_broadcast(
     return joined.select(*SEARCH_COLUMNS)
 
 
+@query
 def search_join_shuffle(
     spark: SparkSession, data_dir: str, small_first: bool = False, strategy: str = "merge"
 ) -> DataFrame:
@@ -58,6 +61,7 @@ def search_join_shuffle(
     return joined.select(*SEARCH_COLUMNS)
 
 
+@query
 def search_join_overwrite(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
     """Store the small-to-large join in a table, replacing its contents on every run.
 
@@ -75,6 +79,7 @@ def search_join_overwrite(spark: SparkSession, data_dir: str, runs: int = 1) ->
     return spark.table(table)
 
 
+@query
 def search_null_filtered_join(spark: SparkSession, data_dir: str, test: list[str] | None = None) -> DataFrame:
     """Log rows with a non-NULL id (or ``test`` columns), left-joined to the small table."""
     big = load_log(spark, data_dir)
@@ -82,6 +87,7 @@ def search_null_filtered_join(spark: SparkSession, data_dir: str, test: list[str
     return null_filtered_left_join(big, ids, ["id"], test or ["id"]).select(*SEARCH_COLUMNS)
 
 
+@query
 def search_null_spread_join(spark: SparkSession, data_dir: str, spread: int = 256) -> DataFrame:
     """Full outer join of log and small table on id, NULL-id rows spread over tasks."""
     cols = ["id", "uid", "keyword", "time2"]
@@ -91,24 +97,28 @@ def search_null_spread_join(spark: SparkSession, data_dir: str, spread: int = 25
     return out.select(*[f"l_{c}" for c in cols], *[f"r_{c}" for c in cols])
 
 
+@query
 def search_sort_within_partitions(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """Split the log into ``n`` runs sorted by time; report rows and inversions per run."""
     runs = sort_runs(load_log(spark, data_dir), n, [F.col("time2").asc_nulls_first()])
     return partition_report(runs, "time2", label="run")
 
 
+@query
 def search_distribute_sort(spark: SparkSession, data_dir: str, n: int = 4) -> DataFrame:
     """Distribute by uid, sort each partition by time; report the layout per uid."""
     laid = distribute_sort(load_log(spark, data_dir), n, "uid", [F.col("time2").asc_nulls_first()])
     return key_layout_report(laid, "uid", "time2").select("uid", "n_rows", "n_parts", "sorted")
 
 
+@query
 def search_cluster_by(spark: SparkSession, data_dir: str, n: int = 4) -> DataFrame:
     """Distribute and sort by keyword; report the layout per keyword."""
     laid = cluster_by(load_log(spark, data_dir), n, "keyword")
     return key_layout_report(laid, "keyword", "keyword").select("keyword", "n_rows", "n_parts", "sorted")
 
 
+@query
 def search_bucketed_write(spark: SparkSession, data_dir: str, n: int = 4) -> DataFrame:
     """The log stored in ``n`` buckets by id, sorted by time within buckets, read back."""
     db, _ = scratch_database(spark, "search_buckets")
@@ -117,16 +127,19 @@ def search_bucketed_write(spark: SparkSession, data_dir: str, n: int = 4) -> Dat
     return spark.table(table)
 
 
+@query
 def search_bucket_sample(spark: SparkSession, data_dir: str, x: int = 1, y: int = 4) -> DataFrame:
     """Slice ``x`` of ``y`` of the log by id; NULL ids belong to slice 1."""
     return bucket_sample(load_log(spark, data_dir), "id", x, y)
 
 
+@query
 def search_limit_rows(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Any ``n`` rows of the log, for a quick look."""
     return load_log(spark, data_dir).limit(n)
 
 
+@query
 def search_keyword_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per keyword (NULL included): distinct sessions, clicks, and visitors with an id.
 

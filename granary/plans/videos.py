@@ -23,6 +23,7 @@ from granary.operators import cleaning
 from granary.operators.ranking import rank_within, top_k
 from granary.session import data_file_bytes, scratch_database, session_conf, work_dir
 from granary.sources.tables import read_table
+from granary.plans.registry import query
 
 # --------------------------------------------------------------------------- inputs
 
@@ -149,56 +150,67 @@ def report_top_per_category(videos: DataFrame, k: int = 10) -> DataFrame:
 # --------------------------------------------------------------------------- named queries
 
 
+@query
 def video_top_viewed(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most viewed videos, NULL views last, ties by video id."""
     return report_top_viewed(load_videos(spark, data_dir), k)
 
 
+@query
 def video_top_categories(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` categories holding the most (video, category) pairs."""
     return report_top_categories(load_videos(spark, data_dir), k)
 
 
+@query
 def video_top_viewed_categories(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """Category counts among the ``k`` most viewed videos (limit, then explode)."""
     return report_top_viewed_categories(load_videos(spark, data_dir), k)
 
 
+@query
 def video_related_category_rank(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
     """Category counts over the videos related to the ``k`` most viewed."""
     return report_related_category_rank(load_videos(spark, data_dir), k)
 
 
+@query
 def video_category_top_viewed(spark: SparkSession, data_dir: str, category: str = "Music", k: int = 10) -> DataFrame:
     """The ``k`` most viewed videos listing ``category`` (once per listing)."""
     return report_category_top(load_videos(spark, data_dir), category, "views", k)
 
 
+@query
 def video_category_top_rated(spark: SparkSession, data_dir: str, category: str = "Music", k: int = 10) -> DataFrame:
     """The ``k`` videos of ``category`` with the most traffic (the ratings count)."""
     return report_category_top(load_videos(spark, data_dir), category, "ratings", k)
 
 
+@query
 def video_top_uploaders(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` uploaders with the largest reported upload count."""
     return report_top_uploaders(load_uploaders(spark, data_dir), k)
 
 
+@query
 def video_top_uploader_videos(spark: SparkSession, data_dir: str, ascending: bool = False) -> DataFrame:
     """For the 10 top uploaders, their videos ranked 20 or better by views."""
     return report_top_uploader_videos(load_uploaders(spark, data_dir), load_videos(spark, data_dir), ascending=ascending)
 
 
+@query
 def video_top_per_category(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """In every category, the videos ranked ``k`` or better by views (ties kept)."""
     return report_top_per_category(load_videos(spark, data_dir), k)
 
 
+@query
 def video_clean_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many crawl lines the cleaner keeps and rejects."""
     return cleaning.quality_counts(raw_crawl(spark, data_dir))
 
 
+@query
 def crawl_day_video_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per crawl day: lines received, lines kept, distinct video ids among kept lines."""
     raw = raw_crawl(spark, data_dir)
@@ -231,6 +243,7 @@ def read_cleaned_text(spark: SparkSession, folder: str) -> DataFrame:
     return text.select("crawl_day", F.col("value").alias("line"))
 
 
+@query
 def video_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw crawl into a fresh run folder and return the cleaned lines."""
     out = posixpath.join(work_dir(spark, "video_clean"), "cleaned")
@@ -251,6 +264,7 @@ def ingest_videos(spark: SparkSession, raw: DataFrame, db: str, folder: str) ->
     return _save_orc_snappy(typed, f"{db}.videos"), counts
 
 
+@query
 def video_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed video table stored as Snappy ORC, read back from the catalog."""
     db, folder = scratch_database(spark, "video_ingest")
@@ -258,12 +272,14 @@ def video_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return table
 
 
+@query
 def uploader_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploader statistics stored unchanged as a Snappy ORC table."""
     db, _ = scratch_database(spark, "uploader_ingest")
     return _save_orc_snappy(load_uploaders(spark, data_dir), f"{db}.uploaders")
 
 
+@query
 def video_category_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per video and category, stored as Snappy ORC for per-category reports."""
     db, _ = scratch_database(spark, "video_category")
@@ -296,6 +312,7 @@ def load_crawl_days(raw: DataFrame, table: str, days: list[str] | None = None) -
         rows.write.mode("overwrite").insertInto(table)
 
 
+@query
 def video_daily_crawl_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Videos loaded into a crawl-day partitioned table, read back."""
     db, _ = scratch_database(spark, "video_daily")
@@ -305,6 +322,7 @@ def video_daily_crawl_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(table).select(*DAILY_COLUMNS)
 
 
+@query
 def video_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole case study in one run.
 
@@ -449,12 +467,14 @@ UPLOADER_INGEST_SQL = "SELECT uploader, n_videos, n_friends FROM uploader_stats"
 # --------------------------------------------------------------------------- column functions over the raw tables
 
 
+@query
 def uploader_lower(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploader names beside their lower-case form."""
     ups = load_uploaders(spark, data_dir)
     return ups.select("uploader", lower_text(F.col("uploader")).alias("uploader_lower"))
 
 
+@query
 def crawl_line_length(spark: SparkSession, data_dir: str, utf16: bool = False) -> DataFrame:
     """Code-point length of every crawl line and crawl day (0 for NULL)."""
     raw = raw_crawl(spark, data_dir)
@@ -475,6 +495,7 @@ FROM video_crawl"""
 # --------------------------------------------------------------------------- further video jobs
 
 
+@query
 def video_latest_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per video id: its most recent complete crawl line, typed.
 
@@ -494,11 +515,13 @@ def video_latest_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.select("video_id", "crawl_day", "uploader", "views", "ratings", "categories")
 
 
+@query
 def video_related_distinct_rank(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
     """Category counts over the *distinct* video ids related to the ``k`` most viewed."""
     return report_related_category_rank(load_videos(spark, data_dir), k, distinct_related=True)
 
 
+@query
 def uploader_crawl_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per uploader name of the statistics table: reported uploads beside distinct crawled videos.
 

@@ -21,6 +21,7 @@ from granary.operators.tables import check_partition_fanout, create_table, inser
 from granary.session import data_file_bytes, scratch_database, work_dir
 from granary.sources.delimited import declare_delimited_table, parse_lines, read_delimited, write_delimited
 from granary.sources.tables import WEB_LOG_COLUMNS, read_table
+from granary.plans.registry import query
 
 WEB_LOG_SCHEMA = [(c, "string") for c in WEB_LOG_COLUMNS]
 ORC_CODECS = {"none": "none", "zlib": "zlib", "snappy": "snappy"}
@@ -30,6 +31,7 @@ def load_web_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "web_log").select(*WEB_LOG_COLUMNS)
 
 
+@query
 def weblog_load_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the log as tab-separated text and query it through a declared table."""
     db, folder = scratch_database(spark, "weblog_text")
@@ -45,6 +47,7 @@ def convert(df: DataFrame, path: str, fmt: str, codec: str) -> DataFrame:
     return df.sparkSession.read.format(fmt).load(path)
 
 
+@query
 def weblog_convert_orc(spark: SparkSession, data_dir: str, codec: str = "none") -> DataFrame:
     """The log stored as ORC with codec none, zlib or snappy, read back."""
     if codec not in ORC_CODECS:
@@ -53,6 +56,7 @@ def weblog_convert_orc(spark: SparkSession, data_dir: str, codec: str = "none")
     return convert(load_web_log(spark, data_dir), path, "orc", ORC_CODECS[codec])
 
 
+@query
 def weblog_convert_parquet(spark: SparkSession, data_dir: str, codec: str = "snappy") -> DataFrame:
     """The log stored as Parquet with a named codec, read back."""
     path = posixpath.join(work_dir(spark, "weblog_parquet"), f"parquet_{codec}")
@@ -62,6 +66,7 @@ def weblog_convert_parquet(spark: SparkSession, data_dir: str, codec: str = "sna
 FOOTPRINT_LAYOUTS = [("text", "none"), ("orc", "none"), ("orc", "zlib"), ("orc", "snappy"), ("parquet", "snappy")]
 
 
+@query
 def weblog_storage_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes on disk of the log as text and as ORC/Parquet with several codecs.
 
@@ -96,6 +101,7 @@ def export_delimited(df: DataFrame, folder: str, sep: str = "\u0001") -> DataFra
     return read_delimited(df.sparkSession, folder, [(c, "string") for c in df.columns], sep=sep)
 
 
+@query
 def weblog_export_delimited(spark: SparkSession, data_dir: str, sep: str = "\u0001") -> DataFrame:
     """Export the log as ``sep``-delimited text (default U+0001), read back."""
     folder = posixpath.join(work_dir(spark, "weblog_export"), "export")
@@ -136,6 +142,7 @@ def export_sorted_compressed(
     return rows.join(F.broadcast(inversions), "file").select(*df.columns, "file", "n_inversions")
 
 
+@query
 def weblog_export_compressed(spark: SparkSession, data_dir: str, n_files: int | None = None) -> DataFrame:
     """The log as Snappy text, one session per file, each file sorted by time."""
     folder = posixpath.join(work_dir(spark, "weblog_snappy"), "export")
@@ -167,17 +174,20 @@ def _daily_table(spark: SparkSession, data_dir: str) -> str:
     return table
 
 
+@query
 def weblog_daily_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log routed into day partitions (bad dates in their own partition), read back."""
     return spark.table(_daily_table(spark, data_dir))
 
 
+@query
 def weblog_pruned_scan(spark: SparkSession, data_dir: str, day: str = "2013-09-18") -> DataFrame:
     """One day's partition of the day-partitioned log; only its files are read."""
     table = _daily_table(spark, data_dir)
     return spark.table(table).where(F.col("day") == F.lit(day))
 
 
+@query
 def weblog_partition_guard(
     spark: SparkSession,
     data_dir: str,
@@ -200,6 +210,7 @@ def weblog_partition_guard(
     return spark.createDataFrame([(n_parts, n_parts <= max_partitions)], "n_partitions bigint, allowed boolean")
 
 
+@query
 def weblog_session_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per session: first and last parseable visit time, pages viewed and distinct urls.
 
