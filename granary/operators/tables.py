@@ -34,11 +34,14 @@ def create_table(
     properties: dict[str, str] | None = None,
     location: str | None = None,
     if_not_exists: bool = False,
+    options: dict[str, str] | None = None,
 ) -> None:
     """``CREATE TABLE`` with column comments, table comment, properties and an optional location.
 
     Partition columns must be among ``columns``; Spark stores them last.
     A location makes the table external: dropping it keeps the files.
+    ``options`` are data source options used by every write, such as
+    ``{"compression": "snappy"}``.
     """
     cols = ", ".join(f"{n} {t}" + (f" COMMENT '{_quote(c)}'" if c else "") for n, t, c in columns)
     parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
@@ -47,8 +50,11 @@ def create_table(
     if properties:
         props = " TBLPROPERTIES (" + ", ".join(f"'{_quote(k)}' = '{_quote(v)}'" for k, v in properties.items()) + ")"
     loc = f" LOCATION '{location}'" if location else ""
+    opts = ""
+    if options:
+        opts = " OPTIONS (" + ", ".join(f"'{_quote(k)}' = '{_quote(v)}'" for k, v in options.items()) + ")"
     guard = "IF NOT EXISTS " if if_not_exists else ""
-    spark.sql(f"CREATE TABLE {guard}{table} ({cols}) USING {fmt}{parts}{extra}{loc}{props}")
+    spark.sql(f"CREATE TABLE {guard}{table} ({cols}) USING {fmt}{opts}{parts}{extra}{loc}{props}")
 
 
 def table_info(spark: SparkSession, table: str) -> dict[str, str]:

@@ -293,7 +293,7 @@ def create_daily_table(spark: SparkSession, table: str) -> None:
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} (video_id STRING, uploader STRING, views BIGINT, "
         "categories ARRAY<STRING>, related_ids ARRAY<STRING>, crawl_day STRING) "
-        "USING orc PARTITIONED BY (crawl_day) TBLPROPERTIES ('orc.compress'='SNAPPY')"
+        "USING orc OPTIONS ('compression' = 'snappy') PARTITIONED BY (crawl_day)"
     )
 
 

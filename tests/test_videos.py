@@ -131,6 +131,11 @@ def test_report_run_writes_every_report(spark, odd_dir):
     assert (row.kept_lines, row.rejected_lines) == (counts.kept, counts.rejected)
 
 
+def test_daily_table_writes_snappy_orc(spark, small_dir):
+    files = V.video_daily_crawl_load(spark, small_dir).select(F.col("_metadata.file_name").alias("f")).distinct()
+    assert all(r.f.endswith(".snappy.orc") for r in files.collect())
+
+
 def test_ingest_writes_snappy_orc(spark, small_dir):
     files = V.video_ingest(spark, small_dir).select(F.col("_metadata.file_name").alias("f")).distinct().collect()
     assert files and all(r.f.endswith(".snappy.orc") for r in files)
