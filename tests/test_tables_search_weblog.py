@@ -154,3 +154,17 @@ def test_bucketed_write_places_each_id_in_one_bucket(spark, odd_dir):
     per_id = files.select("id", bucket.alias("bucket")).distinct().groupBy("id").count()
     assert per_id.where(F.col("count") > 1).count() == 0
     assert files.select("f").distinct().count() <= 12
+
+
+@pytest.mark.parametrize("codec,suffix", [("none", ".orc"), ("zlib", ".zlib.orc"), ("snappy", ".snappy.orc")])
+def test_orc_files_carry_the_named_codec(spark, small_dir, codec, suffix):
+    files = W.weblog_convert_orc(spark, small_dir, codec=codec).select(F.col("_metadata.file_name").alias("f"))
+    names = [r.f for r in files.distinct().collect()]
+    assert names and all(n.endswith(suffix) for n in names)
+    if codec == "none":
+        assert not any(n.endswith((".zlib.orc", ".snappy.orc", ".zstd.orc", ".lz4.orc")) for n in names)
+
+
+def test_parquet_files_carry_the_named_codec(spark, small_dir):
+    files = W.weblog_convert_parquet(spark, small_dir).select(F.col("_metadata.file_name").alias("f"))
+    assert all(r.f.endswith(".snappy.parquet") for r in files.distinct().collect())
