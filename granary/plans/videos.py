@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from granary.functions.text import lower_text, string_length
@@ -542,6 +542,42 @@ def uploader_crawl_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select("uploader", "n_videos", n.alias("crawled_videos"), (F.col("n_videos") - n).alias("difference"))
 
 
+@query
+def video_category_daily_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per crawl day and category: videos first crawled that day, and their views then.
+
+    A video's first crawl is its earliest crawl day; among that day's lines
+    the one with the most views (NULL last), then the greater line text.
+    The pick is a window per video id, whose partitions hold only that
+    video's few re-crawls; the daily counts are then aggregated map-side.
+    """
+    typed = cleaning.parse_videos(raw_crawl(spark, data_dir), keep=["crawl_day", "line"])
+    first = Window.partitionBy("video_id").orderBy(
+        F.col("crawl_day").asc(), F.col("views").desc_nulls_last(), F.col("line").desc()
+    )
+    firsts = typed.withColumn("_r", F.row_number().over(first)).where(F.col("_r") == 1)
+    rows = firsts.select("crawl_day", "views", F.explode("categories").alias("category"))
+    return rows.groupBy("crawl_day", "category").agg(
+        F.count(F.lit(1)).alias("n_videos"), F.sum("views").alias("views")
+    )
+
+
+VIDEO_CATEGORY_DAILY_VIEWS_SQL = r"""
+WITH raw AS (
+  SELECT crawl_day, line, string_split(regexp_replace(line, '\t+$', ''), chr(9)) AS f FROM video_crawl
+), v AS (
+  SELECT crawl_day, line, f[1] AS video_id, TRY_CAST(f[6] AS BIGINT) AS views,
+         string_split(replace(f[4], ' ', ''), '&') AS categories
+  FROM raw WHERE len(f) >= 9
+), firsts AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY crawl_day, views DESC NULLS LAST, line DESC) AS r FROM v
+  ) WHERE r = 1
+)
+SELECT crawl_day, category, CAST(count(*) AS BIGINT) AS n_videos, CAST(sum(views) AS BIGINT) AS views
+FROM (SELECT crawl_day, views, unnest(categories) AS category FROM firsts)
+GROUP BY crawl_day, category"""
+
 VIDEO_LATEST_CRAWL_SQL = r"""
 WITH raw AS (
   SELECT crawl_day, line, string_split(regexp_replace(line, '\t+$', ''), chr(9)) AS f FROM video_crawl
