@@ -89,12 +89,24 @@ def partition_columns(spark: SparkSession, table: str) -> list[str]:
 
 
 def _swap_in(spark: SparkSession, table: str, staging: str, expected_rows: int) -> None:
+    """Replace ``table`` by ``staging`` once the staging copy has every row.
+
+    Renaming a managed table moves its folder but leaves partition entries
+    pointing at the old one, so partitions are re-synchronised with the disk
+    after the rename, and the row count is checked again.
+    """
     got = spark.table(staging).count()
     if got != expected_rows:
         spark.sql(f"DROP TABLE IF EXISTS {staging}")
         raise RuntimeError(f"rewrite of {table} produced {got} rows instead of {expected_rows}; table left unchanged")
     spark.sql(f"DROP TABLE {table}")
     spark.sql(f"ALTER TABLE {staging} RENAME TO {table}")
+    if partition_columns(spark, table):
+        spark.sql(f"MSCK REPAIR TABLE {table} SYNC PARTITIONS")
+    spark.catalog.refreshTable(table)
+    after = spark.table(table).count()
+    if after != expected_rows:
+        raise RuntimeError(f"{table} shows {after} rows after the swap instead of {expected_rows}")
 
 
 def _staging_name(table: str) -> str:

@@ -212,3 +212,30 @@ def test_sql_function_register_and_drop(spark, temporary):
     drop_sql_function(spark, name, temporary=temporary)
     with pytest.raises(Exception):
         spark.sql(f"SELECT {name}('A')").collect()
+
+
+def test_change_column_on_external_table_keeps_it_external(spark, tmp_path):
+    db, _ = scratch_database(spark, "ext_change")
+    folder = str(tmp_path / "ext")
+    spark.createDataFrame([(1, 2.7), (2, -2.7), (3, None)], "id bigint, v double").write.parquet(folder)
+    table = f"{db}.e"
+    tables.create_table(spark, table, [("id", "BIGINT", None), ("v", "DOUBLE", None)], location=folder)
+    tables.change_column(spark, table, "v", "w", "bigint")
+    assert tables.table_kind(spark, table) == "EXTERNAL"
+    assert sorted((r.id, r.w) for r in spark.table(table).collect()) == [(1, 2), (2, -2), (3, None)]
+    assert path_exists(spark, folder)
+
+
+def test_partitioned_table_converts_both_ways(spark, tmp_path):
+    db, _ = scratch_database(spark, "convert_parts")
+    table = f"{db}.p"
+    tables.create_table(spark, table, [("v", "BIGINT", None), ("k", "STRING", None)], partition_by=["k"])
+    rows = spark.range(30).select(F.col("id").alias("v"), (F.col("id") % 3).cast("string").alias("k"))
+    tables.insert_dynamic_partitions(rows, table)
+    folder = str(tmp_path / "external_copy")
+    tables.convert_to_external(spark, table, folder)
+    assert tables.table_kind(spark, table) == "EXTERNAL" and tables.partition_columns(spark, table) == ["k"]
+    assert spark.table(table).count() == 30
+    tables.convert_to_managed(spark, table)
+    assert tables.table_kind(spark, table) == "MANAGED" and tables.partition_columns(spark, table) == ["k"]
+    assert sorted(r.v for r in spark.table(table).collect()) == list(range(30))
