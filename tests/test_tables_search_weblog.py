@@ -168,3 +168,28 @@ def test_orc_files_carry_the_named_codec(spark, small_dir, codec, suffix):
 def test_parquet_files_carry_the_named_codec(spark, small_dir):
     files = W.weblog_convert_parquet(spark, small_dir).select(F.col("_metadata.file_name").alias("f"))
     assert all(r.f.endswith(".snappy.parquet") for r in files.distinct().collect())
+
+
+def test_snapshot_keeps_partitioning_and_properties(spark, odd_dir):
+    from granary.operators import tables as T
+    from granary.session import scratch_database
+    from granary.sources.snapshot import export_table, import_table, read_manifest
+
+    db, folder = scratch_database(spark, "snap_props")
+    T.create_table(
+        spark,
+        f"{db}.src",
+        [("v", "BIGINT", None), ("k", "STRING", None)],
+        partition_by=["k"],
+        properties={"owner_team": "warehouse"},
+    )
+    rows = spark.range(9).select(F.col("id").alias("v"), F.when(F.col("id") < 3, None).otherwise((F.col("id") % 2).cast("string")).alias("k"))
+    T.insert_dynamic_partitions(rows, f"{db}.src")
+    export_table(spark, f"{db}.src", folder + "/snap")
+    manifest = read_manifest(spark, folder + "/snap")
+    assert manifest["partition_columns"] == ["k"] and manifest["properties"].get("owner_team") == "warehouse"
+    restored = import_table(spark, folder + "/snap", f"{db}.copy")
+    assert T.partition_columns(spark, f"{db}.copy") == ["k"]
+    props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {db}.copy").collect()}
+    assert props.get("owner_team") == "warehouse"
+    assert sorted(map(tuple, restored.select("v", "k").collect()), key=str) == sorted(map(tuple, rows.collect()), key=str)
