@@ -193,3 +193,21 @@ def test_snapshot_keeps_partitioning_and_properties(spark, odd_dir):
     props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {db}.copy").collect()}
     assert props.get("owner_team") == "warehouse"
     assert sorted(map(tuple, restored.select("v", "k").collect()), key=str) == sorted(map(tuple, rows.collect()), key=str)
+
+
+def test_export_again_replaces_folder(spark, odd_dir):
+    folder = work_dir(spark, "re_export")
+    log = W.load_web_log(spark, odd_dir)
+    W.export_delimited(log, folder, sep="\t")
+    again = W.export_delimited(log.limit(5), folder, sep="\t")
+    assert again.count() == 5
+
+
+def test_partition_guard_counts_files(spark):
+    from granary.operators.tables import PartitionFanoutError, check_partition_fanout
+
+    df = spark.range(400).repartition(8).select((F.col("id") % 20).alias("k"))
+    parts, files = check_partition_fanout(df, F.col("k"))
+    assert parts == 20 and 20 <= files <= 160
+    with pytest.raises(PartitionFanoutError, match="files"):
+        check_partition_fanout(df, F.col("k"), max_files=10)
