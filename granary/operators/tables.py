@@ -326,14 +326,19 @@ def write_bucketed(
     writer.saveAsTable(table)
 
 
-def bucket_sample(df: DataFrame, key: str, x: int, y: int) -> DataFrame:
+def bucket_sample(df: DataFrame, key: str, x: int, y: int, buckets: int | None = None) -> DataFrame:
     """Slice ``x`` of ``y`` (1 <= x <= y) by the integer ``key``; NULL keys fall in slice 1.
 
     A row is in slice x when ``key`` modulo y, taken non-negative, is x - 1.
     The slices are disjoint, cover the table, and are the same on every run.
+    When the table's bucket count is given, ``y`` must divide it or be a
+    multiple of it, so that a slice is a whole number of buckets (or a part of
+    one bucket).
     """
     if not (1 <= x <= y):
         raise ValueError(f"slice {x} of {y} is not valid: need 1 <= x <= y")
+    if buckets is not None and buckets % y != 0 and y % buckets != 0:
+        raise ValueError(f"{y} slices do not line up with {buckets} buckets")
     k = F.col(key)
     in_slice = F.pmod(k, F.lit(y)) == F.lit(x - 1)
     return df.where(in_slice | (k.isNull() & F.lit(x == 1)))

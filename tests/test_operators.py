@@ -63,6 +63,9 @@ def test_bucket_sample_slices_partition_the_table(spark):
         tables.bucket_sample(df, "id", 5, 4)
     with pytest.raises(ValueError):
         tables.bucket_sample(df, "id", 0, 4)
+    with pytest.raises(ValueError):
+        tables.bucket_sample(df, "id", 1, 3, buckets=4)
+    assert tables.bucket_sample(df, "id", 1, 8, buckets=4).count() >= 1
 
 
 def test_null_spread_join_equals_plain_full_join(spark):
