@@ -26,7 +26,9 @@ from granary.operators import cleaning
 CRAWL_SCHEMA = "crawl_day string, line string"
 
 
-def _write_batch(out_dir: str):
+def batch_writer(out_dir: str):
+    """The ``foreachBatch`` function that writes one micro-batch's lines and counts."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
@@ -50,18 +52,20 @@ def run_clean_stream(
     checkpoint_dir: str,
     source_format: str = "parquet",
     max_files_per_trigger: int | None = 1000,
+    write_batch=None,
 ) -> None:
     """Process every file now in ``source_dir`` that earlier runs have not, then stop.
 
     At most ``max_files_per_trigger`` files go into one micro-batch, so a
-    large backlog is worked off in bounded batches.
+    large backlog is worked off in bounded batches. ``write_batch`` replaces
+    the default :func:`batch_writer` (for instance to add side outputs).
     """
     reader = spark.readStream.format(source_format).schema(CRAWL_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.load(source_dir).select("crawl_day", "line")
     query = (
-        stream.writeStream.foreachBatch(_write_batch(out_dir))
+        stream.writeStream.foreachBatch(write_batch or batch_writer(out_dir))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
