@@ -8,6 +8,8 @@ time, so the employee table is never shuffled for a small dimension.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -158,6 +160,10 @@ def employee_pay_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def employee_hiredate_parts(spark: SparkSession, data_dir: str, as_of: str = "2020-12-17") -> DataFrame:
     """Parsed hire date with its parts, dates 30 days either side, and tenure in days."""
+    try:
+        dt.date.fromisoformat(as_of)
+    except ValueError:
+        raise ValueError(f"as_of must be a yyyy-MM-dd date, not {as_of!r}") from None
     emp = load_employees(spark, data_dir).select("empno", "hiredate")
     hire = parse_loose_date(F.col("hiredate"))
     parsed = emp.select("empno", "hiredate", hire.alias("hire"))

@@ -29,6 +29,10 @@ def load_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def purchase_month_buyers(spark: SparkSession, data_dir: str, month: str = "2017-04") -> DataFrame:
     """Distinct buyers with a purchase in ``month`` (``yyyy-MM``), each with their number."""
+    try:
+        dt.date.fromisoformat(f"{month}-01")
+    except ValueError:
+        raise ValueError(f"month must be written yyyy-MM, not {month!r}") from None
     start = F.to_date(F.lit(f"{month}-01"))
     p = load_purchases(spark, data_dir)
     buyers = p.where((F.col("day") >= start) & (F.col("day") < F.add_months(start, 1))).select("buyer").distinct()

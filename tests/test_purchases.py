@@ -133,3 +133,9 @@ def test_percent_rank_of_one_row_is_zero_and_ties_share(spark):
     days = spark.createDataFrame([(dt.date(2017, 1, d),) for d in (1, 2, 2, 3)], "day date")
     got = sorted(r.pct for r in global_percent_rank(days, ["day"], [F.col("day")]).collect())
     assert got == [0.0, 1 / 3, 1 / 3, 1.0]
+
+
+def test_month_parameter_is_checked(spark, small_dir):
+    with pytest.raises(ValueError):
+        PU.purchase_month_buyers(spark, small_dir, month="April 2017")
+    assert PU.purchase_month_buyers(spark, small_dir, month="2018-02").count() >= 0
