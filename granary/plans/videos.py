@@ -562,6 +562,96 @@ def video_category_daily_views(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _first_and_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each complete crawl line with flags for its video's first and latest crawl.
+
+    First: earliest day, then most views (NULL last), then greater line;
+    latest: latest day, then most views, then greater line. Both windows are
+    per video id, whose partitions hold only that video's few crawls.
+    """
+    typed = cleaning.parse_videos(raw_crawl(spark, data_dir), keep=["crawl_day", "line"])
+    tie = [F.col("views").desc_nulls_last(), F.col("line").desc()]
+    first = Window.partitionBy("video_id").orderBy(F.col("crawl_day").asc(), *tie)
+    latest = Window.partitionBy("video_id").orderBy(F.col("crawl_day").desc(), *tie)
+    whole = Window.partitionBy("video_id")
+    return typed.select(
+        "*",
+        (F.row_number().over(first) == 1).alias("_is_first"),
+        (F.row_number().over(latest) == 1).alias("_is_latest"),
+        (F.min("crawl_day").over(whole) != F.max("crawl_day").over(whole)).alias("_recrawled"),
+    )
+
+
+@query
+def video_recrawl_view_gain(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Per category, the ``k`` re-crawled videos that gained the most views (ties kept).
+
+    A video is re-crawled when its lines span two or more crawl days. Gain is
+    the views of its latest crawl minus those of its first crawl (NULL when
+    either is unknown, ranked last); categories are those of the latest crawl.
+    """
+    marked = _first_and_latest(spark, data_dir).where("_recrawled")
+    per_video = marked.groupBy("video_id").agg(
+        F.max(F.when(F.col("_is_first"), F.col("views"))).alias("first_views"),
+        F.max(F.when(F.col("_is_latest"), F.col("views"))).alias("latest_views"),
+        F.max(F.when(F.col("_is_latest"), F.col("categories"))).alias("categories"),
+    )
+    gains = per_video.select(
+        "video_id", "first_views", "latest_views", (F.col("latest_views") - F.col("first_views")).alias("gain"),
+        F.explode("categories").alias("category"),
+    )
+    ranked = rank_within(gains, ["category"], [F.col("gain").desc_nulls_last()], k=k, rank_col="rank")
+    return ranked.select("category", "video_id", "first_views", "latest_views", "gain", F.col("rank").cast("int"))
+
+
+@query
+def uploader_daily_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per uploader and crawl day: videos seen for the first time that day, and the running total.
+
+    A video counts for the uploader and day of its first crawl. The running
+    total is a window per uploader over its days, at most one row per day.
+    """
+    firsts = _first_and_latest(spark, data_dir).where("_is_first")
+    daily = firsts.groupBy("uploader", "crawl_day").agg(F.count(F.lit(1)).alias("new_videos"))
+    upto = Window.partitionBy("uploader").orderBy("crawl_day").rowsBetween(Window.unboundedPreceding, 0)
+    return daily.select("uploader", "crawl_day", "new_videos", F.sum("new_videos").over(upto).alias("total_videos"))
+
+
+VIDEO_FIRST_LATEST_SQL = r"""
+WITH raw AS (
+  SELECT crawl_day, line, string_split(regexp_replace(line, '\t+$', ''), chr(9)) AS f FROM video_crawl
+), v AS (
+  SELECT crawl_day, line, f[1] AS video_id, f[2] AS uploader, TRY_CAST(f[6] AS BIGINT) AS views,
+         string_split(replace(f[4], ' ', ''), '&') AS categories
+  FROM raw WHERE len(f) >= 9
+), marked AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY video_id ORDER BY crawl_day, views DESC NULLS LAST, line DESC) = 1 AS is_first,
+    row_number() OVER (PARTITION BY video_id ORDER BY crawl_day DESC, views DESC NULLS LAST, line DESC) = 1 AS is_latest,
+    count(DISTINCT crawl_day) OVER (PARTITION BY video_id) AS days
+  FROM v
+)"""
+
+VIDEO_RECRAWL_VIEW_GAIN_SQL = VIDEO_FIRST_LATEST_SQL + """
+, per_video AS (
+  SELECT video_id, max(CASE WHEN is_first THEN views END) AS first_views,
+         max(CASE WHEN is_latest THEN views END) AS latest_views,
+         any_value(CASE WHEN is_latest THEN categories END ORDER BY is_latest DESC) AS categories
+  FROM marked WHERE days >= 2 GROUP BY video_id
+), gains AS (
+  SELECT video_id, first_views, latest_views, latest_views - first_views AS gain, unnest(categories) AS category
+  FROM per_video
+)
+SELECT category, video_id, first_views, latest_views, gain, rank FROM (
+  SELECT *, CAST(rank() OVER (PARTITION BY category ORDER BY gain DESC NULLS LAST) AS INTEGER) AS rank FROM gains
+) WHERE rank <= 10"""
+
+UPLOADER_DAILY_GROWTH_SQL = VIDEO_FIRST_LATEST_SQL + """
+, daily AS (SELECT uploader, crawl_day, count(*) AS new_videos FROM marked WHERE is_first GROUP BY uploader, crawl_day)
+SELECT uploader, crawl_day, CAST(new_videos AS BIGINT) AS new_videos,
+       CAST(sum(new_videos) OVER (PARTITION BY uploader ORDER BY crawl_day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS total_videos
+FROM daily"""
+
 VIDEO_CATEGORY_DAILY_VIEWS_SQL = r"""
 WITH raw AS (
   SELECT crawl_day, line, string_split(regexp_replace(line, '\t+$', ''), chr(9)) AS f FROM video_crawl

@@ -28,6 +28,8 @@ SQL_CASES = [
     (V.video_daily_crawl_load, V.VIDEO_DAILY_CRAWL_LOAD_SQL),
     (V.video_latest_crawl, V.VIDEO_LATEST_CRAWL_SQL),
     (V.video_category_daily_views, V.VIDEO_CATEGORY_DAILY_VIEWS_SQL),
+    (V.video_recrawl_view_gain, V.VIDEO_RECRAWL_VIEW_GAIN_SQL),
+    (V.uploader_daily_growth, V.UPLOADER_DAILY_GROWTH_SQL),
     (V.video_related_distinct_rank, V.VIDEO_RELATED_DISTINCT_RANK_SQL),
     (V.uploader_crawl_consistency, V.UPLOADER_CRAWL_CONSISTENCY_SQL),
     (V.uploader_lower, V.UPLOADER_LOWER_SQL),
