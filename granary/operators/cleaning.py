@@ -42,7 +42,8 @@ def raw_fields(line: Column) -> Column:
 
 
 def is_complete(fields: Column) -> Column:
-    return F.size(fields) >= F.lit(MIN_FIELDS)
+    """Whether a line has at least nine fields; a NULL line is not complete."""
+    return F.coalesce(F.size(fields) >= F.lit(MIN_FIELDS), F.lit(False))
 
 
 def _field(fields: Column, i: int) -> Column:

@@ -441,7 +441,7 @@ SELECT crawl_day, video_id, uploader, views, categories, related_ids FROM videos
 
 VIDEO_CLEAN_COUNTS_SQL = r"""
 SELECT CAST(count(*) FILTER (WHERE n >= 9) AS BIGINT) AS kept, CAST(count(*) FILTER (WHERE n < 9) AS BIGINT) AS rejected
-FROM (SELECT len(string_split(regexp_replace(line, '\t+$', ''), chr(9))) AS n FROM video_crawl)"""
+FROM (SELECT coalesce(len(string_split(regexp_replace(line, '\t+$', ''), chr(9))), 0) AS n FROM video_crawl)"""
 
 VIDEO_CLEAN_SQL = r"""
 WITH raw AS (

@@ -144,3 +144,10 @@ def test_ingest_writes_snappy_orc(spark, small_dir):
     assert files and all(r.f.endswith(".snappy.orc") for r in files)
     files = V.uploader_ingest(spark, small_dir).select(F.col("_metadata.file_name").alias("f")).distinct().collect()
     assert files and all(r.f.endswith(".snappy.orc") for r in files)
+
+
+def test_null_line_counts_as_rejected(spark):
+    raw = spark.createDataFrame([("d", None), ("d", BASE)], "crawl_day string, line string")
+    counts = cleaning.quality_counts(raw).first()
+    assert (counts.kept, counts.rejected) == (1, 1)
+    assert cleaning.clean_lines(raw).count() == 1
