@@ -20,13 +20,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` stored in ``data_dir``."""
     return spark.read.parquet(table_path(data_dir, name))
-
-
-def register_views(spark: SparkSession, data_dir: str, names: list[str], prefix: str = "") -> dict[str, str]:
-    """Register input tables as temporary views for SQL; returns name -> view name."""
-    views = {}
-    for name in names:
-        view = f"{prefix}{name}"
-        read_table(spark, data_dir, name).createOrReplaceTempView(view)
-        views[name] = view
-    return views
