@@ -155,6 +155,24 @@ def search_keyword_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@query
+def search_hourly_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks and sessions per hour of day (UTC) and keyword class, over the whole log.
+
+    The class is ``bracketed`` for keywords written inside ``[...]``, ``plain``
+    for other keywords and ``none`` for a missing keyword. The hour comes
+    from the epoch seconds by arithmetic, so it does not depend on a time
+    zone setting. At most 24 x 3 groups, aggregated map-side.
+    """
+    log = load_log(spark, data_dir)
+    kw = F.col("keyword")
+    klass = F.when(kw.isNull(), "none").when(kw.startswith("[") & kw.endswith("]"), "bracketed").otherwise("plain")
+    hour = F.floor(F.pmod(F.col("time2"), F.lit(86400)) / 3600).cast("int")
+    return log.groupBy(hour.alias("hour"), klass.alias("keyword_class")).agg(
+        F.count(F.lit(1)).alias("clicks"), F.countDistinct("uid").alias("sessions")
+    )
+
+
 # --------------------------------------------------------------------------- reference SQL (DuckDB)
 
 _LOG = "b.id, b.time2, b.uid, b.keyword, b.url_rank, b.click_num, b.click_url"
@@ -180,3 +198,9 @@ SEARCH_KEYWORD_SESSIONS_SQL = """
 SELECT keyword, CAST(count(DISTINCT uid) AS BIGINT) AS sessions, CAST(count(*) AS BIGINT) AS clicks,
        CAST(count(DISTINCT id) AS BIGINT) AS visitors
 FROM search_log GROUP BY keyword"""
+SEARCH_HOURLY_CLICKS_SQL = """
+SELECT CAST(floor((((time2 % 86400) + 86400) % 86400) / 3600) AS INTEGER) AS hour,
+       CASE WHEN keyword IS NULL THEN 'none'
+            WHEN starts_with(keyword, '[') AND ends_with(keyword, ']') THEN 'bracketed' ELSE 'plain' END AS keyword_class,
+       CAST(count(*) AS BIGINT) AS clicks, CAST(count(DISTINCT uid) AS BIGINT) AS sessions
+FROM search_log GROUP BY ALL"""

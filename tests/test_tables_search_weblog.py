@@ -43,6 +43,7 @@ SQL_CASES = [
     (W.weblog_pruned_scan, W.WEBLOG_PRUNED_SCAN_SQL),
     (W.weblog_partition_guard, W.WEBLOG_PARTITION_GUARD_SQL),
     (S.search_keyword_sessions, S.SEARCH_KEYWORD_SESSIONS_SQL),
+    (S.search_hourly_clicks, S.SEARCH_HOURLY_CLICKS_SQL),
     (W.weblog_session_visits, W.WEBLOG_SESSION_VISITS_SQL),
 ]
 IDS = [q.__name__ for q, _ in SQL_CASES]
