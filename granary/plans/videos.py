@@ -256,19 +256,26 @@ def _save_orc_snappy(df: DataFrame, table: str) -> DataFrame:
     return df.sparkSession.table(table)
 
 
-def ingest_videos(spark: SparkSession, raw: DataFrame, db: str, folder: str) -> tuple[DataFrame, dict[str, int]]:
-    """Clean, then type the cleaned lines into a Snappy ORC table ``db.videos``."""
-    cleaned_dir = posixpath.join(folder, "cleaned")
-    counts = clean_crawl_to_text(raw, cleaned_dir)
-    typed = cleaning.parse_cleaned(read_cleaned_text(spark, cleaned_dir))
-    return _save_orc_snappy(typed, f"{db}.videos"), counts
+def ingest_videos(raw: DataFrame, db: str) -> tuple[DataFrame, dict[str, int]]:
+    """Clean and type the raw lines into a Snappy ORC table ``db.videos`` in one pass.
+
+    Lines are cleaned exactly as :func:`video_clean` does and the cleaned text
+    is typed (categories and related ids split on ``&``) in the same stage that
+    writes the ORC files, so the crawl is read once and written once. The kept
+    and rejected counters ride on that write.
+    """
+    observed, obs = cleaning.observe_quality(raw, "video_ingest")
+    typed = cleaning.parse_cleaned(cleaning.clean_lines(observed, keep=[]))
+    table = _save_orc_snappy(typed, f"{db}.videos")
+    got = obs.get
+    return table, {"kept": int(got.get("kept", 0)), "rejected": int(got.get("rejected", 0))}
 
 
 @query
 def video_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed video table stored as Snappy ORC, read back from the catalog."""
-    db, folder = scratch_database(spark, "video_ingest")
-    table, _ = ingest_videos(spark, raw_crawl(spark, data_dir), db, folder)
+    db, _ = scratch_database(spark, "video_ingest")
+    table, _ = ingest_videos(raw_crawl(spark, data_dir), db)
     return table
 
 
@@ -326,13 +333,13 @@ def video_daily_crawl_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def video_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole case study in one run.
 
-    Cleans the crawl to text, types it into Snappy ORC, stores the uploader
-    table as ORC, writes one row per (video, category) and then every report
-    from the stored tables. Each report is written as Parquet in the run's
+    Cleans and types the crawl into Snappy ORC in one pass, stores the
+    uploader table as ORC, writes one row per (video, category) and then
+    every report from the stored tables. Each report is written as Parquet in the run's
     folder; the result lists them with their row counts and sizes.
     """
     db, folder = scratch_database(spark, "video_report")
-    videos, counts = ingest_videos(spark, raw_crawl(spark, data_dir), db, folder)
+    videos, counts = ingest_videos(raw_crawl(spark, data_dir), db)
     uploaders = _save_orc_snappy(load_uploaders(spark, data_dir), f"{db}.uploaders")
     _save_orc_snappy(category_rows(videos), f"{db}.video_category")
     reports = {
