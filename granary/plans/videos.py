@@ -259,13 +259,14 @@ def _save_orc_snappy(df: DataFrame, table: str) -> DataFrame:
 def ingest_videos(raw: DataFrame, db: str) -> tuple[DataFrame, dict[str, int]]:
     """Clean and type the raw lines into a Snappy ORC table ``db.videos`` in one pass.
 
-    Lines are cleaned exactly as :func:`video_clean` does and the cleaned text
-    is typed (categories and related ids split on ``&``) in the same stage that
-    writes the ORC files, so the crawl is read once and written once. The kept
-    and rejected counters ride on that write.
+    The cleaning rule of :func:`video_clean` (complete lines only, spaces out
+    of the category field, related ids from field ten onward) is applied to
+    the raw fields and typed in the same stage that writes the ORC files, so
+    the crawl is read once and written once. The kept and rejected counters
+    ride on that write.
     """
     observed, obs = cleaning.observe_quality(raw, "video_ingest")
-    typed = cleaning.parse_cleaned(cleaning.clean_lines(observed, keep=[]))
+    typed = cleaning.parse_videos(observed)
     table = _save_orc_snappy(typed, f"{db}.videos")
     got = obs.get
     return table, {"kept": int(got.get("kept", 0)), "rejected": int(got.get("rejected", 0))}
