@@ -243,6 +243,16 @@ def read_cleaned_text(spark: SparkSession, folder: str) -> DataFrame:
     return text.select("crawl_day", F.col("value").alias("line"))
 
 
+def load_cleaned_videos(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed videos read from cleaned text written by :func:`clean_crawl_to_text`.
+
+    The text is queried in place: nine tab-separated fields, then an optional
+    tenth whose related ids are separated by ``&``; categories are split on
+    ``&`` as well.
+    """
+    return cleaning.parse_cleaned(read_cleaned_text(spark, folder), keep=["crawl_day"])
+
+
 @query
 def video_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw crawl into a fresh run folder and return the cleaned lines."""

@@ -151,3 +151,15 @@ def test_null_line_counts_as_rejected(spark):
     counts = cleaning.quality_counts(raw).first()
     assert (counts.kept, counts.rejected) == (1, 1)
     assert cleaning.clean_lines(raw).count() == 1
+
+
+def test_cleaned_text_loads_back_to_the_same_videos(spark, odd_dir):
+    from granary.session import work_dir
+
+    raw = V.raw_crawl(spark, odd_dir)
+    folder = work_dir(spark, "cleaned_roundtrip")
+    counts = V.clean_crawl_to_text(raw, folder)
+    loaded = V.load_cleaned_videos(spark, folder)
+    direct = cleaning.parse_videos(raw, keep=["crawl_day"])
+    assert counts["kept"] == direct.count()
+    assert sorted(map(tuple, loaded.collect()), key=str) == sorted(map(tuple, direct.collect()), key=str)
