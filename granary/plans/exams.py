@@ -1,93 +1,21 @@
-"""Staff, movie and exam queries: cross-tabs, folds, list and map reshaping, ranks, user functions."""
+"""Exam score queries: score maps, ranks with ties, per-subject top-k, a user-written aggregate."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from granary.functions.user import MEAN, SplitList, apply_user_aggregate
-from granary.operators.reshape import (
-    crosstab_counts,
-    distinct_sorted,
-    explode_map,
-    explode_with_position,
-    fold_sorted,
-    fold_to_map,
-    regroup_in_order,
-)
+from granary.functions.user import MEAN, apply_user_aggregate
 from granary.operators.ranking import explode_positions, rank_within, weight_before
+from granary.operators.reshape import explode_map, fold_to_map
 from granary.plans.registry import query
-from granary.session import unique_name
 from granary.sources.tables import read_table
 
 
-def load_staff(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "staff_profiles").select("name", "dept_id", "sex", "constellation", "blood_type")
-
-
-def load_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "movie_genres").select("movie", "genres")
-
-
 def load_exams(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "exam_scores").select("student", "subject", "score")
 
 
-# --------------------------------------------------------------------------- staff
-
-
-@query
-def staff_sex_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per department, how many rows are exactly '男' (male) and exactly '女' (female)."""
-    return crosstab_counts(load_staff(spark, data_dir), ["dept_id"], "sex", {"male": "男", "female": "女"})
-
-
-@query
-def staff_fold_traits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Names grouped by 'constellation,blood_type', joined with '|' in sorted order."""
-    staff = load_staff(spark, data_dir).where(F.col("constellation").isNotNull() & F.col("blood_type").isNotNull())
-    traits = F.concat_ws(",", "constellation", "blood_type").alias("traits")
-    return fold_sorted(staff.select(traits, "name"), ["traits"], "name", "|", "names")
-
-
-@query
-def staff_distinct_traits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each department's distinct blood types, sorted."""
-    return distinct_sorted(load_staff(spark, data_dir), ["dept_id"], "blood_type", "blood_types")
-
-
-# --------------------------------------------------------------------------- movies
-
-
-@query
-def movie_genre_explode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per movie and comma-separated genre item, items kept as written."""
-    movies = load_movies(spark, data_dir)
-    items = F.split(F.col("genres"), ",", -1)
-    return explode_with_position(movies, ["movie"], items, pos="pos", value="genre")
-
-
-@query
-def movie_genre_regroup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explode each genre list and rebuild it in its original order."""
-    exploded = movie_genre_explode(spark, data_dir)
-    return regroup_in_order(exploded, ["movie"], "pos", "genre", ",", "genres_again")
-
-
-@query
-def movie_user_generator(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A user table function applied beside each movie: trimmed, non-empty genres."""
-    movies = load_movies(spark, data_dir)
-    name = unique_name("split_list")
-    spark.udtf.register(name, SplitList)
-    view = unique_name("movies")
-    movies.createOrReplaceTempView(view)
-    return spark.sql(f"SELECT m.movie, g.genre FROM {view} AS m, LATERAL {name}(m.genres) AS g")
-
-
-# --------------------------------------------------------------------------- exams
-
-
 @query
 def exam_score_map_explode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold each student's scores into a subject->score map, then explode it back."""
@@ -150,31 +78,6 @@ def exam_user_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- reference SQL (DuckDB)
 
-STAFF_SEX_CROSSTAB_SQL = """
-SELECT dept_id, CAST(count(*) FILTER (WHERE sex = '男') AS BIGINT) AS male,
-       CAST(count(*) FILTER (WHERE sex = '女') AS BIGINT) AS female
-FROM staff_profiles GROUP BY dept_id"""
-
-STAFF_FOLD_TRAITS_SQL = """
-SELECT constellation || ',' || blood_type AS traits, string_agg(name, '|' ORDER BY name) AS names
-FROM staff_profiles WHERE constellation IS NOT NULL AND blood_type IS NOT NULL
-GROUP BY constellation || ',' || blood_type"""
-
-STAFF_DISTINCT_TRAITS_SQL = """
-SELECT dept_id, coalesce(list_sort(list_distinct(list(blood_type))), []) AS blood_types
-FROM staff_profiles GROUP BY dept_id"""
-
-MOVIE_GENRE_EXPLODE_SQL = """
-SELECT movie, CAST(generate_subscripts(g, 1) - 1 AS INTEGER) AS pos, unnest(g) AS genre
-FROM (SELECT movie, string_split(genres, ',') AS g FROM movie_genres WHERE genres IS NOT NULL)"""
-
-MOVIE_GENRE_REGROUP_SQL = "SELECT movie, genres AS genres_again FROM movie_genres WHERE genres IS NOT NULL"
-
-MOVIE_USER_GENERATOR_SQL = r"""
-SELECT movie, genre FROM (
-  SELECT movie, trim(unnest(string_split(genres, ',')), E' \t\n\r\x0b\x0c') AS genre FROM movie_genres
-) WHERE genre <> ''"""
-
 EXAM_SCORE_MAP_EXPLODE_SQL = """
 SELECT student, subject AS key, max(score) AS value FROM exam_scores
 WHERE subject IS NOT NULL GROUP BY student, subject"""

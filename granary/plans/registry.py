@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 _QUERIES: dict[str, Callable] = {}
 
-MODULES = ["videos", "employees", "employee_tables", "people", "purchases", "search", "weblog"]
+MODULES = ["videos", "employees", "employee_tables", "staff", "movies", "exams", "purchases", "search", "weblog"]
 
 
 def query(fn: Callable) -> Callable:

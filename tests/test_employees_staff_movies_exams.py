@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from granary.operators.ranking import rank_within
 from granary.plans import employees as E
-from granary.plans import people as P
+from granary.plans import exams as X
+from granary.plans import movies as M
+from granary.plans import staff as ST
 from tests.oracle import assert_matches_sql
 
 SQL_CASES = [
@@ -23,16 +25,16 @@ SQL_CASES = [
     (E.employee_top_salary, E.EMPLOYEE_TOP_SALARY_SQL),
     (E.employee_pay_defaults, E.EMPLOYEE_PAY_DEFAULTS_SQL),
     (E.employee_hiredate_parts, E.EMPLOYEE_HIREDATE_PARTS_SQL),
-    (P.staff_sex_crosstab, P.STAFF_SEX_CROSSTAB_SQL),
-    (P.staff_fold_traits, P.STAFF_FOLD_TRAITS_SQL),
-    (P.staff_distinct_traits, P.STAFF_DISTINCT_TRAITS_SQL),
-    (P.movie_genre_explode, P.MOVIE_GENRE_EXPLODE_SQL),
-    (P.movie_genre_regroup, P.MOVIE_GENRE_REGROUP_SQL),
-    (P.movie_user_generator, P.MOVIE_USER_GENERATOR_SQL),
-    (P.exam_score_map_explode, P.EXAM_SCORE_MAP_EXPLODE_SQL),
-    (P.exam_score_ranks, P.EXAM_SCORE_RANKS_SQL),
-    (P.exam_top_per_subject, P.EXAM_TOP_PER_SUBJECT_SQL),
-    (P.exam_user_aggregate, P.EXAM_USER_AGGREGATE_SQL),
+    (ST.staff_sex_crosstab, ST.STAFF_SEX_CROSSTAB_SQL),
+    (ST.staff_fold_traits, ST.STAFF_FOLD_TRAITS_SQL),
+    (ST.staff_distinct_traits, ST.STAFF_DISTINCT_TRAITS_SQL),
+    (M.movie_genre_explode, M.MOVIE_GENRE_EXPLODE_SQL),
+    (M.movie_genre_regroup, M.MOVIE_GENRE_REGROUP_SQL),
+    (M.movie_user_generator, M.MOVIE_USER_GENERATOR_SQL),
+    (X.exam_score_map_explode, X.EXAM_SCORE_MAP_EXPLODE_SQL),
+    (X.exam_score_ranks, X.EXAM_SCORE_RANKS_SQL),
+    (X.exam_top_per_subject, X.EXAM_TOP_PER_SUBJECT_SQL),
+    (X.exam_user_aggregate, X.EXAM_USER_AGGREGATE_SQL),
 ]
 IDS = [q.__name__ for q, _ in SQL_CASES]
 

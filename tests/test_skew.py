@@ -29,7 +29,7 @@ def test_hot_buyer_frames_run_in_many_tasks(spark):
 
 
 def test_hot_subject_ranks_run_in_many_tasks(spark, tmp_path):
-    from granary.plans.people import exam_score_ranks
+    from granary.plans.exams import exam_score_ranks
 
     # Made-up scores: one subject and score hold most rows.
     rows = [(f"s{i}", "math", 90) for i in range(2000)] + [(f"s{i}", "art", i % 100) for i in range(200)]
