@@ -14,6 +14,7 @@ suite runs them on DuckDB and compares.
 from __future__ import annotations
 
 import posixpath
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from granary.functions.text import lower_text, string_length
 from granary.operators import cleaning
 from granary.operators.ranking import rank_within, top_k
 from granary.plans.registry import query
-from granary.session import data_file_bytes, scratch_database, session_conf, work_dir
+from granary.session import scratch_database, session_conf, work_dir
 from granary.sources.tables import read_table
 
 # --------------------------------------------------------------------------- inputs
@@ -347,10 +348,11 @@ def video_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     Cleans and types the crawl into Snappy ORC in one pass, stores the
     uploader table as ORC, writes one row per (video, category) and then
     every report from the stored tables. Each report is written as Parquet in the run's
-    folder; the result lists them with their row counts and sizes.
+    folder (the independent report jobs are submitted together); the result
+    lists them with their row counts and sizes, from one file listing.
     """
     db, folder = scratch_database(spark, "video_report")
-    videos, counts = ingest_videos(raw_crawl(spark, data_dir), db)
+    videos, lines = ingest_videos(raw_crawl(spark, data_dir), db)
     uploaders = _save_orc_snappy(load_uploaders(spark, data_dir), f"{db}.uploaders")
     _save_orc_snappy(category_rows(videos), f"{db}.video_category")
     reports = {
@@ -364,18 +366,35 @@ def video_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
         "top_uploader_videos": report_top_uploader_videos(uploaders, videos),
         "top_per_category": report_top_per_category(videos),
     }
-    rows = []
-    for name, df in reports.items():
-        path = posixpath.join(folder, "reports", name)
-        df.write.mode("errorifexists").parquet(path)
-        rows.append((name, path, data_file_bytes(spark, path)))
-    listing = spark.createDataFrame(rows, "report string, path string, bytes bigint")
-    sizes = None
-    for name, path, _ in rows:
-        n = spark.read.parquet(path).select(F.lit(name).alias("report"), F.count(F.lit(1)).alias("n_rows"))
-        sizes = n if sizes is None else sizes.unionByName(n)
-    summary = listing.join(sizes, "report").withColumn("kept_lines", F.lit(counts["kept"]).cast("bigint"))
-    return summary.withColumn("rejected_lines", F.lit(counts["rejected"]).cast("bigint"))
+    root = posixpath.join(folder, "reports")
+
+    def write(item: tuple[str, DataFrame]) -> None:
+        name, df = item
+        df.write.mode("errorifexists").parquet(posixpath.join(root, name))
+
+    # The reports are independent jobs over the stored tables; submitting them
+    # together lets the scheduler fill the cluster instead of running one small
+    # job at a time.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(write, reports.items()))
+    sizes = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "part-*")
+        .load(root)
+        .select(F.regexp_extract("path", r"/reports/([^/]+)/", 1).alias("report"), "length")
+        .groupBy("report")
+        .agg(F.sum("length").alias("bytes"))
+    )
+    counts = None
+    for name in reports:
+        n = spark.read.parquet(posixpath.join(root, name)).select(
+            F.lit(name).alias("report"), F.lit(posixpath.join(root, name)).alias("path"), F.count(F.lit(1)).alias("n_rows")
+        )
+        counts = n if counts is None else counts.unionByName(n)
+    summary = counts.join(sizes, "report", "left").select("report", "path", F.coalesce("bytes", F.lit(0)).alias("bytes"), "n_rows")
+    summary = summary.withColumn("kept_lines", F.lit(lines["kept"]).cast("bigint"))
+    return summary.withColumn("rejected_lines", F.lit(lines["rejected"]).cast("bigint"))
 
 
 # --------------------------------------------------------------------------- reference SQL (DuckDB)
