@@ -9,6 +9,7 @@ rewritten one day at a time.
 from __future__ import annotations
 
 import posixpath
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterator
 
 import pandas as pd
@@ -66,28 +67,36 @@ def weblog_convert_parquet(spark: SparkSession, data_dir: str, codec: str = "sna
 FOOTPRINT_LAYOUTS = [("text", "none"), ("orc", "none"), ("orc", "zlib"), ("orc", "snappy"), ("parquet", "snappy")]
 
 
+@query
 @query
 def weblog_storage_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes on disk of the log as text and as ORC/Parquet with several codecs.
 
-    ``share`` is each layout's size over the text size. Sizes come from file
-    metadata only; row counts are read back from each copy.
+    ``share`` is each layout's size over the text size. The five copies are
+    independent writes, submitted together; sizes come from file metadata
+    only, and row counts are read back from each copy.
     """
     log = load_web_log(spark, data_dir)
     base = work_dir(spark, "weblog_footprint")
-    rows = []
-    counts = []
-    for fmt, codec in FOOTPRINT_LAYOUTS:
+
+    def write(layout: tuple[str, str]) -> tuple[str, str, int]:
+        fmt, codec = layout
         path = posixpath.join(base, f"{fmt}_{codec}")
         if fmt == "text":
             write_delimited(log, path, sep="\t")
-            back = read_delimited(spark, path, WEB_LOG_SCHEMA, sep="\t")
         else:
-            back = convert(log, path, fmt, codec)
-        rows.append((fmt, codec, data_file_bytes(spark, path)))
+            log.write.mode("errorifexists").format(fmt).option("compression", codec).save(path)
+        return fmt, codec, data_file_bytes(spark, path)
+
+    with ThreadPoolExecutor(max_workers=len(FOOTPRINT_LAYOUTS)) as pool:
+        rows = list(pool.map(write, FOOTPRINT_LAYOUTS))
+    counts = []
+    for fmt, codec, _ in rows:
+        path = posixpath.join(base, f"{fmt}_{codec}")
+        back = read_delimited(spark, path, WEB_LOG_SCHEMA, sep="\t") if fmt == "text" else spark.read.format(fmt).load(path)
         counts.append(back.select(F.lit(fmt).alias("format"), F.lit(codec).alias("codec"), F.count(F.lit(1)).alias("n_rows")))
     sizes = spark.createDataFrame(rows, "format string, codec string, bytes bigint")
-    text_bytes = rows[0][2]
+    text_bytes = next(b for f, _, b in rows if f == "text")
     n_rows = counts[0]
     for c in counts[1:]:
         n_rows = n_rows.unionByName(c)
