@@ -153,7 +153,7 @@ def export_sorted_compressed(
 
 @query
 def weblog_export_compressed(spark: SparkSession, data_dir: str, n_files: int | None = None) -> DataFrame:
-    """The log as Snappy text, one session per file, each file sorted by time."""
+    """The log as Snappy text; each session lands in one file, and each file is sorted by time."""
     folder = posixpath.join(work_dir(spark, "weblog_snappy"), "export")
     return export_sorted_compressed(load_web_log(spark, data_dir), folder, "session_id", "track_time", n_files)
 
