@@ -5,12 +5,13 @@
   adaptive execution can still split when a key is skewed.
 * A shuffle join can be forced with a hint (sort-merge or shuffle-hash), and
   written with either table first; the result is the same bag.
-* Rows whose join key is NULL never match. In a left join they still flow to
-  the reducer that owns the NULL hash, which makes one task as large as the
-  NULL share of the table. Either drop them before the join (when the caller
-  does not want them), or spread them: add a salt column that is 0 for real
-  keys and a per-row hash for NULL keys, and join on (key, salt). Real keys
-  match as before; NULL-key rows stay unmatched but are hashed to many tasks.
+* Rows whose join key is NULL never match. In a join they still flow to the
+  reducer that owns the NULL hash, which makes one task as large as the NULL
+  share of the table. Either drop them before the join (when the caller does
+  not want them), or, for a full join, keep them out of the shuffle: they are
+  unmatched by definition, so they are passed through beside the join of the
+  non-NULL keys, staying in the tasks that read them. Unlike a salt computed
+  from the row, this also spreads many identical NULL-key rows.
 """
 
 from __future__ import annotations
@@ -68,24 +69,27 @@ def null_filtered_left_join(
     return kept.join(right, list(on), "left")
 
 
-def _salt(df: DataFrame, key: str, spread: int, sign: int) -> Column:
-    others = [F.col(c) for c in df.columns if c != key] or [F.lit(0)]
-    bucket = F.pmod(F.xxhash64(*others), F.lit(spread)) + 1
-    return F.when(F.col(key).isNull(), bucket * sign).otherwise(F.lit(0)).cast("int")
-
-
 def spread_null_full_join(
-    left: DataFrame, right: DataFrame, key: str, left_prefix: str = "l_", right_prefix: str = "r_", spread: int = 256
+    left: DataFrame, right: DataFrame, key: str, left_prefix: str = "l_", right_prefix: str = "r_"
 ) -> DataFrame:
-    """Full outer join on ``key`` with NULL-key rows spread over ``spread`` salts per side.
+    """Full outer join on ``key`` whose NULL-key rows never enter the shuffle.
 
     Equal to the plain full join: every match, every unmatched row of either
-    side once, NULL-key rows always unmatched. Output columns are the inputs'
-    columns with the given prefixes.
+    side once, NULL-key rows always unmatched. Only non-NULL keys are joined;
+    NULL-key rows of each side are dealt round-robin over the shuffle
+    partitions (deterministically: Spark sorts rows before a round-robin
+    split) and added with the other side's columns NULL. Output columns are
+    the inputs' columns with the given prefixes.
     """
-    lcols = left.columns
-    rcols = right.columns
-    lt = left.select(*[F.col(c).alias(left_prefix + c) for c in lcols], _salt(left, key, spread, 1).alias("_ls"))
-    rt = right.select(*[F.col(c).alias(right_prefix + c) for c in rcols], _salt(right, key, spread, -1).alias("_rs"))
-    cond = (F.col(left_prefix + key) == F.col(right_prefix + key)) & (F.col("_ls") == F.col("_rs"))
-    return lt.join(rt, cond, "full").drop("_ls", "_rs")
+    lcols = [F.col(c).alias(left_prefix + c) for c in left.columns]
+    rcols = [F.col(c).alias(right_prefix + c) for c in right.columns]
+    lnull = [F.lit(None).cast(f.dataType).alias(left_prefix + f.name) for f in left.schema.fields]
+    rnull = [F.lit(None).cast(f.dataType).alias(right_prefix + f.name) for f in right.schema.fields]
+    lk, rk = left_prefix + key, right_prefix + key
+    matched = left.where(F.col(key).isNotNull()).select(*lcols).join(
+        right.where(F.col(key).isNotNull()).select(*rcols), F.col(lk) == F.col(rk), "full"
+    )
+    width = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left_alone = left.where(F.col(key).isNull()).repartition(width).select(*lcols, *rnull)
+    right_alone = right.where(F.col(key).isNull()).repartition(width).select(*lnull, *rcols)
+    return matched.unionByName(left_alone).unionByName(right_alone)

@@ -88,12 +88,12 @@ def search_null_filtered_join(spark: SparkSession, data_dir: str, test: list[str
 
 
 @query
-def search_null_spread_join(spark: SparkSession, data_dir: str, spread: int = 256) -> DataFrame:
-    """Full outer join of log and small table on id, NULL-id rows spread over tasks."""
+def search_null_spread_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full outer join of log and small table on id; NULL-id rows stay spread over the reading tasks."""
     cols = ["id", "uid", "keyword", "time2"]
     left = load_log(spark, data_dir).select(*cols)
     right = load_small(spark, data_dir).select(*cols)
-    out = spread_null_full_join(left, right, "id", spread=spread)
+    out = spread_null_full_join(left, right, "id")
     return out.select(*[f"l_{c}" for c in cols], *[f"r_{c}" for c in cols])
 
 

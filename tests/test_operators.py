@@ -81,7 +81,8 @@ def test_null_spread_join_equals_plain_full_join(spark):
 
 
 def test_null_spread_join_puts_null_keys_in_many_tasks(spark):
-    left = spark.range(4000).select(F.lit(None).cast("bigint").alias("id"), F.col("id").alias("v"))
+    # Identical NULL-key rows (one group of copies) must not gather in one task.
+    left = spark.range(4000).repartition(8).select(F.lit(None).cast("bigint").alias("id"), F.lit(7).cast("bigint").alias("v"))
     right = spark.createDataFrame([(1, 1)], "id bigint, v bigint")
     out = joins.spread_null_full_join(left, right, "id")
     parts = out.select(F.spark_partition_id().alias("p")).distinct().count()

@@ -37,9 +37,10 @@ def test_shuffle_join_shuffles_both_sides_in_either_order(spark, small_dir):
         assert "SortMergeJoin" in plan and plan.count("Exchange hashpartitioning") == 2
 
 
-def test_null_spread_join_hashes_on_key_and_salt(spark, small_dir):
+def test_null_keys_stay_out_of_the_full_join_shuffle(spark, small_dir):
     plan = _plan(search.search_null_spread_join(spark, small_dir))
-    assert "FullOuter" in plan and "_ls" in plan and "_rs" in plan
+    assert "FullOuter" in plan and "Union" in plan
+    assert "isnotnull(id" in plan and "isnull(id" in plan
 
 
 def test_pruned_scan_reads_one_partition(spark, small_dir):
