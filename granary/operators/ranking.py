@@ -123,31 +123,31 @@ def weight_before(
 
 
 def replicate_rows(df: DataFrame, count_col: str, chunk: int = 4096) -> DataFrame:
-    """Emit each row ``count_col`` times (0 or NULL gives none), then drop the count.
-
-    Two explodes keep every generated array at most ``chunk`` long, however
-    large a count is.
-    """
-    c = F.col(count_col)
-    n_chunks = F.when(c > 0, F.floor((c - 1) / chunk).cast("int") + 1).otherwise(0)
-    chunks = df.withColumn("_chunk", F.explode(F.sequence(F.lit(0), n_chunks - 1)))
-    chunks = chunks.where(n_chunks > 0)
-    size = F.least(F.lit(chunk).cast("bigint"), c - F.col("_chunk").cast("bigint") * chunk).cast("int")
-    return chunks.withColumn("_one", F.explode(F.array_repeat(F.lit(1), size))).drop("_chunk", "_one", count_col)
+    """Emit each row ``count_col`` times (0 or NULL gives none), then drop the count."""
+    out = explode_positions(df.withColumn("_start0", F.lit(0).cast("bigint")), "_start0", count_col, "_copy", chunk)
+    return out.drop("_start0", "_copy", count_col)
 
 
 def explode_positions(df: DataFrame, start: str, count: str, out: str, chunk: int = 4096) -> DataFrame:
     """Emit each row ``count`` times with ``out`` = start, start + 1, ..., start + count - 1.
 
-    Like :func:`replicate_rows`, two explodes keep each generated array at most
-    ``chunk`` long.
+    Rows with a count up to ``chunk`` are exploded in place. Larger counts are
+    first cut into chunks of ``chunk`` positions, the chunks are dealt
+    round-robin over the shuffle partitions, and only then exploded: a single
+    row standing for a huge group of identical rows is regenerated by many
+    tasks, and no generated array is longer than ``chunk``.
     """
     c = F.col(count)
-    n_chunks = F.when(c > 0, F.floor((c - 1) / chunk).cast("int") + 1).otherwise(0)
-    chunks = df.where(n_chunks > 0).withColumn("_chunk", F.explode(F.sequence(F.lit(0), n_chunks - 1)))
+    small = df.where((c > 0) & (c <= chunk)).withColumn(
+        out, F.explode(F.sequence(F.col(start), F.col(start) + c - 1))
+    )
+    n_chunks = (F.floor((c - 1) / chunk) + 1).cast("int")
+    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = df.where(c > chunk).withColumn("_chunk", F.explode(F.sequence(F.lit(0), n_chunks - 1))).repartition(width)
     lo = F.col(start) + F.col("_chunk").cast("bigint") * chunk
     hi = F.least(lo + chunk, F.col(start) + c) - 1
-    return chunks.withColumn(out, F.explode(F.sequence(lo, hi))).drop("_chunk")
+    big = chunks.withColumn(out, F.explode(F.sequence(lo, hi))).drop("_chunk")
+    return small.unionByName(big)
 
 
 def first_tile_size(total: Column, tiles: int) -> Column:
