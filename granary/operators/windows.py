@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from granary.operators.ranking import explode_positions
+
 
 def with_group_sums(
     df: DataFrame, value: str, groups: dict[str, Sequence[Column | str]], bounded: Sequence[str] = ()
@@ -68,13 +70,15 @@ def _day_split(df: DataFrame, key: Sequence[str], day: str, value: str) -> DataF
     """Rows of each (key, day) group numbered by ``value`` (NULL first), with group and carry columns.
 
     The series of one key is ordered by (day, value). It is cut into one group
-    per (key, day): within a group a window runs over that day's rows only;
-    across groups, a table with one row per (key, day) carries what a row needs
-    from other days (totals of earlier days, the neighbouring rows' values and
-    dates). That table has at most one row per calendar day per key, so even a
-    key holding a large share of all rows is spread over as many tasks as it
-    has days. The rows are shuffled once, by (key, day); the in-day window,
-    the per-day aggregate and the join back all use that partitioning.
+    per (key, day), and identical rows are first counted, so a window runs
+    only over one day's *distinct* rows; across days, a table with one row per
+    (key, day) carries what a row needs from other days (totals of earlier
+    days, the neighbouring rows' values and dates). That table has at most one
+    row per calendar day per key, so a key holding a large share of all rows
+    is spread over its days, and a large group of identical rows is one
+    counted row until it is expanded again, in many tasks, at the end. The
+    counted rows are shuffled once, by (key, day); the in-day window, the
+    per-day aggregate and the join back all use that partitioning.
 
     Added columns: ``_i`` and ``_n`` (position and size within the day),
     ``_lsum`` / ``_lcnt`` (sum and non-NULL count of values up to this row
@@ -88,36 +92,40 @@ def _day_split(df: DataFrame, key: Sequence[str], day: str, value: str) -> DataF
     nn = F.when(v.isNotNull(), 1).otherwise(0)
     keyed, parts = _null_safe_parts(df, key)
     group = [*parts, day]
-    # The key columns are rebuilt from their NULL-safe parts after the join,
-    # so both branches read the same columns and share one shuffle.
-    keyed = keyed.drop(*key).repartition(*[F.col(c) for c in group])
-    in_day = Window.partitionBy(*group).orderBy(v.asc_nulls_first())
-    upto = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = keyed.select(
+    # The key columns are rebuilt from their NULL-safe parts at the end, so
+    # both branches below read the same columns and share one shuffle.
+    keyed = keyed.drop(*key)
+    others = [c for c in keyed.columns if c not in (*group, value)]
+    counted = keyed.groupBy(*keyed.columns).agg(F.count(F.lit(1)).alias("_c"))
+    counted = counted.repartition(*[F.col(c) for c in group])
+    c = F.col("_c")
+    in_day = Window.partitionBy(*group).orderBy(v.asc_nulls_first(), *[F.col(o).asc_nulls_first() for o in others])
+    earlier = in_day.rowsBetween(Window.unboundedPreceding, -1)
+    distinct_rows = counted.select(
         "*",
-        F.row_number().over(in_day).alias("_i"),
-        F.coalesce(F.sum(v).over(upto), F.lit(0)).alias("_lsum"),
-        F.sum(nn).over(upto).alias("_lcnt"),
-        F.lag(v, 1).over(in_day).alias("_lprev"),
-        F.lead(v, 1).over(in_day).alias("_lnext"),
+        F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias("_gstart"),
+        F.coalesce(F.sum(F.coalesce(v, F.lit(0)) * c).over(earlier), F.lit(0)).alias("_gsum"),
+        F.coalesce(F.sum(nn * c).over(earlier), F.lit(0)).alias("_gcnt"),
+        F.lag(v, 1).over(in_day).alias("_gprev"),
+        F.lead(v, 1).over(in_day).alias("_gnext"),
     )
-    days = keyed.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.coalesce(F.sum(v), F.lit(0)).alias("_dsum"),
-        F.count(v).alias("_dcnt"),
+    days = counted.groupBy(*group).agg(
+        F.sum(c).alias("_n"),
+        F.coalesce(F.sum(F.coalesce(v, F.lit(0)) * c), F.lit(0)).alias("_dsum"),
+        F.sum(nn * c).alias("_dcnt"),
         F.when(F.count(F.lit(1)) > F.count(v), F.lit(None)).otherwise(F.min(v)).alias("_first"),
         F.max(v).alias("_last"),
     )
     by_day = Window.partitionBy(*parts).orderBy(day)
-    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    before = by_day.rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*parts)
     carries = days.select(
-        *[F.col(c).alias(f"_c{c}") for c in group],
+        *[F.col(g).alias(f"_c{g}") for g in group],
         "_n",
         "_dsum",
         "_dcnt",
-        F.coalesce(F.sum("_dsum").over(earlier), F.lit(0)).alias("_bsum"),
-        F.coalesce(F.sum("_dcnt").over(earlier), F.lit(0)).alias("_bcnt"),
+        F.coalesce(F.sum("_dsum").over(before), F.lit(0)).alias("_bsum"),
+        F.coalesce(F.sum("_dcnt").over(before), F.lit(0)).alias("_bcnt"),
         F.sum("_dsum").over(whole).alias("_tsum"),
         F.sum("_dcnt").over(whole).alias("_tcnt"),
         F.lag("_last", 1).over(by_day).alias("_pval"),
@@ -125,11 +133,21 @@ def _day_split(df: DataFrame, key: Sequence[str], day: str, value: str) -> DataF
         F.lag(day, 1).over(by_day).alias("_pday"),
         F.lead(day, 1).over(by_day).alias("_nday"),
     )
-    cond = [F.col(c) == F.col(f"_c{c}") for c in group]
-    joined = rows.join(carries, cond)
+    cond = [F.col(g) == F.col(f"_c{g}") for g in group]
+    joined = distinct_rows.join(carries, cond).drop(*[f"_c{g}" for g in group])
+    rows = explode_positions(joined, "_gstart", "_c", "_p")
+    copy = F.col("_p") - F.col("_gstart")
+    rows = rows.select(
+        "*",
+        (F.col("_p") + 1).alias("_i"),
+        (F.col("_gsum") + (copy + 1) * F.coalesce(v, F.lit(0))).alias("_lsum"),
+        (F.col("_gcnt") + (copy + 1) * nn).alias("_lcnt"),
+        F.when(copy > 0, v).otherwise(F.col("_gprev")).alias("_lprev"),
+        F.when(copy < F.col("_c") - 1, v).otherwise(F.col("_gnext")).alias("_lnext"),
+    )
     for i, k in enumerate(key):
-        joined = joined.withColumn(k, F.when(~F.col(f"_kn{i}"), F.col(f"_kv{i}")))
-    return joined.drop(*parts, *[f"_c{c}" for c in group])
+        rows = rows.withColumn(k, F.when(~F.col(f"_kv{i}").isNull() & ~F.col(f"_kn{i}"), F.col(f"_kv{i}")))
+    return rows.drop(*parts, "_c", "_p", "_gstart", "_gsum", "_gcnt", "_gprev", "_gnext")
 
 
 def _sum_present(*parts: tuple[Column, Column]) -> Column:

@@ -42,3 +42,24 @@ def test_hot_subject_ranks_run_in_many_tasks(spark, tmp_path):
         assert _tasks_holding(out, "subject", "math") > 1
         got = sorted(r.row_num for r in out.where(F.col("subject") == "math").collect())
     assert got == list(range(1, 2001))
+
+
+def test_group_of_copies_is_regenerated_by_many_tasks(spark):
+    from granary.operators.windows import neighbours
+
+    # Made-up purchases: 9,000 identical rows for one buyer and day, plus a few others.
+    day = dt.date(2017, 3, 1)
+    copies = [("bot", day, 2)] * 9000
+    rest = [("bot", day - dt.timedelta(days=1), 5), ("bot", day, None), ("bot", day + dt.timedelta(days=1), 1)]
+    df = spark.createDataFrame(copies + rest, "buyer string, day date, cost bigint")
+    with session_conf(spark, spark_sql_adaptive_enabled="false"):
+        out = running_frames(df, ["buyer"], "day", "cost")
+        on_day = out.where((F.col("day") == day) & (F.col("cost") == 2))
+        assert on_day.select(F.spark_partition_id()).distinct().count() > 1
+        runs = sorted(r.run_rows for r in on_day.collect())
+    assert runs == [5 + 2 * i for i in range(1, 9001)]
+    remaining = sorted(r.remaining for r in out.collect() if r.cost == 2)
+    assert remaining == [1 + 2 * i for i in range(1, 9001)]
+    prev_next = neighbours(df, ["buyer"], "day", "cost", dt.date(1970, 1, 1)).where(F.col("cost") == 2)
+    days = {(r.prev_day, r.next_day) for r in prev_next.collect()}
+    assert days == {(day, day), (day, day + dt.timedelta(days=1))}
