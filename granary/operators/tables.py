@@ -306,21 +306,20 @@ def write_bucketed(
     key: str,
     sort_by: Sequence[str] = (),
     fmt: str = "parquet",
-    files_per_bucket: int | None = None,
+    write_tasks: int | None = None,
 ) -> None:
     """Store ``df`` in ``n`` buckets by ``key``, sorted by ``sort_by`` within each file.
 
-    Rows are first hash-partitioned on ``key`` into ``n * files_per_bucket``
-    partitions. Spark's bucket id is the same hash modulo ``n``, and a
-    partition index modulo ``n`` is that bucket id, so every task writes
-    exactly one bucket file while the write still runs on many tasks however
-    few buckets there are. ``files_per_bucket`` defaults to the session's
-    shuffle partitions divided by ``n`` (at least 1).
+    Rows are dealt round-robin over ``write_tasks`` tasks (default: the
+    session's shuffle partitions) and each task writes at most one file per
+    bucket. A bucket is then a set of files, which Spark reads as one bucket,
+    so every key still lies in one bucket and equally bucketed tables still
+    join without a shuffle; but a hot key, or a pile of identical rows, is
+    written by all tasks rather than by the one task its hash would pick.
     """
-    if files_per_bucket is None:
-        shuffle = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        files_per_bucket = max(1, shuffle // n)
-    writer = df.repartition(n * files_per_bucket, F.col(key)).write.format(fmt).bucketBy(n, key)
+    if write_tasks is None:
+        write_tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    writer = df.repartition(write_tasks).write.format(fmt).bucketBy(n, key)
     if sort_by:
         writer = writer.sortBy(*sort_by)
     writer.saveAsTable(table)

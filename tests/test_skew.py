@@ -63,3 +63,16 @@ def test_group_of_copies_is_regenerated_by_many_tasks(spark):
     prev_next = neighbours(df, ["buyer"], "day", "cost", dt.date(1970, 1, 1)).where(F.col("cost") == 2)
     days = {(r.prev_day, r.next_day) for r in prev_next.collect()}
     assert days == {(day, day), (day, day + dt.timedelta(days=1))}
+
+
+def test_hot_key_bucket_is_written_by_many_tasks(spark):
+    from granary.operators.tables import write_bucketed
+    from granary.session import scratch_database
+
+    # Made-up rows: one id holds most of them.
+    df = spark.range(6000).select(F.when(F.col("id") < 5000, F.lit(7)).otherwise(F.col("id")).alias("id"), F.col("id").alias("t"))
+    db, _ = scratch_database(spark, "hot_bucket")
+    write_bucketed(df, f"{db}.b", 4, "id", ["t"], write_tasks=8)
+    files = spark.table(f"{db}.b").where(F.col("id") == 7).select(F.col("_metadata.file_name")).distinct().count()
+    assert files > 1
+    assert spark.table(f"{db}.b").count() == 6000

@@ -148,7 +148,7 @@ def test_bucketed_write_places_each_id_in_one_bucket(spark, odd_dir):
     from granary.session import scratch_database
 
     db, _ = scratch_database(spark, "bucket_files")
-    write_bucketed(S.load_log(spark, odd_dir), f"{db}.b", 4, "id", ["time2"], files_per_bucket=3)
+    write_bucketed(S.load_log(spark, odd_dir), f"{db}.b", 4, "id", ["time2"], write_tasks=3)
     files = spark.table(f"{db}.b").select("id", F.col("_metadata.file_name").alias("f"))
     bucket = F.regexp_extract("f", r"_(\d{5})(\.c\d+)?\.", 1)
     assert files.select(bucket.alias("b")).distinct().count() == 4
