@@ -90,16 +90,17 @@ def global_row_number(
 ) -> DataFrame:
     """1-based position of every row in a total ``order``, computed in parallel.
 
-    Rows that tie on the whole order get distinct, consecutive positions in an
+    Identical rows are counted first, so a pile of copies is one counted row;
+    the counts are prefix-summed over range partitions and each counted row
+    is expanded back into its copies with consecutive positions. Rows that
+    tie on the whole order get distinct, consecutive positions in an
     unspecified order.
     """
-    tagged = _ordered_ranges(df, order, partitions)
-    offsets = _range_offsets(tagged, F.lit(1))
-    return (
-        tagged.join(F.broadcast(offsets), "_range")
-        .withColumn(out, (F.col("_offset") + F.col("_idx") + 1).cast("bigint"))
-        .drop("_mid", "_range", "_idx", "_offset")
-    )
+    cols = df.columns
+    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    before = weight_before(counted, order, "_n", out="_before", partitions=partitions)
+    first = before.withColumn("_first", F.col("_before") + 1)
+    return explode_positions(first, "_first", "_n", out).select(*cols, F.col(out).cast("bigint"))
 
 
 def weight_before(
