@@ -212,3 +212,10 @@ def test_partition_guard_counts_files(spark):
     assert parts == 20 and 20 <= files <= 160
     with pytest.raises(PartitionFanoutError, match="files"):
         check_partition_fanout(df, F.col("k"), max_files=10)
+
+
+def test_refused_partition_guard_writes_nothing(spark, odd_dir):
+    before = {d.name for d in spark.catalog.listDatabases()}
+    with pytest.raises(Exception, match="partitions"):
+        W.weblog_partition_guard(spark, odd_dir, partition=F.col("session_id"), max_partitions=10)
+    assert {d.name for d in spark.catalog.listDatabases()} == before
