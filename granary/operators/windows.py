@@ -197,7 +197,8 @@ def running_frames(df: DataFrame, key: Sequence[str], day: str, value: str) -> D
             F.col("_tcnt") - (upto_cnt - nn) > 0, F.col("_tsum") - (upto_sum - F.coalesce(v, F.lit(0)))
         ).alias("remaining"),
     )
-    return out.select(*df.columns, *[F.col(c).cast("bigint") for c in ("run_range", "run_rows", "prev_cur", "centered", "remaining")])
+    sums = ("run_range", "run_rows", "prev_cur", "centered", "remaining")
+    return out.select(*df.columns, *[F.col(c).cast("bigint") for c in sums])
 
 
 def neighbours(df: DataFrame, key: Sequence[str], day: str, value: str, first_default: object = None) -> DataFrame:
