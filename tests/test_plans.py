@@ -52,3 +52,9 @@ def test_bounded_totals_are_broadcast(spark, small_dir):
     plan = _plan(purchases.purchase_totals(spark, small_dir))
     assert plan.count("BroadcastHashJoin") >= 2
     assert plan.count("FileScan parquet") <= 3
+
+
+def test_ingest_is_one_narrow_stage(spark, small_dir):
+    observed, _ = cleaning.observe_quality(videos.raw_crawl(spark, small_dir), "ingest_plan")
+    plan = _plan(cleaning.parse_videos(observed))
+    assert "Exchange" not in plan and "CollectMetrics" in plan
