@@ -37,6 +37,8 @@ MAX_LANGUAGES = 200
 BLOCK = 256
 #: Blocks parsed together.
 STEP = 8192
+#: Bits per character beyond which a text is taken for noise: evenly drawn letters need more.
+NOISE_BITS = 7.0
 
 PREDICTION_TYPE = "struct<lang: string, score: double, bits: double>"
 _LETTER = re.compile(r"[^\W\d_]")
@@ -99,8 +101,8 @@ class Languages:
         symbols = np.where(codes < 0x10000, self.symbols[np.minimum(codes, 0xFFFF)], 2).astype(np.uint16)
         return symbols[np.concatenate([[True], (symbols[1:] != 1) | (symbols[:-1] != 1)])] if len(symbols) else symbols
 
-    def costs(self, texts: list[str]) -> np.ndarray:
-        """Bits per character of each text under each language."""
+    def costs(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Bits per character of each text under each language, and the number of characters."""
         coded = [self._encode(t) for t in texts]
         lengths = np.array([len(c) for c in coded], np.int64)
         n_blocks = -(-lengths // BLOCK)
@@ -115,7 +117,8 @@ class Languages:
             for k, table in enumerate(self.tables):
                 phrases[k, start : start + STEP] = _parse(table, columns)
         totals = np.add.reduceat(np.pad(phrases, ((0, 0), (0, 1))), firsts[:-1], axis=1) if len(texts) else np.zeros((len(self.names), 0))
-        return (totals * np.array(self.bits)[:, None] / np.maximum(lengths, 1)).T
+        lengths = np.maximum(lengths, 1)
+        return (totals * np.array(self.bits)[:, None] / lengths).T, lengths
 
     def predict(self, column: pa.Array) -> pa.Array:
         """Language, score and bits per character of each text."""
@@ -130,10 +133,12 @@ class Languages:
             else:
                 out.append({"lang": UNDETERMINED, "score": 0.0, "bits": None})
             if rows and (held >= BLOCK * STEP or i + 1 == len(texts)):
-                for row, cost in zip(rows, self.costs([texts[r] for r in rows]), strict=True):
+                for row, cost, length in zip(rows, *self.costs([texts[r] for r in rows]), strict=True):
                     best = int(cost.argmin())
                     others = np.delete(cost, best)
-                    out[row] = {"lang": self.names[best], "score": float(1 - cost[best] / others.min()) if len(others) else 1.0, "bits": float(cost[best])}
+                    score = float(1 - cost[best] / others.min()) if len(others) else 1.0
+                    # The last phrase ends with the text, which says nothing about its language.
+                    out[row] = {"lang": self.names[best], "score": score, "bits": float(cost[best] - self.bits[best] / length)}
                 rows, held = [], 0
         return pa.array(out, pa.struct([("lang", pa.string()), ("score", pa.float64()), ("bits", pa.float64())]))
 
@@ -182,3 +187,8 @@ def predict_language(excerpts: dict[str, str], text: Column, spark) -> Column:
         return made[0].predict(column)
 
     return F.arrow_udf(predict, PREDICTION_TYPE)(text)
+
+
+def is_language(prediction: Column, noise_bits: float = NOISE_BITS) -> Column:
+    """Whether a predicted text is in one of the languages, rather than ``und`` or noise."""
+    return (prediction["lang"] != UNDETERMINED) & (prediction["bits"] <= noise_bits)

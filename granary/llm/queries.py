@@ -8,7 +8,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from granary.llm import decontamination, language, packing, passages, repeated_lines, token_files, urls
+from granary.llm import decontamination, embeddings, jaccard, language, packing, passages, repeated_lines, token_files, urls
 from granary.session import work_dir
 from granary.sources.tables import read_table
 
@@ -95,3 +95,16 @@ def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = token_files.write(documents, work_dir(spark, "token_files"), _tokenizer("word_bpe_49k.json"))
     found = token_files.read(spark, folder)
     return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its number of 4-word shingles and its group of texts with 85 % of them in common."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = jaccard.similar_groups(documents, shingle_words=4, similarity=(85, 100))
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector, how many of its label lie within a cosine of 0.98, its group, and whether it stays for it."""
+    found = embeddings.similar_vectors(read_table(spark, data_dir, "embeddings"))
+    return found.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"), (F.col("id") == F.col("component")).alias("kept"))
