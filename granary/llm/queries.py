@@ -8,7 +8,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from granary.llm import decontamination, embeddings, jaccard, language, packing, passages, repeated_lines, token_files, urls
+from granary.llm import decontamination, embeddings, jaccard, language, packing, passages, repeated_lines, suffixes, token_files, urls
 from granary.session import work_dir
 from granary.sources.tables import read_table
 
@@ -108,3 +108,16 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vector, how many of its label lie within a cosine of 0.98, its group, and whether it stays for it."""
     found = embeddings.similar_vectors(read_table(spark, data_dir, "embeddings"))
     return found.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"), (F.col("id") == F.col("component")).alias("kept"))
+
+
+def repeated_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the bytes of 50-byte strings that an earlier document holds, and a digest of the rest."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = suffixes.remove_repeated_bytes(documents)
+    return found.select(
+        "doc_id",
+        F.col("kept.n_bytes").cast("bigint").alias("n_bytes"),
+        suffixes.count_removed(F.col("kept")).alias("n_removed"),
+        F.size("kept.removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept.text", 256).alias("kept_sha256"),
+    )
