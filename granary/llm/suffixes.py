@@ -29,6 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,6 +46,7 @@ RUN = 1 << 18
 _STRETCHES = "seed bigint, id bigint, place bigint"
 _RUNS = "range int, shared binary, lengths binary, rest binary, ids array<bigint>, starts array<int>"
 _SPANS = "array<struct<first: int, last: int>>"
+_ARROW_SPANS = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
 
 
 def _seeds(data: np.ndarray, size: int) -> np.ndarray:
@@ -143,8 +145,9 @@ def merge_runs(runs: list[Iterator[tuple[int, bytes]]]) -> Iterator[tuple[int, b
             node //= 2
 
 
-def _span_rows(spans: dict[int, list[tuple[int, int]]]) -> dict[str, list]:
-    return {"id": list(spans), "spans": [[{"first": a, "last": b} for a, b in own] for own in spans.values()]}
+def _span_table(spans: dict[int, list[tuple[int, int]]]) -> pa.Table:
+    lists = [[{"first": a, "last": b} for a, b in own] for own in spans.values()]
+    return pa.table({"id": pa.array(list(spans), pa.int64()), "spans": pa.array(lists, _ARROW_SPANS)})
 
 
 def _runs(size: int, n_ranges: int):
@@ -184,9 +187,9 @@ def _sorted_runs(held: list[tuple[int, bytes, int, int]]) -> pa.RecordBatch:
             first += 1
         for name, value in zip(rows, (number, *front_code(suffixes), ids, starts), strict=True):
             rows[name].append(value)
-    # What an earlier document of this task has needs no merge: range -1 lists a document's spans as starts and ends.
+    # What an earlier document of this task has needs no merge: such rows list a document's spans as starts and ends.
     for id, spans in later.items():
-        for name, value in zip(rows, (-1, None, None, None, [id], [p for span in spans for p in span]), strict=True):
+        for name, value in zip(rows, (held[id % len(held)][0], None, None, None, [id], [p for span in spans for p in span]), strict=True):
             rows[name].append(value)
     types = [pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int32())]
     return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(rows.values(), types, strict=True)], list(rows))
@@ -195,7 +198,11 @@ def _sorted_runs(held: list[tuple[int, bytes, int, int]]) -> pa.RecordBatch:
 def _merged(size: int):
     """The spans of each document that an earlier one has, among the suffixes of a range."""
 
-    def find(runs: pa.Table) -> pa.Table:
+    def find(rows: pa.Table) -> pa.Table:
+        spans = defaultdict(list)
+        for ids, ends in zip(*(rows.filter(pc.field("rest").is_null()).column(c).to_pylist() for c in ("ids", "starts")), strict=True):
+            spans[ids[0]] += zip(ends[::2], ends[1::2], strict=True)
+        runs = rows.filter(pc.field("rest").is_valid())
         columns = {name: runs.column(name).to_pylist() for name in ("shared", "lengths", "rest", "ids", "starts")}
         places = [iter(zip(ids, starts, strict=True)) for ids, starts in zip(columns["ids"], columns["starts"], strict=True)]
         coded = [front_decoded(*c) for c in zip(columns["shared"], columns["lengths"], columns["rest"], strict=True)]
@@ -206,12 +213,13 @@ def _merged(size: int):
                 distinct.append(suffix)
                 members.append([])
             members[-1].append(next(places[run]))
-        spans = defaultdict(list)
         holders = [min(own)[0] for own in members]
         for suffix, holder, own in zip(distinct, holders, members, strict=True):
             for id, start in own:
                 if id > holder:
                     spans[id].append((start, start + len(suffix)))
+        if not distinct:
+            return _span_table(spans)
         # Suffixes that share a seed and yet differ may have single windows in common.
         data = np.frombuffer(b"".join(distinct), np.uint8)
         firsts = np.concatenate([[0], np.cumsum([len(s) for s in distinct])])[:-1]
@@ -229,7 +237,7 @@ def _merged(size: int):
             for id, start in members[i] if found else ():
                 if id == holders[i]:
                     spans[id] += [(start + at, start + at + size) for at in found]
-        return pa.table(_span_rows(spans), pa.schema([("id", pa.int64()), ("spans", pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())])))]))
+        return _span_table(spans)
 
     return find
 
@@ -251,11 +259,8 @@ def repeated_spans(documents: DataFrame, id: str = "doc_id", text: str = "text",
     n_ranges = max(1, shared.count() // RUN, documents.sparkSession.sparkContext.defaultParallelism)
     listed = F.collect_list(F.struct("place", F.pmod(F.xxhash64("key"), F.lit(n_ranges)).cast("int").alias("range"))).alias("listed")
     runs = texts.join(shared.groupBy("id").agg(listed), "id").select("id", "text", "listed").mapInArrow(_runs(min_bytes, n_ranges), _RUNS)
-    runs = stored(runs, "suffix_runs")
-    merged = runs.where("range >= 0").groupBy("range").applyInArrow(_merged(min_bytes), f"id bigint, spans {_SPANS}")
-    pairs = F.transform(F.sequence(F.lit(0), F.size("starts") - 2, F.lit(2)), lambda i: F.struct(F.col("starts")[i].alias("first"), F.col("starts")[i + 1].alias("last")))
-    local = runs.where("range < 0").select(F.col("ids")[0].alias("id"), pairs.alias("spans"))
-    return merged.unionByName(local).groupBy("id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    merged = runs.groupBy("range").applyInArrow(_merged(min_bytes), f"id bigint, spans {_SPANS}")
+    return stored(merged, "repeated_spans").groupBy("id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
 
 KEPT_TYPE = "struct<n_bytes: int, removed: array<struct<first: int, last: int>>, text: binary>"
@@ -272,7 +277,7 @@ def keep_bytes(texts: pa.Array, spans: pa.Array) -> pa.Array:
         gone = textscan.covered(len(data), own.values.field("first").to_numpy(), own.values.field("last").to_numpy())
         removed = [{"first": a, "last": b} for a, b in zip(*(s.tolist() for s in textscan.spans(gone)), strict=True)]
         out.append({"n_bytes": len(data), "removed": removed, "text": data[~gone].tobytes()})
-    return pa.array(out, pa.struct([("n_bytes", pa.int32()), ("removed", pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))), ("text", pa.binary())]))
+    return pa.array(out, pa.struct([("n_bytes", pa.int32()), ("removed", _ARROW_SPANS), ("text", pa.binary())]))
 
 
 def remove_repeated_bytes(documents: DataFrame, id: str = "doc_id", text: str = "text", min_bytes: int = MIN_BYTES) -> DataFrame:

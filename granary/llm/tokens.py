@@ -5,11 +5,15 @@ cut only where a space, tab or line break follows other text. The byte-level and
 BPE pre-tokenizers always end a piece there, so the ids are those of the whole text. Texts
 with other white space, where that doesn't hold, are encoded whole.
 
+A plain byte-level BPE needs no such memory: ``tiktoken`` applies the same merges to the same
+pieces several times as fast, and gives the same ids.
+
 The strings of special tokens are ordinary text.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from functools import cache
 
@@ -79,9 +83,38 @@ class Encoder:
         return (stem, stops) if stops else (stem,)
 
 
+#: How byte-level BPE parts a text.
+_PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+class ByteEncoder:
+    """Texts to ids by a byte-level BPE whose ids are in the order of its merges."""
+
+    def __init__(self, vocabulary: dict[str, int], size: int):
+        import tiktoken
+
+        # Bytes that don't print are written as the characters from 256 on.
+        printed = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        others = [b for b in range(256) if b not in printed]
+        values = {chr(b): b for b in printed} | {chr(256 + i): b for i, b in enumerate(others)}
+        ranks = {bytes(values[c] for c in token): rank for token, rank in vocabulary.items()}
+        self._encoding = tiktoken.Encoding("byte_level", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={})
+        self.vocabulary = size
+
+    def encode(self, text: str | None) -> bytes:
+        return np.array(self._encoding.encode_ordinary(text or ""), "<u4").tobytes()
+
+
 @cache
-def encoder(definition: str) -> Encoder:
+def encoder(definition: str) -> Encoder | ByteEncoder:
     """This process's encoder for a tokenizer definition (the content of its JSON file)."""
+    parts = json.loads(definition)
+    model, special = parts["model"], {t["content"] for t in parts["added_tokens"]}
+    plain = parts["normalizer"] is None and parts["pre_tokenizer"] == {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
+    merges = ["".join(m.split(" ") if isinstance(m, str) else m) for m in model.get("merges", [])]
+    vocabulary = {token: i for token, i in model["vocab"].items() if token not in special}
+    if plain and not model.get("end_of_word_suffix") and sorted(vocabulary, key=vocabulary.get)[256:] == merges:
+        return ByteEncoder(vocabulary, len(model["vocab"].keys() | special))
     return Encoder(definition)
 
 
