@@ -19,7 +19,7 @@ from granary.session import session_conf, unique_name
 # --------------------------------------------------------------------------- creation and inspection
 
 
-def _quote(text: str) -> str:
+def quote(text: str) -> str:
     """Escape a value for a single-quoted SQL string literal."""
     return text.replace("\\", "\\\\").replace("'", "\\'")
 
@@ -43,16 +43,16 @@ def create_table(
     ``options`` are data source options used by every write, such as
     ``{"compression": "snappy"}``.
     """
-    cols = ", ".join(f"{n} {t}" + (f" COMMENT '{_quote(c)}'" if c else "") for n, t, c in columns)
+    cols = ", ".join(f"{n} {t}" + (f" COMMENT '{quote(c)}'" if c else "") for n, t, c in columns)
     parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    extra = f" COMMENT '{_quote(comment)}'" if comment else ""
+    extra = f" COMMENT '{quote(comment)}'" if comment else ""
     props = ""
     if properties:
-        props = " TBLPROPERTIES (" + ", ".join(f"'{_quote(k)}' = '{_quote(v)}'" for k, v in properties.items()) + ")"
+        props = " TBLPROPERTIES (" + ", ".join(f"'{quote(k)}' = '{quote(v)}'" for k, v in properties.items()) + ")"
     loc = f" LOCATION '{location}'" if location else ""
     opts = ""
     if options:
-        opts = " OPTIONS (" + ", ".join(f"'{_quote(k)}' = '{_quote(v)}'" for k, v in options.items()) + ")"
+        opts = " OPTIONS (" + ", ".join(f"'{quote(k)}' = '{quote(v)}'" for k, v in options.items()) + ")"
     guard = "IF NOT EXISTS " if if_not_exists else ""
     spark.sql(f"CREATE TABLE {guard}{table} ({cols}) USING {fmt}{opts}{parts}{extra}{loc}{props}")
 
@@ -260,27 +260,36 @@ def recover_partitions(spark: SparkSession, table: str) -> None:
 
 
 def insert_dynamic_partitions(df: DataFrame, table: str, overwrite: bool = True) -> None:
-    """Insert by position, the trailing columns choosing partitions; replace only those written."""
+    """Insert by position, the trailing columns choosing partitions; replace only those written.
+
+    Rows are dealt by partition first, so a partition gets a file for each share of rows that
+    fills one, and not a file from every task that reads some of it.
+    """
+    n_partition_columns = len(partition_columns(df.sparkSession, table))
+    if n_partition_columns:
+        df = clustered(df, df.columns[-n_partition_columns:])
     with session_conf(df.sparkSession, spark_sql_sources_partitionOverwriteMode="dynamic"):
         df.write.insertInto(table, overwrite=overwrite)
 
 
+def clustered(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows with equal values together, in tasks of even size; a large value is split over several."""
+    return df.hint("rebalance", *columns)
+
+
 class PartitionFanoutError(RuntimeError):
     """A partitioned write would create more partitions or files than allowed."""
 
 
-def partition_fanout(df: DataFrame, partition: Column) -> tuple[int, int]:
-    """Distinct partition values (NULL counts once) and the files a write would create.
+def partition_fanout(df: DataFrame, partition: Column, file_bytes: int = 128 << 20) -> tuple[int, int]:
+    """Distinct partition values (NULL counts once) and about how many files a write creates.
 
-    Each task writes one file per partition value it holds, so the file count
-    is the number of distinct (task, value) pairs. Both come from one
-    aggregation over distinct pairs, combined map-side.
+    Writes cluster rows by partition, so each value has a file for every
+    ``file_bytes`` of its rows' text, at least one, however many tasks read them.
     """
-    pairs = df.select(F.spark_partition_id().alias("_task"), partition.alias("_value")).distinct()
-    got = pairs.agg(
-        F.count_distinct(F.coalesce(F.col("_value").cast("string"), F.lit("\u0000null"))).alias("parts"),
-        F.count(F.lit(1)).alias("files"),
-    ).first()
+    size = sum((F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in df.columns), F.lit(1))
+    by_value = df.groupBy(partition.alias("_value")).agg(F.sum(size).alias("_bytes"))
+    got = by_value.agg(F.count(F.lit(1)).alias("parts"), F.sum(F.ceil(F.col("_bytes") / file_bytes)).alias("files")).first()
     return int(got.parts or 0), int(got.files or 0)
 
 

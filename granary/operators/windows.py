@@ -198,7 +198,8 @@ def running_frames(df: DataFrame, key: Sequence[str], day: str, value: str) -> D
         ).alias("remaining"),
     )
     sums = ("run_range", "run_rows", "prev_cur", "centered", "remaining")
-    return out.select(*df.columns, *[F.col(c).cast("bigint") for c in sums])
+    sum_type = df.select(F.sum(value)).schema[0].dataType
+    return out.select(*df.columns, *[F.col(c).cast(sum_type) for c in sums])
 
 
 def neighbours(df: DataFrame, key: Sequence[str], day: str, value: str, first_default: object = None) -> DataFrame:

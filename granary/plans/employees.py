@@ -91,10 +91,13 @@ def employee_department_outer(spark: SparkSession, data_dir: str, how: str = "fu
         raise ValueError(f"how must be 'full' or 'left', not {how!r}")
     emp = load_employees(spark, data_dir)
     dept = load_departments(spark, data_dir)
-    joined = emp.join(dept, emp["deptno"] == dept["deptno"], how)
-    return joined.select(
-        emp["empno"], emp["ename"], F.coalesce(emp["deptno"], dept["deptno"]).alias("deptno"), dept["dname"]
-    )
+    # The departments are a short, fixed list: sent to every task, so no employee is shuffled.
+    found = emp.join(F.broadcast(dept), emp["deptno"] == dept["deptno"], "left").select(emp["empno"], emp["ename"], emp["deptno"], dept["dname"])
+    if how == "left":
+        return found
+    used = emp.select("deptno").distinct()
+    empty = dept.join(used, "deptno", "left_anti").select(F.lit(None).cast("bigint").alias("empno"), F.lit(None).cast("string").alias("ename"), "deptno", "dname")
+    return found.unionByName(empty)
 
 
 @query

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from granary.functions.user import MEAN, apply_user_aggregate
-from granary.operators.ranking import explode_positions, rank_within, weight_before
+from granary.operators.ranking import explode_positions, weight_before
 from granary.operators.reshape import explode_map, fold_to_map
 from granary.plans.registry import query
 from granary.sources.tables import read_table
@@ -65,8 +65,15 @@ def exam_score_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def exam_top_per_subject(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Per subject, rows ranked ``k`` or better by score; ties may give more than ``k``."""
-    ranked = rank_within(load_exams(spark, data_dir), ["subject"], [F.col("score").desc_nulls_last()], k=k, rank_col="rnk")
-    return ranked.select("subject", "student", "score", F.col("rnk").cast("int"))
+    exams = load_exams(spark, data_dir)
+    counts = exams.groupBy("subject", "score").agg(F.count(F.lit(1)).alias("_n"))
+    better = Window.partitionBy("subject").orderBy(F.col("score").desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = counts.select(
+        F.col("subject").alias("_subject"), F.col("score").alias("_score"), (F.coalesce(F.sum("_n").over(better), F.lit(0)) + 1).cast("int").alias("rnk")
+    )
+    # At most k scores of a subject rank so high, however many rows tie on them.
+    top = F.broadcast(ranks.where(F.col("rnk") <= k))
+    return exams.join(top, _same("subject", "_subject") & _same("score", "_score")).select("subject", "student", "score", "rnk")
 
 
 @query

@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from granary.functions.text import lower_text, string_length
 from granary.operators import cleaning
 from granary.operators.ranking import rank_within, top_k
+from granary.operators.tables import clustered, drop_partitions, insert_dynamic_partitions
 from granary.plans.registry import query
-from granary.session import scratch_database, session_conf, work_dir
+from granary.session import scratch_database, work_dir
 from granary.sources.tables import read_table
 
 # --------------------------------------------------------------------------- inputs
@@ -232,7 +233,7 @@ def clean_crawl_to_text(raw: DataFrame, out_dir: str) -> dict[str, int]:
     rejected line counts.
     """
     observed, obs = cleaning.observe_quality(raw, "video_clean")
-    cleaned = cleaning.clean_lines(observed)
+    cleaned = clustered(cleaning.clean_lines(observed), ["crawl_day"])
     cleaned.write.mode("errorifexists").partitionBy("crawl_day").text(out_dir)
     got = obs.get
     return {"kept": int(got.get("kept", 0)), "rejected": int(got.get("rejected", 0))}
@@ -240,7 +241,7 @@ def clean_crawl_to_text(raw: DataFrame, out_dir: str) -> dict[str, int]:
 
 def read_cleaned_text(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned lines written by :func:`clean_crawl_to_text`, with their crawl day."""
-    text = spark.read.schema("value string, crawl_day string").option("basePath", folder).text(folder)
+    text = spark.read.schema("value string, crawl_day string").option("basePath", folder).option("lineSep", "\n").text(folder)
     return text.select("crawl_day", F.col("value").alias("line"))
 
 
@@ -319,16 +320,20 @@ def create_daily_table(spark: SparkSession, table: str) -> None:
 def load_crawl_days(raw: DataFrame, table: str, days: list[str] | None = None) -> None:
     """Replace the partitions of ``days`` (default: every day present) with their videos.
 
-    Only partitions that receive rows are replaced, so a rerun or a resumed run
-    rewrites its own days and leaves the others alone.
+    A rerun or a resumed run rewrites its own days and leaves the others alone. A day that
+    is named and has no complete line any more is emptied.
     """
     spark = raw.sparkSession
     if days is not None:
         raw = raw.where(F.col("crawl_day").isin(days))
     videos = cleaning.parse_videos(raw, keep=["crawl_day"])
     rows = videos.select("video_id", "uploader", "views", "categories", "related_ids", "crawl_day")
-    with session_conf(spark, spark_sql_sources_partitionOverwriteMode="dynamic"):
-        rows.write.mode("overwrite").insertInto(table)
+    insert_dynamic_partitions(rows, table)
+    if days is not None:
+        filled = {r["crawl_day"] for r in rows.select("crawl_day").distinct().collect()}
+        emptied = [{"crawl_day": day} for day in days if day not in filled]
+        if emptied:
+            drop_partitions(spark, table, emptied)
 
 
 @query

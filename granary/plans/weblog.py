@@ -229,7 +229,7 @@ def weblog_session_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     Sessions are skewed; all four measures combine map-side.
     """
     log = load_web_log(spark, data_dir)
-    ts = F.try_to_timestamp(F.col("track_time"), F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
+    ts = F.col("track_time").try_cast("timestamp_ntz")
     ok = F.col("track_time").rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$")
     visits = log.select("session_id", "url", F.when(ok, ts).alias("_t"))
     return visits.groupBy("session_id").agg(

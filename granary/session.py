@@ -23,8 +23,9 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     If the setting is absent, the checkpoint folder already given to the
-    context is used; failing that, a folder below the warehouse is registered
-    as the checkpoint folder, so that ``DataFrame.checkpoint`` works too.
+    context is used. Failing that, a local session gets a folder below the
+    warehouse, registered so that ``DataFrame.checkpoint`` works too; on a
+    cluster that is an error, as executors would not share it.
     """
     sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_CONF, None)
@@ -32,6 +33,8 @@ def shared_root(spark: SparkSession) -> str:
         current = sc.getCheckpointDir()
         root = posixpath.dirname(current.rstrip("/")) if current else None
     if not root:
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         root = posixpath.join(_strip_file_scheme(spark.conf.get("spark.sql.warehouse.dir")), "_granary")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)

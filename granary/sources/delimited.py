@@ -23,6 +23,7 @@ def _field_text(col: str, sep: str) -> Column:
     c = F.col(col).cast("string")
     bad = c.contains(sep) | c.contains("\n") | c.contains("\r")
     checked = F.when(bad, F.raise_error(F.lit(f"value of {col} holds the separator or a line break")))
+    checked = checked.when(c == NULL_TOKEN, F.raise_error(F.lit(f"a value of {col} reads as the mark for NULL")))
     return F.coalesce(checked.otherwise(c), F.lit(NULL_TOKEN))
 
 

@@ -15,21 +15,14 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from granary.operators.tables import partition_columns, table_info
+from granary.operators.tables import partition_columns, quote
 
 
 def export_table(spark: SparkSession, table: str, folder: str) -> dict:
     """Write ``table`` and its description to ``folder``; returns the manifest."""
-    info = table_info(spark, table)
     parts = partition_columns(spark, table)
     df = spark.table(table)
-    props = {}
-    raw_props = info.get("Table Properties", "")
-    if raw_props.startswith("[") and raw_props.endswith("]"):
-        for item in raw_props[1:-1].split(", "):
-            if "=" in item:
-                k, v = item.split("=", 1)
-                props[k] = v
+    props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
     manifest = {
         "schema": json.loads(df.schema.json()),
         "partition_columns": parts,
@@ -74,6 +67,10 @@ def import_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     writer.saveAsTable(table)
     props = {k: v for k, v in manifest.get("properties", {}).items() if not k.startswith(("spark.", "transient_"))}
     if props:
-        listed = ", ".join(f"'{k}' = '{v}'" for k, v in props.items())
-        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({listed})")
+        listed = ", ".join(f"'{quote(k)}' = '{quote(v)}'" for k, v in props.items())
+        try:
+            spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({listed})")
+        except Exception:
+            spark.sql(f"DROP TABLE {table}")  # made above; a half restored table would block a retry
+            raise
     return spark.table(table)

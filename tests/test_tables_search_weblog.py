@@ -209,7 +209,8 @@ def test_partition_guard_counts_files(spark):
 
     df = spark.range(400).repartition(8).select((F.col("id") % 20).alias("k"))
     parts, files = check_partition_fanout(df, F.col("k"))
-    assert parts == 20 and 20 <= files <= 160
+    assert (parts, files) == (20, 20)
+    assert check_partition_fanout(df.repartition(64), F.col("k")) == (20, 20)
     with pytest.raises(PartitionFanoutError, match="files"):
         check_partition_fanout(df, F.col("k"), max_files=10)
 
@@ -219,3 +220,35 @@ def test_refused_partition_guard_writes_nothing(spark, odd_dir):
     with pytest.raises(Exception, match="partitions"):
         W.weblog_partition_guard(spark, odd_dir, partition=F.col("session_id"), max_partitions=10)
     assert {d.name for d in spark.catalog.listDatabases()} == before
+
+
+def test_partitioned_writes_make_few_files(spark):
+    """32 tasks that each hold rows of 15 days write about 15 files."""
+    from granary.operators.tables import create_table, insert_dynamic_partitions
+    from granary.session import scratch_database
+
+    table = f"{scratch_database(spark, 'few_files')[0]}.days"
+    create_table(spark, table, [("n", "BIGINT", None), ("day", "STRING", None)], partition_by=["day"])
+    rows = spark.range(3000).repartition(32).select("id", (F.col("id") % 15).cast("string").alias("day"))
+    insert_dynamic_partitions(rows, table)
+    assert spark.table(table).count() == 3000 and len(spark.table(table).inputFiles()) <= 20
+
+
+def test_delimited_text_refuses_the_mark_for_null(spark):
+    from granary.sources.delimited import to_lines
+
+    with pytest.raises(Exception, match="mark for NULL"):
+        to_lines(spark.createDataFrame([("\\N",)], "a string")).collect()
+
+
+def test_snapshot_keeps_odd_properties(spark):
+    from granary.session import scratch_database, work_dir
+    from granary.sources.snapshot import export_table, import_table
+
+    database = scratch_database(spark, "properties")[0]
+    spark.sql(f"CREATE TABLE {database}.a (n INT) USING parquet TBLPROPERTIES ('note' = 'a, b=c', 'who' = 'it\\'s')")
+    folder = work_dir(spark, "snapshot")
+    export_table(spark, f"{database}.a", folder)
+    import_table(spark, folder, f"{database}.b")
+    found = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {database}.b").collect()}
+    assert found["note"] == "a, b=c" and found["who"] == "it's"

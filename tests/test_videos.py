@@ -163,3 +163,22 @@ def test_cleaned_text_loads_back_to_the_same_videos(spark, odd_dir):
     direct = cleaning.parse_videos(raw, keep=["crawl_day"])
     assert counts["kept"] == direct.count()
     assert sorted(map(tuple, loaded.collect()), key=str) == sorted(map(tuple, direct.collect()), key=str)
+
+
+def test_a_reloaded_day_without_lines_is_emptied_and_carriage_returns_stay(spark):
+    """Lines invented for the test; one holds a carriage return."""
+    from granary.operators.tables import create_table
+    from granary.plans import videos
+    from granary.session import scratch_database, work_dir
+
+    line = "\t".join(["abcdefghijk", "up\rloader", "1", "Music", "2", "3", "4.0", "5", "6"])
+    raw = spark.createDataFrame([("2008-02-05", line), ("2008-02-06", line)], "crawl_day string, line string")
+    table = f"{scratch_database(spark, 'days')[0]}.crawl"
+    columns = [("video_id", "STRING"), ("uploader", "STRING"), ("views", "BIGINT"), ("categories", "ARRAY<STRING>"), ("related_ids", "ARRAY<STRING>"), ("crawl_day", "STRING")]
+    create_table(spark, table, [(n, t, None) for n, t in columns], partition_by=["crawl_day"])
+    videos.load_crawl_days(raw, table)
+    videos.load_crawl_days(raw.limit(0), table, ["2008-02-06"])
+    assert [r["crawl_day"] for r in spark.table(table).collect()] == ["2008-02-05"]
+    folder = work_dir(spark, "text")
+    videos.clean_crawl_to_text(raw, folder)
+    assert [r["line"].count("\t") for r in videos.read_cleaned_text(spark, folder).collect()] == [8, 8]
