@@ -2,22 +2,18 @@
 
 from __future__ import annotations
 
-import gc
-
 from pyspark.sql import DataFrame
 
-from granary.session import work_dir
+from granary.session import session_conf, work_dir
 
 
 def stored(frame: DataFrame, label: str) -> DataFrame:
     """The frame, written to the shared work folder and read back.
 
     It is computed once however often it is used, and a lost executor takes nothing with it.
-    Spark deletes a finished query's shuffle files when the garbage collector finds the query
-    unused, which can take half an hour; it is asked to look now, before the next ones come.
+    Its shuffle files are deleted when the table is written, before the next ones come.
     """
     path = work_dir(frame.sparkSession, label)
-    frame.write.parquet(path)
-    gc.collect()
-    frame.sparkSession.sparkContext._jvm.System.gc()
+    with session_conf(frame.sparkSession, spark_sql_classic_shuffleDependency_fileCleanup_enabled="true"):
+        frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
