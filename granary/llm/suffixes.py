@@ -253,11 +253,14 @@ def repeated_spans(documents: DataFrame, id: str = "doc_id", text: str = "text",
     """Per id with anything to remove: ``id`` and ``spans``, overlapping runs of byte positions (``last`` excluded)."""
     texts = documents.select(F.col(id).cast("bigint").alias("id"), F.col(text).alias("text")).where("id is not null")
     stretches = texts.where("text is not null").mapInArrow(_stretches(min_bytes), _STRETCHES)
-    seeds = stretches.groupBy("seed").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo < hi").select(F.bitwise_not("seed").alias("key"))
+    spread = stretches.groupBy("seed").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo < hi")
+    # Stored by itself, so that its shuffle files are gone before the stretches are shuffled.
     # The key is scrambled, so that Spark deals both sides anew and can split a hot seed.
-    shared = stored(stretches.select("id", "place", F.bitwise_not("seed").alias("key")).join(seeds, "key"), "shared_stretches")
+    seeds = stored(spread.select(F.bitwise_not("seed").alias("key")), "shared_seeds")
+    found = stretches.select("id", "place", F.bitwise_not("seed").alias("key")).join(seeds, "key")
+    shared = stored(found.select("id", "place", F.hash("key").alias("hashed")), "shared_stretches")
     n_ranges = max(1, shared.count() // RUN, documents.sparkSession.sparkContext.defaultParallelism)
-    listed = F.collect_list(F.struct("place", F.pmod(F.xxhash64("key"), F.lit(n_ranges)).cast("int").alias("range"))).alias("listed")
+    listed = F.collect_list(F.struct("place", F.pmod("hashed", F.lit(n_ranges)).alias("range"))).alias("listed")
     runs = texts.join(shared.groupBy("id").agg(listed), "id").select("id", "text", "listed").mapInArrow(_runs(min_bytes, n_ranges), _RUNS)
     merged = runs.groupBy("range").applyInArrow(_merged(min_bytes), f"id bigint, spans {_SPANS}")
     return stored(merged, "repeated_spans").groupBy("id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
