@@ -13,7 +13,7 @@ removed. Sorting brings equal strings together:
    it is known to share with the last one out. Two suffixes are compared from there on
    only, and not at all where these lengths differ.
 4. Equal neighbours in the merged order repeat. Where suffixes of one seed differ, a repeat
-   may cover a part of a stretch, and their windows are looked up one by one.
+   may cover a part of a stretch, and their windows are sorted by themselves.
 
 Suffixes that are equal within a task are sent once.
 
@@ -225,23 +225,43 @@ def _merged(size: int):
         firsts = np.concatenate([[0], np.cumsum([len(s) for s in distinct])])[:-1]
         seeds = np.concatenate([_seeds(data[a:b], size)[firsts[i:j] - a] for i, j, a, b in _chunks(firsts, len(data))])
         _, kind, counts = np.unique(seeds, return_inverse=True, return_counts=True)
-        varied = np.flatnonzero(counts[kind] > 1).tolist()
-        least: dict[bytes, int] = {}
-        for i in varied:
-            for at in range(len(distinct[i]) - size + 1):
-                window = distinct[i][at : at + size]
-                if least.get(window, holders[i]) >= holders[i]:
-                    least[window] = holders[i]
-        for i in varied:
-            found = [at for at in range(len(distinct[i]) - size + 1) if least[distinct[i][at : at + size]] < holders[i]]
-            for id, start in members[i] if found else ():
-                if id == holders[i]:
-                    spans[id] += [(start + at, start + at + size) for at in found]
+        varied = np.flatnonzero(counts[kind] > 1)
+        for i, first, last in _later_windows(data, np.append(firsts, len(data)), varied, np.array(holders), size):
+            spans[holders[i]] += [(start + first, start + last + size) for id, start in members[i] if id == holders[i]]
         return _span_table(spans)
 
     return find
 
 
+def _later_windows(data: np.ndarray, offsets: np.ndarray, varied: np.ndarray, holders: np.ndarray, size: int) -> Iterator[tuple[int, int, int]]:
+    """Runs of windows that a suffix of a smaller holder has too: the suffix, and the run's first and last window."""
+    n_windows = offsets[varied + 1] - offsets[varied] - size + 1
+    owner = np.repeat(varied, n_windows)
+    place = np.arange(len(owner)) - np.repeat(np.cumsum(n_windows) - n_windows, n_windows)
+    hashes = np.zeros(len(owner), np.uint64)
+    for i, j, a, b in _chunks(offsets[:-1], len(data)):
+        own = slice(*np.searchsorted(owner, [i, j]))
+        if own.start < own.stop:
+            hashes[own] = textscan.Sequence(textscan.byte_symbols(data[a:b])).windows(size)[offsets[owner[own]] - a + place[own]]
+    # Hashes only say which windows may repeat; the bytes decide.
+    _, kind, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+    again = counts[kind] > 1
+    owner, place = owner[again], place[again]
+    if not len(owner):
+        return
+    windows = np.lib.stride_tricks.sliding_window_view(data, size)[offsets[owner] + place]
+    _, kind = np.unique(windows.view(f"V{size}").reshape(-1), return_inverse=True)
+    least = np.full(int(kind.max()) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(least, kind, holders[owner])
+    later = least[kind] < holders[owner]
+    owner, place = owner[later], place[later]
+    begins = np.ones(len(owner), bool)
+    begins[1:] = (owner[1:] != owner[:-1]) | (place[1:] != place[:-1] + 1)
+    ends = np.ones(len(owner), bool)
+    ends[:-1] = begins[1:]
+    yield from zip(owner[begins].tolist(), place[begins].tolist(), place[ends].tolist(), strict=True)
+
+
 def _chunks(firsts: np.ndarray, total: int) -> Iterator[tuple[int, int, int, int]]:
     """Ranges of suffixes with where their bytes begin and end, about a slice each."""
     offsets = np.append(firsts, total)

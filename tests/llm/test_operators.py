@@ -231,3 +231,22 @@ def test_urls(spark):
     }
     frame = spark.createDataFrame([(u,) for u in cases], "url string").select("url", urls.judge_urls(F.col("url"), rules).alias("v"))
     assert {r.url: (r.v.rule, r.v.verdict) for r in frame.collect()} == cases
+
+
+def test_windows_of_overlapping_suffixes_are_found_once_each():
+    rng = np.random.default_rng(1)
+    base, made = rng.integers(97, 100, 400, dtype=np.uint8), set()
+    while len(made) < 200:
+        first, length = int(rng.integers(0, 300)), int(rng.integers(50, 90))
+        changed = base[first : first + length].copy()
+        changed[int(rng.integers(0, length))] = ord("x")
+        made.add(changed.tobytes())
+    texts = sorted(made)
+    holders, offsets = rng.integers(0, 50, len(texts)), np.cumsum([0, *map(len, texts)])
+    runs = suffixes._later_windows(np.frombuffer(b"".join(texts), np.uint8), offsets, np.arange(len(texts)), holders, 50)
+    found = [(i, at) for i, first, last in runs for at in range(first, last + 1)]
+    windows = [(i, at, text[at : at + 50]) for i, text in enumerate(texts) for at in range(len(text) - 49)]
+    least = {}
+    for i, _, window in windows:
+        least[window] = min(least.get(window, 50), holders[i])
+    assert found == [(i, at) for i, at, window in windows if least[window] < holders[i]]
