@@ -115,20 +115,35 @@ def _staging_name(table: str) -> str:
     return f"{db}.{staged}" if db else staged
 
 
-def rewrite_table(spark: SparkSession, table: str, rows: DataFrame, fmt: str | None = None) -> None:
-    """Replace ``table`` with ``rows`` (derived from it), keeping its partitioning and kind."""
+def _beside(spark: SparkSession, table: str) -> str | None:
+    """A new folder beside an external table's own; None for a managed table."""
+    return unique_name(table_location(spark, table).rstrip("/") + "_rewritten") if table_kind(spark, table) == "EXTERNAL" else None
+
+
+def rewrite_table(spark: SparkSession, table: str, rows: DataFrame, partition_by: Sequence[str], folder: str | None) -> None:
+    """Replace ``table`` with ``rows`` (derived from it), keeping its format, comment and properties.
+
+    Column comments are those of ``rows``. The new table is external if it gets a folder, else managed.
+    """
     info = table_info(spark, table)
-    fmt = fmt or info.get("Provider", "parquet")
-    parts = [p for p in partition_columns(spark, table) if p in rows.columns]
+    properties = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+    listed = ", ".join(f"'{quote(k)}' = '{quote(v)}'" for k, v in properties.items() if not k.startswith(("spark.", "transient_")))
     expected = spark.table(table).count()
     staging = _staging_name(table)
-    writer = rows.write.format(fmt)
-    if parts:
-        writer = writer.partitionBy(*parts)
-    if info.get("Type", "").upper() == "EXTERNAL":
-        old_loc = table_location(spark, table)
-        writer = writer.option("path", old_loc.rstrip("/") + "_" + staging.rpartition(".")[2])
-    writer.saveAsTable(staging)
+    writer = (clustered(rows, partition_by) if partition_by else rows).write.format(info.get("Provider", "parquet"))
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    if folder:
+        writer = writer.option("path", folder)
+    try:
+        writer.saveAsTable(staging)
+        if info.get("Comment"):
+            spark.sql(f"COMMENT ON TABLE {staging} IS '{quote(info['Comment'])}'")
+        if listed:
+            spark.sql(f"ALTER TABLE {staging} SET TBLPROPERTIES ({listed})")
+    except Exception:
+        spark.sql(f"DROP TABLE IF EXISTS {staging}")
+        raise
     _swap_in(spark, table, staging, expected)
 
 
@@ -144,57 +159,40 @@ def change_column(spark: SparkSession, table: str, old: str, new: str, new_type:
     A double becomes an integer by truncation toward zero.
     """
     current = spark.table(table)
-    cols = [F.col(c).try_cast(new_type).alias(new) if c == old else F.col(c) for c in current.columns]
-    rewrite_table(spark, table, current.select(*cols))
+    changed = F.col(old).try_cast(new_type).alias(new, metadata=current.schema[old].metadata)
+    parts = [new if c == old else c for c in partition_columns(spark, table)]
+    rows = current.select(*(changed if c == old else F.col(c) for c in current.columns))
+    rewrite_table(spark, table, rows, parts, _beside(spark, table))
 
 
-def add_columns(spark: SparkSession, table: str, columns: Sequence[tuple[str, str]]) -> None:
-    """Append columns; existing rows read NULL in them."""
-    spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(f'{n} {t}' for n, t in columns)})")
+def add_columns(spark: SparkSession, table: str, columns: Sequence[tuple[str, ...]]) -> None:
+    """Append columns (name, type and, if wanted, a comment); existing rows read NULL in them."""
+    listed = (f"{name} {typ}" + "".join(f" COMMENT '{quote(c)}'" for c in comment) for name, typ, *comment in columns)
+    spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(listed)})")
 
 
-def replace_columns(spark: SparkSession, table: str, columns: Sequence[tuple[str, str]]) -> None:
-    """Replace the column list; new columns bind to old ones by position, extra ones are NULL."""
-    current = spark.table(table)
-    old = current.columns
+def replace_columns(spark: SparkSession, table: str, columns: Sequence[tuple[str, ...]]) -> None:
+    """Replace the column list by (name, type and, if wanted, a comment); partition columns stay.
+
+    New columns bind to old ones by position, extra ones are NULL.
+    """
+    current, parts = spark.table(table), partition_columns(spark, table)
+    old = [c for c in current.columns if c not in parts]
     cols = []
-    for i, (name, typ) in enumerate(columns):
+    for i, (name, typ, *comment) in enumerate(columns):
         src = F.col(old[i]) if i < len(old) else F.lit(None)
-        cols.append(strict_cast(src, typ, name).alias(name))
-    rows = current.select(*cols)
-    info = table_info(spark, table)
-    expected = current.count()
-    staging = _staging_name(table)
-    rows.write.format(info.get("Provider", "parquet")).saveAsTable(staging)
-    _swap_in(spark, table, staging, expected)
+        cols.append(strict_cast(src, typ, name).alias(name, metadata={"comment": comment[0]} if comment else {}))
+    rewrite_table(spark, table, current.select(*cols, *parts), parts, _beside(spark, table))
 
 
 def convert_to_external(spark: SparkSession, table: str, folder: str) -> None:
     """Turn a managed table into an external one whose files live in ``folder``."""
-    info = table_info(spark, table)
-    fmt = info.get("Provider", "parquet")
-    parts = partition_columns(spark, table)
-    expected = spark.table(table).count()
-    staging = _staging_name(table)
-    writer = spark.table(table).write.format(fmt).option("path", folder)
-    if parts:
-        writer = writer.partitionBy(*parts)
-    writer.saveAsTable(staging)
-    _swap_in(spark, table, staging, expected)
+    rewrite_table(spark, table, spark.table(table), partition_columns(spark, table), folder)
 
 
 def convert_to_managed(spark: SparkSession, table: str) -> None:
     """Turn an external table into a managed one (its old files are left in place)."""
-    info = table_info(spark, table)
-    fmt = info.get("Provider", "parquet")
-    parts = partition_columns(spark, table)
-    expected = spark.table(table).count()
-    staging = _staging_name(table)
-    writer = spark.table(table).write.format(fmt)
-    if parts:
-        writer = writer.partitionBy(*parts)
-    writer.saveAsTable(staging)
-    _swap_in(spark, table, staging, expected)
+    rewrite_table(spark, table, spark.table(table), partition_columns(spark, table), None)
 
 
 def truncate(spark: SparkSession, table: str) -> None:

@@ -243,3 +243,33 @@ def test_partitioned_table_converts_both_ways(spark, tmp_path):
     tables.convert_to_managed(spark, table)
     assert tables.table_kind(spark, table) == "MANAGED" and tables.partition_columns(spark, table) == ["k"]
     assert sorted(r.v for r in spark.table(table).collect()) == list(range(30))
+
+
+@pytest.mark.parametrize("external", [True, False])
+def test_rewrites_keep_kind_partitions_comments_and_properties(spark, tmp_path, external):
+    db, _ = scratch_database(spark, "described")
+    table, note = f"{db}.d", "it's a=b, c"
+    columns = [("v", "DOUBLE", "a value"), ("w", "STRING", "a word"), ("k", "STRING", "a key")]
+    location = str(tmp_path / "described") if external else None
+    tables.create_table(spark, table, columns, partition_by=["k"], comment="what it's for", properties={"note": note}, location=location)
+    tables.insert_dynamic_partitions(spark.createDataFrame([(1.5, "a", "x"), (2.5, "b", "y")], "v double, w string, k string"), table)
+
+    def check(kind: str, parts: list[str], comments: dict[str, str | None]) -> None:
+        assert tables.table_kind(spark, table) == kind and tables.partition_columns(spark, table) == parts
+        assert tables.table_info(spark, table)["Comment"] == "what it's for"
+        assert {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}["note"] == note
+        assert {c.name: c.description for c in spark.catalog.listColumns(table)} == comments
+
+    kind = "EXTERNAL" if external else "MANAGED"
+    tables.change_column(spark, table, "v", "n", "bigint")
+    check(kind, ["k"], {"n": "a value", "w": "a word", "k": "a key"})
+    tables.change_column(spark, table, "k", "part", "string")
+    check(kind, ["part"], {"n": "a value", "w": "a word", "part": "a key"})
+    tables.replace_columns(spark, table, [("id", "bigint", "an id")])
+    check(kind, ["part"], {"id": "an id", "part": "a key"})
+    if external:
+        tables.convert_to_managed(spark, table)
+    else:
+        tables.convert_to_external(spark, table, str(tmp_path / "moved"))
+    check("MANAGED" if external else "EXTERNAL", ["part"], {"id": "an id", "part": "a key"})
+    assert sorted(map(tuple, spark.table(table).collect())) == [(1, "x"), (2, "y")]
