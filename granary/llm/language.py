@@ -10,8 +10,9 @@ Texts are lower-cased, and everything but letters is one space. Every text is pa
 whole, in blocks of ``BLOCK`` characters: a block ends a phrase, at the same places for
 every language, which lets NumPy parse thousands of blocks in step.
 
-The model is fitted on a sample whose size doesn't grow with the table: ``excerpts`` rows
-per language, ``excerpt_chars`` characters of each. The prediction uses the text alone.
+The model is fitted on a sample whose size doesn't grow with the table: for each language
+``excerpts`` rows, or more where they are short, and ``excerpt_chars`` characters of each.
+Every label that has a text with letters is learned. The prediction uses the text alone.
 
 Results for odd rows: null texts and texts without a letter are ``und`` with score 0;
 equal scores go to the first language in alphabetical order; without any labelled text
@@ -32,6 +33,10 @@ UNDETERMINED = "und"
 #: Rows sampled per language, and the characters taken of each.
 EXCERPTS = 64
 EXCERPT_CHARS = 640
+#: Short texts sampled in place of a long one that a language lacks.
+SHORT_TEXTS = 16
+#: Added to an excerpt's length for the bits of its phrases: without it, a few words of a language would be the cheapest to point into.
+LEAST_CHARS = 1024
 #: Languages that a model may have; the commonest are taken.
 MAX_LANGUAGES = 200
 BLOCK = 256
@@ -94,7 +99,7 @@ class Languages:
             steps = np.where(table >= 0, table * self.n_symbols, ~(begin * self.n_symbols))
             steps[:, 0] = np.arange(len(table)) * self.n_symbols
             self.tables.append(steps.astype(np.int32).ravel())
-            self.bits.append(math.log2(max(2, len(excerpts[name]))))
+            self.bits.append(math.log2(LEAST_CHARS + len(excerpts[name])))
 
     def _encode(self, text: str) -> np.ndarray:
         codes = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)
@@ -157,19 +162,32 @@ def _parse(table: np.ndarray, columns: np.ndarray) -> np.ndarray:
 def fit_excerpts(documents: DataFrame, text: str = "text", lang: str = "lang", excerpts: int = EXCERPTS, excerpt_chars: int = EXCERPT_CHARS) -> dict[str, str]:
     """An excerpt of labelled text per language, from rows that the texts' hashes choose.
 
-    At most ``excerpts`` rows of a language are read, so the result is bounded.
+    Excerpts begin at a text's first letter. Those of at least half of ``excerpt_chars`` come
+    first; a language with too few of them is filled up with shorter ones. The rows read of a
+    language are bounded, and so is the result.
     """
-    labelled = documents.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("lang is not null and text is not null")
-    drawn = labelled.select("lang", F.xxhash64("text").alias("draw"), F.char_length("text").alias("chars")).where(F.col("chars") >= excerpt_chars // 2)
-    drawn = drawn.groupBy("lang", F.pmod("draw", F.lit(excerpts)).alias("part")).agg(F.min("draw").alias("draw"), F.count("*").alias("rows")).collect()
+    long = excerpt_chars // 2
+    labelled = documents.select(F.col(lang).alias("lang"), F.xxhash64(text).alias("draw"), F.regexp_extract(text, rf"(?s)\p{{L}}.{{0,{excerpt_chars - 1}}}", 0).alias("text"))
+    labelled = labelled.where("lang is not null and text <> ''")
+    drawn = labelled.select("lang", "draw", F.char_length("text").alias("chars")).withColumn("short", F.col("chars") < long)
+    part = F.pmod("draw", F.when(F.col("short"), excerpts * SHORT_TEXTS).otherwise(excerpts))
+    drawn = drawn.groupBy("lang", "short", part.alias("part")).agg(F.min(F.struct("draw", "chars")).alias("first"), F.count("*").alias("rows")).collect()
     sizes: dict[str, int] = {}
     for row in drawn:
         sizes[row["lang"]] = sizes.get(row["lang"], 0) + row["rows"]
-    taken = sorted(sizes, key=lambda name: (-sizes[name], name))[:MAX_LANGUAGES]
-    draws = [r["draw"] for r in drawn if r["lang"] in taken]
-    chosen = labelled.where(F.xxhash64("text").isin(draws) & F.col("lang").isin(taken)) if draws else labelled.limit(0)
+    taken = set(sorted(sizes, key=lambda name: (-sizes[name], name))[:MAX_LANGUAGES])
+    held, chosen = dict.fromkeys(taken, 0), []
+    for row in sorted(drawn, key=lambda r: (r["short"], r["first"])):
+        name, (draw, chars) = row["lang"], row["first"]
+        if name in taken and (not row["short"] or held[name] < excerpts * long):
+            held[name] += chars
+            chosen.append((name, draw))
+    if not chosen:
+        return {}
+    names, draws = zip(*chosen, strict=True)
+    picks = documents.sparkSession.createDataFrame(pa.table({"lang": pa.array(names, pa.string()), "draw": pa.array(draws, pa.int64())}))
     # Repeated rows have one hash, and one is enough.
-    rows = chosen.groupBy("lang", F.xxhash64("text").alias("draw")).agg(F.min(F.substr("text", F.lit(1), F.lit(excerpt_chars))).alias("text")).collect()
+    rows = labelled.join(F.broadcast(picks), ["lang", "draw"]).groupBy("lang", "draw").agg(F.min("text").alias("text")).collect()
     texts: dict[str, list[tuple[int, str]]] = {}
     for row in rows:
         texts.setdefault(row["lang"], []).append((row["draw"], row["text"]))

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from granary.llm import decontamination, embeddings, jaccard, language, packing, passages, repeated_lines, suffixes, token_files, tokens, urls
 from granary.llm.components import connected_components
 
@@ -160,6 +161,29 @@ def test_languages_of_held_out_text(spark):
     assert {r.p.lang for r in none.collect()} == {language.UNDETERMINED}
 
 
+def posts(letters: dict[str, str], n: int, words: int) -> list[tuple[int, str, str]]:
+    """Invented texts: each language has its own letters and 40 words."""
+    rng, rows = random.Random(4), []
+    for lang, own in letters.items():
+        known = ["".join(rng.choices(own, k=rng.randint(2, 8))) for _ in range(40)]
+        rows += [(len(rows) + i, " ".join(rng.choices(known, k=words)), lang) for i in range(n)]
+    return rows
+
+
+def test_languages_of_short_labelled_texts(spark):
+    rows = posts({"xa": "abcdefgh", "xb": "efghijkl"}, 60, 12)
+    # One language has long texts, one a single short text, one no letters.
+    rows += [(1000 + i, text, "xc") for i, text, _ in posts({"xc": "mnopqrst"}, 60, 150)]
+    rows += [(2000, "12, 34: " * 90 + "uvwxyz zyxwvu", "xd"), (2001, "12 ?!", "xe")]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    excerpts = language.fit_excerpts(frame)
+    assert set(excerpts) == {"xa", "xb", "xc", "xd"}
+    found = frame.withColumn("p", language.predict_language(excerpts, F.col("text"), spark)).collect()
+    assert all(r.p.lang == (r.lang if r.doc_id < 2001 else language.UNDETERMINED) for r in found)
+    short = frame.where("doc_id < 1000")
+    assert corpus_pipeline.known_language(spark, short, "").count() == short.count() == 120
+
+
 def test_packing(spark, documents):
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     long = documents.union(spark.createDataFrame([(900, " ".join(prose(8, 5000)), "", "")], DOCUMENTS))
