@@ -21,7 +21,7 @@ from granary.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in a language of the labelled ones; others need as many phrases as noise does."""
+    """Documents in a language of the labelled ones; others need more phrases than its own text does."""
     found = language.predict_language(language.fit_excerpts(docs), F.col("text"), spark)
     return docs.where(language.is_language(found))
 

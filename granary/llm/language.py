@@ -14,6 +14,10 @@ The model is fitted on a sample whose size doesn't grow with the table: for each
 ``excerpts`` rows, or more where they are short, and ``excerpt_chars`` characters of each.
 Every label that has a text with letters is learned. The prediction uses the text alone.
 
+Text in none of the languages needs more phrases than the nearest language's own text. How
+many that needs is measured for each language, by parsing either half of its excerpt against
+the other.
+
 Results for odd rows: null texts and texts without a letter are ``und`` with score 0;
 equal scores go to the first language in alphabetical order; without any labelled text
 every row is ``und``.
@@ -42,10 +46,13 @@ MAX_LANGUAGES = 200
 BLOCK = 256
 #: Blocks parsed together.
 STEP = 8192
-#: Bits per character beyond which a text is taken for noise: evenly drawn letters need more.
-NOISE_BITS = 7.0
+#: A text is in a language if it needs at most so many times the phrases of the language's own text, and a few more, as short texts vary.
+OWN_RATIO = 1.6
+OWN_PHRASES = 6
+#: Characters of the pieces in which excerpts are measured.
+PIECE = 640
 
-PREDICTION_TYPE = "struct<lang: string, score: double, bits: double>"
+PREDICTION_TYPE = "struct<lang: string, score: double, bits: double, limit: double>"
 _LETTER = re.compile(r"[^\W\d_]")
 
 
@@ -84,7 +91,8 @@ class Languages:
     """Parsers for some languages, fitted on an excerpt of each."""
 
     def __init__(self, excerpts: dict[str, str]):
-        self.names = sorted(excerpts)
+        self.names, self.excerpts = sorted(excerpts), excerpts
+        self.limits: np.ndarray | None = None
         letters = sorted({c for text in excerpts.values() for c in text.lower() if c.isalpha() and ord(c) < 0x10000})
         # 0: the end of a text, 1: anything but letters, 2: letters that no excerpt has.
         self.symbols = np.array([1 if not chr(c).isalpha() else 2 for c in range(0x10000)], np.uint16)
@@ -125,8 +133,23 @@ class Languages:
         lengths = np.maximum(lengths, 1)
         return (totals * np.array(self.bits)[:, None] / lengths).T, lengths
 
+    def _own_costs(self) -> np.ndarray:
+        """Bits per character of each language's own text, outside the text that it is parsed against."""
+        found = []
+        for name in self.names:
+            text, total, length = self.excerpts[name], 0.0, 0
+            half = len(text) // 2
+            for known, other in ((text[:half], text[half:]), (text[half:], text[:half])):
+                costs, lengths = Languages({name: known}).costs([other[a : a + PIECE] for a in range(0, len(other), PIECE)])
+                total += float(costs[:, 0] @ lengths)
+                length += int(lengths.sum())
+            found.append(total / max(1, length))
+        return np.array(found)
+
     def predict(self, column: pa.Array) -> pa.Array:
-        """Language, score and bits per character of each text."""
+        """Language, score and bits per character of each text, and the most bits that text in the language needs."""
+        if self.limits is None:
+            self.limits = self._own_costs() * OWN_RATIO
         out: list[dict] = []
         rows, held = [], 0
         texts = column.to_pylist()
@@ -136,16 +159,17 @@ class Languages:
                 rows.append(i)
                 held += len(text)
             else:
-                out.append({"lang": UNDETERMINED, "score": 0.0, "bits": None})
+                out.append({"lang": UNDETERMINED, "score": 0.0, "bits": None, "limit": None})
             if rows and (held >= BLOCK * STEP or i + 1 == len(texts)):
                 for row, cost, length in zip(rows, *self.costs([texts[r] for r in rows]), strict=True):
                     best = int(cost.argmin())
                     others = np.delete(cost, best)
                     score = float(1 - cost[best] / others.min()) if len(others) else 1.0
                     # The last phrase ends with the text, which says nothing about its language.
-                    out[row] = {"lang": self.names[best], "score": score, "bits": float(cost[best] - self.bits[best] / length)}
+                    bits, limit = cost[best] - self.bits[best] / length, self.limits[best] + OWN_PHRASES * self.bits[best] / length
+                    out[row] = {"lang": self.names[best], "score": score, "bits": float(bits), "limit": float(limit)}
                 rows, held = [], 0
-        return pa.array(out, pa.struct([("lang", pa.string()), ("score", pa.float64()), ("bits", pa.float64())]))
+        return pa.array(out, pa.struct([("lang", pa.string()), ("score", pa.float64()), ("bits", pa.float64()), ("limit", pa.float64())]))
 
 
 def _parse(table: np.ndarray, columns: np.ndarray) -> np.ndarray:
@@ -207,6 +231,6 @@ def predict_language(excerpts: dict[str, str], text: Column, spark) -> Column:
     return F.arrow_udf(predict, PREDICTION_TYPE)(text)
 
 
-def is_language(prediction: Column, noise_bits: float = NOISE_BITS) -> Column:
-    """Whether a predicted text is in one of the languages, rather than ``und`` or noise."""
-    return (prediction["lang"] != UNDETERMINED) & (prediction["bits"] <= noise_bits)
+def is_language(prediction: Column) -> Column:
+    """Whether a predicted text is in one of the languages, rather than ``und``, noise or in a language that wasn't learned."""
+    return (prediction["lang"] != UNDETERMINED) & (prediction["bits"] <= prediction["limit"])

@@ -184,6 +184,19 @@ def test_languages_of_short_labelled_texts(spark):
     assert corpus_pipeline.known_language(spark, short, "").count() == short.count() == 120
 
 
+def test_a_language_without_labels_is_not_known(spark):
+    rng, rows = random.Random(5), []
+    # Invented languages with the same letters and other syllables.
+    for lang in ("xa", "xb", "xc"):
+        syllables = ["".join(rng.choices("aeioulnrst", k=3)) for _ in range(30)]
+        for i in range(100):
+            words = ["".join(rng.choices(syllables, k=rng.randint(1, 3))) for _ in range(6 if i % 2 else 150)]
+            rows.append((len(rows), " ".join(words), lang if i < 60 and lang != "xc" else None))
+    kept = corpus_pipeline.known_language(spark, spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), "")
+    found = {r.doc_id for r in kept.collect()}
+    assert found >= set(range(200)) and not found & set(range(200, 300, 2))
+
+
 def test_packing(spark, documents):
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     long = documents.union(spark.createDataFrame([(900, " ".join(prose(8, 5000)), "", "")], DOCUMENTS))
