@@ -6,8 +6,9 @@ excerpt. Text in the excerpt's language needs few, long phrases, so phrases per
 times the bits that point at a phrase, estimate the cross entropy; the language with the
 least wins.
 
-Texts are lower-cased, and everything but letters is one space. Every text is parsed
-whole, in blocks of ``BLOCK`` characters: a block ends a phrase, at the same places for
+Texts are lower-cased, everything but letters is one space, and the symbols parsed are the
+bytes of UTF-8, so that a script with thousands of letters needs no larger tables. Every text is parsed
+whole, in blocks of ``BLOCK`` bytes: a block ends a phrase, at the same places for
 every language, which lets NumPy parse thousands of blocks in step.
 
 The model is fitted on a sample whose size doesn't grow with the table: for each language
@@ -27,6 +28,7 @@ from __future__ import annotations
 
 import math
 import re
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -41,8 +43,8 @@ EXCERPT_CHARS = 640
 SHORT_TEXTS = 16
 #: Added to an excerpt's length for the bits of its phrases: without it, a few words of a language would be the cheapest to point into.
 LEAST_CHARS = 1024
-#: Languages that a model may have; the commonest are taken.
-MAX_LANGUAGES = 200
+#: Bytes of tables that a worker keeps; those of further languages are made anew for each batch.
+KEPT_BYTES = 256 << 20
 BLOCK = 256
 #: Blocks parsed together.
 STEP = 8192
@@ -87,54 +89,73 @@ def transitions(text: np.ndarray, n_symbols: int) -> np.ndarray:
     return table
 
 
+@cache
+def _letters() -> np.ndarray:
+    """Each code point, with a space for all but letters."""
+    return np.array([c if chr(c).isalpha() else 32 for c in range(0x110000)], np.uint32)
+
+
+def _encode(text: str) -> np.ndarray:
+    codes = _letters()[np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)]
+    codes = codes[np.concatenate([[True], (codes[1:] != 32) | (codes[:-1] != 32)])] if len(codes) else codes
+    return np.frombuffer(codes.tobytes().decode("utf-32-le", "surrogatepass").encode("utf-8", "surrogatepass"), np.uint8)
+
+
 class Languages:
     """Parsers for some languages, fitted on an excerpt of each."""
 
     def __init__(self, excerpts: dict[str, str]):
         self.names, self.excerpts = sorted(excerpts), excerpts
         self.limits: np.ndarray | None = None
-        letters = sorted({c for text in excerpts.values() for c in text.lower() if c.isalpha() and ord(c) < 0x10000})
-        # 0: the end of a text, 1: anything but letters, 2: letters that no excerpt has.
-        self.symbols = np.array([1 if not chr(c).isalpha() else 2 for c in range(0x10000)], np.uint16)
-        self.symbols[[ord(c) for c in letters]] = np.arange(3, len(letters) + 3)
-        self.n_symbols = len(letters) + 3
-        self.tables, self.bits = [], []
-        for name in self.names:
-            table = transitions(self._encode(excerpts[name]), self.n_symbols)
-            # A missing step ends the phrase, and its symbol begins the next one. Such steps are stored
-            # as the complement of where they lead, and states as their row's place in the flat table.
-            begin = np.maximum(table[0], 0)
-            steps = np.where(table >= 0, table * self.n_symbols, ~(begin * self.n_symbols))
-            steps[:, 0] = np.arange(len(table)) * self.n_symbols
-            self.tables.append(steps.astype(np.int32).ravel())
-            self.bits.append(math.log2(LEAST_CHARS + len(excerpts[name])))
-
-    def _encode(self, text: str) -> np.ndarray:
-        codes = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)
-        symbols = np.where(codes < 0x10000, self.symbols[np.minimum(codes, 0xFFFF)], 2).astype(np.uint16)
-        return symbols[np.concatenate([[True], (symbols[1:] != 1) | (symbols[:-1] != 1)])] if len(symbols) else symbols
+        self.bits = [math.log2(LEAST_CHARS + len(excerpts[name])) for name in self.names]
+        self.tables: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+        self.kept = 0
+
+    def _table(self, name: str) -> tuple[np.ndarray, np.ndarray]:
+        """A language's symbol for each byte, and its steps."""
+        if name in self.tables:
+            return self.tables[name]
+        text = _encode(self.excerpts[name])
+        known = np.unique(text)
+        # 0: the end of a text, 1: bytes that the excerpt lacks.
+        symbols = np.ones(256, np.int32)
+        symbols[0] = 0
+        symbols[known] = np.arange(2, len(known) + 2)
+        n_symbols = len(known) + 2
+        table = transitions(symbols[text], n_symbols)
+        # A missing step ends the phrase, and its symbol begins the next one. Such steps are stored
+        # as the complement of where they lead, and states as their row's place in the flat table.
+        begin = np.maximum(table[0], 0)
+        steps = np.where(table >= 0, table * n_symbols, ~(begin * n_symbols))
+        steps[:, 0] = np.arange(len(table)) * n_symbols
+        made = symbols, steps.astype(np.int32).ravel()
+        if self.kept + made[1].nbytes <= KEPT_BYTES:
+            self.tables[name] = made
+            self.kept += made[1].nbytes
+        return made
 
     def costs(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Bits per character of each text under each language, and the number of characters."""
-        coded = [self._encode(t) for t in texts]
+        """Bits per byte of each text under each language, and the number of bytes."""
+        coded = [_encode(t) for t in texts]
         lengths = np.array([len(c) for c in coded], np.int64)
         n_blocks = -(-lengths // BLOCK)
-        blocks = np.zeros((int(n_blocks.sum()), BLOCK), np.uint16)
+        blocks = np.zeros((int(n_blocks.sum()), BLOCK), np.uint8)
         firsts = np.concatenate([[0], np.cumsum(n_blocks)])
         flat = blocks.reshape(-1)
         for first, code in zip(firsts.tolist(), coded, strict=False):
             flat[first * BLOCK : first * BLOCK + len(code)] = code
         phrases = np.zeros((len(self.names), len(blocks)), np.int32)
-        for start in range(0, len(blocks), STEP):
-            columns = np.ascontiguousarray(blocks[start : start + STEP].T).astype(np.int32)
-            for k, table in enumerate(self.tables):
-                phrases[k, start : start + STEP] = _parse(table, columns)
+        steps = [(start, np.ascontiguousarray(blocks[start : start + STEP].T)) for start in range(0, len(blocks), STEP)]
+        for k, name in enumerate(self.names):
+            symbols, table = self._table(name)
+            for start, columns in steps:
+                phrases[k, start : start + STEP] = _parse(table, symbols, columns)
         totals = np.add.reduceat(np.pad(phrases, ((0, 0), (0, 1))), firsts[:-1], axis=1) if len(texts) else np.zeros((len(self.names), 0))
         lengths = np.maximum(lengths, 1)
         return (totals * np.array(self.bits)[:, None] / lengths).T, lengths
 
     def _own_costs(self) -> np.ndarray:
-        """Bits per character of each language's own text, outside the text that it is parsed against."""
+        """Bits per byte of each language's own text, outside the text that it is parsed against."""
         found = []
         for name in self.names:
             text, total, length = self.excerpts[name], 0.0, 0
@@ -147,7 +168,7 @@ class Languages:
         return np.array(found)
 
     def predict(self, column: pa.Array) -> pa.Array:
-        """Language, score and bits per character of each text, and the most bits that text in the language needs."""
+        """Language, score and bits per byte of each text, and the most bits that text in the language needs."""
         if self.limits is None:
             self.limits = self._own_costs() * OWN_RATIO
         out: list[dict] = []
@@ -172,11 +193,11 @@ class Languages:
         return pa.array(out, pa.struct([("lang", pa.string()), ("score", pa.float64()), ("bits", pa.float64()), ("limit", pa.float64())]))
 
 
-def _parse(table: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    """The phrases of each block; ``columns`` has the blocks' first symbols, then their second ones, and so on."""
+def _parse(table: np.ndarray, symbols: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """The phrases of each block; ``columns`` has the blocks' first bytes, then their second ones, and so on."""
     states, ended = np.zeros(columns.shape[1], np.int32), np.ones(columns.shape[1], np.int32)
-    for symbols in columns:
-        states = table[states + symbols]
+    for column in columns:
+        states = table[states + symbols[column]]
         broken = states >> 31  # -1 where a phrase ended
         ended -= broken
         states ^= broken
@@ -195,15 +216,11 @@ def fit_excerpts(documents: DataFrame, text: str = "text", lang: str = "lang", e
     labelled = labelled.where("lang is not null and text <> ''")
     drawn = labelled.select("lang", "draw", F.char_length("text").alias("chars")).withColumn("short", F.col("chars") < long)
     part = F.pmod("draw", F.when(F.col("short"), excerpts * SHORT_TEXTS).otherwise(excerpts))
-    drawn = drawn.groupBy("lang", "short", part.alias("part")).agg(F.min(F.struct("draw", "chars")).alias("first"), F.count("*").alias("rows")).collect()
-    sizes: dict[str, int] = {}
-    for row in drawn:
-        sizes[row["lang"]] = sizes.get(row["lang"], 0) + row["rows"]
-    taken = set(sorted(sizes, key=lambda name: (-sizes[name], name))[:MAX_LANGUAGES])
-    held, chosen = dict.fromkeys(taken, 0), []
+    drawn = drawn.groupBy("lang", "short", part.alias("part")).agg(F.min(F.struct("draw", "chars")).alias("first")).collect()
+    held, chosen = dict.fromkeys((r["lang"] for r in drawn), 0), []
     for row in sorted(drawn, key=lambda r: (r["short"], r["first"])):
         name, (draw, chars) = row["lang"], row["first"]
-        if name in taken and (not row["short"] or held[name] < excerpts * long):
+        if not row["short"] or held[name] < excerpts * long:
             held[name] += chars
             chosen.append((name, draw))
     if not chosen:
@@ -219,7 +236,7 @@ def fit_excerpts(documents: DataFrame, text: str = "text", lang: str = "lang", e
 
 
 def predict_language(excerpts: dict[str, str], text: Column, spark) -> Column:
-    """The predicted language of each text, as ``PREDICTION_TYPE``; ``bits`` are those per character."""
+    """The predicted language of each text, as ``PREDICTION_TYPE``; ``bits`` are those per byte of its letters."""
     shared = spark.sparkContext.broadcast(excerpts)
     made: list[Languages] = []
 

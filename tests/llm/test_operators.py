@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -184,6 +185,19 @@ def test_languages_of_short_labelled_texts(spark):
     assert corpus_pipeline.known_language(spark, short, "").count() == short.count() == 120
 
 
+def test_every_label_is_learned(spark, monkeypatch):
+    # Each invented language has six letters of a script of its own or of one with thousands.
+    letters = {f"x{k}": "".join(chr(0x4E00 + 6 * k + i) for i in range(6)) for k in range(230)} | {"xa": "abcdef", "xb": "бвгджз"}
+    rows = posts(letters, 2, 30)
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    excerpts = language.fit_excerpts(frame)
+    assert set(excerpts) == set(letters)
+    monkeypatch.setattr(language, "KEPT_BYTES", 1 << 20)
+    model = language.Languages(excerpts)
+    assert [p["lang"] for p in model.predict(pa.array([text for _, text, _ in rows])).to_pylist()] == [lang for _, _, lang in rows]
+    assert 0 < len(model.tables) < len(letters)
+
+
 def test_a_language_without_labels_is_not_known(spark):
     rng, rows = random.Random(5), []
     # Invented languages with the same letters and other syllables.
