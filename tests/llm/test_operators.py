@@ -267,6 +267,21 @@ def test_encoders_agree_with_the_library(name):
         assert np.array(plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes() == encoder.encode(text)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+@pytest.mark.parametrize("string", ["<|endoftext|>", "<|startoftext|>"])
+def test_strings_of_special_tokens_are_ordinary_text(name, string):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    plain = Tokenizer.from_file(path)
+    special = {i for i, token in plain.get_added_tokens_decoder().items() if token.special}
+    plain.encode_special_tokens = True
+    # Made up for the test: a text that holds a token's string.
+    text = f"one {string} two{string}"
+    ids = np.frombuffer(tokens.encoder(tokens.read_definition(path)).encode(text), "<u4").tolist()
+    assert ids == plain.encode(text, add_special_tokens=False).ids and special and not special & set(ids)
+
+
 def test_urls(spark):
     rules = [("org/", "allow"), ("site.org/en/", "block"), ("www.site.org/en/", "allow")]
     cases = {
