@@ -19,7 +19,8 @@ fraction; groups are what links connect. Candidates come from partitioning the u
 Documents with equal sets are one class from the start and take part once.
 
 Results for odd rows: null and empty texts have no shingles and are alone; a text of fewer
-words than a shingle is one shingle; rows with the same id must be the same document.
+words than a shingle is one shingle; rows without an id have their number of shingles and no
+component; other rows with the same id must be the same document.
 """
 
 from __future__ import annotations
@@ -189,8 +190,9 @@ def similar_groups(
     documents: DataFrame, id: str = "doc_id", text: str = "text", shingle_words: int = SHINGLE_WORDS, similarity: tuple[int, int] = SIMILARITY
 ) -> DataFrame:
     """Per document: ``id``, ``n_shingles`` and ``component``, the least id that links lead to."""
-    texts = documents.select(F.col(id).cast("bigint").alias("id"), F.col(text).alias("text")).where("id is not null")
-    sets = stored(texts.select("id", _classes(shingle_words)(F.col("text")).alias("set")).select("id", "set.*"), "shingle_sets")
+    texts = documents.select(F.col(id).cast("bigint").alias("id"), F.col(text).alias("text"))
+    every = stored(texts.select("id", _classes(shingle_words)(F.col("text")).alias("set")).select("id", "set.*"), "shingle_sets")
+    texts, sets = texts.where("id is not null"), every.where("id is not null")
     firsts = sets.where("n > 0").groupBy("a", "b", "n").agg(F.min("id").alias("first"), F.count("*").alias("copies")).where("copies > 1")
     firsts = firsts.select(F.xxhash64("a", "b", "n").alias("key"), F.col("a").alias("first_a"), "first")
     copies = sets.withColumn("key", F.xxhash64("a", "b", "n")).join(firsts, "key").where("a = first_a and id <> first").select("id", "first")
@@ -213,7 +215,8 @@ def similar_groups(
     met = met.select("id", "centre", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
     found = met.join(texts, "id").groupBy("centre", "x", "y").applyInArrow(_links(shingle_words, similarity), "a bigint, b bigint")
     groups = connected_components(found.unionByName(copies.select(F.col("id").alias("a"), F.col("first").alias("b"))))
-    return sets.select("id", F.col("n").alias("n_shingles")).join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    found = sets.select("id", F.col("n").alias("n_shingles")).join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    return found.unionByName(every.where("id is null").select("id", F.col("n").alias("n_shingles"), F.lit(None).cast("bigint").alias("component")))
 
 
 def first_of_each_group(documents: DataFrame, id: str = "doc_id", text: str = "text", shingle_words: int = SHINGLE_WORDS, similarity: tuple[int, int] = SIMILARITY) -> DataFrame:

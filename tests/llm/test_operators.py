@@ -115,6 +115,14 @@ def test_similar_groups(spark, size, similarity):
     assert {r.id: (r.n_shingles, r.component) for r in rows} == {i: (len(s), least[i]) for i, s in enumerate(sets)}
 
 
+def test_documents_without_an_id_are_in_no_group(spark):
+    text = " ".join(prose(1, 30))
+    frame = spark.createDataFrame([(1, text), (2, text), (None, text), (None, text), (None, None)], "doc_id bigint, text string")
+    rows = sorted((r.id or 0, r.n_shingles, r.component) for r in jaccard.similar_groups(frame).collect())
+    assert rows == [(0, 0, None), (0, 26, None), (0, 26, None), (1, 26, 1), (2, 26, 1)]
+    assert jaccard.first_of_each_group(frame).count() == 4
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(10, 40)] + [(50, 51), (60, 60)], "a bigint, b bigint")
     found = {r["id"]: r["component"] for r in connected_components(edges).collect()}
