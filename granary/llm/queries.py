@@ -8,7 +8,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from granary.llm import decontamination, embeddings, jaccard, language, packing, passages, repeated_lines, suffixes, token_files, urls
+from granary.llm import decontamination, embeddings, hard_negatives, jaccard, language, nearest, packing, passages, periodic, repeated_lines, suffixes, token_files, urls
 from granary.session import work_dir
 from granary.sources.tables import read_table
 
@@ -121,3 +121,31 @@ def repeated_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("kept.removed").cast("bigint").alias("n_spans"),
         F.sha2("kept.text", 256).alias("kept_sha256"),
     )
+
+
+def phrase_run_digests(documents: DataFrame) -> DataFrame:
+    """Per document, its stretches that repeat one phrase: their number, the longest, and digests of all and of the collapsed text."""
+    found = documents.select("doc_id", periodic.periodic_runs(F.col("text")).alias("found"))
+    found = found.select("doc_id", "found.runs", "found.text", periodic.longest_run(F.col("found.runs")).alias("longest"))
+    lines = F.transform("runs", lambda r: F.format_string("%d,%d,%d\n", r["start"], r["length"], r["period"]))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "longest.start",
+        "longest.length",
+        "longest.period",
+        F.floor(1000 * F.col("longest.length") / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
+
+
+def mined_negatives(embeddings: DataFrame) -> DataFrame:
+    """For every hundredth vector, the rows of other labels that score almost as high as its nearest of the same label."""
+    return hard_negatives.hard_negatives(embeddings, F.col("id") % 100 == 0)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth vector, the five others with the highest inner product."""
+    found = nearest.nearest(read_table(spark, data_dir, "embeddings"), F.col("id") % 50 == 0, k=5)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
