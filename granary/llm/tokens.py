@@ -1,12 +1,9 @@
 """Encode text columns with a tokenizer file of the ``tokenizers`` library.
 
-Words repeat, so each distinct word is encoded once and its ids are remembered. A text is
-cut only where a space, tab or line break follows other text. The byte-level and word-level
-BPE pre-tokenizers always end a piece there, so the ids are those of the whole text. Texts
-with other white space, where that doesn't hold, are encoded whole.
-
-A plain byte-level BPE needs no such memory: ``tiktoken`` applies the same merges to the same
-pieces several times as fast, and gives the same ids.
+Two common kinds of byte-pair encoding are applied by ``tiktoken``, which merges several
+times as fast and gives the same ids: plain byte-level ones, and those that lower-case a
+text, drop its white space and mark the ends of words. Other tokenizers, and the few texts
+in which a character would be treated differently, are left to the library itself.
 
 The strings of special tokens are ordinary text.
 """
@@ -15,106 +12,119 @@ from __future__ import annotations
 
 import json
 import re
+import unicodedata
 from functools import cache
 
 import numpy as np
 
-#: Distinct words remembered by one Python worker, in two generations of half as many.
-MAX_WORDS = 1_000_000
-#: Longer words are rare, and are encoded without being remembered.
-MAX_WORD_CHARS = 48
-
-_WORD = re.compile(r"[ \t\r\n]*[^ \t\r\n]+|[ \t\r\n]+")
-_OTHER_SPACE = re.compile(r"[\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200f\u2028\u2029\u202f\u205f\u2060\u3000\ufeff]")
-
 
 class Encoder:
-    """Texts to ids, as little-endian unsigned 32-bit integers."""
+    """Texts to ids, as little-endian unsigned 32-bit integers, by the library."""
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
-        self._known: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
-        # Whether case and white space around a word make no difference.
-        self._folds = len(set(self._encode(["Ab", "ab", "\nab"]))) == 1
+        self.vocabulary = self._tokenizer.get_vocab_size(with_added_tokens=True)
 
-    @property
-    def vocabulary(self) -> int:
-        return self._tokenizer.get_vocab_size(with_added_tokens=True)
+    def encode(self, text: str | None) -> bytes:
+        return np.array(self._tokenizer.encode(text or "", add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(self, text: str | None) -> bytes:
-        if not text:
-            return b""
-        if _OTHER_SPACE.search(text):
-            return self._encode([text])[0]
-        words = _WORD.findall(text)
-        found = list(map(self._known.get, words))
-        if None in found:
-            fresh = self._learn({w for w, ids in zip(words, found, strict=True) if ids is None})
-            found = [fresh[w] if ids is None else ids for w, ids in zip(words, found, strict=True)]
-        return b"".join(found)
-
-    def _learn(self, words: set[str]) -> dict[str, bytes]:
-        """The ids of words that the younger generation lacks."""
-        ids = {w: self._older.get(w) for w in words}
-        parts = {w: self._parts(w) for w in words if ids[w] is None}
-        stems = {p: self._known.get(p) or self._older.get(p) for own in parts.values() for p in own}
-        new = [p for p, own in stems.items() if own is None]
-        stems.update(zip(new, self._encode(new), strict=True))
-        ids.update((w, b"".join([stems[p] for p in own])) for w, own in parts.items())
-        if len(self._known) > MAX_WORDS // 2:
-            self._known, self._older = {}, self._known
-        self._known.update((w, own) for w, own in (stems | ids).items() if len(w) <= MAX_WORD_CHARS)
-        return ids
-
-    def _parts(self, word: str) -> tuple[str, ...]:
-        """A word without the stops that follow its last letter, and those; pre-tokenizers part them as well."""
-        stem = word.rstrip(".,!")
-        cut = len(stem) if stem and stem[-1].isalpha() else len(word)
-        stem, stops = word[:cut], word[cut:]
-        if self._folds and stem.isascii():
-            stem = stem.strip().lower()
-        return (stem, stops) if stops else (stem,)
-
-
-#: How byte-level BPE parts a text.
-_PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+def _merger(vocabulary: dict[str, int], pieces: str, word_end: str = "", marker: bytes = b""):
+    """A ``tiktoken`` encoding whose ids are in the order of its merges; a word's end is written as ``marker``."""
+    import tiktoken
+
+    # Bytes that don't print are written as the characters from 256 on.
+    printed = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printed]
+    values = {chr(b): b for b in printed} | {chr(256 + i): b for i, b in enumerate(others)}
+    ranks = {}
+    for token, rank in vocabulary.items():
+        ends = bool(word_end) and token.endswith(word_end)
+        ranks[bytes(values[c] for c in (token.removesuffix(word_end) if ends else token)) + (marker if ends else b"")] = rank
+    return tiktoken.Encoding("merges", pat_str=pieces, mergeable_ranks=ranks, special_tokens={})
 
 
 class ByteEncoder:
-    """Texts to ids by a byte-level BPE whose ids are in the order of its merges."""
+    """Texts to ids by a byte-level BPE."""
+
+    #: How it parts a text.
+    PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
     def __init__(self, vocabulary: dict[str, int], size: int):
-        import tiktoken
-
-        # Bytes that don't print are written as the characters from 256 on.
-        printed = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        others = [b for b in range(256) if b not in printed]
-        values = {chr(b): b for b in printed} | {chr(256 + i): b for i, b in enumerate(others)}
-        ranks = {bytes(values[c] for c in token): rank for token, rank in vocabulary.items()}
-        self._encoding = tiktoken.Encoding("byte_level", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={})
+        self._encoding = _merger(vocabulary, self.PIECES)
         self.vocabulary = size
 
     def encode(self, text: str | None) -> bytes:
         return np.array(self._encoding.encode_ordinary(text or ""), "<u4").tobytes()
 
 
+#: Marks the end of a word while it is merged.
+_END = "\x01"
+_ASCII_WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+")
+_WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w\s]|_)+")
+
+
+#: White space that the pattern above and the tokenizer file treat alike.
+_SPACES = set(" \t\n\r")
+
+
+def _read_alike(character: str) -> bool:
+    """Whether Python and the library class and lower-case a character alike.
+
+    They may not for numbers that aren't digits, rarer white space, characters that only one
+    of them knows, and the letter sigma.
+    """
+    if character in _SPACES:
+        return True
+    return character != "Σ" and character.isprintable() and unicodedata.category(character) not in ("Nl", "No", "Zs")
+
+
+class WordEncoder:
+    """Texts to ids by a BPE of lower-cased words whose tokens tell where a word ends."""
+
+    NORMALIZER = ["NFC", "Replace", "Lowercase"]
+    PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
+    def __init__(self, definition: str, vocabulary: dict[str, int], word_end: str):
+        self._encoding = _merger(vocabulary, f"[^{_END}]*{_END}", word_end, _END.encode())
+        self._library = Encoder(definition)
+        self.vocabulary = self._library.vocabulary
+        self._alike: set[str] = set()
+
+    def encode(self, text: str | None) -> bytes:
+        if not text:
+            return b""
+        unseen = set(text) - self._alike
+        self._alike.update(filter(_read_alike, unseen))
+        if not unseen <= self._alike:
+            return self._library.encode(text)
+        if text.isascii():
+            words = _ASCII_WORD.findall(text.lower())
+        else:
+            words = _WORD.findall(unicodedata.normalize("NFC", text).lower())
+        words.append("")
+        return np.array(self._encoding.encode_ordinary(_END.join(words)), "<u4").tobytes()
+
+
 @cache
-def encoder(definition: str) -> Encoder | ByteEncoder:
+def encoder(definition: str) -> Encoder | ByteEncoder | WordEncoder:
     """This process's encoder for a tokenizer definition (the content of its JSON file)."""
     parts = json.loads(definition)
     model, special = parts["model"], {t["content"] for t in parts["added_tokens"]}
-    plain = parts["normalizer"] is None and parts["pre_tokenizer"] == {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
+    normalizer, cutter = parts["normalizer"], parts["pre_tokenizer"]
     merges = ["".join(m.split(" ") if isinstance(m, str) else m) for m in model.get("merges", [])]
     vocabulary = {token: i for token, i in model["vocab"].items() if token not in special}
-    if plain and not model.get("end_of_word_suffix") and sorted(vocabulary, key=vocabulary.get)[256:] == merges:
+    word_end = model.get("end_of_word_suffix")
+    if sorted(vocabulary, key=vocabulary.get)[512 if word_end else 256 :] != merges:
+        return Encoder(definition)
+    if not word_end and normalizer is None and cutter == {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}:
         return ByteEncoder(vocabulary, len(model["vocab"].keys() | special))
+    lowered = normalizer and [n["type"] for n in normalizer.get("normalizers", [])] == WordEncoder.NORMALIZER
+    if word_end and lowered and [c.get("pattern") for c in cutter.get("pretokenizers", [])] == [{"Regex": WordEncoder.PIECES}, None]:
+        return WordEncoder(definition, vocabulary, word_end)
     return Encoder(definition)
 
 

@@ -269,7 +269,8 @@ def test_encoders_agree_with_the_library(name):
     plain, rng = Tokenizer.from_file(path), random.Random(2)
     plain.encode_special_tokens = True
     pool = "abcdeABC  \n\t'.,!é́ñß日本١½²Ⅷ_#$%\x1c\x00  stredvm"
-    texts = ["".join(rng.choices(pool, k=rng.randint(1, 60))) for _ in range(3000)] + ["<|endoftext|> a", "it's. DON'T!"]
+    texts = ["".join(rng.choices(pool, k=rng.randint(1, 60))) for _ in range(3000)] + ["<|endoftext|> a", "it's. DON'T!", "", "\x01", "word\x01 word"]
+    texts += ["".join(chr(rng.choice([rng.randint(32, 0x24F), rng.randint(0x250, 0xD7FF), rng.randint(0x10000, 0x1FFFF)])) for _ in range(20)) for _ in range(3000)]
     encoder = tokens.encoder(tokens.read_definition(path))
     for text in texts:
         assert np.array(plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes() == encoder.encode(text)
