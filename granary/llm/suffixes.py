@@ -41,11 +41,11 @@ SEED_BYTES = 16
 #: A stretch has so many windows at most, so that the lengths of suffixes fit a byte.
 MAX_WINDOWS = 128
 #: Suffixes sorted together by a task, and about as many merged by one.
-RUN = 1 << 18
+RUN = 1 << 17
 
 _STRETCHES = "seed bigint, id bigint, place bigint"
 _RUNS = "range int, shared binary, lengths binary, rest binary, ids array<bigint>, starts array<int>"
-_SPANS = "array<struct<first: int, last: int>>"
+_SPANS = "id bigint, first int, last int"
 _ARROW_SPANS = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
 
 
@@ -145,9 +145,16 @@ def merge_runs(runs: list[Iterator[tuple[int, bytes]]]) -> Iterator[tuple[int, b
             node //= 2
 
 
-def _span_table(spans: dict[int, list[tuple[int, int]]]) -> pa.Table:
-    lists = [[{"first": a, "last": b} for a, b in own] for own in spans.values()]
-    return pa.table({"id": pa.array(list(spans), pa.int64()), "spans": pa.array(lists, _ARROW_SPANS)})
+def _span_table(spans: list[tuple[int, int, int]]) -> pa.Table:
+    """Each document's spans, with those that overlap or touch as one."""
+    ids, firsts, lasts = np.array(sorted(spans), np.int64).reshape(-1, 3).T
+    # Documents lie end to end, so that one running maximum serves all.
+    shift = np.concatenate([[0], np.cumsum(ids[1:] != ids[:-1])])[: len(ids)] * (int(lasts.max(initial=0)) + 1)
+    reach = np.maximum.accumulate(lasts + shift)
+    begins = np.ones(len(ids), bool)
+    begins[1:] = (firsts[1:] + shift[1:] > reach[:-1]) | (ids[1:] != ids[:-1])
+    ends = np.append(begins[1:], True)[: len(ids)]
+    return pa.table({"id": ids[begins], "first": firsts[begins].astype(np.int32), "last": (reach - shift)[ends].astype(np.int32)})
 
 
 def _runs(size: int, n_ranges: int):
@@ -199,9 +206,9 @@ def _merged(size: int):
     """The spans of each document that an earlier one has, among the suffixes of a range."""
 
     def find(rows: pa.Table) -> pa.Table:
-        spans = defaultdict(list)
+        spans: list[tuple[int, int, int]] = []
         for ids, ends in zip(*(rows.filter(pc.field("rest").is_null()).column(c).to_pylist() for c in ("ids", "starts")), strict=True):
-            spans[ids[0]] += zip(ends[::2], ends[1::2], strict=True)
+            spans += [(ids[0], first, last) for first, last in zip(ends[::2], ends[1::2], strict=True)]
         runs = rows.filter(pc.field("rest").is_valid())
         columns = {name: runs.column(name).to_pylist() for name in ("shared", "lengths", "rest", "ids", "starts")}
         places = [iter(zip(ids, starts, strict=True)) for ids, starts in zip(columns["ids"], columns["starts"], strict=True)]
@@ -217,7 +224,7 @@ def _merged(size: int):
         for suffix, holder, own in zip(distinct, holders, members, strict=True):
             for id, start in own:
                 if id > holder:
-                    spans[id].append((start, start + len(suffix)))
+                    spans.append((id, start, start + len(suffix)))
         if not distinct:
             return _span_table(spans)
         # Suffixes that share a seed and yet differ may have single windows in common.
@@ -227,7 +234,7 @@ def _merged(size: int):
         _, kind, counts = np.unique(seeds, return_inverse=True, return_counts=True)
         varied = np.flatnonzero(counts[kind] > 1)
         for i, first, last in _later_windows(data, np.append(firsts, len(data)), varied, np.array(holders), size):
-            spans[holders[i]] += [(start + first, start + last + size) for id, start in members[i] if id == holders[i]]
+            spans += [(id, start + first, start + last + size) for id, start in members[i] if id == holders[i]]
         return _span_table(spans)
 
     return find
@@ -282,8 +289,8 @@ def repeated_spans(documents: DataFrame, id: str = "doc_id", text: str = "text",
     n_ranges = max(1, shared.count() // RUN, documents.sparkSession.sparkContext.defaultParallelism)
     listed = F.collect_list(F.struct("place", F.pmod("hashed", F.lit(n_ranges)).alias("range"))).alias("listed")
     runs = texts.join(shared.groupBy("id").agg(listed), "id").select("id", "text", "listed").mapInArrow(_runs(min_bytes, n_ranges), _RUNS)
-    merged = runs.groupBy("range").applyInArrow(_merged(min_bytes), f"id bigint, spans {_SPANS}")
-    return stored(merged, "repeated_spans").groupBy("id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    merged = runs.groupBy("range").applyInArrow(_merged(min_bytes), _SPANS)
+    return stored(merged, "repeated_spans").groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
 
 KEPT_TYPE = "struct<n_bytes: int, removed: array<struct<first: int, last: int>>, text: binary>"
