@@ -26,6 +26,12 @@ def iso_day_prefix(text: Column) -> Column:
     return F.when(ok, head)
 
 
+def parse_wall_time(text: Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` text, or with ``/`` in the date, to a time without time zone, else NULL."""
+    written = text.rlike(r"\A\d{4}([-/])\d{2}\1\d{2} \d{2}:\d{2}:\d{2}\z")
+    return F.when(written, F.translate(text, "/", "-").try_cast("timestamp_ntz"))
+
+
 def unpadded_parts(day: Column) -> list[Column]:
     """Year, month and day of a date as unpadded strings."""
     return [F.date_format(day, "y"), F.date_format(day, "M"), F.date_format(day, "d")]

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from granary.session import session_conf, unique_name
@@ -270,6 +270,21 @@ def insert_dynamic_partitions(df: DataFrame, table: str, overwrite: bool = True)
         df.write.insertInto(table, overwrite=overwrite)
 
 
+def replace_partitions(df: DataFrame, table: str, values: Sequence[str]) -> None:
+    """Replace the partitions ``values`` of a table with one partition column, its last, by ``df``.
+
+    A partition that gets no rows is emptied; others stay as they are. Which ones got rows is
+    noted while they are written, so the rows are computed once.
+    """
+    column = df.columns[-1]
+    df = df.where(F.col(column).isin(list(values)))
+    written = Observation(unique_name("partitions"))
+    insert_dynamic_partitions(df.observe(written, F.collect_set(column).alias("filled")), table)
+    emptied = set(values) - set(written.get["filled"] or [])
+    if emptied:
+        drop_partitions(df.sparkSession, table, [{column: value} for value in sorted(emptied)])
+
+
 def clustered(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rows with equal values together, in tasks of even size; a large value is split over several."""
     return df.hint("rebalance", *columns)

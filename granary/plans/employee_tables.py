@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from granary.operators import tables as T
 from granary.plans.employees import load_departments, load_employees
 from granary.plans.registry import query
-from granary.session import path_exists, scratch_database
+from granary.session import path_exists, scratch_database, stored
 from granary.sources.snapshot import export_table, import_table, read_snapshot
 from granary.sources.tables import EMPLOYEE_COLUMNS
 
@@ -132,6 +132,29 @@ def employee_replace_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(table)
 
 
+def described_columns(spark: SparkSession, table: str, stage: str) -> DataFrame:
+    """One row per column of a table: its place, name, type, comment and number of filled rows."""
+    fields = spark.table(table).schema.fields
+    listed = [(stage, i, f.name, f.dataType.simpleString(), f.metadata.get("comment")) for i, f in enumerate(fields, 1)]
+    columns = spark.createDataFrame(listed, "stage string, pos int, column_name string, column_type string, comment string")
+    filled = spark.table(table).agg(*(F.count(F.col(f"`{f.name}`")).alias(f.name) for f in fields))
+    counts = filled.unpivot([], filled.columns, "column_name", "n_filled")
+    return columns.join(F.broadcast(counts), "column_name").select(*columns.columns, "n_filled")
+
+
+@query
+def employee_column_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append a commented column, then replace all columns by commented ones; describe the table after each."""
+    db, _ = scratch_database(spark, "emp_comments")
+    table = f"{db}.emp"
+    load_employees(spark, data_dir).write.saveAsTable(table)
+    T.add_columns(spark, table, [("class", "string", "class NO.")])
+    # Described before the next change, so that its counts are of this stage.
+    added = stored(described_columns(spark, table, "added"), "columns_added")
+    T.replace_columns(spark, table, [("id", "double", "ID"), ("name", "string")])
+    return added.unionByName(described_columns(spark, table, "replaced"))
+
+
 @query
 def employee_truncate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill and truncate a managed table: no rows, all eight columns left."""
@@ -265,3 +288,19 @@ UNION ALL SELECT '02', '01', CAST(0 AS BIGINT)"""
 EMPLOYEE_PARTITION_RECOVER_SQL = "SELECT deptno, CAST(count(*) AS BIGINT) AS n_rows FROM employees GROUP BY deptno"
 EMPLOYEE_DYNAMIC_PARTITION_INSERT_SQL = """
 SELECT e.empno AS id, e.ename AS name, d.loc AS location FROM employees e JOIN departments d ON e.deptno = d.deptno"""
+
+EMPLOYEE_COLUMN_COMMENTS_SQL = """
+WITH c(stage, pos, column_name, column_type, comment, n_filled) AS (
+  SELECT * FROM (VALUES
+    ('added', 1, 'empno', 'bigint', NULL, (SELECT count(empno) FROM employees)),
+    ('added', 2, 'ename', 'string', NULL, (SELECT count(ename) FROM employees)),
+    ('added', 3, 'job', 'string', NULL, (SELECT count(job) FROM employees)),
+    ('added', 4, 'mgr', 'bigint', NULL, (SELECT count(mgr) FROM employees)),
+    ('added', 5, 'hiredate', 'string', NULL, (SELECT count(hiredate) FROM employees)),
+    ('added', 6, 'sal', 'double', NULL, (SELECT count(sal) FROM employees)),
+    ('added', 7, 'comm', 'double', NULL, (SELECT count(comm) FROM employees)),
+    ('added', 8, 'deptno', 'bigint', NULL, (SELECT count(deptno) FROM employees)),
+    ('added', 9, 'class', 'string', 'class NO.', 0),
+    ('replaced', 1, 'id', 'double', 'ID', (SELECT count(empno) FROM employees)),
+    ('replaced', 2, 'name', 'string', NULL, (SELECT count(ename) FROM employees))))
+SELECT * FROM c"""

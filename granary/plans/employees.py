@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from granary.functions.dates import parse_loose_date, unpadded_parts
 from granary.functions.user import drop_sql_function, register_sql_function
 from granary.operators.ranking import global_row_number, top_k
+from granary.operators.hierarchy import follow_to_top
 from granary.plans.registry import query
 from granary.session import unique_name
 from granary.sources.tables import EMPLOYEE_COLUMNS, read_table
@@ -163,10 +164,7 @@ def employee_pay_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def employee_hiredate_parts(spark: SparkSession, data_dir: str, as_of: str = "2020-12-17") -> DataFrame:
     """Parsed hire date with its parts, dates 30 days either side, and tenure in days."""
-    try:
-        dt.date.fromisoformat(as_of)
-    except ValueError:
-        raise ValueError(f"as_of must be a yyyy-MM-dd date, not {as_of!r}") from None
+    as_of = _iso_date(as_of)
     emp = load_employees(spark, data_dir).select("empno", "hiredate")
     hire = parse_loose_date(F.col("hiredate"))
     parsed = emp.select("empno", "hiredate", hire.alias("hire"))
@@ -185,6 +183,47 @@ def employee_hiredate_parts(spark: SparkSession, data_dir: str, as_of: str = "20
     )
 
 
+@query
+def employee_reporting_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every employee's top manager and level below them, and the people below each employee.
+
+    Employees whose chain of managers runs into a circle have neither.
+    """
+    emp = load_employees(spark, data_dir).select("empno", "ename", "mgr")
+    lines = follow_to_top(emp, "empno", "mgr").withColumnRenamed("id", "empno")
+    return emp.select("empno", "ename").join(lines, "empno").select(
+        "empno",
+        "ename",
+        F.col("top").alias("top_empno"),
+        F.col("level").cast("int").alias("level"),
+        "n_direct",
+        F.col("n_below").alias("n_reports"),
+    )
+
+
+@query
+def employee_anniversaries(spark: SparkSession, data_dir: str, as_of: str | None = None, days: int = 90) -> DataFrame:
+    """Employees whose work anniversary falls within ``days`` days from ``as_of`` (default: today).
+
+    A hire on 29 February has its anniversary on the 28th in years without a 29th.
+    """
+    today = F.current_date() if as_of is None else F.to_date(F.lit(_iso_date(as_of)))
+    emp = load_employees(spark, data_dir).select("empno", "ename", today.alias("as_of"), parse_loose_date(F.col("hiredate")).alias("hire"))
+    # Whole years are added to the hire date itself, so that a leap day returns in leap years.
+    this_year = F.greatest(F.year("as_of") - F.year("hire"), F.lit(1))
+    passed = F.add_months("hire", 12 * this_year) < F.col("as_of")
+    years = (this_year + passed.cast("int")).cast("int")
+    found = emp.withColumn("years", years).withColumn("anniversary", F.add_months("hire", 12 * F.col("years")))
+    return found.where(F.datediff("anniversary", "as_of") <= days).select("empno", "ename", "as_of", "hire", "anniversary", "years")
+
+
+def _iso_date(text: str) -> str:
+    try:
+        return dt.date.fromisoformat(text).isoformat()
+    except ValueError:
+        raise ValueError(f"as_of must be a yyyy-MM-dd date, not {text!r}") from None
+
+
 @query
 def udf_scalar_registered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register a lower-casing SQL function, call it from SQL over employees, then drop it.
@@ -205,6 +244,29 @@ def udf_scalar_registered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- reference SQL (DuckDB)
 
+EMPLOYEE_REPORTING_LINES_SQL = """
+WITH RECURSIVE e AS (
+  SELECT empno, ename, CASE WHEN mgr IN (SELECT empno FROM employees) THEN mgr END AS boss FROM employees
+), lines AS (
+  SELECT empno, empno AS top_empno, 0 AS level, [empno] AS above FROM e WHERE boss IS NULL
+  UNION ALL
+  SELECT e.empno, l.top_empno, l.level + 1, list_append(l.above, e.empno) FROM e JOIN lines l ON e.boss = l.empno
+), below AS (SELECT unnest(above) AS empno, count(*) - 1 AS n FROM lines GROUP BY 1)
+SELECT e.empno, e.ename, l.top_empno, l.level,
+       (SELECT count(*) FROM e d WHERE d.boss = e.empno) AS n_direct, b.n AS n_reports
+FROM e LEFT JOIN lines l USING (empno) LEFT JOIN below b USING (empno)"""
+
+EMPLOYEE_ANNIVERSARIES_SQL = r"""
+WITH e AS (
+  SELECT empno, ename, current_date AS as_of, CAST(try_strptime(hiredate, '%Y-%m-%d') AS DATE) AS hire FROM employees
+), dated AS (
+  SELECT *, unnest(range(1, 400)) AS years FROM e WHERE hire IS NOT NULL
+), found AS (
+  SELECT empno, ename, as_of, hire, CAST(hire + to_years(CAST(years AS INTEGER)) AS DATE) AS anniversary, years
+  FROM dated WHERE hire + to_years(CAST(years AS INTEGER)) >= as_of
+  QUALIFY row_number() OVER (PARTITION BY empno ORDER BY years) = 1)
+SELECT empno, ename, as_of, hire, anniversary, CAST(years AS INTEGER) AS years FROM found WHERE anniversary - as_of <= 90"""
+
 _EMP = "empno, ename, job, mgr, hiredate, sal, comm, deptno"
 
 EMPLOYEE_FILTER_COMPARE_SQL = f"SELECT {_EMP} FROM employees WHERE sal > 1000"

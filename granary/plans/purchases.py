@@ -9,14 +9,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from granary.functions.dates import parse_loose_date
-from granary.operators.ranking import first_tile, global_percent_rank
+from granary.operators.ranking import first_tile, global_percent_rank, weight_before
 from granary.operators.windows import consecutive_runs, neighbours, running_frames, with_group_sums
 from granary.plans.registry import query
-from granary.session import shared_root
+from granary.session import shared_root, stored
 from granary.sources.tables import read_table
 
 
@@ -98,6 +98,56 @@ def purchase_streaks(spark: SparkSession, data_dir: str, min_days: int = 2) -> D
     return runs.select("buyer", "first_day", "last_day", "n_days")
 
 
+@query
+def purchase_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of first purchase, the share of its buyers who bought in each later month.
+
+    Buyers are reduced to their months before anything is compared; the grid that keeps
+    months without a buyer has a row per pair of calendar months at most.
+    """
+    months = load_purchases(spark, data_dir).select("buyer", F.trunc("day", "month").alias("month")).distinct()
+    cohorts = months.groupBy("buyer").agg(F.min("month").alias("cohort"))
+    month_no = F.months_between("month", "cohort").cast("int").alias("month_no")
+    active = stored(months.join(cohorts, "buyer").groupBy("cohort", month_no).agg(F.count("*").alias("n_buyers")), "cohort_months")
+    sizes = active.where("month_no = 0").select("cohort", F.col("n_buyers").alias("cohort_size"))
+    latest = active.select(F.max(F.add_months("cohort", F.col("month_no")))).scalar()
+    grid = sizes.select("*", F.explode(F.sequence(F.lit(0), F.months_between(latest, F.col("cohort")).cast("int"))).alias("month_no"))
+    n_buyers = F.coalesce("n_buyers", F.lit(0))
+    return grid.join(active, ["cohort", "month_no"], "left").select(
+        F.date_format("cohort", "yyyy-MM").alias("cohort"),
+        "month_no",
+        n_buyers.alias("n_buyers"),
+        "cohort_size",
+        (n_buyers / F.col("cohort_size")).alias("retention"),
+    )
+
+
+def _fifth(buyers: DataFrame, measure: str, total: int) -> Column:
+    """A score from 1 to 5 by the share of buyers with a smaller value.
+
+    The counts per value are summed in parallel. Only the least value of each score is
+    needed then, so buyers are compared with four numbers and not joined to their ranks.
+    """
+    counts = buyers.groupBy(measure).agg(F.count("*").alias("n"))
+    before = weight_before(counts, [F.col(measure).asc()], "n")
+    scored = before.groupBy((1 + F.floor(5 * F.col("before") / total)).cast("int").alias("score")).agg(F.min(measure).alias("least"))
+    score = F.lit(1)
+    for row in scored.orderBy("score").collect():
+        score = F.when(F.col(measure) >= F.lit(row["least"]), row["score"]).otherwise(score)
+    return score
+
+
+@query
+def purchase_buyer_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every buyer's scores from 1 to 5 for how recently, how often and for how much they bought."""
+    cost = F.coalesce(F.sum("cost"), F.lit(0)).alias("total")
+    buyers = load_purchases(spark, data_dir).groupBy("buyer").agg(F.max("day").alias("last_day"), F.count("*").alias("n_purchases"), cost)
+    buyers = stored(buyers, "buyers")
+    total = buyers.count()
+    scores = {"recency": "last_day", "frequency": "n_purchases", "monetary": "total"}
+    return buyers.select("*", *(_fifth(buyers, measure, total).alias(name) for name, measure in scores.items()))
+
+
 # --------------------------------------------------------------------------- reference SQL (DuckDB)
 
 PURCHASES_SQL = r"""
@@ -108,6 +158,23 @@ WITH parsed AS (
   FROM purchases
 ), p AS (SELECT buyer, day, cost FROM parsed WHERE day IS NOT NULL)"""
 
+PURCHASE_COHORT_RETENTION_SQL = PURCHASES_SQL + """
+, months AS (SELECT DISTINCT buyer, date_trunc('month', day) AS month FROM p)
+, cohorts AS (SELECT buyer, min(month) AS cohort FROM months GROUP BY buyer)
+, sizes AS (SELECT cohort, count(*) AS cohort_size FROM cohorts GROUP BY cohort)
+, grid AS (SELECT cohort, cohort_size, unnest(range(0, date_diff('month', cohort, (SELECT max(month) FROM months)) + 1)) AS month_no FROM sizes)
+, active AS (SELECT cohort, date_diff('month', cohort, month) AS month_no, count(*) AS n FROM months JOIN cohorts USING (buyer) GROUP BY ALL)
+SELECT strftime(cohort, '%Y-%m') AS cohort, CAST(month_no AS INTEGER) AS month_no, coalesce(n, 0) AS n_buyers, cohort_size,
+       coalesce(n, 0) / cohort_size AS retention
+FROM grid LEFT JOIN active USING (cohort, month_no)"""
+
+PURCHASE_BUYER_SCORES_SQL = PURCHASES_SQL + """
+, b AS (SELECT buyer, max(day) AS last_day, count(*) AS n_purchases, CAST(coalesce(sum(cost), 0) AS BIGINT) AS total FROM p GROUP BY buyer)
+SELECT *, CAST(1 + 5 * (rank() OVER (ORDER BY last_day) - 1) // count(*) OVER () AS INTEGER) AS recency,
+       CAST(1 + 5 * (rank() OVER (ORDER BY n_purchases) - 1) // count(*) OVER () AS INTEGER) AS frequency,
+       CAST(1 + 5 * (rank() OVER (ORDER BY total) - 1) // count(*) OVER () AS INTEGER) AS monetary
+FROM b"""
+
 PURCHASE_MONTH_BUYERS_SQL = PURCHASES_SQL + """
 SELECT buyer, CAST(count(*) OVER () AS BIGINT) AS n_buyers
 FROM (SELECT DISTINCT buyer FROM p WHERE strftime(day, '%Y-%m') = '2017-04')"""

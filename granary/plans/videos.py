@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from granary.functions.text import lower_text, string_length
 from granary.operators import cleaning
 from granary.operators.ranking import rank_within, top_k
-from granary.operators.tables import clustered, drop_partitions, insert_dynamic_partitions
+from granary.operators.tables import clustered, insert_dynamic_partitions, quote, replace_partitions
 from granary.plans.registry import query
 from granary.session import scratch_database, work_dir
 from granary.sources.tables import read_table
@@ -105,15 +105,28 @@ def category_rows(videos: DataFrame) -> DataFrame:
     return videos.select(*cols)
 
 
+def _top_of_category(rows: DataFrame, category: str, measure: str, k: int) -> DataFrame:
+    """The first ``k`` rows of a category by ``measure`` (views or ratings), then video id, then the other."""
+    other = "ratings" if measure == "views" else "views"
+    order = [F.col(measure).desc_nulls_last(), F.col("video_id").asc_nulls_last(), F.col(other).desc_nulls_last()]
+    return top_k(rows.where(F.col("category") == F.lit(category)).select("category", "video_id", "views", "ratings"), order, k)
+
+
+def category_reports(rows: DataFrame, category: str = "Music", k: int = 10) -> dict[str, DataFrame]:
+    """A category's most viewed and most rated videos, and every category's most viewed, from rows per video and category."""
+    by_views = rank_within(rows, ["category"], [F.col("views").desc_nulls_last()], k=k)
+    reports = {
+        "top_viewed": _top_of_category(rows, category, "views", k),
+        "top_rated": _top_of_category(rows, category, "ratings", k),
+        "top_per_category": by_views,
+    }
+    return {name: report.select("category", F.col("rank").cast("int").alias("rank"), "video_id", "views", "ratings") for name, report in reports.items()}
+
+
 def report_category_top(videos: DataFrame, category: str, measure: str = "views", k: int = 10) -> DataFrame:
     """Top ``k`` videos of one category by ``measure`` (views or ratings)."""
     inside = videos.where(F.array_contains("categories", category))
-    rows = inside.select("video_id", "views", "ratings", F.explode("categories").alias("category"))
-    rows = rows.where(F.col("category") == F.lit(category))
-    order = [F.col(measure).desc_nulls_last(), F.col("video_id").asc_nulls_last()]
-    if measure != "views":
-        order.append(F.col("views").desc_nulls_last())
-    top = top_k(rows, order, k)
+    top = _top_of_category(inside.select("video_id", "views", "ratings", F.explode("categories").alias("category")), category, measure, k)
     cols = ["video_id", "views"] if measure == "views" else ["video_id", "ratings", "views"]
     return top.select(F.col("rank").cast("int"), *cols)
 
@@ -226,13 +239,19 @@ def crawl_day_video_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def whole_lines(raw: DataFrame) -> DataFrame:
+    """The crawl, failing on a line that holds a line feed: as text it would come back as two."""
+    broken = F.raise_error(F.lit("a crawl line holds a line feed"))
+    return raw.withColumn("line", F.when(F.contains("line", F.lit("\n")), broken).otherwise(F.col("line")))
+
+
 def clean_crawl_to_text(raw: DataFrame, out_dir: str) -> dict[str, int]:
     """Write cleaned lines as text, one sub-folder per crawl day, and count lines.
 
     The counters ride on the write itself (no extra pass). Returns the kept and
     rejected line counts.
     """
-    observed, obs = cleaning.observe_quality(raw, "video_clean")
+    observed, obs = cleaning.observe_quality(whole_lines(raw), "video_clean")
     cleaned = clustered(cleaning.clean_lines(observed), ["crawl_day"])
     cleaned.write.mode("errorifexists").partitionBy("crawl_day").text(out_dir)
     got = obs.get
@@ -263,6 +282,31 @@ def video_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_cleaned_text(spark, out)
 
 
+def declare_video_text(spark: SparkSession, table: str, folder: str) -> None:
+    """Declare typed videos with list columns over cleaned text files, which are queried in place.
+
+    ``<table>_lines`` is an external table of the lines and ``table`` a view that types them.
+    Dropping both keeps the files.
+    """
+    spark.sql(f"CREATE TABLE {table}_lines (value STRING) USING text OPTIONS ('lineSep' = '\\n') LOCATION '{quote(folder)}'")
+    columns = []
+    for i, (name, typ) in enumerate(cleaning.VIDEO_SCHEMA):
+        field = f"get(fields, {i})"
+        typed = f"split({field}, '&', -1)" if typ == "array<string>" else f"try_cast({field} AS {typ})"
+        columns.append(f"{typed} AS {name}")
+    spark.sql(f"CREATE VIEW {table} AS SELECT {', '.join(columns)} FROM (SELECT split(value, '\\t', -1) AS fields FROM {table}_lines)")
+
+
+@query
+def video_text_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned crawl as text files, read through a declared table with list columns."""
+    db, folder = scratch_database(spark, "video_text")
+    path = posixpath.join(folder, "cleaned")
+    cleaning.clean_lines(whole_lines(raw_crawl(spark, data_dir)), keep=[]).write.text(path)
+    declare_video_text(spark, f"{db}.videos", path)
+    return spark.table(f"{db}.videos")
+
+
 def _save_orc_snappy(df: DataFrame, table: str) -> DataFrame:
     df.write.format("orc").option("compression", "snappy").mode("overwrite").saveAsTable(table)
     return df.sparkSession.table(table)
@@ -306,6 +350,29 @@ def video_category_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return _save_orc_snappy(category_rows(load_videos(spark, data_dir)), f"{db}.video_category")
 
 
+@query
+def video_category_reports(spark: SparkSession, data_dir: str, category: str = "Music") -> DataFrame:
+    """The three category reports, answered from one stored table of videos by category."""
+    db, _ = scratch_database(spark, "category_reports")
+    rows = _save_orc_snappy(category_rows(load_videos(spark, data_dir)), f"{db}.video_category")
+    found = [report.select(F.lit(name).alias("report"), "*") for name, report in category_reports(rows, category).items()]
+    return found[0].unionByName(found[1]).unionByName(found[2])
+
+
+@query
+def video_uploader_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per uploader and category, the share of the uploader's videos that name it.
+
+    Both counts combine before the shuffle, so they are joined as one row per uploader and
+    category, however many videos an uploader has.
+    """
+    videos = load_videos(spark, data_dir)
+    named = videos.select("uploader", F.explode(F.array_distinct("categories")).alias("category"))
+    counts = named.groupBy("uploader", "category").agg(F.count("*").alias("n_videos"))
+    totals = videos.groupBy("uploader").agg(F.count("*").alias("n_total"))
+    return counts.join(totals, "uploader").select("uploader", "category", "n_videos", "n_total", (F.col("n_videos") / F.col("n_total")).alias("share"))
+
+
 DAILY_COLUMNS = ["crawl_day", "video_id", "uploader", "views", "categories", "related_ids"]
 
 
@@ -323,17 +390,12 @@ def load_crawl_days(raw: DataFrame, table: str, days: list[str] | None = None) -
     A rerun or a resumed run rewrites its own days and leaves the others alone. A day that
     is named and has no complete line any more is emptied.
     """
-    spark = raw.sparkSession
-    if days is not None:
-        raw = raw.where(F.col("crawl_day").isin(days))
     videos = cleaning.parse_videos(raw, keep=["crawl_day"])
     rows = videos.select("video_id", "uploader", "views", "categories", "related_ids", "crawl_day")
-    insert_dynamic_partitions(rows, table)
-    if days is not None:
-        filled = {r["crawl_day"] for r in rows.select("crawl_day").distinct().collect()}
-        emptied = [{"crawl_day": day} for day in days if day not in filled]
-        if emptied:
-            drop_partitions(spark, table, emptied)
+    if days is None:
+        insert_dynamic_partitions(rows, table)
+    else:
+        replace_partitions(rows, table, days)
 
 
 @query
@@ -359,17 +421,17 @@ def video_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     db, folder = scratch_database(spark, "video_report")
     videos, lines = ingest_videos(raw_crawl(spark, data_dir), db)
     uploaders = _save_orc_snappy(load_uploaders(spark, data_dir), f"{db}.uploaders")
-    _save_orc_snappy(category_rows(videos), f"{db}.video_category")
+    by_category = category_reports(_save_orc_snappy(category_rows(videos), f"{db}.video_category"))
     reports = {
         "top_viewed": report_top_viewed(videos),
         "top_categories": report_top_categories(videos),
         "top_viewed_categories": report_top_viewed_categories(videos),
         "related_category_rank": report_related_category_rank(videos),
-        "category_top_viewed": report_category_top(videos, "Music", "views"),
-        "category_top_rated": report_category_top(videos, "Music", "ratings"),
+        "category_top_viewed": by_category["top_viewed"].select("rank", "video_id", "views"),
+        "category_top_rated": by_category["top_rated"].select("rank", "video_id", "ratings", "views"),
         "top_uploaders": report_top_uploaders(uploaders),
         "top_uploader_videos": report_top_uploader_videos(uploaders, videos),
-        "top_per_category": report_top_per_category(videos),
+        "top_per_category": by_category["top_per_category"].select("category", "video_id", "views", "rank"),
     }
     root = posixpath.join(folder, "reports")
 
@@ -471,6 +533,21 @@ SELECT category, video_id, views, rank FROM (
          CAST(rank() OVER (PARTITION BY category ORDER BY views DESC NULLS LAST) AS INTEGER) AS rank
   FROM rows) WHERE rank <= 10"""
 
+VIDEO_CATEGORY_REPORTS_SQL = VIDEOS_SQL + """
+, rows AS (SELECT unnest(categories) AS category, video_id, views, ratings FROM videos)
+, viewed AS (SELECT *, row_number() OVER (ORDER BY views DESC NULLS LAST, video_id, ratings DESC NULLS LAST) AS rank FROM rows WHERE category = 'Music')
+, rated AS (SELECT *, row_number() OVER (ORDER BY ratings DESC NULLS LAST, video_id, views DESC NULLS LAST) AS rank FROM rows WHERE category = 'Music')
+, every AS (SELECT *, rank() OVER (PARTITION BY category ORDER BY views DESC NULLS LAST) AS rank FROM rows)
+SELECT report, category, CAST(rank AS INTEGER) AS rank, video_id, views, ratings FROM (
+  SELECT 'top_viewed' AS report, * FROM viewed UNION ALL SELECT 'top_rated', * FROM rated UNION ALL SELECT 'top_per_category', * FROM every)
+WHERE rank <= 10"""
+
+VIDEO_UPLOADER_CATEGORY_MIX_SQL = VIDEOS_SQL + """
+, named AS (SELECT uploader, unnest(list_distinct(categories)) AS category FROM videos)
+, totals AS (SELECT uploader, count(*) AS n_total FROM videos GROUP BY uploader)
+SELECT uploader, category, count(*) AS n_videos, any_value(n_total) AS n_total, count(*) / any_value(n_total) AS share
+FROM named JOIN totals USING (uploader) GROUP BY uploader, category"""
+
 VIDEO_CATEGORY_TABLE_SQL = VIDEOS_SQL + """
 SELECT video_id, uploader, age, unnest(categories) AS category, length, views, rate, ratings, comments, related_ids
 FROM videos"""

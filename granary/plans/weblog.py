@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from granary.functions.dates import iso_day_prefix
 from granary.operators.ordering import InversionCounter
-from granary.operators.tables import check_partition_fanout, create_table, insert_dynamic_partitions
+from granary.operators.tables import check_partition_fanout, create_table, insert_dynamic_partitions, replace_partitions
 from granary.plans.registry import query
 from granary.session import data_file_bytes, scratch_database, work_dir
 from granary.sources.delimited import declare_delimited_table, parse_lines, read_delimited, write_delimited
@@ -67,7 +67,6 @@ def weblog_convert_parquet(spark: SparkSession, data_dir: str, codec: str = "sna
 FOOTPRINT_LAYOUTS = [("text", "none"), ("orc", "none"), ("orc", "zlib"), ("orc", "snappy"), ("parquet", "snappy")]
 
 
-@query
 @query
 def weblog_storage_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes on disk of the log as text and as ORC/Parquet with several codecs.
@@ -168,11 +167,12 @@ def create_day_table(spark: SparkSession, table: str) -> None:
 
 
 def write_days(log: DataFrame, table: str, days: list[str] | None = None) -> None:
-    """Replace the day partitions present in ``log`` (or only ``days``); others are kept."""
-    rows = with_day(log)
-    if days is not None:
-        rows = rows.where(F.col("day").isin(days))
-    insert_dynamic_partitions(rows.select(*WEB_LOG_COLUMNS, "day"), table)
+    """Replace the day partitions present in ``log`` (or ``days``, which may be emptied); others are kept."""
+    rows = with_day(log).select(*WEB_LOG_COLUMNS, "day")
+    if days is None:
+        insert_dynamic_partitions(rows, table)
+    else:
+        replace_partitions(rows, table, days)
 
 
 def _daily_table(spark: SparkSession, data_dir: str) -> str:

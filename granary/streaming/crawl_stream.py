@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from granary.operators import cleaning
+from granary.streaming.files import process_new_files
 
 CRAWL_SCHEMA = "crawl_day string, line string"
 
@@ -45,34 +46,13 @@ def batch_writer(out_dir: str):
     return write
 
 
-def run_clean_stream(
-    spark: SparkSession,
-    source_dir: str,
-    out_dir: str,
-    checkpoint_dir: str,
-    source_format: str = "parquet",
-    max_files_per_trigger: int | None = 1000,
-    write_batch=None,
-) -> None:
+def run_clean_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, write_batch=None, **options) -> None:
     """Process every file now in ``source_dir`` that earlier runs have not, then stop.
 
-    At most ``max_files_per_trigger`` files go into one micro-batch, so a
-    large backlog is worked off in bounded batches. ``write_batch`` replaces
-    the default :func:`batch_writer` (for instance to add side outputs).
+    ``write_batch`` replaces the default :func:`batch_writer` (for instance to add side
+    outputs); ``options`` are those of the file reader.
     """
-    reader = spark.readStream.format(source_format).schema(CRAWL_SCHEMA).option("recursiveFileLookup", "true")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.load(source_dir).select("crawl_day", "line")
-    query = (
-        stream.writeStream.foreachBatch(write_batch or batch_writer(out_dir))
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(f"cleaning stream failed: {query.exception()}")
+    process_new_files(spark, source_dir, CRAWL_SCHEMA, write_batch or batch_writer(out_dir), checkpoint_dir, **options)
 
 
 def cleaned_lines(spark: SparkSession, out_dir: str) -> DataFrame:
