@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from granary.session import session_conf, unique_name
@@ -273,16 +273,20 @@ def insert_dynamic_partitions(df: DataFrame, table: str, overwrite: bool = True)
 def replace_partitions(df: DataFrame, table: str, values: Sequence[str]) -> None:
     """Replace the partitions ``values`` of a table with one partition column, its last, by ``df``.
 
-    A partition that gets no rows is emptied; others stay as they are. Which ones got rows is
-    noted while they are written, so the rows are computed once.
+    A partition that gets no rows is emptied; others stay as they are. It is told by its
+    files: those of a partition that was written are new.
     """
-    column = df.columns[-1]
-    df = df.where(F.col(column).isin(list(values)))
-    written = Observation(unique_name("partitions"))
-    insert_dynamic_partitions(df.observe(written, F.collect_set(column).alias("filled")), table)
-    emptied = set(values) - set(written.get["filled"] or [])
+    spark, column = df.sparkSession, df.columns[-1]
+
+    def files(value: str) -> set[str]:
+        return set(spark.table(table).where(F.col(column) == value).inputFiles())
+
+    held = {row[0] for row in list_partitions(spark, table).collect()}
+    before = {value: files(value) for value in sorted(held.intersection(values))}
+    insert_dynamic_partitions(df.where(F.col(column).isin(list(values))), table)
+    emptied = [{column: value} for value, old in before.items() if old & files(value)]
     if emptied:
-        drop_partitions(df.sparkSession, table, [{column: value} for value in sorted(emptied)])
+        drop_partitions(spark, table, emptied)
 
 
 def clustered(df: DataFrame, columns: Sequence[str]) -> DataFrame:
