@@ -1,12 +1,13 @@
 """Link embeddings of one label that point almost the same way.
 
 Vectors are rotated by random signs and fast Hadamard transforms, and hashed to the axis
-that lies nearest (a cross-polytope). ``HASHES`` such axes make a bucket, and a vector
-enters the buckets of its nearest and second nearest axes (multiprobe) in each of
-``TABLES`` tables. The vectors of a bucket are compared exactly, in blocks by matrix
+that lies nearest (a cross-polytope). A few such axes make a bucket, and a vector enters the
+buckets of its nearest and second nearest axes (multiprobe) in each of ``TABLES`` tables. The
+more vectors a label has, the more axes make a bucket, so that a vector meets few others by
+chance however many there are, and the work doesn't grow with their square. The vectors of a bucket are compared exactly, in blocks by matrix
 products in double precision. A pair that shares several buckets is counted in one only,
 so links are summed without listing them. What is linked is certain; the tables and probes
-leave a close pair about one chance in several thousand to share no bucket.
+leave a close pair less than one chance in a thousand to share no bucket.
 
 Equal vectors of one label are one class and are compared once.
 
@@ -17,6 +18,7 @@ link. Rows with the same id are counted each, under that id.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,7 +32,9 @@ from granary.llm.storage import stored
 
 MIN_COSINE = 0.98
 TABLES = 6
-HASHES = 2
+MIN_HASHES = 2
+#: Vectors of a label that meet in a bucket by chance, at most.
+BY_CHANCE = 0.25
 ROTATIONS = 3
 #: Vectors compared with as many others at a time.
 BLOCK = 512
@@ -49,30 +53,46 @@ def hadamard(vectors: np.ndarray) -> np.ndarray:
     return vectors
 
 
-def bucket_keys(vectors: np.ndarray, labels: np.ndarray, tables: int = TABLES) -> np.ndarray:
+def n_hashes(label_size: int, width: int) -> int:
+    """The axes of a bucket, for labels of so many vectors: these are dealt over about ``width`` buckets per axis."""
+    return max(MIN_HASHES, math.ceil(math.log(max(1, label_size) / BY_CHANCE, width)))
+
+
+def bucket_keys(vectors: np.ndarray, labels: np.ndarray, label_size: int, tables: int = TABLES) -> np.ndarray:
     """The buckets of every vector: for each table, all choices of its two nearest axes per hash."""
     n, size = vectors.shape
     width = 1 << max(1, (size - 1).bit_length())
-    signs = np.random.default_rng(width).choice([-1.0, 1.0], (tables, HASHES, ROTATIONS, width))
+    hashes = n_hashes(label_size, width)
+    signs = np.random.default_rng(width).choice([-1.0, 1.0], (tables, hashes, ROTATIONS, width))
     padded = np.zeros((n, width))
     padded[:, :size] = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     salts = textscan.mix(labels.astype(np.int64).view(np.uint64) * np.uint64(2_654_435_761) + np.uint64(size))
     keys = []
     for table in range(tables):
         buckets = [np.full(n, table, np.uint64)]
-        for hashed in range(HASHES):
+        for hashed in range(hashes):
             turned = padded
             for rotation in range(ROTATIONS):
                 turned = hadamard(turned * signs[table, hashed, rotation])
             near = np.argpartition(-np.abs(turned), 1, axis=1)[:, :2]
             axes = 2 * near + (np.take_along_axis(turned, near, 1) < 0)
-            buckets = [b * np.uint64(2 * width) + axes[:, k].astype(np.uint64) for b in buckets for k in (0, 1)]
+            buckets = [textscan.mix(b) * np.uint64(2 * width) + axes[:, k].astype(np.uint64) for b in buckets for k in (0, 1)]
         keys += [textscan.mix(salts ^ textscan.mix(b)) for b in buckets]
     return np.stack(keys, axis=1).view(np.int64)
 
 
-def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+def _keys(label_size: int):
+    """Each vector with its buckets."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _batch_keys(batch, label_size)
+
+    return find
+
+
+def _batch_keys(batch: pa.RecordBatch, label_size: int) -> Iterator[pa.RecordBatch]:
+    if len(batch):
         column = batch.column("vector")
         sizes, flat = column.value_lengths().to_numpy(), column.flatten().to_numpy()
         begins, labels = np.cumsum(sizes) - sizes, batch.column("label").to_numpy()
@@ -80,7 +100,7 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = np.flatnonzero(sizes == size)
             for part in np.array_split(rows, -(-len(rows) * size // (1 << 18))):
                 vectors = flat[begins[part][:, None] + np.arange(size)]
-                keys = bucket_keys(vectors, labels[part])
+                keys = bucket_keys(vectors, labels[part], label_size)
                 lists = [pa.ListArray.from_arrays(np.arange(len(part) + 1, dtype=np.int32) * a.shape[1], a.reshape(-1)) for a in (vectors, keys)]
                 own = batch.take(pa.array(part))
                 yield pa.record_batch({"id": own.column("id"), "copies": own.column("copies"), "vector": lists[0], "keys": lists[1]})
@@ -125,15 +145,16 @@ def similar_vectors(vectors: DataFrame, id: str = "vec_id", vector: str = "embed
     rows = vectors.select(F.col(id).cast("bigint").alias("id"), F.col(label).cast("bigint").alias("label"), F.col(vector).cast("array<double>").alias("vector"))
     finite = F.forall("vector", lambda v: v.isNotNull() & (F.abs(v) < float("inf")) & ~F.isnan(v)) & F.exists("vector", lambda v: v != 0)
     rows = rows.withColumns({"fit": F.coalesce(F.col("label").isNotNull() & finite, F.lit(False)), "a": F.xxhash64("label", "vector"), "b": F.xxhash64(F.lit(1), "label", "vector")})
-    classes = rows.where("fit").groupBy("a", "b").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
+    classes = rows.where("fit").groupBy("a", "b").agg(F.min("id").alias("first"), F.count("*").alias("copies"), F.first("label").alias("label"))
     classes = stored(classes, "vector_classes")
+    label_size = classes.groupBy("label").count().agg(F.max("count")).first()[0] or 0
     key = F.col("a").bitwiseXOR(F.col("b")).alias("key")
     members = rows.select("id", "fit", "a", key).join(classes.select(key, F.col("a").alias("first_a"), "first", "copies"), "key").where("fit and a = first_a")
     members = stored(members.select("id", "first", "copies"), "vector_members")
 
     firsts = rows.where("fit").join(classes.select("first", "copies", F.col("a").alias("first_a")), (F.col("id") == F.col("first")) & (F.col("a") == F.col("first_a")))
     firsts = firsts.dropDuplicates(["id", "a"]).select("id", "label", "copies", "vector")
-    keyed = stored(firsts.mapInArrow(_keys, _KEYED), "vector_buckets")
+    keyed = stored(firsts.mapInArrow(_keys(label_size), _KEYED), "vector_buckets")
     buckets = keyed.select("id", F.explode("keys").alias("bucket"))
     blocks = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select(F.bitwise_not("bucket").alias("key"), F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     met = keyed.select("*", F.explode("keys").alias("bucket")).withColumn("key", F.bitwise_not("bucket")).join(blocks, "key")

@@ -27,7 +27,6 @@ every row is ``und``.
 from __future__ import annotations
 
 import math
-import re
 from functools import cache
 
 import numpy as np
@@ -55,7 +54,6 @@ OWN_PHRASES = 6
 PIECE = 640
 
 PREDICTION_TYPE = "struct<lang: string, score: double, bits: double, limit: double>"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def transitions(text: np.ndarray, n_symbols: int) -> np.ndarray:
@@ -175,7 +173,7 @@ class Languages:
         rows, held = [], 0
         texts = column.to_pylist()
         for i, text in enumerate(texts):
-            if text and self.names and _LETTER.search(text):
+            if text and self.names and any(map(str.isalpha, text)):
                 out.append({})
                 rows.append(i)
                 held += len(text)

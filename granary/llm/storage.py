@@ -2,18 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from granary.session import stored
 
-from granary.session import session_conf, work_dir
-
-
-def stored(frame: DataFrame, label: str) -> DataFrame:
-    """The frame, written to the shared work folder and read back.
-
-    It is computed once however often it is used, and a lost executor takes nothing with it.
-    Its shuffle files are deleted when the table is written, before the next ones come.
-    """
-    path = work_dir(frame.sparkSession, label)
-    with session_conf(frame.sparkSession, spark_sql_classic_shuffleDependency_fileCleanup_enabled="true"):
-        frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+__all__ = ["stored"]

@@ -163,7 +163,7 @@ def test_languages_of_held_out_text(spark):
     rows = [(i, " ".join("".join(rng.choices(letters[lang], k=5)) for _ in range(120)), lang) for i in range(80) for lang in letters]
     frame = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
     excerpts = language.fit_excerpts(frame.where("doc_id < 60"))
-    odd = spark.createDataFrame([(100, None, "xa"), (101, "12 ?!", "xa"), (102, "", None)], frame.schema)
+    odd = spark.createDataFrame([(100, None, "xa"), (101, "12 ?!", "xa"), (102, "", None), (103, "½ ² Ⅸ", "xa")], frame.schema)
     found = frame.where("doc_id >= 60").union(odd).withColumn("p", language.predict_language(excerpts, F.col("text"), spark)).collect()
     assert all(r.p.lang == (r.lang if r.doc_id < 100 else language.UNDETERMINED) and 0 <= r.p.score <= 1 for r in found)
     none = frame.limit(3).select(language.predict_language(language.fit_excerpts(frame.limit(0)), F.col("text"), spark).alias("p"))
