@@ -28,8 +28,11 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without the lines that an earlier one has."""
-    found = repeated_lines.drop_repeated_lines(docs)
-    return found.withColumns({"text": F.col("kept_text"), "n_chars": F.char_length("kept_text").cast("bigint")}).select(*docs.columns)
+    # The operator's own columns would take the place of documents' columns so named.
+    others = F.struct(*(column for column in docs.columns if column != "text"))
+    whole = docs.select("doc_id", "text", others.alias("__document"))
+    found = repeated_lines.drop_repeated_lines(whole).select("__document.*", F.col("kept_text").alias("__text"))
+    return found.withColumns({"text": F.col("__text"), "n_chars": F.char_length("__text").cast("bigint")}).select(*docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
