@@ -9,6 +9,7 @@ is not atomic, but no step removes data before its copy is verified.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -121,9 +122,10 @@ def _beside(spark: SparkSession, table: str) -> str | None:
 
 
 def rewrite_table(spark: SparkSession, table: str, rows: DataFrame, partition_by: Sequence[str], folder: str | None) -> None:
-    """Replace ``table`` with ``rows`` (derived from it), keeping its format, comment and properties.
+    """Replace ``table`` with ``rows`` (derived from it), keeping its format, codec, buckets, comment and properties.
 
-    Column comments are those of ``rows``. The new table is external if it gets a folder, else managed.
+    Column comments are those of ``rows``, whose columns stand where the old ones do; a bucketing
+    by a column that is gone ends. The new table is external if it gets a folder, else managed.
     """
     info = table_info(spark, table)
     properties = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
@@ -133,6 +135,16 @@ def rewrite_table(spark: SparkSession, table: str, rows: DataFrame, partition_by
     writer = (clustered(rows, partition_by) if partition_by else rows).write.format(info.get("Provider", "parquet"))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    for option in info.get("Storage Properties", "").strip("[]").split(", "):
+        name, _, value = option.partition("=")
+        if value and name not in ("serialization.format", "path"):
+            writer = writer.option(name, value)
+    renamed = dict(zip(spark.table(table).columns, rows.columns, strict=False))
+    buckets, order = ([renamed.get(c) for c in re.findall("`([^`]+)`", info.get(f"{kind} Columns", ""))] for kind in ("Bucket", "Sort"))
+    if buckets and None not in buckets:
+        writer = writer.bucketBy(int(info["Num Buckets"]), *buckets)
+        if order and None not in order:
+            writer = writer.sortBy(*order)
     if folder:
         writer = writer.option("path", folder)
     try:
@@ -334,18 +346,19 @@ def write_bucketed(
     fmt: str = "parquet",
     write_tasks: int | None = None,
 ) -> None:
-    """Store ``df`` in ``n`` buckets by ``key``, sorted by ``sort_by`` within each file.
-
-    Rows are dealt round-robin over ``write_tasks`` tasks (default: the
-    session's shuffle partitions) and each task writes at most one file per
-    bucket. A bucket is then a set of files, which Spark reads as one bucket,
-    so every key still lies in one bucket and equally bucketed tables still
-    join without a shuffle; but a hot key, or a pile of identical rows, is
-    written by all tasks rather than by the one task its hash would pick.
+    """Store ``df`` in ``n`` buckets by ``key``, each sorted by ``sort_by``.
+
+    Rows are dealt in the order of their bucket and ``sort_by`` over ``write_tasks`` tasks of
+    even size (default: the session's shuffle partitions). A bucket is then a few files
+    whose ranges follow each other, which Spark reads as one bucket, so equally bucketed
+    tables join without a shuffle. A hot key is written by several tasks, and so is a pile
+    of identical rows: equal places in the order are told apart by where a row was read.
     """
     if write_tasks is None:
         write_tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    writer = df.repartition(write_tasks).write.format(fmt).bucketBy(n, key)
+    placed = df.withColumn("__read", F.monotonically_increasing_id())
+    placed = placed.repartitionByRange(write_tasks, F.pmod(F.hash(key), F.lit(n)), *sort_by, "__read").drop("__read")
+    writer = placed.write.format(fmt).bucketBy(n, key)
     if sort_by:
         writer = writer.sortBy(*sort_by)
     writer.saveAsTable(table)

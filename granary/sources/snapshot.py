@@ -15,7 +15,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from granary.operators.tables import partition_columns, quote
+from granary.operators.tables import clustered, partition_columns, quote
 
 
 def export_table(spark: SparkSession, table: str, folder: str) -> dict:
@@ -30,7 +30,7 @@ def export_table(spark: SparkSession, table: str, folder: str) -> dict:
         "properties": props,
         "source_table": table,
     }
-    writer = df.write.mode("errorifexists").format("parquet")
+    writer = (clustered(df, parts) if parts else df).write.mode("errorifexists").format("parquet")
     if parts:
         writer = writer.partitionBy(*parts)
     writer.save(posixpath.join(folder, "data"))
@@ -61,9 +61,10 @@ def import_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
         raise ValueError(f"table {table} already exists")
     manifest = read_manifest(spark, folder)
     rows = read_snapshot(spark, folder)
-    writer = rows.write.format(manifest["format"]).mode("errorifexists")
-    if manifest["partition_columns"]:
-        writer = writer.partitionBy(*manifest["partition_columns"])
+    parts = manifest["partition_columns"]
+    writer = (clustered(rows, parts) if parts else rows).write.format(manifest["format"]).mode("errorifexists")
+    if parts:
+        writer = writer.partitionBy(*parts)
     writer.saveAsTable(table)
     props = {k: v for k, v in manifest.get("properties", {}).items() if not k.startswith(("spark.", "transient_"))}
     if props:

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from granary.operators import tables
 from granary.operators.hierarchy import follow_to_top
 from granary.plans import purchases, search_sessions, video_graph, video_history, videos, weblog, weblog_sessions
 from granary.session import path_exists, scratch_database
@@ -234,3 +235,28 @@ def test_scores_share_ties(spark, tmp_path):
     spark.createDataFrame(bought, "buyer string, orderdate string, cost bigint").write.parquet(str(tmp_path / "purchases.parquet"))
     found = {r.buyer: r for r in purchases.purchase_buyer_scores(spark, str(tmp_path)).collect()}
     assert [found[f"b{i}"].monetary for i in range(5)] == [1, 2, 2, 4, 5] and {r.recency for r in found.values()} == {1}
+
+
+# --------------------------------------------------------------------------- stored tables
+
+
+def test_files_of_a_bucket_follow_each_other_in_time(spark):
+    db, _ = scratch_database(spark, "bucket_order")
+    # Made up: one id holds half the rows, and one row is repeated many times.
+    log = spark.range(20_000).select(F.when(F.col("id") % 2 == 0, 1).otherwise(F.col("id") % 97).alias("id"), (F.col("id") * 7919 % 10_007).alias("t"))
+    log = log.unionByName(spark.range(5000).select(F.lit(5).cast("bigint").alias("id"), F.lit(3).cast("bigint").alias("t")))
+    tables.write_bucketed(log, f"{db}.b", 4, "id", ["t"], write_tasks=12)
+    stored = spark.table(f"{db}.b").select("*", F.input_file_name().alias("file"))
+    files = stored.groupBy("file").agg(F.min("t").alias("first"), F.max("t").alias("last"), F.countDistinct(F.pmod(F.hash("id"), F.lit(4))).alias("n"), F.first(F.pmod(F.hash("id"), F.lit(4))).alias("bucket"))
+    listed = sorted((r.bucket, r["first"], r["last"]) for r in files.collect() if r.n == 1)
+    assert 12 <= len(listed) == files.count() <= 16 and stored.count() == 25_000
+    assert all(a[2] <= b[1] for a, b in zip(listed, listed[1:], strict=False) if a[0] == b[0])
+
+
+def test_rewrites_keep_buckets_and_codec(spark):
+    db, _ = scratch_database(spark, "rewritten")
+    spark.range(100).select("id", F.col("id").cast("string").alias("name")).write.format("orc").option("compression", "zlib").bucketBy(3, "id").sortBy("name").saveAsTable(f"{db}.t")
+    tables.change_column(spark, f"{db}.t", "id", "number", "bigint")
+    info = tables.table_info(spark, f"{db}.t")
+    assert (info["Num Buckets"], info["Bucket Columns"], info["Sort Columns"]) == ("3", "[`number`]", "[`name`]")
+    assert all(".zlib." in file for file in spark.table(f"{db}.t").inputFiles()) and spark.table(f"{db}.t").count() == 100
