@@ -38,6 +38,8 @@ BY_CHANCE = 0.25
 ROTATIONS = 3
 #: Vectors compared with as many others at a time.
 BLOCK = 512
+#: Small buckets are compared in groups, one for so many vectors.
+POOL = 1024
 
 _KEYED = "id bigint, copies bigint, vector array<double>, keys array<bigint>"
 
@@ -110,20 +112,35 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return column.combine_chunks().flatten().to_numpy().reshape(len(column), -1)
 
 
+def _close_in_buckets(vectors: np.ndarray, norms: np.ndarray, buckets: np.ndarray, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """The close pairs of many small buckets: in the order of buckets, each row with the next one, then the one after it, and so on."""
+    order = np.argsort(buckets, kind="stable")
+    sorted_buckets, at, apart, found = buckets[order], np.arange(len(order)), 1, [np.zeros((2, 0), np.int64)]
+    while len(at := at[at + apart < len(order)]) and len(at := at[sorted_buckets[at] == sorted_buckets[at + apart]]):
+        a, b = order[at], order[at + apart]
+        close = np.einsum("ij,ij->i", vectors[a], vectors[b]) >= min_cosine * norms[a] * norms[b]
+        found.append(np.stack([a[close], b[close]]))
+        apart += 1
+    return tuple(np.concatenate(found, axis=1))
+
+
 def _links(min_cosine: float):
-    """How many vectors each one is linked with, first met in this bucket, and a forest of links."""
+    """How many vectors each one is linked with, first met in these buckets, and a forest of links."""
 
     def find(key: tuple, block: pa.Table) -> pa.Table:
-        bucket, x, y = (k.as_py() for k in key)
-        ids, own, copies = (block.column(c).to_numpy() for c in ("id", "own", "copies"))
+        _, x, y = (k.as_py() for k in key)
+        ids, own, copies, buckets = (block.column(c).to_numpy() for c in ("id", "own", "copies", "bucket"))
         vectors, keys = _matrix(block.column("vector")), _matrix(block.column("keys"))
         norms = np.sqrt((vectors * vectors).sum(axis=1))
-        a, b = np.nonzero(np.triu(vectors @ vectors.T >= min_cosine * np.outer(norms, norms), 1))
-        if x != y:  # pairs within a block are compared where it meets itself
+        if x < 0:
+            a, b = _close_in_buckets(vectors, norms, buckets, min_cosine)
+        else:
+            a, b = np.nonzero(np.triu(vectors @ vectors.T >= min_cosine * np.outer(norms, norms), 1))
+        if x != y and x >= 0:  # pairs within a block are compared where it meets itself
             a, b = a[own[a] != own[b]], b[own[a] != own[b]]
         first = np.ones(len(a), bool)
         for i in range(keys.shape[1]):
-            earlier = keys[a, i] < bucket
+            earlier = keys[a, i] < buckets[a]
             first[earlier] &= ~(keys[a[earlier], i][:, None] == keys[b[earlier]]).any(axis=1)
         a, b = a[first], b[first]
         links = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
@@ -159,8 +176,14 @@ def similar_vectors(vectors: DataFrame, id: str = "vec_id", vector: str = "embed
     blocks = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select(F.bitwise_not("bucket").alias("key"), F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     met = keyed.select("*", F.explode("keys").alias("bucket")).withColumn("key", F.bitwise_not("bucket")).join(blocks, "key")
     met = met.withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    met = met.select("id", "copies", "vector", "keys", "own", "bucket", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
-    links = stored(met.groupBy("bucket", "x", "y").applyInArrow(_links(min_cosine), "id bigint, links bigint, other bigint"), "vector_links")
+    # Small buckets of vectors of one length are compared many at a time.
+    n_pools = max(vectors.sparkSession.sparkContext.defaultParallelism, keyed.count() // POOL)
+    small = F.col("blocks") == 1
+    pool = F.when(small, F.pmod("bucket", F.lit(n_pools))).otherwise(F.col("bucket")).alias("pool")
+    x = F.when(small, -1).otherwise(F.least("own", "other")).alias("x")
+    y = F.when(small, F.size("vector")).otherwise(F.greatest("own", "other")).alias("y")
+    met = met.select("id", "copies", "vector", "keys", "own", "bucket", pool, x, y)
+    links = stored(met.groupBy("pool", "x", "y").applyInArrow(_links(min_cosine), "id bigint, links bigint, other bigint"), "vector_links")
 
     groups = connected_components(links.select(F.col("id").alias("a"), F.col("other").alias("b")))
     counts = links.groupBy("id").agg(F.sum("links").alias("links")).join(groups, "id", "left")
