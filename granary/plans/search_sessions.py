@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from granary.plans.registry import query
 from granary.plans.search import load_log
-from granary.session import stored
+from granary.session import scratch_database, stored
 
 #: Sessions with more distinct keywords than this aren't listed pair by pair.
 PAIRED_KEYWORDS = 1000
@@ -78,3 +78,47 @@ SELECT keyword, CAST(row_number() OVER w AS INTEGER) AS rank, related, n_both, s
 FROM scored
 WINDOW w AS (PARTITION BY keyword ORDER BY similarity DESC, encode(related))
 QUALIFY row_number() OVER w <= 5"""
+
+
+# --------------------------------------------------------------------------- sessions that aren't people
+
+#: Seconds within which a session's clicks are counted.
+BURST_SECONDS = 60
+
+
+def click_bursts(log: DataFrame, limit: int) -> DataFrame:
+    """Per session its clicks, the most within ``BURST_SECONDS``, when these first begin, and whether they exceed ``limit``.
+
+    Equal rows are one click. Clicks are counted per second first, so that a session's window
+    grows with its time span, not with its rows.
+    """
+    seconds = log.distinct().groupBy("uid", "time2").agg(F.count("*").alias("n"))
+    ahead = Window.partitionBy("uid").orderBy("time2").rangeBetween(0, BURST_SECONDS - 1)
+    bursts = seconds.withColumn("burst", F.sum("n").over(ahead))
+    # The greatest burst, and the earliest among equal ones.
+    found = bursts.groupBy("uid").agg(F.sum("n").alias("n_clicks"), F.max(F.struct("burst", (-F.col("time2")).alias("earliest"))).alias("peak"))
+    return found.select("uid", "n_clicks", F.col("peak.burst").alias("peak"), (-F.col("peak.earliest")).alias("peak_start"), (F.col("peak.burst") > limit).alias("is_robot"))
+
+
+def write_without_robots(log: DataFrame, sessions: DataFrame, table: str) -> None:
+    """Store all rows, repeats included, of the sessions that aren't robots."""
+    robots = sessions.where("is_robot").select(F.reverse("uid").alias("key"))
+    log.withColumn("key", F.reverse("uid")).join(robots, "key", "left_anti").select(*log.columns).write.saveAsTable(table)
+
+
+@query
+def search_robot_sessions(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
+    """Sessions with their fastest clicking; the log is stored without those of more than ``limit`` clicks a minute."""
+    log = load_log(spark, data_dir)
+    sessions = stored(click_bursts(log, limit), "click_bursts")
+    db, _ = scratch_database(spark, "people_log")
+    write_without_robots(log, sessions, f"{db}.search_log")
+    return sessions
+
+
+SEARCH_ROBOT_SESSIONS_SQL = """
+WITH clicks AS (SELECT DISTINCT * FROM search_log)
+, bursts AS (
+  SELECT uid, time2, count(*) OVER (PARTITION BY uid ORDER BY time2 RANGE BETWEEN CURRENT ROW AND 59 FOLLOWING) AS burst FROM clicks)
+SELECT uid, count(*) AS n_clicks, max(burst) AS peak, arg_min(time2, (-burst, time2)) AS peak_start, max(burst) > 10 AS is_robot
+FROM bursts GROUP BY uid"""

@@ -1,4 +1,4 @@
-"""The graph of related videos: standing among them.
+"""The graph of related videos: standing in it, and what to watch next.
 
 A link leads from a video to each crawled video that any of its lines lists as related.
 A few hot videos are linked from everywhere, so links are reduced before a shuffle wherever
@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from granary.operators.ranking import rank_within
 from granary.plans.registry import query
-from granary.plans.videos import load_videos
+from granary.plans.videos import VIDEOS_SQL, load_videos
 from granary.session import stored
 
 #: The share of a video's score that its related videos get; the rest goes to all alike.
@@ -64,3 +65,39 @@ def video_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     found = influence(*related_links(load_videos(spark, data_dir)))
     return found.select(F.col("id").alias("video_id"), "score", "links_in", "links_out")
 
+
+def suggestions(links: DataFrame, views: DataFrame, k: int) -> DataFrame:
+    """Per ``source`` the ``k`` targets two links away, but not one, that most ways lead to: ``suggested``, ``n_paths``, ``views``.
+
+    Ways are counted before the shuffle where they start and end alike. A video that many
+    others link to costs as many rows as it has links of its own for each of them; the join
+    can split it.
+    """
+    onward = links.select(F.col("source").alias("target"), F.col("target").alias("suggested"))
+    ways = links.join(onward, "target").where("source <> suggested").groupBy("source", "suggested").agg(F.count("*").alias("n_paths"))
+    new = ways.join(links.withColumnRenamed("target", "suggested"), ["source", "suggested"], "left_anti")
+    order = [F.desc("n_paths"), F.desc_nulls_last("views"), F.asc("suggested")]
+    return rank_within(new.join(views.withColumnRenamed("id", "suggested"), "suggested"), ["source"], order, k=k, method="row_number")
+
+
+@query
+def video_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For each video, the videos that its related videos lead to most often and that it doesn't list itself."""
+    crawled = load_videos(spark, data_dir)
+    _, links = related_links(crawled)
+    views = crawled.groupBy(F.col("video_id").alias("id")).agg(F.max("views").alias("views"))
+    return suggestions(links, views, k).select(F.col("source").alias("video_id"), "rank", "suggested", "n_paths", "views")
+
+
+VIDEO_RECOMMENDATIONS_SQL = VIDEOS_SQL + """
+, nodes AS (SELECT video_id, max(views) AS views FROM videos GROUP BY video_id)
+, listed AS (SELECT DISTINCT video_id AS source, unnest(related_ids) AS target FROM videos)
+, links AS (SELECT source, target FROM listed WHERE source <> target AND target IN (SELECT video_id FROM nodes))
+, ways AS (
+  SELECT a.source, b.target AS suggested, count(*) AS n_paths FROM links a JOIN links b ON a.target = b.source
+  WHERE a.source <> b.target GROUP BY ALL)
+, ranked AS (
+  SELECT w.source, w.suggested, n_paths, n.views,
+         row_number() OVER (PARTITION BY w.source ORDER BY n_paths DESC, n.views DESC NULLS LAST, encode(w.suggested)) AS rank
+  FROM ways w JOIN nodes n ON n.video_id = w.suggested ANTI JOIN links l ON l.source = w.source AND l.target = w.suggested)
+SELECT source AS video_id, CAST(rank AS INTEGER) AS rank, suggested, n_paths, views FROM ranked WHERE rank <= 10"""

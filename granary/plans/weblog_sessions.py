@@ -209,3 +209,41 @@ WITH log AS (
 , users AS (SELECT city_id, day, count(DISTINCT end_user_id) AS n FROM log GROUP BY ALL)
 SELECT s.city_id, s.day, any_value(u.n) AS n_visitors, count(*) FILTER (WHERE signed_in = 0) AS n_anonymous_sessions
 FROM sessions s JOIN users u ON u.city_id IS NOT DISTINCT FROM s.city_id AND u.day IS NOT DISTINCT FROM s.day GROUP BY s.city_id, s.day"""
+
+
+# --------------------------------------------------------------------------- where orders come from
+
+
+def url_host(url: Column) -> Column:
+    """The host of an http address in lower case; NULL for others and where it is empty."""
+    host = F.lower(F.regexp_extract(url, r"\Ahttps?://([^/?#]*)", 1))
+    return F.when(host != "", host)
+
+
+@query
+def weblog_order_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every confirmed order with the outside site that last brought its session to the shop.
+
+    Arrivals and orders are first reduced to one row per session and second, so that a
+    session's window grows with its time span, not with its rows.
+    """
+    log = load_web_log(spark, data_dir)
+    pages = log.select("session_id", parse_wall_time(F.col("track_time")).alias("at"), url_path(F.col("url")).alias("path"), url_host(F.col("url")).alias("host"), url_host(F.col("referer")).alias("source"))
+    outside = F.when(~F.col("source").eqNullSafe(F.col("host")), F.col("source"))
+    seconds = pages.where("at is not null").groupBy("session_id", "at").agg(F.min(outside).alias("source"), F.bool_or(F.col("path") == "/order/confirm").alias("ordered"))
+    arrival = F.when(F.col("source").isNotNull(), F.struct("source", F.col("at").alias("time")))
+    latest = F.last(arrival, ignorenulls=True).over(Window.partitionBy("session_id").orderBy("at"))
+    found = seconds.where("ordered or source is not null").withColumn("latest", latest).where("ordered")
+    return found.select("session_id", F.col("at").alias("order_time"), F.col("latest.source").alias("source"), F.col("latest.time").alias("source_time"))
+
+
+WEBLOG_ORDER_SOURCES_SQL = f"""
+WITH {WEBLOG_TIMES_SQL}
+, hosts AS (
+  SELECT *, lower(nullif(regexp_extract(url, '^https?://([^/?#]*)', 1), '')) AS host,
+         lower(nullif(regexp_extract(referer, '^https?://([^/?#]*)', 1), '')) AS source
+  FROM timed WHERE seen IS NOT NULL)
+, arrivals AS (SELECT session_id, seen, min(source) AS source FROM hosts WHERE source IS NOT NULL AND source IS DISTINCT FROM host GROUP BY ALL)
+, orders AS (SELECT DISTINCT session_id, seen AS order_time FROM hosts WHERE path = '/order/confirm')
+SELECT o.session_id, o.order_time, a.source, a.seen AS source_time
+FROM orders o ASOF LEFT JOIN arrivals a ON a.session_id = o.session_id AND o.order_time >= a.seen"""

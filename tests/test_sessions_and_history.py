@@ -12,12 +12,51 @@ from pyspark.sql import functions as F
 
 from granary.operators import tables
 from granary.operators.hierarchy import follow_to_top
-from granary.plans import purchases, search_sessions, video_graph, video_history, videos, weblog, weblog_sessions
+from granary.plans import employee_tables, employees, purchases, search_sessions, video_graph, video_history, videos, weblog, weblog_sessions
 from granary.session import path_exists, scratch_database
 from granary.streaming.visit_stream import read_visits, run_visit_stream, visit_writer
 from tests.oracle import assert_matches_sql
 
 
+WITH_SQL = [
+    (video_history.video_change_history, video_history.VIDEO_CHANGE_HISTORY_SQL),
+    (video_graph.video_recommendations, video_graph.VIDEO_RECOMMENDATIONS_SQL),
+    (search_sessions.search_related_keywords, search_sessions.SEARCH_RELATED_KEYWORDS_SQL),
+    (search_sessions.search_robot_sessions, search_sessions.SEARCH_ROBOT_SESSIONS_SQL),
+    (employees.employee_reporting_lines, employees.EMPLOYEE_REPORTING_LINES_SQL),
+    (employees.employee_anniversaries, employees.EMPLOYEE_ANNIVERSARIES_SQL),
+    (employee_tables.employee_column_comments, employee_tables.EMPLOYEE_COLUMN_COMMENTS_SQL),
+    (weblog_sessions.weblog_clean_load, weblog_sessions.WEBLOG_CLEAN_LOAD_SQL),
+    (weblog_sessions.weblog_order_funnel, weblog_sessions.WEBLOG_ORDER_FUNNEL_SQL),
+    (weblog_sessions.weblog_order_sources, weblog_sessions.WEBLOG_ORDER_SOURCES_SQL),
+    (weblog_sessions.weblog_city_daily_visitors, weblog_sessions.WEBLOG_CITY_DAILY_VISITORS_SQL),
+    (purchases.purchase_cohort_retention, purchases.PURCHASE_COHORT_RETENTION_SQL),
+    (purchases.purchase_buyer_scores, purchases.PURCHASE_BUYER_SCORES_SQL),
+    (videos.video_text_table, videos.VIDEO_INGEST_SQL),
+    (videos.video_category_reports, videos.VIDEO_CATEGORY_REPORTS_SQL),
+    (videos.video_uploader_category_mix, videos.VIDEO_UPLOADER_CATEGORY_MIX_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", WITH_SQL, ids=[query.__name__ for query, _ in WITH_SQL])
+def test_query_matches_sql(spark, odd_dir, query, sql):
+    assert_matches_sql(query(spark, odd_dir), odd_dir, sql)
+
+
+def test_anniversaries_of_leap_days(spark, tmp_path):
+    # Made-up hires: one on a leap day, one today, one in the future.
+    hired = [(1, "1984-2-29"), (2, "2020-12-17"), (3, "1981-2-20"), (4, "2021-3-1"), (5, None)]
+    frame = spark.createDataFrame(hired, "empno bigint, hiredate string")
+    others = {"ename": "string", "job": "string", "mgr": "bigint", "sal": "double", "comm": "double", "deptno": "bigint"}
+    frame.withColumns({name: F.lit(None).cast(typ) for name, typ in others.items()}).write.parquet(str(tmp_path / "employees.parquet"))
+
+    def found(as_of: str) -> dict:
+        return {r.empno: (r.anniversary.isoformat(), r.years) for r in employees.employee_anniversaries(spark, str(tmp_path), as_of).collect()}
+
+    assert found("2020-12-17") == {1: ("2021-02-28", 37), 3: ("2021-02-20", 40)}
+    assert found("2023-12-17")[1] == ("2024-02-29", 40) and found("2021-12-17")[2] == ("2021-12-17", 1)
+
+
 def rows(frame) -> list[tuple]:
     return sorted(map(tuple, frame.collect()), key=str)
 
@@ -260,3 +299,27 @@ def test_rewrites_keep_buckets_and_codec(spark):
     info = tables.table_info(spark, f"{db}.t")
     assert (info["Num Buckets"], info["Bucket Columns"], info["Sort Columns"]) == ("3", "[`number`]", "[`name`]")
     assert all(".zlib." in file for file in spark.table(f"{db}.t").inputFiles()) and spark.table(f"{db}.t").count() == 100
+
+
+# --------------------------------------------------------------------------- robots and order sources
+
+
+def test_robots_are_kept_out_of_the_log(spark):
+    # Made-up clicks: two sessions, one of them a burst, with a repeated row each.
+    clicks = [("a", t) for t in (0, 30, 59, 60, 60)] + [("b", 100 + t // 4) for t in range(12)]
+    log = spark.createDataFrame([(i, u, t) for i, (u, t) in enumerate(clicks)], "id bigint, uid string, time2 bigint")
+    log = log.unionByName(log.where("id in (0, 7)"))
+    sessions = search_sessions.click_bursts(log, 10)
+    assert rows(sessions) == [("a", 5, 4, 30, False), ("b", 12, 12, 100, True)]
+    db, _ = scratch_database(spark, "people")
+    search_sessions.write_without_robots(log, sessions, f"{db}.log")
+    assert rows(spark.table(f"{db}.log")) == rows(log.where("uid = 'a'"))
+
+
+def test_orders_are_credited_to_the_latest_outside_site(spark, tmp_path):
+    # Made-up visits of one session.
+    shop = "http://Shop.test/order/confirm"
+    log = [("10:00:00", shop, "-"), ("10:01:00", "http://shop.test/", "https://b.test/x"), ("10:01:00", "http://shop.test/", "https://A.test"), ("10:02:00", shop, "http://shop.test/cart"), ("10:03:00", shop, "http://c.test/")]
+    spark.createDataFrame([(f"2013-09-18 {t}", url, "s", referer, None, None, None) for t, url, referer in log] * 2, LOG).write.parquet(str(tmp_path / "web_log.parquet"))
+    found = weblog_sessions.weblog_order_sources(spark, str(tmp_path)).orderBy("order_time").collect()
+    assert [(r.order_time.minute, r.source, r.source_time and r.source_time.minute) for r in found] == [(0, None, None), (2, "a.test", 1), (3, "c.test", 3)]
