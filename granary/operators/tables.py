@@ -72,6 +72,12 @@ def table_info(spark: SparkSession, table: str) -> dict[str, str]:
     return info
 
 
+def write_options(info: dict[str, str]) -> dict[str, str]:
+    """The options that a table's writes use, such as its codec, from :func:`table_info`."""
+    pairs = (option.partition("=")[::2] for option in info.get("Storage Properties", "").strip("[]").split(", "))
+    return {name: value for name, value in pairs if value and name not in ("serialization.format", "path")}
+
+
 def table_kind(spark: SparkSession, table: str) -> str:
     """``MANAGED`` or ``EXTERNAL``."""
     return table_info(spark, table).get("Type", "").upper()
@@ -132,13 +138,9 @@ def rewrite_table(spark: SparkSession, table: str, rows: DataFrame, partition_by
     listed = ", ".join(f"'{quote(k)}' = '{quote(v)}'" for k, v in properties.items() if not k.startswith(("spark.", "transient_")))
     expected = spark.table(table).count()
     staging = _staging_name(table)
-    writer = (clustered(rows, partition_by) if partition_by else rows).write.format(info.get("Provider", "parquet"))
+    writer = (clustered(rows, partition_by) if partition_by else rows).write.format(info.get("Provider", "parquet")).options(**write_options(info))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    for option in info.get("Storage Properties", "").strip("[]").split(", "):
-        name, _, value = option.partition("=")
-        if value and name not in ("serialization.format", "path"):
-            writer = writer.option(name, value)
     renamed = dict(zip(spark.table(table).columns, rows.columns, strict=False))
     buckets, order = ([renamed.get(c) for c in re.findall("`([^`]+)`", info.get(f"{kind} Columns", ""))] for kind in ("Bucket", "Sort"))
     if buckets and None not in buckets:

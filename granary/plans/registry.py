@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 _QUERIES: dict[str, Callable] = {}
 
-MODULES = ["videos", "employees", "employee_tables", "staff", "movies", "exams", "purchases", "search", "weblog", "video_history", "video_graph", "search_sessions", "weblog_sessions"]
+MODULES = ["videos", "employees", "employee_tables", "staff", "movies", "exams", "purchases", "search", "weblog", "video_history", "video_graph", "search_sessions", "weblog_sessions", "warehouse"]
 
 
 def query(fn: Callable) -> Callable:

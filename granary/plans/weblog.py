@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from granary.functions.dates import iso_day_prefix
+from granary.operators.compaction import files_by_partition, merge_small_files
 from granary.operators.ordering import InversionCounter
 from granary.operators.tables import check_partition_fanout, create_table, insert_dynamic_partitions, replace_partitions
 from granary.plans.registry import query
@@ -189,6 +190,15 @@ def weblog_daily_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(_daily_table(spark, data_dir))
 
 
+def compact_days(spark: SparkSession, table: str) -> DataFrame:
+    """Merge each day's small files; per day its rows, read back, and its number of files before and after."""
+    before = {r["day"]: r["n_files"] for r in files_by_partition(spark.table(table), "day").collect()}
+    merge_small_files(spark, table)
+    counted = spark.createDataFrame(list(before.items()), "day string, files_before bigint").withColumnRenamed("day", "held")
+    after = files_by_partition(spark.table(table), "day")
+    return after.join(F.broadcast(counted), F.col("day").eqNullSafe(F.col("held"))).select("day", "n_rows", "files_before", F.col("n_files").alias("files_after"))
+
+
 @query
 def weblog_pruned_scan(spark: SparkSession, data_dir: str, day: str = "2013-09-18") -> DataFrame:
     """One day's partition of the day-partitioned log; only its files are read."""

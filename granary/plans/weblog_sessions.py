@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from granary.functions.dates import iso_day_prefix, parse_wall_time
+from granary.operators.components import connected_components
 from granary.operators.tables import create_table, replace_partitions
 from granary.plans.registry import query
 from granary.plans.weblog import load_web_log
@@ -247,3 +248,42 @@ WITH {WEBLOG_TIMES_SQL}
 , orders AS (SELECT DISTINCT session_id, seen AS order_time FROM hosts WHERE path = '/order/confirm')
 SELECT o.session_id, o.order_time, a.source, a.seen AS source_time
 FROM orders o ASOF LEFT JOIN arrivals a ON a.session_id = o.session_id AND o.order_time >= a.seen"""
+
+
+# --------------------------------------------------------------------------- who is behind the sessions
+
+
+@query
+def weblog_visitor_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per session the person behind it: sessions and visitor numbers that meet, directly or through others."""
+    return visitor_identities(load_web_log(spark, data_dir))
+
+
+def visitor_identities(log: DataFrame) -> DataFrame:
+    """The persons of any log with ``session_id`` and ``end_user_id``, both text; rows without a session don't count.
+
+    A session links its visitor numbers to the least of them, so the graph holds visitor
+    numbers only, and a session of many brings one link for each.
+    """
+    pairs = stored(log.where("session_id is not null").select("session_id", "end_user_id").distinct(), "visitor_pairs")
+    sessions = pairs.groupBy("session_id").agg(F.min("end_user_id").alias("least"))
+    users = pairs.where("end_user_id is not null")
+    links = users.withColumn("key", F.reverse("session_id")).join(sessions.select(F.reverse("session_id").alias("key"), "least"), "key")
+    found = connected_components(links, "end_user_id", "least").withColumnRenamed("id", "end_user_id")
+    known = stored(users.select("end_user_id").distinct().join(found, "end_user_id", "left").select("end_user_id", F.coalesce("component", "end_user_id").alias("person_id")), "persons")
+    placed = stored(sessions.withColumnRenamed("least", "end_user_id").join(known, "end_user_id", "left").select("session_id", "person_id"), "session_persons")
+    n_users = known.groupBy("person_id").agg(F.count("*").alias("n_users"))
+    n_sessions = placed.where("person_id is not null").groupBy("person_id").agg(F.count("*").alias("n_sessions"))
+    counted = placed.join(n_sessions.join(n_users, "person_id"), "person_id", "left")
+    return counted.select("session_id", "person_id", F.coalesce("n_sessions", F.lit(1)).alias("n_sessions"), F.coalesce("n_users", F.lit(0)).alias("n_users"))
+
+
+WEBLOG_VISITOR_IDENTITIES_SQL = """
+WITH RECURSIVE pairs AS (SELECT DISTINCT session_id, end_user_id FROM web_log)
+, meeting AS (SELECT DISTINCT a.session_id AS one, b.session_id AS other FROM pairs a JOIN pairs b USING (end_user_id))
+, reached AS (
+  SELECT DISTINCT session_id AS session_id, session_id AS other FROM pairs
+  UNION
+  SELECT r.session_id, m.other FROM reached r JOIN meeting m ON m.one = r.other)
+SELECT r.session_id, min(p.end_user_id) AS person_id, count(DISTINCT r.other) AS n_sessions, count(DISTINCT p.end_user_id) AS n_users
+FROM reached r JOIN pairs p ON p.session_id = r.other GROUP BY r.session_id"""

@@ -29,6 +29,7 @@ WITH_SQL = [
     (weblog_sessions.weblog_clean_load, weblog_sessions.WEBLOG_CLEAN_LOAD_SQL),
     (weblog_sessions.weblog_order_funnel, weblog_sessions.WEBLOG_ORDER_FUNNEL_SQL),
     (weblog_sessions.weblog_order_sources, weblog_sessions.WEBLOG_ORDER_SOURCES_SQL),
+    (weblog_sessions.weblog_visitor_identities, weblog_sessions.WEBLOG_VISITOR_IDENTITIES_SQL),
     (weblog_sessions.weblog_city_daily_visitors, weblog_sessions.WEBLOG_CITY_DAILY_VISITORS_SQL),
     (purchases.purchase_cohort_retention, purchases.PURCHASE_COHORT_RETENTION_SQL),
     (purchases.purchase_buyer_scores, purchases.PURCHASE_BUYER_SCORES_SQL),
@@ -323,3 +324,16 @@ def test_orders_are_credited_to_the_latest_outside_site(spark, tmp_path):
     spark.createDataFrame([(f"2013-09-18 {t}", url, "s", referer, None, None, None) for t, url, referer in log] * 2, LOG).write.parquet(str(tmp_path / "web_log.parquet"))
     found = weblog_sessions.weblog_order_sources(spark, str(tmp_path)).orderBy("order_time").collect()
     assert [(r.order_time.minute, r.source, r.source_time and r.source_time.minute) for r in found] == [(0, None, None), (2, "a.test", 1), (3, "c.test", 3)]
+
+
+def test_persons_across_sessions(spark):
+    # Made-up visitors: a chain of 300 sessions, one session of many users, and sessions on their own.
+    chain = [(f"s{i}", f"u{i + j:03}") for i in range(300) for j in (0, 1)]
+    crowd = [("crowd", f"v{i}") for i in range(500)] + [(f"one of {i}", f"v{i}") for i in range(0, 500, 5)]
+    alone = [("nobody", None), ("somebody", None), ("somebody", "10"), ("somebody else", "9"), (None, "9"), (None, "10"), ("", "")]
+    made = spark.createDataFrame((chain + crowd + alone) * 2, "session_id string, end_user_id string")
+    found = {r.session_id: tuple(r)[1:] for r in weblog_sessions.visitor_identities(made).collect()}
+    assert len(found) == 300 + 101 + 4
+    assert {found[f"s{i}"] for i in range(300)} == {("u000", 300, 301)}
+    assert {found[s] for s in found if s.startswith(("crowd", "one of"))} == {("v0", 101, 500)}
+    assert [found[s] for s in ("nobody", "somebody", "somebody else", "")] == [(None, 1, 0), ("10", 1, 1), ("9", 1, 1), ("", 1, 1)]
