@@ -1,6 +1,6 @@
 """Join strategies: checked broadcast, forced shuffle, NULL-key filtering and NULL-key spreading.
 
-* A broadcast is only taken after the small side's row count is checked
+* A broadcast is only taken after the small side's size in memory is checked
   against a limit; beyond it the join falls back to a shuffle join, which
   adaptive execution can still split when a key is skewed.
 * A shuffle join can be forced with a hint (sort-merge or shuffle-hash), and
@@ -21,7 +21,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 2_000_000
+#: The most that a join sends to every executor.
+BROADCAST_BYTES = 128 << 20
+
+
+def broadcast_size(df: DataFrame) -> int:
+    """About how many bytes ``df`` takes in memory as the broadcast side of a join; runs ``df`` once."""
+    varying = [c for c, typ in df.dtypes if typ in ("string", "binary")]
+    # A word per column, and four for the row's header and its place in the hash table.
+    row = sum((F.coalesce(F.octet_length(c), F.lit(0)) for c in varying), F.lit(8 * (len(df.columns) + 4)))
+    return df.agg(F.coalesce(F.sum(row), F.lit(0))).first()[0]
 
 
 def checked_broadcast_join(
@@ -29,18 +38,16 @@ def checked_broadcast_join(
     small: DataFrame,
     on: Sequence[str],
     how: str = "inner",
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_bytes: int = BROADCAST_BYTES,
     small_first: bool = False,
 ) -> tuple[DataFrame, bool]:
-    """Join ``big`` to ``small``, broadcasting ``small`` only if it has at most ``max_rows`` rows.
+    """Join ``big`` to ``small``, broadcasting ``small`` only if it takes at most ``max_bytes`` in memory.
 
-    Returns ``(joined, broadcast_used)``. Only the small side is counted; the
-    count touches only the columns the join needs. ``small_first`` writes the
-    small table on the left (inner joins only); the broadcast side stays the
-    small one.
+    Returns ``(joined, broadcast_used)``. Only the small side is measured.
+    ``small_first`` writes the small table on the left (inner joins only); the
+    broadcast side stays the small one.
     """
-    n_small = small.select(*on).count()
-    use_broadcast = n_small <= max_rows
+    use_broadcast = broadcast_size(small) <= max_bytes
     side = F.broadcast(small) if use_broadcast else small.hint("merge")
     if small_first:
         if how != "inner":
@@ -49,6 +56,23 @@ def checked_broadcast_join(
     return big.join(side, list(on), how), use_broadcast
 
 
+def match_rows(
+    big: DataFrame, small: DataFrame, on: Sequence[str], max_bytes: int = BROADCAST_BYTES, small_first: bool = False
+) -> DataFrame:
+    """The columns of ``big``, once for each row of ``small`` with the same key.
+
+    The small side is sent as its distinct keys with their number, so its repeats take no
+    memory; a row is repeated after the join, without a shuffle.
+    """
+    counted = small.select(*on).dropna().groupBy(*on).agg(F.count("*").alias("_times"))
+    joined, _ = checked_broadcast_join(big, counted, on, max_bytes=max_bytes, small_first=small_first)
+    # Two steps, so that no list of a row's repeats gets long.
+    step = 4096
+    in_steps = joined.withColumn("_step", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_times") - 1) / step))))
+    repeats = F.array_repeat(F.lit(0), F.least(F.lit(step), F.col("_times") - F.col("_step") * step).cast("int"))
+    return in_steps.select(*big.columns, F.explode(repeats).alias("_repeat")).drop("_repeat")
+
+
 def shuffle_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", strategy: str = "merge"
 ) -> DataFrame:

@@ -5,11 +5,10 @@ keys to one partition and sorts each partition by another column, and
 ``cluster_by`` does both with one column. None of them sorts globally: each is
 one shuffle plus a per-partition sort.
 
-The layout reports count, per partition, its rows and its inversions (pairs
-out of order), computed exactly in each task while its Arrow batches stream
-past (memory grows with distinct sort values, not rows), in the same pass
-that counts rows per key; the JVM then combines the few per-partition rows of
-each key.
+``partition_report`` counts each partition's rows and its inversions (pairs out
+of order) exactly while its Arrow batches stream past; its memory grows with
+distinct sort values, not rows. ``key_layout_report`` tells per key where its rows
+lie and whether they are sorted, and holds one batch at a time.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -142,34 +141,33 @@ def partition_report(df: DataFrame, order_col: str, label: str = "part") -> Data
 
 
 def key_layout_report(df: DataFrame, key: str, order_col: str) -> DataFrame:
-    """Per ``key`` value: n_rows, n_parts holding it, and whether all those partitions are sorted.
+    """Per ``key`` value: n_rows, n_parts holding it, and whether all those partitions are sorted (NULL first).
 
-    One pass over the laid-out rows: each task reports its per-key row counts
-    and its own inversion count; the JVM then combines the (few) rows per key.
+    One pass over the laid-out rows. A task holds one batch of rows and the greatest value
+    before it, and reports the batch's rows per key; Spark adds those up.
     """
     key_type = df.schema[key].dataType.simpleString()
 
     def report(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
 
-        counter = InversionCounter()
-        per_key: dict = {}
+        part, last = TaskContext.get().partitionId(), None
         for b in batches:
-            counter.add(b[order_col])
-            for k, n in b.groupby(key, dropna=False, sort=False).size().items():
-                k = None if pd.isna(k) else k
-                per_key[k] = per_key.get(k, 0) + int(n)
-        if counter.rows == 0:
-            return
-        counts = pd.DataFrame({key: pd.Series(list(per_key), dtype=object), "n_rows": list(per_key.values())})
-        counts["_part"] = TaskContext.get().partitionId()
-        counts["_ok"] = counter.total == 0
-        yield counts[[key, "_part", "n_rows", "_ok"]]
+            if b.empty:
+                continue
+            present = b[order_col].dropna()
+            n_null = len(b) - len(present)
+            in_order = present.is_monotonic_increasing and not b[order_col].iloc[n_null:].isna().any()
+            if last is not None:
+                in_order = in_order and not n_null and present.iloc[0] >= last
+            if len(present):
+                last = present.max() if last is None else max(last, present.max())
+            sizes = b.groupby(key, dropna=False, sort=False).size()
+            keys = pd.Series([None if pd.isna(k) else k for k in sizes.index], dtype=object)
+            yield pd.DataFrame({key: keys, "_part": part, "n_rows": sizes.to_numpy(), "_ok": bool(in_order)})
 
     cols = [key] if key == order_col else [key, order_col]
-    per_part = df.select(*cols).mapInPandas(report, f"{key} {key_type}, _part int, n_rows bigint, _ok boolean")
-    return per_part.groupBy(key).agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.countDistinct("_part").cast("int").alias("n_parts"),
-        F.bool_and("_ok").alias("sorted"),
-    )
+    batches = df.select(*cols).mapInPandas(report, f"{key} {key_type}, _part int, n_rows bigint, _ok boolean")
+    per_part = batches.groupBy("_part", key).agg(F.sum("n_rows").alias("n_rows"), F.bool_and("_ok").alias("_ok"))
+    whole = per_part.withColumn("_ok", F.bool_and("_ok").over(Window.partitionBy("_part")))
+    return whole.groupBy(key).agg(F.sum("n_rows").alias("n_rows"), F.count("_part").cast("int").alias("n_parts"), F.bool_and("_ok").alias("sorted"))

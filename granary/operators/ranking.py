@@ -23,6 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from granary.operators.joins import BROADCAST_BYTES, broadcast_size
 from granary.session import shared_root
 
 _ID_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
@@ -200,14 +201,14 @@ def global_percent_rank(
     order: Sequence[Column],
     out: str = "pct",
     partitions: int | None = None,
-    broadcast_rows: int = 1_000_000,
+    max_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """``percent_rank()`` over the whole table ordered by the ``key`` columns.
 
     rank - 1 is the number of rows with an earlier key; ties share it. Counts
     are taken per distinct key first, prefix-summed in parallel, and joined
     back on the key. The key table is materialised by the checkpoint, so its
-    size is counted cheaply: up to ``broadcast_rows`` keys it is broadcast,
+    size is measured cheaply: up to ``max_bytes`` in memory it is broadcast,
     beyond that it is joined by shuffle, which adaptive execution splits when
     a key is hot.
     """
@@ -216,7 +217,7 @@ def global_percent_rank(
     total = _total_of(before)
     pct = F.when(total <= 1, F.lit(0.0)).otherwise(F.col("_before") / (total - 1))
     ranks = before.select(*[F.col(k).alias(f"_{k}_r") for k in key], pct.cast("double").alias(out))
-    if ranks.count() <= broadcast_rows:
+    if broadcast_size(ranks) <= max_bytes:
         ranks = F.broadcast(ranks)
     joined = df.join(ranks, [F.col(k).eqNullSafe(F.col(f"_{k}_r")) for k in key])
     return joined.drop(*[f"_{k}_r" for k in key])

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from granary.operators.joins import (
-    checked_broadcast_join,
+    BROADCAST_BYTES,
+    match_rows,
     null_filtered_left_join,
     shuffle_join,
     spread_null_full_join,
@@ -35,19 +36,15 @@ def load_small(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def search_join_broadcast(
-    spark: SparkSession, data_dir: str, max_rows: int = 2_000_000, small_first: bool = False
+    spark: SparkSession, data_dir: str, max_bytes: int = BROADCAST_BYTES, small_first: bool = False
 ) -> DataFrame:
     """Log rows joined to the small table on id, the small side broadcast after a size check.
 
-    Only the small side's ids are broadcast (repeated ids kept, so matches
-    multiply as in the plain join); the log is streamed without a shuffle.
-    Writing the small table first gives the same rows: the broadcast side is
-    chosen by size, not by position.
+    Only the small side's distinct ids and their number of rows are broadcast; the log is
+    streamed without a shuffle. Writing the small table first gives the same rows: the
+    broadcast side is chosen by size, not by position.
     """
-    big = load_log(spark, data_dir)
-    ids = load_small(spark, data_dir).select("id")
-    joined, _ = checked_broadcast_join(big, ids, ["id"], "inner", max_rows=max_rows, small_first=small_first)
-    return joined.select(*SEARCH_COLUMNS)
+    return match_rows(load_log(spark, data_dir), load_small(spark, data_dir), ["id"], max_bytes, small_first)
 
 
 @query

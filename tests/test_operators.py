@@ -99,12 +99,27 @@ def test_null_filtered_left_join_drops_null_rows(spark):
 def test_checked_broadcast_falls_back_to_shuffle(spark):
     big = spark.range(100).withColumnRenamed("id", "k")
     small = spark.range(10).withColumnRenamed("id", "k")
-    joined, used = joins.checked_broadcast_join(big, small, ["k"], max_rows=5)
+    joined, used = joins.checked_broadcast_join(big, small, ["k"], max_bytes=200)
     assert not used and joined.count() == 10
-    joined, used = joins.checked_broadcast_join(big, small, ["k"], max_rows=50)
+    joined, used = joins.checked_broadcast_join(big, small, ["k"], max_bytes=2000)
     assert used and "BroadcastHashJoin" in _plan(joined)
 
 
+def test_matched_rows_repeat_for_each_partner(spark):
+    big = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (3, "c"), (None, "d")], "k bigint, v string")
+    small = spark.range(10_000).select(F.when(F.col("id") < 9_000, 1).when(F.col("id") < 9_001, 2).cast("bigint").alias("k"))
+    for max_bytes, small_first in ((1 << 20, False), (1 << 20, True), (1, False)):
+        joined = joins.match_rows(big, small, ["k"], max_bytes, small_first)
+        assert {tuple(r) for r in joined.groupBy("k", "v").count().collect()} == {(1, "a", 18_000), (2, "b", 1)}
+        assert ("BroadcastHashJoin" in _plan(joined)) == (max_bytes > 1)
+
+
+def test_broadcast_size_grows_with_long_texts(spark):
+    short, long = (spark.createDataFrame([(1, "x" * n), (2, None)], "k bigint, v string") for n in (1, 100_001))
+    assert joins.broadcast_size(long) - joins.broadcast_size(short) == 100_000
+    assert joins.broadcast_size(short.limit(0)) == 0
+
+
 def test_string_length_rules(spark):
     df = spark.createDataFrame(
         [(None, 1, ["x"]), ("", 1234, ["x"]), ("a\U0001F600", 1, ["x"])], "s string, n int, arr array<string>"
@@ -195,6 +210,25 @@ def test_layout_reports(spark):
     assert any(r.n_inversions > 0 for r in unsorted)
 
 
+@pytest.mark.parametrize(
+    "times,in_order",
+    [
+        ([None, None, None, 1, 1, 2, 5, 5, 9], True),
+        ([None, 1, 2, 3, 4, 5, None, 6, 7], False),
+        ([1, 2, 3, 4, 5, 6, 7, 8, None], False),
+        ([1, 2, 3, 2, 3, 4, 5, 6, 7], False),
+        ([None, 2, None, 3, 4, 5, 6, 7, 8], False),
+        ([None] * 9, True),
+    ],
+)
+def test_key_layout_across_batches(spark, times, in_order):
+    rows = [("a" if i % 2 else None, t) for i, t in enumerate(times)]
+    laid = spark.createDataFrame(rows, "k string, t bigint").coalesce(1)
+    with session_conf(spark, spark_sql_execution_arrow_maxRecordsPerBatch="3"):
+        found = {tuple(r) for r in ordering.key_layout_report(laid, "k", "t").collect()}
+    assert found == {("a", 4, 1, in_order), (None, 5, 1, in_order)}
+
+
 def test_suggested_settings_scale_with_input():
     from granary.session import suggested_settings
 
