@@ -614,24 +614,34 @@ FROM video_crawl"""
 # --------------------------------------------------------------------------- further video jobs
 
 
+def first_and_latest(videos: DataFrame) -> DataFrame:
+    """Per ``video_id`` its ``first`` and ``latest`` crawl: crawl_day, views, uploader, categories and ratings.
+
+    The earliest and the latest day count, and of several lines that day the one with the
+    most views. Of lines equal in both, ``first`` is the least by the other columns, and
+    ``latest`` the greatest. Each is one value that grows or shrinks as lines are read, so a
+    video that is crawled very often is reduced before the shuffle.
+    """
+    others = ["uploader", "categories", "ratings"]
+    fewest_last = F.coalesce(F.bitwise_not("views"), F.lit((1 << 63) - 1)).alias("order")
+    return videos.groupBy("video_id").agg(
+        F.min(F.struct("crawl_day", fewest_last, *others, "views")).alias("first"),
+        F.max(F.struct("crawl_day", "views", *others)).alias("latest"),
+    )
+
+
+def _crawls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return first_and_latest(cleaning.parse_videos(raw_crawl(spark, data_dir), keep=["crawl_day"]))
+
+
 @query
 def video_latest_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per video id: its most recent complete crawl line, typed.
 
     Videos are re-crawled on later days with more views. The latest crawl day
-    wins; on the same day the most views, then the greater line text. The pick
-    is a ``max`` over a struct, which Spark combines map-side, so a video
-    crawled very often is reduced before the shuffle.
+    wins, and on the same day the most views.
     """
-    raw = raw_crawl(spark, data_dir)
-    typed = cleaning.parse_videos(raw, keep=["crawl_day", "line"])
-    best = typed.groupBy("video_id").agg(
-        F.max(F.struct("crawl_day", F.col("views").alias("_v"), "line")).alias("_best")
-    )
-    latest = cleaning.parse_videos(
-        best.select(F.col("_best.crawl_day").alias("crawl_day"), F.col("_best.line").alias("line")), keep=["crawl_day"]
-    )
-    return latest.select("video_id", "crawl_day", "uploader", "views", "ratings", "categories")
+    return _crawls(spark, data_dir).select("video_id", "latest.*").select("video_id", "crawl_day", "uploader", "views", "ratings", "categories")
 
 
 @query
@@ -663,44 +673,13 @@ def uploader_crawl_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def video_category_daily_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per crawl day and category: videos first crawled that day, and their views then.
-
-    A video's first crawl is its earliest crawl day; among that day's lines
-    the one with the most views (NULL last), then the greater line text.
-    The pick is a window per video id, whose partitions hold only that
-    video's few re-crawls; the daily counts are then aggregated map-side.
-    """
-    typed = cleaning.parse_videos(raw_crawl(spark, data_dir), keep=["crawl_day", "line"])
-    first = Window.partitionBy("video_id").orderBy(
-        F.col("crawl_day").asc(), F.col("views").desc_nulls_last(), F.col("line").desc()
-    )
-    firsts = typed.withColumn("_r", F.row_number().over(first)).where(F.col("_r") == 1)
-    rows = firsts.select("crawl_day", "views", F.explode("categories").alias("category"))
+    """Per crawl day and category: videos first crawled that day, and their views then."""
+    rows = _crawls(spark, data_dir).select("first.crawl_day", "first.views", F.explode("first.categories").alias("category"))
     return rows.groupBy("crawl_day", "category").agg(
         F.count(F.lit(1)).alias("n_videos"), F.sum("views").alias("views")
     )
 
 
-def _first_and_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each complete crawl line with flags for its video's first and latest crawl.
-
-    First: earliest day, then most views (NULL last), then greater line;
-    latest: latest day, then most views, then greater line. Both windows are
-    per video id, whose partitions hold only that video's few crawls.
-    """
-    typed = cleaning.parse_videos(raw_crawl(spark, data_dir), keep=["crawl_day", "line"])
-    tie = [F.col("views").desc_nulls_last(), F.col("line").desc()]
-    first = Window.partitionBy("video_id").orderBy(F.col("crawl_day").asc(), *tie)
-    latest = Window.partitionBy("video_id").orderBy(F.col("crawl_day").desc(), *tie)
-    whole = Window.partitionBy("video_id")
-    return typed.select(
-        "*",
-        (F.row_number().over(first) == 1).alias("_is_first"),
-        (F.row_number().over(latest) == 1).alias("_is_latest"),
-        (F.min("crawl_day").over(whole) != F.max("crawl_day").over(whole)).alias("_recrawled"),
-    )
-
-
 @query
 def video_recrawl_view_gain(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Per category, the ``k`` re-crawled videos that gained the most views (ties kept).
@@ -709,11 +688,8 @@ def video_recrawl_view_gain(spark: SparkSession, data_dir: str, k: int = 10) ->
     the views of its latest crawl minus those of its first crawl (NULL when
     either is unknown, ranked last); categories are those of the latest crawl.
     """
-    marked = _first_and_latest(spark, data_dir).where("_recrawled")
-    per_video = marked.groupBy("video_id").agg(
-        F.max(F.when(F.col("_is_first"), F.col("views"))).alias("first_views"),
-        F.max(F.when(F.col("_is_latest"), F.col("views"))).alias("latest_views"),
-        F.max(F.when(F.col("_is_latest"), F.col("categories"))).alias("categories"),
+    per_video = _crawls(spark, data_dir).where("first.crawl_day <> latest.crawl_day").select(
+        "video_id", F.col("first.views").alias("first_views"), F.col("latest.views").alias("latest_views"), "latest.categories"
     )
     gains = per_video.select(
         "video_id", "first_views", "latest_views", (F.col("latest_views") - F.col("first_views")).alias("gain"),
@@ -730,7 +706,7 @@ def uploader_daily_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     A video counts for the uploader and day of its first crawl. The running
     total is a window per uploader over its days, at most one row per day.
     """
-    firsts = _first_and_latest(spark, data_dir).where("_is_first")
+    firsts = _crawls(spark, data_dir).select("first.*")
     daily = firsts.groupBy("uploader", "crawl_day").agg(F.count(F.lit(1)).alias("new_videos"))
     upto = Window.partitionBy("uploader").orderBy("crawl_day").rowsBetween(Window.unboundedPreceding, 0)
     return daily.select("uploader", "crawl_day", "new_videos", F.sum("new_videos").over(upto).alias("total_videos"))
@@ -740,13 +716,13 @@ VIDEO_FIRST_LATEST_SQL = r"""
 WITH raw AS (
   SELECT crawl_day, line, string_split(regexp_replace(line, '\t+$', ''), chr(9)) AS f FROM video_crawl
 ), v AS (
-  SELECT crawl_day, line, f[1] AS video_id, f[2] AS uploader, TRY_CAST(f[6] AS BIGINT) AS views,
-         string_split(replace(f[4], ' ', ''), '&') AS categories
+  SELECT crawl_day, f[1] AS video_id, f[2] AS uploader, TRY_CAST(f[6] AS BIGINT) AS views,
+         TRY_CAST(f[8] AS BIGINT) AS ratings, string_split(replace(f[4], ' ', ''), '&') AS categories
   FROM raw WHERE len(f) >= 9
 ), marked AS (
   SELECT *,
-    row_number() OVER (PARTITION BY video_id ORDER BY crawl_day, views DESC NULLS LAST, line DESC) = 1 AS is_first,
-    row_number() OVER (PARTITION BY video_id ORDER BY crawl_day DESC, views DESC NULLS LAST, line DESC) = 1 AS is_latest,
+    row_number() OVER (PARTITION BY video_id ORDER BY crawl_day, views DESC NULLS LAST, uploader, categories, ratings NULLS FIRST) = 1 AS is_first,
+    row_number() OVER (PARTITION BY video_id ORDER BY crawl_day DESC, views DESC NULLS LAST, uploader DESC, categories DESC, ratings DESC NULLS LAST) = 1 AS is_latest,
     count(DISTINCT crawl_day) OVER (PARTITION BY video_id) AS days
   FROM v
 )"""
@@ -771,34 +747,13 @@ SELECT uploader, crawl_day, CAST(new_videos AS BIGINT) AS new_videos,
        CAST(sum(new_videos) OVER (PARTITION BY uploader ORDER BY crawl_day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS total_videos
 FROM daily"""
 
-VIDEO_CATEGORY_DAILY_VIEWS_SQL = r"""
-WITH raw AS (
-  SELECT crawl_day, line, string_split(regexp_replace(line, '\t+$', ''), chr(9)) AS f FROM video_crawl
-), v AS (
-  SELECT crawl_day, line, f[1] AS video_id, TRY_CAST(f[6] AS BIGINT) AS views,
-         string_split(replace(f[4], ' ', ''), '&') AS categories
-  FROM raw WHERE len(f) >= 9
-), firsts AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY crawl_day, views DESC NULLS LAST, line DESC) AS r FROM v
-  ) WHERE r = 1
-)
+VIDEO_CATEGORY_DAILY_VIEWS_SQL = VIDEO_FIRST_LATEST_SQL + """
 SELECT crawl_day, category, CAST(count(*) AS BIGINT) AS n_videos, CAST(sum(views) AS BIGINT) AS views
-FROM (SELECT crawl_day, views, unnest(categories) AS category FROM firsts)
+FROM (SELECT crawl_day, views, unnest(categories) AS category FROM marked WHERE is_first)
 GROUP BY crawl_day, category"""
 
-VIDEO_LATEST_CRAWL_SQL = r"""
-WITH raw AS (
-  SELECT crawl_day, line, string_split(regexp_replace(line, '\t+$', ''), chr(9)) AS f FROM video_crawl
-), v AS (
-  SELECT crawl_day, line, f[1] AS video_id, f[2] AS uploader, TRY_CAST(f[6] AS BIGINT) AS views,
-         TRY_CAST(f[8] AS BIGINT) AS ratings, string_split(replace(f[4], ' ', ''), '&') AS categories
-  FROM raw WHERE len(f) >= 9
-), ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY crawl_day DESC, views DESC NULLS LAST, line DESC) AS r
-  FROM v
-)
-SELECT video_id, crawl_day, uploader, views, ratings, categories FROM ranked WHERE r = 1"""
+VIDEO_LATEST_CRAWL_SQL = VIDEO_FIRST_LATEST_SQL + """
+SELECT video_id, crawl_day, uploader, views, ratings, categories FROM marked WHERE is_latest"""
 
 VIDEO_RELATED_DISTINCT_RANK_SQL = VIDEOS_SQL + """
 , top AS (SELECT * FROM videos ORDER BY views DESC NULLS LAST, video_id LIMIT 50)
