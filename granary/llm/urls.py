@@ -5,6 +5,8 @@ rule that fits decides. Where none does, one Aho-Corasick pass finds the vocabul
 in host and path. A term counts where no letter or digit touches it. One strict term blocks
 the url, and so do soft terms whose weights, each term taken once, reach ``SOFT_LIMIT``.
 
+The built-in terms are an example; :func:`weighted_terms` takes a vocabulary from a table.
+
 A null url or one without ``://`` has an empty host and path, and is allowed. Each row is
 judged on its own, so repeated rows get one verdict.
 """
@@ -15,7 +17,7 @@ from collections.abc import Iterable, Mapping
 from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ALLOW, BLOCK = "allow", "block"
@@ -29,6 +31,8 @@ SOFT_TERMS = {
     **dict.fromkeys(("discount", "win"), 0.5),
 }
 SOFT_LIMIT = 2.0
+#: The most terms of a vocabulary; they take about 200 bytes each in every task.
+MAX_TERMS = 500_000
 
 VERDICT_TYPE = "struct<host: string, path: string, rule: string, verdict: string, terms: array<string>>"
 _ARROW_VERDICT = pa.struct(
@@ -91,6 +95,21 @@ class UrlJudge:
         return {"host": host, "path": path, "rule": rule[0], "verdict": rule[1], "terms": sorted(terms)}
 
 
+def weighted_terms(table: DataFrame, max_terms: int = MAX_TERMS) -> dict[str, dict[str, float] | list[str]]:
+    """The ``strict`` and ``soft`` terms of :func:`judge_urls` from a table of ``term`` and ``weight``.
+
+    A NULL weight makes a term strict, and so does any row of a term that has several;
+    otherwise its greatest weight counts. Terms are put in lower case; rows without one are
+    left out. Every task holds the vocabulary, so more than ``max_terms`` are an error.
+    """
+    term = F.translate("term", ascii_uppercase, ascii_lowercase).alias("term")
+    known = table.where("term <> ''").groupBy(term).agg(F.max("weight").alias("weight"), F.bool_or(F.col("weight").isNull()).alias("strict"))
+    rows = known.limit(max_terms + 1).collect()
+    if len(rows) > max_terms:
+        raise ValueError(f"the vocabulary has more than {max_terms} terms")
+    return {"strict": [r.term for r in rows if r.strict], "soft": {r.term: float(r.weight) for r in rows if not r.strict}}
+
+
 def judge_urls(
     url: Column,
     rules: Iterable[tuple[str, str]] = (),

@@ -308,6 +308,19 @@ def test_urls(spark):
     assert {r.url: (r.v.rule, r.v.verdict) for r in frame.collect()} == cases
 
 
+def test_url_terms_from_a_table(spark):
+    # Made-up vocabulary with repeats, a strict row beside a weighted one, and rows without a term.
+    rows = [("Lottery", 1.0), ("lottery", 1.5), ("prize", 0.5), ("banned", None), ("banned", 0.1), ("", 9.0), (None, 9.0)]
+    table = spark.createDataFrame(rows, "term string, weight double")
+    vocabulary = urls.weighted_terms(table)
+    assert vocabulary == {"strict": ["banned"], "soft": {"lottery": 1.5, "prize": 0.5}}
+    cases = {"http://a.net/BANNED": "block", "http://lottery.net/prize": "block", "http://lottery.net/": "allow", "http://casino.net": "allow"}
+    frame = spark.createDataFrame([(u,) for u in cases], "url string").select("url", urls.judge_urls(F.col("url"), **vocabulary).verdict.alias("v"))
+    assert {r.url: r.v for r in frame.collect()} == cases
+    with pytest.raises(ValueError, match="more than 2"):
+        urls.weighted_terms(table, max_terms=2)
+
+
 def test_windows_of_overlapping_suffixes_are_found_once_each():
     rng = np.random.default_rng(1)
     base, made = rng.integers(97, 100, 400, dtype=np.uint8), set()
