@@ -27,8 +27,11 @@ def test_top_per_group_limits_before_the_shuffle(spark, small_dir):
 def test_broadcast_join_does_not_shuffle_the_log(spark, small_dir):
     for small_first in (False, True):
         plan = _plan(search.search_join_broadcast(spark, small_dir, small_first=small_first))
-        assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+        assert "BroadcastHashJoin" in plan
         assert "BroadcastExchange" in plan and "search_log_small" in plan.split("BroadcastExchange")[1]
+        # Only the small table's ids are shuffled, to count them: each shuffle reads that table.
+        for below in plan.split("Exchange hashpartitioning")[1:]:
+            assert "search_log_small" in below.split("FileScan")[1]
 
 
 def test_shuffle_join_shuffles_both_sides_in_either_order(spark, small_dir):
