@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
@@ -146,6 +147,29 @@ def test_similar_vectors(spark):
     assert found[729].component == 0 and all(found[i].component == i for i in range(800, 806))
 
 
+def test_only_vectors_with_company_are_sent_to_buckets(spark, monkeypatch):
+    rng, tables, compared = np.random.default_rng(8), {}, []
+    vectors = rng.normal(size=(3000, 64))
+    vectors[1:40:2] = vectors[0:40:2] + 0.01  # twenty close pairs among strangers
+    kept = embeddings.stored
+    monkeypatch.setattr(embeddings, "stored", lambda frame, label: tables.setdefault(label, kept(frame, label)))
+    frame = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<float>, label int")
+    found = embeddings.similar_vectors(frame).where("n_links > 0").collect()
+    assert sorted((r.id, r.n_links, r.component) for r in found) == [(i, 1, i - i % 2) for i in range(40)]
+    assert [label for label, table in tables.items() if "vector" in table.columns] == ["vector_classes"]
+    assert tables["shared_buckets"].count() < 3 * len(vectors)
+
+
+def test_close_vectors_share_one_of_few_buckets():
+    rng = np.random.default_rng(9)
+    a, b = np.linalg.qr(rng.normal(size=(5000, 64, 2)))[0].transpose(2, 0, 1)
+    labels = np.zeros(len(a), int)
+    for label_size in (1000, 60_000, 10_000_000):
+        first, second = (embeddings.bucket_keys(v, labels, label_size) for v in (a, 0.98 * a + math.sqrt(1 - 0.98**2) * b))
+        assert first.shape[1] <= 26
+        assert (first[:, :, None] == second[:, None]).any((1, 2)).mean() >= 0.999
+
+
 def test_contamination(spark, documents):
     item = " ".join(prose(2, 70)[5:25])
     benchmark = spark.createDataFrame([(1, item.upper().replace("É", "é")), (2, "one, TWO!"), (3, None), (4, "..."), (None, item)], "item_id bigint, text string")
