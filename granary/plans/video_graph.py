@@ -11,59 +11,87 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from granary.operators.ranking import rank_within
+from granary.operators.ranking import rank_within, weight_before
 from granary.plans.registry import query
 from granary.plans.videos import VIDEOS_SQL, load_videos
-from granary.session import stored
+from granary.session import scratch_database, session_conf, stored, unique_name
 
 #: The share of a video's score that its related videos get; the rest goes to all alike.
 PASSED_ON = 0.85
-#: Scores are final when no video's changes by a greater part of it between two rounds.
+#: Scores are final when no video's differs by a greater part of it from what was handed on.
 TOLERANCE = 1e-4
 
 
 def related_links(videos: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """All video ids (``id``), and the distinct links between different ones (``source``, ``target``)."""
-    nodes = stored(videos.select(F.col("video_id").alias("id")).distinct(), "video_ids")
-    listed = videos.select(F.col("video_id").alias("source"), F.explode("related_ids").alias("target"))
-    known = nodes.select(F.reverse("id").alias("key"))
-    links = listed.where("source <> target").distinct().withColumn("key", F.reverse("target")).join(known, "key", "left_semi")
-    return nodes, stored(links.select("source", "target"), "video_links")
+    """All videos (``id``, ``video_id``, ``views``), and the distinct links between different ones (``source``, ``target``).
+
+    Links hold numbers, which take far less room than names. The most viewed video has
+    number 0, and among equal views names are in binary order.
+    """
+    known = videos.groupBy("video_id").agg(F.max("views").alias("views")).withColumn("one", F.lit(1))
+    nodes = weight_before(known, [F.desc_nulls_last("views"), F.asc("video_id")], "one", out="id")
+    nodes = stored(nodes.select("id", "video_id", "views"), "videos")
+    number = F.col("id").cast("int" if nodes.count() < 1 << 31 else "bigint")
+    numbers = nodes.select(number.alias("id"), "video_id")
+    listed = videos.where("related_ids is not null").select("video_id", "related_ids").join(numbers, "video_id")
+    listed = listed.select(F.col("id").alias("source"), F.explode("related_ids").alias("video_id"))
+    links = listed.join(numbers.withColumnRenamed("id", "target"), "video_id").where("source <> target")
+    return nodes, stored(links.select("source", "target").distinct(), "video_links")
+
+
+def link_lists(links: DataFrame) -> DataFrame:
+    """For each ``id`` that links to others, those as ``targets``."""
+    return links.repartition("source").groupBy(F.col("source").alias("id")).agg(F.collect_list("target").alias("targets"))
 
 
 def influence(nodes: DataFrame, links: DataFrame, passed_on: float = PASSED_ON, tolerance: float = TOLERANCE) -> DataFrame:
     """Per node ``id``: its ``score``, ``links_in`` and ``links_out``; scores sum to 1.
 
     A node hands ``passed_on`` of its score to the nodes it links to, in equal parts; what
-    is left, and the whole score of nodes without links, goes to all nodes alike. Each round
-    is stored, so that plans stay short and a lost executor repeats one round at most. The
+    is left, and the whole score of nodes without links, goes to all nodes alike. In each round
+    the nodes whose score differs by more than ``tolerance`` of it from what they last handed
+    on send the difference, until there are none. Lists of links and scores are stored in
+    buckets by node, so only what is sent is shuffled. The
     number of rounds depends on how well the graph is connected, not on its size.
     """
-    n_in = links.groupBy(F.col("target").alias("id")).agg(F.count("*").alias("links_in"))
-    n_out = links.groupBy(F.col("source").alias("id")).agg(F.count("*").alias("links_out"))
-    counts = nodes.join(n_in, "id", "left").join(n_out, "id", "left").na.fill(0, ["links_in", "links_out"])
-    scores = stored(counts.withColumn("received", F.lit(0.0)), "scores")
+    spark = nodes.sparkSession
+    database, _ = scratch_database(spark, "influence")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def bucketed(frame: DataFrame, label: str) -> DataFrame:
+        name = f"{database}.{unique_name(label)}"
+        with session_conf(spark, spark_sql_classic_shuffleDependency_fileCleanup_enabled="true"):
+            frame.repartition(buckets, "id").write.bucketBy(buckets, "id").format("parquet").saveAsTable(name)
+        return spark.table(name)
+
+    lists = bucketed(link_lists(links), "links")
+    nothing = F.lit(0.0)
+    scores = bucketed(nodes.select(F.col("id").cast(lists.schema["id"].dataType), nothing.alias("received"), nothing.alias("sent")), "scores")
     total = scores.count()
-    if not total:
-        return counts.select("id", F.lit(0.0).alias("score"), "links_in", "links_out")
-    to_all = 1 / total
+    to_all = 1 / total if total else 0.0
     while True:
-        score = F.col("received") + to_all
-        share = scores.where("links_out > 0").select(F.reverse("id").alias("key"), (passed_on * score / F.col("links_out")).alias("share"))
-        received = links.withColumn("key", F.reverse("source")).join(share, "key").groupBy(F.col("target").alias("id")).agg(F.sum("share").alias("now"))
-        moved = scores.withColumn("before", score).drop("received").join(received, "id", "left").withColumn("received", F.coalesce("now", F.lit(0.0))).drop("now")
-        scores = stored(moved, "scores")
+        score = F.col("received") + F.lit(to_all)
+        changed = F.abs(score - F.col("sent")) > tolerance * score
+        if scores.where(changed).isEmpty():
+            break
+        share = passed_on * (score - F.col("sent")) / F.size("targets")
+        sent = scores.where(changed).join(lists, "id").select(share.alias("share"), F.explode("targets").alias("id"))
+        now = sent.groupBy("id").agg(F.sum("share").alias("now"))
+        moved = scores.join(now, "id", "left")
+        received = F.col("received") + F.coalesce("now", nothing)
+        scores = bucketed(moved.select("id", received.alias("received"), F.when(changed, score).otherwise(F.col("sent")).alias("sent")), "scores")
         to_all = (1 - scores.agg(F.sum("received")).first()[0]) / total
-        score = F.col("received") + to_all
-        if scores.agg(F.max(F.abs(score - F.col("before")) / score)).first()[0] <= tolerance:
-            return scores.select("id", score.alias("score"), "links_in", "links_out")
+    n_in = links.groupBy(F.col("target").alias("id")).agg(F.count("*").alias("links_in"))
+    n_out = lists.select("id", F.size("targets").cast("bigint").alias("links_out"))
+    found = scores.select("id", score.alias("score")).join(n_in, "id", "left").join(n_out, "id", "left")
+    return found.na.fill(0, ["links_in", "links_out"])
 
 
 @query
 def video_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every video's standing: being listed by prominent videos counts for more."""
-    found = influence(*related_links(load_videos(spark, data_dir)))
-    return found.select(F.col("id").alias("video_id"), "score", "links_in", "links_out")
+    nodes, links = related_links(load_videos(spark, data_dir))
+    return influence(nodes, links).join(nodes, "id").select("video_id", "score", "links_in", "links_out")
 
 
 def suggestions(links: DataFrame, views: DataFrame, k: int) -> DataFrame:
@@ -83,10 +111,11 @@ def suggestions(links: DataFrame, views: DataFrame, k: int) -> DataFrame:
 @query
 def video_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """For each video, the videos that its related videos lead to most often and that it doesn't list itself."""
-    crawled = load_videos(spark, data_dir)
-    _, links = related_links(crawled)
-    views = crawled.groupBy(F.col("video_id").alias("id")).agg(F.max("views").alias("views"))
-    return suggestions(links, views, k).select(F.col("source").alias("video_id"), "rank", "suggested", "n_paths", "views")
+    nodes, links = related_links(load_videos(spark, data_dir))
+    names = nodes.select(F.col("id").alias("source"), "video_id")
+    suggested = nodes.select(F.col("id").alias("suggested"), F.col("video_id").alias("name"))
+    found = suggestions(links, nodes.select("id", "views"), k).join(names, "source").join(suggested, "suggested")
+    return found.select("video_id", "rank", F.col("name").alias("suggested"), "n_paths", "views")
 
 
 VIDEO_RECOMMENDATIONS_SQL = VIDEOS_SQL + """

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from granary.operators import tables
 from granary.operators.hierarchy import follow_to_top
 from granary.plans import employee_tables, employees, purchases, search_sessions, video_graph, video_history, videos, weblog, weblog_sessions
-from granary.session import path_exists, scratch_database
+from granary.session import path_exists, scratch_database, session_conf
 from granary.streaming.visit_stream import read_visits, run_visit_stream, visit_writer
 from tests.oracle import assert_matches_sql
 
@@ -130,6 +131,17 @@ def test_influence_with_dead_ends_is_near_the_direct_solution(spark):
     assert all(found[i].links_out == sum(a == i for a, _ in links) and found[i].links_in == sum(b == i for _, b in links) for i in range(n))
 
 
+def test_links_are_numbered_by_views_and_stay_in_place_between_rounds(spark):
+    crawled = [("b", 5, ["a", "c", "a", "b"]), ("b", 7, ["a", "gone"]), ("c", None, None), ("a", 7, ["c", ""]), ("d", 9, ["b"])]
+    nodes, links = video_graph.related_links(spark.createDataFrame(crawled, "video_id string, views bigint, related_ids array<string>"))
+    assert rows(nodes) == [(0, "d", 9), (1, "a", 7), (2, "b", 7), (3, "c", None)]
+    assert links.dtypes == [("source", "int"), ("target", "int")]
+    assert rows(links) == [(0, 2), (1, 3), (2, 1), (2, 3)]
+    with session_conf(spark, spark_sql_autoBroadcastJoinThreshold="-1"):
+        plan = video_graph.influence(nodes, links)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Bucketed: true") == 2
+
+
 @pytest.mark.parametrize("paired", [0, 5, 1000])
 def test_related_sets_with_large_holders(spark, paired):
     rng = random.Random(paired)
