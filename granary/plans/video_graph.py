@@ -1,17 +1,20 @@
 """The graph of related videos: standing in it, and what to watch next.
 
 A link leads from a video to each crawled video that any of its lines lists as related.
-A few hot videos are linked from everywhere, so links are reduced before a shuffle wherever
-they meet at their target, and joins use scrambled keys, which makes Spark deal both sides
-anew and lets it split a hot one.
+A few hot videos may be linked from everywhere: scores are added up before a shuffle where
+they meet at their target, and lists are joined so that Spark can split a hot one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from granary.operators.ranking import rank_within, weight_before
+from granary.operators.ranking import weight_before
 from granary.plans.registry import query
 from granary.plans.videos import VIDEOS_SQL, load_videos
 from granary.session import scratch_database, session_conf, stored, unique_name
@@ -94,18 +97,41 @@ def video_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return influence(nodes, links).join(nodes, "id").select("video_id", "score", "links_in", "links_out")
 
 
-def suggestions(links: DataFrame, views: DataFrame, k: int) -> DataFrame:
-    """Per ``source`` the ``k`` targets two links away, but not one, that most ways lead to: ``suggested``, ``n_paths``, ``views``.
+def _most_ways(k: int):
+    """The ``k`` nodes that most lists of ``onward`` name, without the source and its own ``targets``."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            source, targets, lists = (batch.column(c) for c in ("source", "targets", "onward"))
+            source, row, onward = source.to_numpy().astype(np.int64), np.arange(len(batch)), lists.flatten()
+            reached, listed = onward.flatten().to_numpy().astype(np.int64), targets.flatten().to_numpy().astype(np.int64)
+            span = 1 + max(part.max(initial=0) for part in (source, reached, listed))
+            of_list = np.repeat(row, lists.value_lengths().to_numpy())
+            ways, n_paths = np.unique(np.repeat(of_list, onward.value_lengths().to_numpy()) * span + reached, return_counts=True)
+            known = np.concatenate([row * span + source, np.repeat(row, targets.value_lengths().to_numpy()) * span + listed])
+            new = ~np.isin(ways, known)
+            ways, n_paths = ways[new], n_paths[new]
+            order = np.lexsort((ways, -n_paths, ways // span))
+            of, suggested, n_paths = ways[order] // span, ways[order] % span, n_paths[order]
+            rank = 1 + np.arange(len(of)) - np.searchsorted(of, of)
+            best = rank <= k
+            yield pa.record_batch({"source": source[of[best]], "rank": rank[best].astype(np.int32), "suggested": suggested[best], "n_paths": n_paths[best].astype(np.int64)})
+
+    return find
+
+
+def suggestions(links: DataFrame, k: int) -> DataFrame:
+    """Per ``source`` the ``k`` targets two links away, but not one, that most ways lead to: ``rank``, ``suggested``, ``n_paths``.
 
-    Ways are counted before the shuffle where they start and end alike. A video that many
-    others link to costs as many rows as it has links of its own for each of them; the join
-    can split it.
+    Nodes are whole numbers from 0; among equal ones the least comes first. Each node's list of
+    links is sent to those that link to it, and ways are counted where the lists arrive, so
+    that the ways themselves, many times as many as the links, are never shuffled.
     """
-    onward = links.select(F.col("source").alias("target"), F.col("target").alias("suggested"))
-    ways = links.join(onward, "target").where("source <> suggested").groupBy("source", "suggested").agg(F.count("*").alias("n_paths"))
-    new = ways.join(links.withColumnRenamed("target", "suggested"), ["source", "suggested"], "left_anti")
-    order = [F.desc("n_paths"), F.desc_nulls_last("views"), F.asc("suggested")]
-    return rank_within(new.join(views.withColumnRenamed("id", "suggested"), "suggested"), ["source"], order, k=k, method="row_number")
+    lists = stored(link_lists(links), "link_lists")
+    sent = links.join(lists.select(F.col("id").alias("target"), F.col("targets").alias("list")), "target")
+    met = sent.select("source", "list").repartition("source").groupBy("source").agg(F.collect_list("list").alias("onward"))
+    met = met.join(lists.withColumnRenamed("id", "source"), "source")
+    return met.mapInArrow(_most_ways(k), "source bigint, rank int, suggested bigint, n_paths bigint")
 
 
 @query
@@ -113,8 +139,8 @@ def video_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> Da
     """For each video, the videos that its related videos lead to most often and that it doesn't list itself."""
     nodes, links = related_links(load_videos(spark, data_dir))
     names = nodes.select(F.col("id").alias("source"), "video_id")
-    suggested = nodes.select(F.col("id").alias("suggested"), F.col("video_id").alias("name"))
-    found = suggestions(links, nodes.select("id", "views"), k).join(names, "source").join(suggested, "suggested")
+    suggested = nodes.select(F.col("id").alias("suggested"), F.col("video_id").alias("name"), "views")
+    found = suggestions(links, k).join(names, "source").join(suggested, "suggested")
     return found.select("video_id", "rank", F.col("name").alias("suggested"), "n_paths", "views")
 
 

@@ -142,6 +142,20 @@ def test_links_are_numbered_by_views_and_stay_in_place_between_rounds(spark):
     assert plan.count("Bucketed: true") == 2
 
 
+def test_suggestions_count_ways_without_shuffling_them(spark):
+    rng = random.Random(12)
+    pairs = {(a, b) for a in range(40) for b in rng.choices(range(60), k=6) if a != b}
+    onward = {a: {b for x, b in pairs if x == a} for a in range(60)}
+    expected = []
+    for a in range(40):
+        ways = Counter(w for v in onward[a] for w in onward[v] if w != a and w not in onward[a])
+        best = sorted(ways.items(), key=lambda item: (-item[1], item[0]))[:5]
+        expected += [(a, rank, w, n) for rank, (w, n) in enumerate(best, 1)]
+    found = video_graph.suggestions(spark.createDataFrame(sorted(pairs), "source int, target int"), 5)
+    assert rows(found) == sorted(expected, key=str)
+    assert "suggested" not in "".join(line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange" in line)
+
+
 @pytest.mark.parametrize("paired", [0, 5, 1000])
 def test_related_sets_with_large_holders(spark, paired):
     rng = random.Random(paired)
