@@ -29,7 +29,8 @@ def related_links(videos: DataFrame) -> tuple[DataFrame, DataFrame]:
     """All videos (``id``, ``video_id``, ``views``), and the distinct links between different ones (``source``, ``target``).
 
     Links hold numbers, which take far less room than names. The most viewed video has
-    number 0, and among equal views names are in binary order.
+    number 0, and among equal views names are in binary order. Links aren't stored, and lie
+    together by source, so that the lists of one source need no further shuffle.
     """
     known = videos.groupBy("video_id").agg(F.max("views").alias("views")).withColumn("one", F.lit(1))
     nodes = weight_before(known, [F.desc_nulls_last("views"), F.asc("video_id")], "one", out="id")
@@ -39,12 +40,13 @@ def related_links(videos: DataFrame) -> tuple[DataFrame, DataFrame]:
     listed = videos.where("related_ids is not null").select("video_id", "related_ids").join(numbers, "video_id")
     listed = listed.select(F.col("id").alias("source"), F.explode("related_ids").alias("video_id"))
     links = listed.join(numbers.withColumnRenamed("id", "target"), "video_id").where("source <> target")
-    return nodes, stored(links.select("source", "target").distinct(), "video_links")
+    distinct = links.groupBy("source").agg(F.collect_set("target").alias("targets"))
+    return nodes, distinct.select("source", F.explode("targets").alias("target"))
 
 
 def link_lists(links: DataFrame) -> DataFrame:
     """For each ``id`` that links to others, those as ``targets``."""
-    return links.repartition("source").groupBy(F.col("source").alias("id")).agg(F.collect_list("target").alias("targets"))
+    return links.groupBy("source").agg(F.collect_list("target").alias("targets")).withColumnRenamed("source", "id")
 
 
 def influence(nodes: DataFrame, links: DataFrame, passed_on: float = PASSED_ON, tolerance: float = TOLERANCE) -> DataFrame:
@@ -94,11 +96,14 @@ def influence(nodes: DataFrame, links: DataFrame, passed_on: float = PASSED_ON,
 def video_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every video's standing: being listed by prominent videos counts for more."""
     nodes, links = related_links(load_videos(spark, data_dir))
-    return influence(nodes, links).join(nodes, "id").select("video_id", "score", "links_in", "links_out")
+    return influence(nodes, stored(links, "video_links")).join(nodes, "id").select("video_id", "score", "links_in", "links_out")
+
+
+_SUGGESTIONS = "source bigint, rank int, suggested bigint, n_paths bigint"
 
 
 def _most_ways(k: int):
-    """The ``k`` nodes that most lists of ``onward`` name, without the source and its own ``targets``."""
+    """The ``k`` nodes that most lists of ``onward`` name, without the source and its own ``targets``; a ``name`` stays with its source."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,33 +120,37 @@ def _most_ways(k: int):
             of, suggested, n_paths = ways[order] // span, ways[order] % span, n_paths[order]
             rank = 1 + np.arange(len(of)) - np.searchsorted(of, of)
             best = rank <= k
-            yield pa.record_batch({"source": source[of[best]], "rank": rank[best].astype(np.int32), "suggested": suggested[best], "n_paths": n_paths[best].astype(np.int64)})
+            found = {"source": source[of[best]], "rank": rank[best].astype(np.int32), "suggested": suggested[best], "n_paths": n_paths[best].astype(np.int64)}
+            yield pa.record_batch(found | ({"name": batch.column("name").take(pa.array(of[best]))} if "name" in batch.schema.names else {}))
 
     return find
 
 
-def suggestions(links: DataFrame, k: int) -> DataFrame:
+def suggestions(links: DataFrame, k: int, names: DataFrame | None = None) -> DataFrame:
     """Per ``source`` the ``k`` targets two links away, but not one, that most ways lead to: ``rank``, ``suggested``, ``n_paths``.
 
     Nodes are whole numbers from 0; among equal ones the least comes first. Each node's list of
     links is sent to those that link to it, and ways are counted where the lists arrive, so
-    that the ways themselves, many times as many as the links, are never shuffled.
+    that the ways themselves, many times as many as the links, are never shuffled. With
+    ``names`` (``source``, ``name``) each source's name is added there too, once for all its rows.
     """
     lists = stored(link_lists(links), "link_lists")
-    sent = links.join(lists.select(F.col("id").alias("target"), F.col("targets").alias("list")), "target")
-    met = sent.select("source", "list").repartition("source").groupBy("source").agg(F.collect_list("list").alias("onward"))
+    links = lists.select(F.col("id").alias("source"), F.explode("targets").alias("target"))
+    sent = links.join(lists.withColumnRenamed("id", "target"), "target")
+    met = sent.select("source", "targets").repartition("source").groupBy("source").agg(F.collect_list("targets").alias("onward"))
     met = met.join(lists.withColumnRenamed("id", "source"), "source")
-    return met.mapInArrow(_most_ways(k), "source bigint, rank int, suggested bigint, n_paths bigint")
+    if names is None:
+        return met.mapInArrow(_most_ways(k), _SUGGESTIONS)
+    return met.join(names, "source").mapInArrow(_most_ways(k), f"{_SUGGESTIONS}, name string")
 
 
 @query
 def video_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """For each video, the videos that its related videos lead to most often and that it doesn't list itself."""
     nodes, links = related_links(load_videos(spark, data_dir))
-    names = nodes.select(F.col("id").alias("source"), "video_id")
-    suggested = nodes.select(F.col("id").alias("suggested"), F.col("video_id").alias("name"), "views")
-    found = suggestions(links, k).join(names, "source").join(suggested, "suggested")
-    return found.select("video_id", "rank", F.col("name").alias("suggested"), "n_paths", "views")
+    names = nodes.select(F.col("id").cast(links.schema["source"].dataType).alias("source"), F.col("video_id").alias("name"))
+    found = suggestions(links, k, names).join(nodes.withColumnRenamed("id", "suggested"), "suggested")
+    return found.select(F.col("name").alias("video_id"), "rank", F.col("video_id").alias("suggested"), "n_paths", "views")
 
 
 VIDEO_RECOMMENDATIONS_SQL = VIDEOS_SQL + """

@@ -142,6 +142,24 @@ def test_links_are_numbered_by_views_and_stay_in_place_between_rounds(spark):
     assert plan.count("Bucketed: true") == 2
 
 
+def test_lists_of_links_need_no_shuffle_beyond_that_of_the_links(spark):
+    # Made-up lines: repeated ones, and some without a name, a number of views or related videos.
+    crawled = [("a", 3, ["b", "c", None, "b"]), ("a", 3, ["b", "c", None, "b"]), ("a", None, ["d"]), (None, 9, ["a"]), ("b", None, ["a", None]), ("c", 1, []), ("d", 1, None)]
+    with session_conf(spark, spark_sql_autoBroadcastJoinThreshold="-1"):
+        _, links = video_graph.related_links(spark.createDataFrame(crawled, "video_id string, views bigint, related_ids array<string>"))
+        lists = video_graph.link_lists(links)
+        links_plan, lists_plan = (frame._jdf.queryExecution().executedPlan().toString() for frame in (links, lists))
+        assert {r.id: sorted(r.targets) for r in lists.collect()} == {1: [2, 3, 4], 4: [1]}
+    assert lists_plan.count("Exchange") == links_plan.count("Exchange") == 5
+
+
+def test_suggestions_keep_the_names_of_sources(spark):
+    links = spark.createDataFrame([(0, 1), (1, 2), (1, 3), (3, 0)], "source int, target int")
+    names = spark.createDataFrame([(0, "first"), (1, None), (3, "")], "source int, name string")
+    found = video_graph.suggestions(links, 5, names)
+    assert rows(found) == sorted([(0, 1, 2, 1, "first"), (0, 2, 3, 1, "first"), (1, 1, 0, 1, None), (3, 1, 1, 1, "")], key=str)
+
+
 def test_suggestions_count_ways_without_shuffling_them(spark):
     rng = random.Random(12)
     pairs = {(a, b) for a in range(40) for b in rng.choices(range(60), k=6) if a != b}
