Hold a few bytes for each distinct value in warehouse_quality_report

Symptom: A task counting distinct values held up to 168 MB over 0.13 GB of input, and spills where memory is short.
Evidence: Each distinct value was kept with the names of its table and column, and texts of up to 64 characters or a digest of 64.
Fix: Columns are numbered, and values of 16 bytes or more are counted by 16 bytes of their SHA-256 digest; shorter ones stay as they are.
Effect: at 1 GB of input CPU 1271 -> 693 s, shuffle 3.76 -> 2.44 GB, spill 1.61 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 63 -> 21 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 6586 -> 5119 s, shuffle 21.54 -> 13.09 GB, spill 14.06 -> 6.01 GB, read 7.65 -> 7.65 GB, longest task 96 -> 102 s, peak JVM execution memory of a task 906 -> 940 MB; with hot keys, at 1 GB of input CPU 1161 -> 780 s, shuffle 3.71 -> 2.39 GB, spill 1.57 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 54 -> 26 s, peak JVM execution memory of a task 738 -> 671 MB.

@@ -8,8 +8,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Text of more characters is counted by its SHA-256 digest, so that long lines aren't shuffled.
-LONG_TEXT = 64
+#: Values of so many bytes or more are counted by as many bytes of their SHA-256 digest, so that
+#: tasks hold and send little for each. Shorter ones are kept, and never equal a digest.
+DIGEST_BYTES = 16
 
 
 def _as_text(column: Column, typ: str) -> Column:
@@ -17,15 +18,18 @@ def _as_text(column: Column, typ: str) -> Column:
     return (column + F.lit(0.0)).cast("string") if typ in ("double", "float") else column.cast("string")
 
 
-def _values(name: str, frame: DataFrame) -> DataFrame:
-    """Every value of a table with its column's name, and every whole row under the name NULL."""
-    types = dict(frame.dtypes)
-    text = {c: _as_text(F.col(f"`{c}`"), typ) for c, typ in types.items()}
-    row = F.to_json(F.struct(*(value.alias(f"c{i}") for i, value in enumerate(text.values()))))
-    untrimmed = {c: F.startswith(text[c], F.lit(" ")) | F.endswith(text[c], F.lit(" ")) if typ == "string" else F.lit(None).cast("boolean") for c, typ in types.items()}
-    cells = [F.struct(F.lit(c).alias("column_name"), text[c].alias("value"), untrimmed[c].alias("untrimmed")) for c in types]
-    cells.append(F.struct(F.lit(None).cast("string").alias("column_name"), row.alias("value"), F.lit(None).cast("boolean").alias("untrimmed")))
-    return frame.select(F.lit(name).alias("table_name"), F.inline(F.array(*cells)))
+def _values(frame: DataFrame, first: int) -> DataFrame:
+    """Every value of a table with its column's number, counted from ``first``, and every whole row with the next number."""
+    text = [_as_text(F.col(f"`{c}`"), typ) for c, typ in frame.dtypes]
+    row = F.to_json(F.struct(*(value.alias(f"c{i}") for i, value in enumerate(text))))
+    cells = [F.struct(F.lit(number).alias("number"), value.alias("value")) for number, value in enumerate([*text, row], first)]
+    return frame.select(F.inline(F.array(*cells)))
+
+
+def _short(value: Column) -> Column:
+    """A few bytes that differ where the text does."""
+    digest = F.unhex(F.substring(F.sha2(value, 256), 1, 2 * DIGEST_BYTES))
+    return F.when(F.octet_length(value) < DIGEST_BYTES, value.cast("binary")).otherwise(digest)
 
 
 def _orphans(tables: Mapping[str, DataFrame], child: tuple[str, str], parent: tuple[str, str]) -> DataFrame:
@@ -45,12 +49,15 @@ def profile_tables(tables: Mapping[str, DataFrame], references: Mapping[tuple[st
     Columns hold plain values: numbers, text, dates or times.
     """
     spark = next(iter(tables.values())).sparkSession
-    columns = [(t, c, typ == "string") for t, frame in tables.items() for c, typ in frame.dtypes]
-    listed = spark.createDataFrame(columns, "table_name string, column_name string, is_text boolean")
-    values = reduce(DataFrame.unionByName, (_values(name, frame) for name, frame in tables.items()))
-    short = F.when(F.length("value") > LONG_TEXT, F.sha2("value", 256)).otherwise(F.col("value"))
-    distinct = values.withColumn("value", short).groupBy("table_name", "column_name", "value", "untrimmed").agg(F.count("*").alias("n"))
-    counts = distinct.groupBy("table_name", "column_name").agg(
+    columns, values = [], []
+    for table, frame in tables.items():
+        values.append(_values(frame, len(columns)))
+        # Whole rows follow their table's columns, without a name.
+        columns += [(len(columns) + i, table, c, typ == "string") for i, (c, typ) in enumerate([*frame.dtypes, (None, None)])]
+    listed = spark.createDataFrame(columns, "number int, table_name string, column_name string, is_text boolean")
+    untrimmed = F.startswith("value", F.lit(" ")) | F.endswith("value", F.lit(" "))
+    distinct = reduce(DataFrame.unionByName, values).groupBy("number", untrimmed.alias("untrimmed"), _short(F.col("value")).alias("value")).agg(F.count("*").alias("n"))
+    counts = distinct.groupBy("number").agg(
         F.sum("n").alias("n_rows"),
         F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("n_null"),
         F.count("value").alias("n_distinct"),
@@ -58,10 +65,10 @@ def profile_tables(tables: Mapping[str, DataFrame], references: Mapping[tuple[st
     )
     # One row per column is left from here on.
     repeats = F.when(F.col("column_name").isNull(), F.col("n_rows") - F.col("n_distinct"))
-    counts = counts.withColumn("n_repeated", F.max(repeats).over(Window.partitionBy("table_name")))
+    out = listed.join(counts, "number", "left").withColumn("n_repeated", F.max(repeats).over(Window.partitionBy("table_name")))
+    out = out.where("column_name is not null")
     lost = [_orphans(tables, child, parent) for child, parent in references.items()]
     none = F.lit(0).cast("bigint")
-    out = listed.join(counts, ["table_name", "column_name"], "left")
     out = out.join(reduce(DataFrame.unionByName, lost), ["table_name", "column_name"], "left") if lost else out.withColumn("n_orphans", F.lit(None).cast("bigint"))
     filled = {name: F.coalesce(name, none) for name in ("n_rows", "n_repeated", "n_null", "n_distinct")}
     filled["n_untrimmed"] = F.when(F.col("is_text"), F.coalesce("n_untrimmed", none))

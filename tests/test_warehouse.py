@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from granary.operators import compaction
+from granary.operators import compaction, profiling
 from granary.operators.profiling import profile_tables
 from granary.operators.tables import create_table, insert_dynamic_partitions, replace_partitions
 from granary.plans import warehouse
@@ -37,6 +37,16 @@ def test_profile_of_odd_values(spark):
     }
 
 
+def test_profile_holds_a_few_bytes_for_each_value(spark):
+    # Made-up texts on both sides of the length from which a digest stands for them, some of them twice or absent.
+    texts = ["x" * 15, "x" * 16, "x" * 17, "é" * 8, "é" * 7 + "e", " " + "x" * 40, "x" * 40, "", None]
+    frame = spark.createDataFrame([(text,) for text in texts + texts[:6] + [None]], "word string")
+    short = [r[0] for r in frame.select(profiling._short(F.col("word"))).collect()]
+    assert len(set(short)) == len(texts) and max(len(value) for value in short if value is not None) == 16
+    found = profile_tables({"words": frame}, {}).collect()
+    assert [tuple(r) for r in found] == [("words", "word", 16, 7, 2, 8, 2, None)]
+
+
 PARTS = ["2013-09-18", None, "a b/c%+d'e"]
 
 
