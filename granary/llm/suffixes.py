@@ -6,7 +6,8 @@ removed. Sorting brings equal strings together:
 1. A text is cut into stretches of windows that have one least hash of ``SEED_BYTES``
    neighbouring bytes, so equal text is cut alike. Stretches whose seed only one document
    has can't repeat and are left out; what remains is a sparse set of suffixes, each as
-   long as its stretch.
+   long as its stretch. Only seeds are sent to learn this: where they lie in a text is
+   found again where the text is.
 2. Every task sorts its suffixes into runs, one for each range of seeds, and front-codes
    them: a suffix is the length of the prefix it shares with the one before, and the rest.
 3. The runs of a range are merged with a loser tree that keeps, for every suffix, the prefix
@@ -43,7 +44,7 @@ MAX_WINDOWS = 128
 #: Suffixes sorted together by a task, and about as many merged by one.
 RUN = 1 << 17
 
-_STRETCHES = "seed bigint, id bigint, place bigint"
+_SEEDS = "seed bigint, id bigint, n_stretches int"
 _RUNS = "range int, shared binary, lengths binary, rest binary, ids array<bigint>, starts array<int>"
 _SPANS = "id bigint, first int, last int"
 _ARROW_SPANS = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
@@ -53,26 +54,34 @@ def _seeds(data: np.ndarray, size: int) -> np.ndarray:
     return textscan.sliding_min(textscan.Sequence(textscan.byte_symbols(data)).windows(SEED_BYTES), size - SEED_BYTES + 1)
 
 
-def _stretches(size: int):
-    """Each stretch's seed and place: its start in the text times 256, plus its number of windows."""
+def _stretches(data: np.ndarray, rows: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The seed, the row, the start and the end of each stretch, in texts that lie end to end."""
+    seeds, inside = _seeds(data, size), textscan.windows_inside(rows, size)
+    if not len(seeds):
+        return seeds, *(np.zeros(0, np.int64) for _ in range(3))
+    begins = np.flatnonzero(np.concatenate([[True], (seeds[1:] != seeds[:-1]) | ~inside[:-1]]) & inside)
+    stops = np.flatnonzero(np.concatenate([(seeds[1:] != seeds[:-1]) | ~inside[1:], [True]]) & inside) + 1
+    parts = -(-(stops - begins) // MAX_WINDOWS)
+    nth = np.arange(int(parts.sum())) - np.repeat(np.cumsum(parts) - parts, parts)
+    starts = np.repeat(begins, parts) + nth * MAX_WINDOWS
+    ends = np.minimum(np.repeat(stops, parts), starts + MAX_WINDOWS) + size - 1
+    return seeds[starts], np.searchsorted(rows, starts, "right") - 1, starts, ends
+
+
+def _document_seeds(size: int):
+    """Each seed of a document once, with the number of its stretches."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             data, offsets = textscan.text_buffer(batch.column(1))
             for first, last in textscan.slices(offsets):
-                rows = offsets[first : last + 1] - offsets[first]
-                seeds, inside = _seeds(data[offsets[first] : offsets[last]], size), textscan.windows_inside(rows, size)
-                if not len(seeds):
-                    continue
-                begins = np.flatnonzero(np.concatenate([[True], (seeds[1:] != seeds[:-1]) | ~inside[:-1]]) & inside)
-                stops = np.flatnonzero(np.concatenate([(seeds[1:] != seeds[:-1]) | ~inside[1:], [True]]) & inside) + 1
-                parts = -(-(stops - begins) // MAX_WINDOWS)
-                nth = np.arange(int(parts.sum())) - np.repeat(np.cumsum(parts) - parts, parts)
-                starts = np.repeat(begins, parts) + nth * MAX_WINDOWS
-                counts = np.minimum(np.repeat(stops, parts) - starts, MAX_WINDOWS)
-                row = np.searchsorted(rows, starts, "right") - 1
-                yield pa.record_batch({"seed": seeds[starts].view(np.int64), "id": ids[first:last][row].astype(np.int64), "place": (starts - rows[row]) * 256 + counts})
+                seeds, row, _, _ = _stretches(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first], size)
+                order = np.lexsort((seeds, row))
+                seeds, row = seeds[order], row[order]
+                begins = np.flatnonzero(np.concatenate([[True], (seeds[1:] != seeds[:-1]) | (row[1:] != row[:-1])])[: len(seeds)])
+                n_stretches = np.diff(np.append(begins, len(seeds))).astype(np.int32)
+                yield pa.record_batch({"seed": seeds[begins].view(np.int64), "id": ids[first:last][row[begins]].astype(np.int64), "n_stretches": n_stretches})
 
     return find
 
@@ -157,20 +166,35 @@ def _span_table(spans: list[tuple[int, int, int]]) -> pa.Table:
     return pa.table({"id": ids[begins], "first": firsts[begins].astype(np.int32), "last": (reach - shift)[ends].astype(np.int32)})
 
 
+def _listed(seeds: np.ndarray, row: np.ndarray, lists: pa.Array) -> np.ndarray:
+    """Whether the list of its row has each seed."""
+    of_list = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+    _, kind = np.unique(np.concatenate([seeds, lists.flatten().to_numpy().view(np.uint64)]), return_inverse=True)
+    pairs = np.concatenate([row, of_list]) * len(kind) + kind
+    return np.isin(pairs[: len(seeds)], pairs[len(seeds) :])
+
+
 def _runs(size: int, n_ranges: int):
-    """Sorted, front-coded runs of the listed stretches."""
+    """Sorted, front-coded runs of the stretches that have one of their document's listed seeds."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[int, bytes, int, int]] = []
         for batch in batches:
-            for id, text, listed in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2), strict=True):
-                data = text.as_py().encode()
-                places, ranges = (listed.values.field(f).to_numpy() for f in ("place", "range"))
-                starts = places >> 8
-                held += [(r, data[a:b], id, a) for r, a, b in zip(ranges.tolist(), starts.tolist(), (starts + (places & 255) + size - 1).tolist(), strict=True)]
-                if len(held) >= RUN:
-                    yield _sorted_runs(held)
-                    held = []
+            ids = batch.column(0).to_numpy()
+            data, offsets = textscan.text_buffer(batch.column(1))
+            # Short slices, so that hashes take little room beside the suffixes held.
+            for first, last in textscan.slices(offsets, RUN):
+                text, rows = data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
+                seeds, row, starts, ends = _stretches(text, rows, size)
+                shared = _listed(seeds, row, batch.column(2)[first:last])
+                seeds, row, starts, ends = seeds[shared], row[shared], starts[shared], ends[shared]
+                ranges, whole = seeds % np.uint64(n_ranges), text.tobytes()
+                places = (column.tolist() for column in (ranges, starts, ends, ids[first:last][row], starts - rows[row]))
+                for number, start, end, id, place in zip(*places, strict=True):
+                    held.append((number, whole[start:end], id, place))
+                    if len(held) >= RUN:
+                        yield _sorted_runs(held)
+                        held = []
         if held:
             yield _sorted_runs(held)
 
@@ -279,16 +303,17 @@ def _chunks(firsts: np.ndarray, total: int) -> Iterator[tuple[int, int, int, int
 def repeated_spans(documents: DataFrame, id: str = "doc_id", text: str = "text", min_bytes: int = MIN_BYTES) -> DataFrame:
     """Per id with anything to remove: ``id`` and ``spans``, overlapping runs of byte positions (``last`` excluded)."""
     texts = documents.select(F.col(id).cast("bigint").alias("id"), F.col(text).alias("text")).where("id is not null")
-    stretches = texts.where("text is not null").mapInArrow(_stretches(min_bytes), _STRETCHES)
-    spread = stretches.groupBy("seed").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo < hi")
-    # Stored by itself, so that its shuffle files are gone before the stretches are shuffled.
+    seeds = texts.where("text is not null").mapInArrow(_document_seeds(min_bytes), _SEEDS)
+    # Stored by itself, so that its shuffle files are gone before the documents' seeds are shuffled.
     # The key is scrambled, so that Spark deals both sides anew and can split a hot seed.
-    seeds = stored(spread.select(F.bitwise_not("seed").alias("key")), "shared_seeds")
-    found = stretches.select("id", "place", F.bitwise_not("seed").alias("key")).join(seeds, "key")
-    shared = stored(found.select("id", "place", F.hash("key").alias("hashed")), "shared_stretches")
-    n_ranges = max(1, shared.count() // RUN, documents.sparkSession.sparkContext.defaultParallelism)
-    listed = F.collect_list(F.struct("place", F.pmod("hashed", F.lit(n_ranges)).alias("range"))).alias("listed")
-    runs = texts.join(shared.groupBy("id").agg(listed), "id").select("id", "text", "listed").mapInArrow(_runs(min_bytes, n_ranges), _RUNS)
+    repeated = seeds.groupBy("seed").agg(F.count("*").alias("n_documents")).where("n_documents > 1")
+    repeated = stored(repeated.select(F.bitwise_not("seed").alias("key")), "shared_seeds")
+    found = seeds.select("id", "n_stretches", F.bitwise_not("seed").alias("key")).join(repeated, "key")
+    shared = stored(found.select("id", "n_stretches", F.bitwise_not("key").alias("seed")), "document_seeds")
+    n_stretches = shared.agg(F.sum("n_stretches")).first()[0] or 0
+    n_ranges = max(1, n_stretches // RUN, documents.sparkSession.sparkContext.defaultParallelism)
+    runs = texts.join(shared.groupBy("id").agg(F.collect_list("seed").alias("listed")), "id")
+    runs = runs.select("id", "text", "listed").mapInArrow(_runs(min_bytes, n_ranges), _RUNS)
     merged = runs.groupBy("range").applyInArrow(_merged(min_bytes), _SPANS)
     return stored(merged, "repeated_spans").groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 

@@ -72,6 +72,22 @@ def test_repeated_bytes(documents):
         assert sum(s["last"] - s["first"] for s in row.removed) == len(own)
 
 
+def test_seeds_are_listed_once_for_a_document_and_found_again_in_its_text():
+    # Made-up texts: periodic, blank and random ones, some too short to have a window, and one absent.
+    rng = random.Random(8)
+    texts = ["ab" * 3000, " " * 9000, "x" * 49, "", None, "".join(rng.choices("abcdé ", k=3000)), "ab" * 40 + "".join(rng.choices("xyz", k=900))]
+    batch = pa.record_batch({"id": list(range(10, 10 + len(texts))), "text": texts})
+    found = pa.Table.from_batches(suffixes._document_seeds(50)([batch])).to_pylist()
+    assert len({(row["id"], row["seed"]) for row in found}) == len(found) and max(row["n_stretches"] for row in found) > 50
+    lists = [[row["seed"] for row in found if row["id"] == id] for id in batch.column("id").to_pylist()]
+    lists[5] = lists[5][::2]
+    runs = pa.Table.from_batches(suffixes._runs(50, 3)([batch.append_column("listed", pa.array(lists, pa.list_(pa.int64())))])).to_pylist()
+    held = [(id, start, suffix) for run in runs if run["rest"] is not None for id, start, (_, suffix) in zip(run["ids"], run["starts"], suffixes.front_decoded(run["shared"], run["lengths"], run["rest"]), strict=True)]
+    assert all(texts[id - 10].encode()[start : start + len(suffix)] == suffix and len(suffix) >= 50 for id, start, suffix in held)
+    n_stretches = {id: sum(row["n_stretches"] for row in found if row["id"] == id and row["seed"] in lists[id - 10]) for id in (10, 11, 12, 13, 14, 15)}
+    assert {id: sum(own == id for own, _, _ in held) for id in n_stretches} == n_stretches
+
+
 def test_suffix_runs_merge_in_order_and_know_their_prefixes():
     rng = random.Random(5)
     runs = [sorted(bytes(rng.choices(b"ab\0", k=rng.randint(1, 9))) for _ in range(rng.randint(1, 40))) for _ in range(7)]
